@@ -6,25 +6,32 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTERCEPT = "intercept"
-MAX_ITERATIONS = 200
-
-# The coefficients are reported, not just used to rank, so the fit runs to machine precision.
-TOLERANCE = 1e-14
+NEWTON_STEPS = 25
+NEWTON_TOLERANCE = 1e-9
 
 
 def fit_logistic(
     rows: DataFrame, label: str, features: Sequence[str], ridge: float = 0.0
 ) -> dict[str, float]:
-    """The intercept and the log-odds per unit of each feature. Both labels must occur."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    regression = LogisticRegression(
-        labelCol=label, regParam=ridge, maxIter=MAX_ITERATIONS, tol=TOLERANCE, family="binomial"
-    )
-    model = regression.fit(assembler.transform(rows))
+    """The intercept and the log-odds per unit of each feature. Both labels must occur.
+
+    `ridge` penalises the standardised coefficients. Without it they are results in their own
+    right, and Newton's method finds them to full precision in a few passes. It can overshoot
+    where the labels are almost separable; the slower line search then takes over.
+    """
+    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    model = None
+    if not ridge:
+        model = GeneralizedLinearRegression(
+            labelCol=label, family="binomial", maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE
+        ).fit(examples)
+    if model is None or model.summary.numIterations == NEWTON_STEPS:
+        model = LogisticRegression(labelCol=label, regParam=ridge, tol=1e-10).fit(examples)
     slopes = model.coefficients.toArray().tolist()
     return {INTERCEPT: model.intercept, **dict(zip(features, slopes, strict=True))}
 

@@ -42,40 +42,33 @@ def fit_distance_mixture(
     pools = stage(located.groupBy("distance_km").count().dropna())
     if pools.isEmpty():
         return literal_frame(located.sparkSession, [], COMPONENT_FIELDS)
+    sums = [_share_weighted_sums(own, rival) for own, rival in ((0, 1), (1, 0))]
     components = start
     for _ in range(iterations):
-        previous, components = components, _refit(pools, components)
-        if components == previous:
+        fit = literal_records((c._asdict() for c in components), COMPONENT_FIELDS)
+        moments = pools.withColumn("fit", fit).agg(*sums).first()
+        items = sum(mass for mass, _, _ in moments)
+        refitted = tuple(_moved(c, items, *m) for c, m in zip(components, moments, strict=True))
+        if refitted == components:
             break
+        components = refitted
     return literal_frame(located.sparkSession, (c._asdict() for c in components), COMPONENT_FIELDS)
 
 
-def _refit(pools: DataFrame, components: tuple[Component, ...]) -> tuple[Component, ...]:
-    first, second = (component._asdict() for component in components)
-    contests = literal_records(
-        [{"own": first, "rival": second}, {"own": second, "rival": first}],
-        f"own struct<{COMPONENT_FIELDS}>, rival struct<{COMPONENT_FIELDS}>",
-    )
+def _share_weighted_sums(own_index: int, rival_index: int) -> Column:
+    """Aggregate: a component's share of the items, of their offsets and of the squared offsets."""
+    own, rival = F.col("fit")[own_index], F.col("fit")[rival_index]
     # Log densities still tell the components apart where both densities underflow to 0.
     share = (
-        F.when(F.col("own.weight") == 0, 0.0)
-        .when(F.col("rival.weight") == 0, 1.0)
-        .otherwise(1 / (1 + F.exp(_log_density("rival") - _log_density("own"))))
+        F.when(own["weight"] == 0, 0.0)
+        .when(rival["weight"] == 0, 1.0)
+        .otherwise(1 / (1 + F.exp(_log_density(rival) - _log_density(own))))
     )
-    mass, offset = F.col("count") * share, F.col("distance_km") - F.col("own.mean_km")
-    moments = {
-        name: sums
-        for name, *sums in pools.select("*", F.inline(contests))
-        .groupBy("own.component")
-        .agg(F.sum(mass), F.sum(mass * offset), F.sum(mass * offset * offset))
-        .collect()
-    }
-    items = sum(sums[0] for sums in moments.values())
-    return tuple(_moved(c, items, *moments[c.component]) for c in components)
-
-
-def _log_density(side: str) -> Column:
-    component = F.col(side)
+    mass, offset = F.col("count") * share, F.col("distance_km") - own["mean_km"]
+    return F.array(F.sum(mass), F.sum(mass * offset), F.sum(mass * offset * offset))
+
+
+def _log_density(component: Column) -> Column:
     z = (F.col("distance_km") - component["mean_km"]) / component["std_km"]
     return F.log(component["weight"]) - F.log(component["std_km"]) - z * z / 2
 

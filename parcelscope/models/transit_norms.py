@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import record
-from parcelscope.functions.times import days_between
+from parcelscope.functions.times import days_between, plus_days
 from parcelscope.operators.distribution import QUARTILES, WHISKER_REACH
-from parcelscope.rules import DELIVERED, distance_tier
-from parcelscope.sources.schemas import ARRIVAL, CARRIER
+from parcelscope.rules import DELIVERED, SLOW_DAYS, distance_tier
+from parcelscope.sources.schemas import ARRIVAL, CARRIER, PURCHASE
 
 # A group needs this many past deliveries for its quartiles to be trusted.
 MIN_DELIVERIES = 30
@@ -17,6 +17,9 @@ MIN_DELIVERIES = 30
 # The limit lies at least this far past the third quartile, even on a clockwork route.
 MIN_SLACK_DAYS = 1.0
 
+# A lagging shipment is flagged this many days before it turns slow, while there is time to act.
+WARNING_DAYS = 3
+
 # Bounds the rank error of a sketched quartile at one in this many deliveries.
 QUARTILE_ACCURACY = 1000
 
@@ -24,6 +27,7 @@ NORM_COLUMNS = {
     "norm_level": "string",
     "norm_orders": "bigint",
     "usual_days": "double",
+    "lagging_days": "double",
     "limit_days": "double",
 }
 
@@ -45,10 +49,10 @@ def _groups() -> dict[str, Column]:
 
 
 def learn_norms(shipments: DataFrame, min_deliveries: int = MIN_DELIVERIES) -> DataFrame:
-    """Per level and group: the median transit of its deliveries and the limit of the normal.
+    """Per level and group: the usual transit, from when it is lagging, and the limit of normal.
 
-    The limit is the upper box-plot fence. Quartiles are hardly moved by the very incidents that
-    are to be found, which a mean and a deviation would be.
+    These are the median, the third quartile and the upper box-plot fence. Quartiles are hardly
+    moved by the very incidents that are to be found, which a mean and a deviation would be.
     """
     groups = [record(norm_level=F.lit(level), group=group) for level, group in _groups().items()]
     quartiles = F.percentile_approx("days", list(QUARTILES.values()), QUARTILE_ACCURACY)
@@ -61,6 +65,7 @@ def learn_norms(shipments: DataFrame, min_deliveries: int = MIN_DELIVERIES) -> D
         .agg(
             F.count("*").alias("norm_orders"),
             quartiles[1].alias("usual_days"),
+            quartiles[2].alias("lagging_days"),
             (quartiles[2] + slack).alias("limit_days"),
         )
         .where((F.col("norm_orders") >= min_deliveries) | (F.col("norm_level") == "overall"))
@@ -77,3 +82,20 @@ def with_norm(shipments: DataFrame, norms: DataFrame) -> DataFrame:
         joined = joined.join(at_level, group == F.col(f"{level}_group"), "left")
     best = F.coalesce(*[f"{level}_norm" for level in _groups()])
     return joined.withColumn("norm", best).select(*shipments.columns, "norm.*")
+
+
+def turns_slow_at() -> Column:
+    """When an order that has not arrived yet becomes a slow one."""
+    return plus_days(PURCHASE, F.lit(SLOW_DAYS))
+
+
+def strays_at() -> Column:
+    """Over `with_norm` rows: from when on a shipment that has not arrived counts as astray.
+
+    That is when it passes its limit. On a remote route the limit falls after the order has turned
+    slow, so lagging behind the route shortly before that day counts as well.
+    """
+    last_warning = plus_days(turns_slow_at(), F.lit(-WARNING_DAYS))
+    running_out = F.greatest(plus_days(CARRIER, F.col("lagging_days")), last_warning)
+    past_limit = plus_days(CARRIER, F.col("limit_days"))
+    return F.when(past_limit.isNotNull(), F.least(past_limit, running_out))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import ColumnOrName
 from parcelscope.operators.distribution import observations
+from parcelscope.operators.frames import fill_gaps
 from parcelscope.operators.staging import broadcast_if_small, stage
 
 GRID_POINTS = 200
@@ -98,6 +99,8 @@ def _shapes(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _curves(points: DataFrame, shapes: DataFrame, by: Sequence[str], margin: float) -> DataFrame:
+    if not 0 <= margin <= KERNEL_REACH:
+        raise ValueError(f"the margin must be between 0 and {KERNEL_REACH} bandwidths")
     last = GRID_POINTS - 1
     bandwidth, centre = F.col("bandwidth"), F.col("centre")
     start = F.col("smallest") - margin * bandwidth
@@ -108,19 +111,15 @@ def _curves(points: DataFrame, shapes: DataFrame, by: Sequence[str], margin: flo
         F.least(F.ceil((centre + KERNEL_REACH * bandwidth - start) / step), F.lit(last)),
     )
     kernel = F.exp(-F.pow((x - centre) / bandwidth, 2) / 2)
-    contributions = (
+    sums = (
         points.join(shapes, list(by))
         .withColumn("i", F.explode(within_reach))
-        .select(*by, F.col("i").cast("int"), (F.col("weight") * kernel).alias("kernels"))
-    )
-    whole_grid = shapes.select(
-        *by, F.explode(F.sequence(F.lit(0), F.lit(last))).alias("i"), F.lit(0.0).alias("kernels")
+        .groupBy(*by, F.col("i").cast("int").alias("i"))
+        .agg(F.sum(F.col("weight") * kernel).alias("kernels"))
     )
     density = F.col("kernels") / (F.col("n") * bandwidth * math.sqrt(math.tau))
     return (
-        contributions.unionByName(whole_grid)
-        .groupBy(*by, "i")
-        .agg(F.sum("kernels").alias("kernels"))
+        fill_gaps(sums, by, "i")
         .join(shapes, list(by))
         .select(*by, "i", x.alias("x"), density.alias("density"), "n")
     )

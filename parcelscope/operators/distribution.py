@@ -1,7 +1,7 @@
 """Exact quantiles, box statistics and average ranks for groups of any size.
 
 Spark's exact `percentile` holds all distinct values of a group in one task's memory. Here equal
-values are first counted, and the counts are range-partitioned into slices, so that a large group
+values are first counted, and the sorted counts are cut into slices, so that a large group
 spreads over many tasks and a very frequent value takes a single row.
 """
 
@@ -22,6 +22,9 @@ BOX_COLUMNS = (*QUARTILES, "whisker_lo", "whisker_hi", "n_outliers")
 # Whiskers reach at most this many interquartile ranges beyond the box.
 WHISKER_REACH = 1.5
 
+# A slice holds at most 2^16 distinct values, whatever the number of shuffle partitions.
+SLICE_BITS = 16
+
 
 def observations(frame: DataFrame, value: ColumnOrName, keep: Sequence[str]) -> DataFrame:
     """The columns `keep` and the measure as a double `value`, without rows that lack any."""
@@ -47,7 +50,8 @@ class Distribution:
             .groupBy(*by, "value")
             .agg(F.sum("weight").alias("weight"))
             .repartitionByRange(*by, "value")
-            .withColumn(SLICE, F.spark_partition_id())
+            .sortWithinPartitions(*by, "value")
+            .withColumn(SLICE, F.shiftright(F.monotonically_increasing_id(), SLICE_BITS))
         )
 
     def summary(self, quantiles: Mapping[str, float]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import literal_records
@@ -37,3 +37,25 @@ def with_all_groups(
     expected = literal_frame(summary.sparkSession, [{key: group} for group in groups], fields)
     complete = expected.join(summary, key, "left")
     return complete.withColumns({name: F.coalesce(name, F.lit(0)) for name in counts})
+
+
+def fill_gaps(
+    counts: DataFrame, by: Sequence[str], position: str, start: int | None = None
+) -> DataFrame:
+    """Add a row of zeros for each whole `position` that a group's counts skip.
+
+    Positions run from `start`, or from the group's first, to the group's last. There is one row
+    per group and position, such as a bin or a month, so the window is small.
+    """
+    measures = [name for name in counts.columns if name not in (*by, position)]
+    filled = F.col("_filled")
+    after_previous = F.lag(filled).over(Window.partitionBy(*by).orderBy(filled)) + 1
+    first = filled if start is None else F.lit(start)
+    is_filled = F.col(position) == filled
+    return (
+        counts.withColumnRenamed(position, "_filled")
+        .withColumn("_from", F.coalesce(after_previous, first))
+        .withColumn(position, F.explode(F.sequence("_from", filled)))
+        .withColumns({name: F.when(is_filled, F.col(name)).otherwise(0) for name in measures})
+        .select(*counts.columns)
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.bins import bin_by_width
+from parcelscope.operators.frames import fill_gaps
 
 
 def right_closed_counts(frame: DataFrame, value: str, by: Sequence[str], width: int) -> DataFrame:
@@ -49,12 +50,4 @@ def bin_edges(width: Column) -> tuple[Column, Column]:
 
 
 def _with_empty_bins(counts: DataFrame, by: Sequence[str], width: Column) -> DataFrame:
-    """Let each filled bin bring along the empty ones just below it."""
-    previous = F.lag("filled", default=-1).over(Window.partitionBy(*by).orderBy("filled"))
-    n = F.when(F.col("bin") == F.col("filled"), F.col("n")).otherwise(0)
-    return (
-        counts.withColumnRenamed("bin", "filled")
-        .withColumn("previous", previous)
-        .withColumn("bin", F.explode(F.sequence(F.col("previous") + 1, "filled")))
-        .select(*by, *bin_edges(width), n.alias("n"))
-    )
+    return fill_gaps(counts, by, "bin", start=0).select(*by, *bin_edges(width), "n")

@@ -13,7 +13,7 @@ from parcelscope.operators.density import kernel_density, zero_below
 from parcelscope.operators.distribution import BOX_COLUMNS, Distribution
 from parcelscope.operators.frames import with_all_groups
 from parcelscope.operators.histogram import histogram, right_closed_counts
-from parcelscope.plans.geography import ZIP_POINT_COLUMNS
+from parcelscope.plans.geography import CUSTOMER_POINT, SELLER_POINT
 from parcelscope.plans.items import COHORTS, DURATIONS, ITEM_KEY, with_cohort
 from parcelscope.rules import distance_tier
 
@@ -40,7 +40,7 @@ def _bar_km() -> Column:
 def item_distance(located: DataFrame, *keep: str) -> DataFrame:
     """Each item's two end points, distance and distance bin, and any further columns to `keep`."""
     number = bin_by_width(DISTANCE, MODAL_BIN_KM).alias("distance_bin")
-    return located.select(*ITEM_KEY, *ZIP_POINT_COLUMNS, DISTANCE, number, *keep)
+    return located.select(*ITEM_KEY, *SELLER_POINT, *CUSTOMER_POINT, DISTANCE, number, *keep)
 
 
 def cohort_box_stats(located: DataFrame) -> DataFrame:

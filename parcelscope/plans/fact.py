@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import flag
+from parcelscope.functions.geo import great_circle_km
 from parcelscope.functions.numbers import money_sum
 from parcelscope.functions.times import (
     calendar_days_between,
@@ -14,7 +15,13 @@ from parcelscope.functions.times import (
     rounded_days_between,
     whole_hours_between,
 )
-from parcelscope.plans.geography import with_distance, zip_lookup
+from parcelscope.plans.geography import (
+    CUSTOMER_POINT,
+    SELLER_POINT,
+    with_distance,
+    with_zip_point,
+    zip_lookup,
+)
 from parcelscope.rules import CANCELED, OBSERVATION_PERIOD, SLOW_DAYS, Period
 from parcelscope.sources.marketplace import Marketplace
 from parcelscope.sources.schemas import APPROVAL, ARRIVAL, CARRIER, ESTIMATE, PURCHASE
@@ -118,18 +125,30 @@ def review_max(reviews: DataFrame) -> DataFrame:
 
 def order_item_rollup(items_geo: DataFrame) -> DataFrame:
     """Per order: its value, the state of its dearest item's seller, and its longest distance."""
-    return items_geo.groupBy("order_id").agg(*_value_and_origin(), _longest_distance())
+    longest = F.max("distance_km").alias("distance_km")
+    return items_geo.groupBy("order_id").agg(*_value_and_origin(), longest)
 
 
 def with_shipment(orders: DataFrame, market: Marketplace, zips: DataFrame) -> DataFrame:
     """Add the columns of `order_item_rollup` to orders that carry their customer's columns.
 
-    The items meet the orders in a single join, and the grouping reuses its partitioning. Going
-    through `order_items_geo` would join orders and customers a second time.
+    Going through `order_items_geo` would join orders and customers a second time. Here the items
+    are reduced to one row per order first, which keeps the distinct points that they ship from:
+    at most one per zip prefix, however many items the order has.
     """
-    lines = with_distance(orders.join(sold_items(market), "order_id", "left"), zips)
-    carried = [F.first(name).alias(name) for name in orders.columns if name != "order_id"]
-    return lines.groupBy("order_id").agg(*carried, *_value_and_origin(), _longest_distance())
+    origins = F.collect_set(F.struct(*SELLER_POINT)).alias("origins")
+    items = with_zip_point(sold_items(market), zips, "seller")
+    baskets = items.groupBy("order_id").agg(*_value_and_origin(), origins)
+    distances = F.transform(
+        "origins",
+        lambda origin: great_circle_km(*[origin[axis] for axis in SELLER_POINT], *CUSTOMER_POINT),
+    )
+    return (
+        with_zip_point(orders, zips, "customer")
+        .join(baskets, "order_id", "left")
+        .withColumn("distance_km", F.array_max(distances))
+        .drop("origins", *CUSTOMER_POINT)
+    )
 
 
 def fact_order(
@@ -173,7 +192,3 @@ def _value_and_origin() -> tuple[Column, Column]:
         money_sum(item_value()).alias("order_value"),
         F.min_by("seller_state", candidate).alias("seller_state"),
     )
-
-
-def _longest_distance() -> Column:
-    return F.max("distance_km").alias("distance_km")

@@ -13,12 +13,8 @@ from parcelscope.operators.staging import broadcast_if_small
 
 ROLES = ("customer", "seller")
 AREA_LEVELS = ("state", "city")
-ZIP_POINT_COLUMNS = (
-    "seller_zip_code_lat",
-    "seller_zip_code_lng",
-    "customer_zip_code_lat",
-    "customer_zip_code_lng",
-)
+SELLER_POINT = ("seller_zip_code_lat", "seller_zip_code_lng")
+CUSTOMER_POINT = ("customer_zip_code_lat", "customer_zip_code_lng")
 
 
 def _mean_point() -> tuple[Column, Column]:
@@ -62,17 +58,15 @@ def zip_lookup(geolocation: DataFrame) -> DataFrame:
     return broadcast_if_small(geo_zip(geolocation))
 
 
-def with_zip_points(frame: DataFrame, zips: DataFrame) -> DataFrame:
-    """Add `ROLE_zip_code_lat` and `ROLE_zip_code_lng` for the customer and the seller."""
-    for role in ROLES:
-        frame = _with_point(frame, zips, "zip", f"{role}_zip_code_prefix", f"{role}_zip_code")
-    return frame
+def with_zip_point(frame: DataFrame, zips: DataFrame, role: str) -> DataFrame:
+    """Add `ROLE_zip_code_lat` and `ROLE_zip_code_lng` for the customer or the seller."""
+    return _with_point(frame, zips, "zip", f"{role}_zip_code_prefix", f"{role}_zip_code")
 
 
 def with_distance(frame: DataFrame, zips: DataFrame) -> DataFrame:
     """Add both zip points and `distance_km` between them, null if either is unknown."""
-    distance = great_circle_km(*ZIP_POINT_COLUMNS)
-    return with_zip_points(frame, zips).withColumn("distance_km", distance)
+    located = with_zip_point(with_zip_point(frame, zips, "seller"), zips, "customer")
+    return located.withColumn("distance_km", great_circle_km(*SELLER_POINT, *CUSTOMER_POINT))
 
 
 def with_area_points(

@@ -122,14 +122,17 @@ def clean_delivered(rows: DataFrame, period: Period = OBSERVATION_PERIOD) -> Dat
     return rows.where(is_clean(period)).withColumn("is_slow", slow_flag())
 
 
-def translated_products(market: Marketplace) -> DataFrame:
-    """The products whose category has an English name."""
-    return market.products.join(market.translations, "product_category_name")
-
-
 def _catalogued(items: DataFrame, market: Marketplace) -> DataFrame:
-    """Add category and seller to items, leaving out those that lack either."""
-    return items.join(translated_products(market), "product_id").join(market.sellers, "seller_id")
+    """Add English category and seller to items, leaving out those that lack either.
+
+    Each table is joined as it is stored, so that Spark knows its size and broadcasts it if it is
+    small. Products joined to their translations first would have no usable estimate.
+    """
+    return (
+        items.join(market.products, "product_id")
+        .join(market.translations, "product_category_name")
+        .join(market.sellers, "seller_id")
+    )
 
 
 def _reviewed_orders(market: Marketplace) -> DataFrame:

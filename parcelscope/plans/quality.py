@@ -71,7 +71,6 @@ def items_with_fate(market: Marketplace, period: Period = OBSERVATION_PERIOD) ->
         return F.array_contains(F.array(*[F.col(name).isNull() for name in names]), True)
 
     orders = market.orders.join(marked(market.customers, "has_customer"), "customer_id", "left")
-    products = market.products.join(market.translations, "product_category_name", "left")
     reason = (
         F.when(lacks("has_order"), "no_order")
         .when(lacks("has_product"), "no_product")
@@ -86,7 +85,8 @@ def items_with_fate(market: Marketplace, period: Period = OBSERVATION_PERIOD) ->
         .otherwise(KEPT)
     )
     return (
-        market.items.join(marked(products, "has_product"), "product_id", "left")
+        market.items.join(marked(market.products, "has_product"), "product_id", "left")
+        .join(market.translations, "product_category_name", "left")
         .join(marked(market.sellers, "has_seller"), "seller_id", "left")
         .join(marked(orders, "has_order"), "order_id", "left")
         .select(
@@ -114,10 +114,10 @@ def reconcile_fact_with_study(
 
     Both sets of definitions are applied to the same rows, so each source is read only once.
     """
-    translated = study.translated_products(market).select("product_id", study.CATEGORY)
     values = (
         sold_items(market)
-        .join(translated, "product_id", "left")
+        .join(market.products, "product_id", "left")
+        .join(market.translations, "product_category_name", "left")
         .groupBy("order_id")
         .agg(
             F.sum(item_value()).alias("fact_value"),

@@ -121,7 +121,7 @@ def slow_load(slow: DataFrame) -> DataFrame:
 
 def hub_candidates(load: DataFrame, count: int = TOP_STATES) -> DataFrame:
     """From `slow_load`: the states with the most slow orders."""
-    busiest = top_ranked(load, count, "state_rank", F.desc("orders"), STATE)
+    busiest = top_ranked(_with_state(load), count, "state_rank", F.desc("orders"), STATE)
     return busiest.select(STATE, "state_rank", *load.columns[1:])
 
 

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.times import month_of
-from parcelscope.operators.frames import stack
+from parcelscope.operators.frames import fill_gaps, stack
 from parcelscope.operators.keys import key_profile, link_profile
 from parcelscope.operators.profile import distinct_counts
 from parcelscope.rules import OBSERVATION_PERIOD, Period
 from parcelscope.sources.marketplace import Marketplace
-from parcelscope.sources.schemas import APPROVAL, ARRIVAL, CARRIER, PURCHASE, SOURCES
+from parcelscope.sources.schemas import (
+    APPROVAL,
+    ARRIVAL,
+    CARRIER,
+    ORDER_CHILDREN,
+    PURCHASE,
+    SOURCES,
+)
 
 # Tables and columns that might be taken for keys.
 CANDIDATE_KEYS = (
@@ -41,8 +48,6 @@ LINKS = (
     ("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
 )
 
-ORDER_CHILDREN = ["order_items", "order_reviews", "order_payments"]
-
 
 def source_columns(market: Marketplace) -> DataFrame:
     """Per source and column: the table's rows, the filled values and the distinct ones."""
@@ -119,7 +124,7 @@ def window_coverage(
     day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
     filled = (
         orders.join(reviewed, "order_id", "left")
-        .groupBy(F.trunc(day, "month").alias("filled_month"))
+        .groupBy(((F.year(day) - 1970) * 12 + F.month(day) - 1).alias("month_number"))
         .agg(
             F.count("*").alias("orders"),
             F.count(ARRIVAL).alias("arrived"),
@@ -127,23 +132,13 @@ def window_coverage(
             F.bit_count(F.bit_or(day_bit)).alias("active_days"),
         )
     )
-    month_number = F.year("filled_month") * 12 + F.month("filled_month")
-    empty_after = F.lead(month_number).over(Window.orderBy("filled_month")) - month_number - 1
-    month = F.add_months("filled_month", F.col("ahead"))
-    own_counts = {
-        name: F.when(F.col("ahead") == 0, F.col(name)).otherwise(0) for name in filled.columns[1:]
-    }
+    month = F.add_months(F.lit("1970-01-01").cast("date"), F.col("month_number"))
     in_window = month_of(month).between(f"{period.first_day:%Y-%m}", f"{period.last_day:%Y-%m}")
-    return (
-        filled.withColumn("empty_after", F.coalesce(empty_after, F.lit(0)))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), "empty_after")))
-        .withColumns(own_counts)
-        .select(
-            month_of(month).alias("order_ym"),
-            in_window.alias("in_window"),
-            "orders",
-            "arrived",
-            "reviewed",
-            (F.dayofmonth(F.last_day(month)) - F.col("active_days")).alias("empty_days"),
-        )
+    return fill_gaps(filled, [], "month_number").select(
+        month_of(month).alias("order_ym"),
+        in_window.alias("in_window"),
+        "orders",
+        "arrived",
+        "reviewed",
+        (F.dayofmonth(F.last_day(month)) - F.col("active_days")).alias("empty_days"),
     )

@@ -152,7 +152,7 @@ def state_points(spark: SparkSession, folder: str) -> DataFrame:
 def attach_zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean item with the zip coordinates of its seller and its customer."""
     located = items.located_items(Marketplace.read(spark, folder))
-    return located.select(*items.ITEM_KEY, *geography.ZIP_POINT_COLUMNS)
+    return located.select(*items.ITEM_KEY, *geography.SELLER_POINT, *geography.CUSTOMER_POINT)
 
 
 def bin_by_width(spark: SparkSession, folder: str) -> DataFrame:

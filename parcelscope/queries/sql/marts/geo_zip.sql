@@ -1,5 +1,5 @@
 SELECT geolocation_zip_code_prefix AS zip,
-       avg(nullif(geolocation_lat, 'NaN')) AS lat,
-       avg(nullif(geolocation_lng, 'NaN')) AS lng
+       avg(geolocation_lat) FILTER (NOT isnan(geolocation_lat)) AS lat,
+       avg(geolocation_lng) FILTER (NOT isnan(geolocation_lng)) AS lng
 FROM geolocation
 GROUP BY ALL

@@ -1,5 +1,6 @@
 SELECT level, place, count(*) AS points,
-       avg(nullif(geolocation_lat, 'NaN')) AS lat, avg(nullif(geolocation_lng, 'NaN')) AS lng
+       avg(geolocation_lat) FILTER (NOT isnan(geolocation_lat)) AS lat,
+       avg(geolocation_lng) FILTER (NOT isnan(geolocation_lng)) AS lng
 FROM (
     SELECT 'state' AS level, geolocation_state AS place, * FROM geolocation
     UNION ALL

@@ -19,11 +19,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 10
 
 # Adaptive execution splits the partition of a hot join key (one seller, one product, one huge
-# order) over many tasks. Unless forced, it declines whenever the next step groups by that key.
+# order) over many tasks.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Unless forced, it declines whenever the next step groups by the same key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # It goes by compressed size, and the rows of one key compress several times better than
+    # others, so the default bounds (5 times the median, 256 MB) would let them pass.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 # These take effect only when a session starts.

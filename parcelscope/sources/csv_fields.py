@@ -28,6 +28,7 @@ BYTE_ORDER_MARK = "\ufeff"
 # Quotes are escaped by doubling. Pruning is off since it would also skip counting the fields.
 CSV_OPTIONS = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": BROKEN,
     "columnPruning": "false",
@@ -69,6 +70,9 @@ def fields_from_files(
 
     A source's exports are `SOURCE.csv` and any `SOURCE.SUFFIX.csv`. Each is one file, or a folder
     of files that share a header. A `record_id` column, if there is one, is carried along.
+
+    With Windows line ends, a last field that itself ends in a carriage return loses it: Spark's
+    parser does not tell whether that character stood inside the quotes.
     """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"there is no CSV folder at {folder}")
@@ -106,9 +110,12 @@ def _read_export(spark: SparkSession, path: str, source: str, large_file_bytes:
         return _combined(spark, source, [])
     header = _column_names(first_line.value)
     slots = [f"field_{position}" for position in range(len(header))]
+    # Spark checks every file's header against these names, a trailing carriage return included.
+    has_bare_return = re.search(r'[^"]\r$', first_line.value)
+    as_written = [*header[:-1], header[-1] + "\r"] if has_bare_return else header
     rows = spark.read.options(**CSV_OPTIONS).csv(
         path,
-        schema=_text_schema(header),
+        schema=_text_schema(as_written),
         header=True,
         enforceSchema=False,
         lineSep="\n",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelscope.operators.staging import broadcast_if_small, stage
 from parcelscope.session import enable_skew_handling
 from parcelscope.sources.folder import TableFolder
+from parcelscope.sources.schemas import ORDER_CHILDREN
 
 
 def _source(name: str, meaning: str) -> property:
@@ -52,16 +53,12 @@ class Marketplace:
         incremental jobs shuffle nothing but the batch.
         """
         keys = broadcast_if_small(orders.select("order_id", "customer_id"))
-        linked_by = {
-            "order_items": "order_id",
-            "order_reviews": "order_id",
-            "order_payments": "order_id",
-            "customers": "customer_id",
-        }
+        wanted = dict.fromkeys(ORDER_CHILDREN, keys.select("order_id"))
+        wanted["customers"] = keys.select("customer_id").distinct()
 
         def open_table(name: str) -> DataFrame:
-            table = self.table(name)
-            return table.join(keys, linked_by[name], "left_semi") if name in linked_by else table
+            table, ids = self.table(name), wanted.get(name)
+            return table if ids is None else table.join(ids, ids.columns, "left_semi")
 
         return Marketplace(open_table).replacing(market_orders=orders)
 

@@ -71,6 +71,9 @@ SOURCES: dict[str, dict[str, str]] = {
     },
 }
 
+# The sources that have any number of rows per order.
+ORDER_CHILDREN = ("order_items", "order_reviews", "order_payments")
+
 TABLES: dict[str, dict[str, str]] = {
     **SOURCES,
     # The change feed: each row is the whole order after one change.

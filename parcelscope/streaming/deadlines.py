@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.functions.times import days_between, plus_days
-from parcelscope.models.transit_norms import NORM_COLUMNS, learn_norms, season, with_norm
+from parcelscope.functions.times import days_between
+from parcelscope.models import transit_norms
+from parcelscope.models.transit_norms import NORM_COLUMNS
 from parcelscope.operators.frames import stack
 from parcelscope.operators.staging import broadcast_if_small, stage
 from parcelscope.plans.fact import with_shipment
 from parcelscope.plans.geography import zip_lookup
-from parcelscope.rules import CANCELED, MID_BAND_KM, SLOW_DAYS
+from parcelscope.rules import CANCELED, MID_BAND_KM
 from parcelscope.sources.folder import TableFolder
 from parcelscope.sources.keyed_table import KeyedTable
 from parcelscope.sources.marketplace import Marketplace
@@ -108,7 +109,7 @@ def raise_mid_distance_alerts(
 
     def watch(shipped: DataFrame) -> DataFrame:
         mid_distance = shipped.where(F.col("distance_km").between(*MID_BAND_KM))
-        return mid_distance.withColumn("deadline", _turns_slow_at())
+        return mid_distance.withColumn("deadline", transit_norms.turns_slow_at())
 
     rule = DeadlineRule(
         watch, {"distance_km": "double"}, {"elapsed_days": days_between(PURCHASE, "until")}
@@ -137,13 +138,13 @@ def detect_delay_anomalies(
         in_feed = sources.read("order_updates").select("order_id").distinct()
         history = market.orders.join(in_feed, "order_id", "left_anti")
         past = shipments(market.replacing(market_orders=history), zips)
-        stored.replace(INITIAL_VERSION, learn_norms(past))
+        stored.replace(INITIAL_VERSION, transit_norms.learn_norms(past))
     norms = broadcast_if_small(stored.read())
 
     def watch(shipped: DataFrame) -> DataFrame:
-        deadline = plus_days(CARRIER, F.col("limit_days"))
-        return with_norm(shipped, norms).withColumns(
-            {"season": season(), "deadline": deadline, "flagged_at": deadline}
+        deadline = transit_norms.strays_at()
+        return transit_norms.with_norm(shipped, norms).withColumns(
+            {"season": transit_norms.season(), "deadline": deadline, "flagged_at": deadline}
         )
 
     route = {"seller_state": TEXT, "customer_state": TEXT, "season": "int", "distance_km": "double"}
@@ -152,13 +153,9 @@ def detect_delay_anomalies(
         details={**route, **NORM_COLUMNS, "flagged_at": TIME},
         measures={
             "transit_days": days_between(CARRIER, "until"),
-            "lead_days": days_between("flagged_at", _turns_slow_at()),
+            "lead_days": days_between("flagged_at", transit_norms.turns_slow_at()),
         },
     )
     monitor = DeadlineMonitor(market, zips, rule, target)
     consume(sources, "order_updates", target, monitor.apply_batch, pace)
     return monitor.alerts.read()
-
-
-def _turns_slow_at() -> Column:
-    return plus_days(PURCHASE, F.lit(SLOW_DAYS))

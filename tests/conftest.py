@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from parcelscope import build_session
+from tests.shop import empty_shop, odd_shop
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # On tiny tables the optimising compiler and large memory pages cost more than they save.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -31,3 +35,19 @@ def spark(tmp_path_factory):
 def sample_folder():
     """A generated marketplace of a few thousand orders."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return odd_shop().write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return empty_shop().write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample_folder", "odd_folder"])
+def folder(request):
+    """Each of the marketplaces that have rows."""
+    return request.getfixturevalue(request.param)

@@ -77,3 +77,8 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def plan_of(frame):
+    """The physical plan as text; once the frame was collected, the one that really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
