@@ -23,7 +23,7 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def rounded_ratio(
     total: ColumnOrName, count: ColumnOrName, places: int, *, half_even: bool = False
 ) -> Column:
-    """Divide an integer or money total by a count and round; null if the count is 0.
+    """An integer or money total over a count, to `places` decimals; null if the count is 0.
 
     Halves go away from zero, or to the even digit. The remainder of an integer division decides,
     because a quotient such as 1.005 has no exact double and could fall on either side.

@@ -130,7 +130,9 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def preview_mart(spark: SparkSession, target: str, name: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+def preview_mart(
+    spark: SparkSession, target: str, name: str, rows: int = PREVIEW_ROWS
+) -> DataFrame:
     """The first rows, by key, of one of the stored tables."""
     key, _ = MART_TABLES[name]
     return TableFolder(spark, target).preview(name, key, rows)

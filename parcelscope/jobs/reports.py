@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.operators.staging import stage
-from parcelscope.plans import dashboard, distance, items, maps, quality, reach, regions, satisfaction
+from parcelscope.plans import (
+    dashboard,
+    distance,
+    items,
+    maps,
+    quality,
+    reach,
+    regions,
+    satisfaction,
+)
 from parcelscope.plans.fact import order_outcomes
 from parcelscope.plans.geography import state_points
 from parcelscope.rules import OBSERVATION_PERIOD, Period

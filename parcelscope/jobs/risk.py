@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 MODEL_TABLE = "risk_model"
 SCORE_COLUMNS = ("order_id", delivery_risk.LABEL, "risk")
 
-# The model learns from the days before this one and is judged on the rest of the period.
+# The model learns from the days before this one and is tested on the rest of the period.
 HOLDOUT_START = date(2018, 1, 1)
 
 

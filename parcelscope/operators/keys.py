@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.functions.columns import record
+from parcelscope.operators.frames import stack
+
 
 @dataclass(frozen=True)
 class Precedence:
@@ -62,21 +65,36 @@ def key_profile(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def link_profile(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """One row that counts the child's rows, its null keys and the keys that no parent row has.
+def rows_per_key(columns: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `key` that occurs in any of the named one-column frames, its number of rows in each.
 
-    Both sides are reduced to one row per key first, so repeats neither multiply nor skew the join.
+    This single aggregation answers what would otherwise take a join per pair of tables.
     """
-    used = child.groupBy(F.col(child_key).alias("key")).count()
-    known = parent.select(F.col(parent_key).alias("key")).distinct()
-    is_orphan = F.col("key").isNotNull() & F.col("found").isNull()
-
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
-    return used.join(known.withColumn("found", F.lit(True)), "key", "left").agg(
-        rows_where(F.lit(True)).alias("child_rows"),
-        rows_where(F.col("key").isNull()).alias("null_refs"),
-        rows_where(is_orphan).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_keys"),
+    tagged = stack(
+        keys.toDF("key").withColumn("tag", F.lit(tag))
+        for tag, keys in enumerate(columns.values())
     )
+    counts = [F.count_if(F.col("tag") == tag).alias(name) for tag, name in enumerate(columns)]
+    return tagged.groupBy("key").agg(*counts)
+
+
+def link_profiles(parent_keys: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
+    """Per child's foreign key column: its rows, its nulls, and those that no parent row has."""
+    is_null = F.col("key").isNull()
+    is_unknown = ~is_null & (F.col("_parent") == 0)
+
+    def profile(child: str) -> Column:
+        def rows_where(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col(child))), F.lit(0))
+
+        return record(
+            child_table=F.lit(child),
+            child_rows=rows_where(F.lit(True)),
+            null_refs=rows_where(is_null),
+            orphan_rows=rows_where(is_unknown),
+            orphan_keys=F.count_if(is_unknown & (F.col(child) > 0)),
+        )
+
+    counts = rows_per_key({"_parent": parent_keys, **children})
+    profiles = counts.agg(F.array(*map(profile, children)).alias("profiles"))
+    return profiles.select(F.inline("profiles"))

@@ -20,18 +20,23 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a staged or stored table of flat columns against the broadcast limit."""
+    row_bytes = F.lit(FIELD_BYTES * len(frame.columns))
+    for name, dtype in frame.dtypes:
+        if dtype in ("string", "binary"):
+            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
+    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return size <= int(limit)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Stage a lookup table of flat columns, measure it, and mark it for broadcast if it fits.
+    """Stage a lookup table, and mark it for broadcast if it fits.
 
     Spark cannot foresee that an aggregate of a huge input is tiny, and would shuffle the other
     side of the join before finding out. A lookup over the limit is joined by a shuffle. Staging
     helps there too: Spark splits a hot join key only if neither side ends in an aggregation.
     """
     staged = stage(frame)
-    row_bytes = F.lit(FIELD_BYTES * len(staged.columns))
-    for name, dtype in staged.dtypes:
-        if dtype in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    size = staged.agg(F.sum(row_bytes)).first()[0] or 0
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(staged) if size <= limit else staged
+    return F.broadcast(staged) if fits_broadcast(staged) else staged

@@ -120,17 +120,12 @@ def monthly_mart(totals: DataFrame) -> DataFrame:
 
 def agg_review_score(fact: DataFrame) -> DataFrame:
     """Cancellations, revenue and delivery time per review score, worst score first."""
-    return _in_order(review_score_mart(order_totals(fact, "review_score")), "review_score")
+    return review_score_mart(order_totals(fact, "review_score")).orderBy("review_score")
 
 
 def agg_monthly(fact: DataFrame) -> DataFrame:
     """Mean review, mean delivery time and cancelled revenue per purchase month, in time order."""
-    return _in_order(monthly_mart(order_totals(fact, "order_ym")).drop("orders"), "order_ym")
-
-
-def _in_order(mart: DataFrame, key: str) -> DataFrame:
-    """Sort a mart of a few rows into one file, without the sampling pass of a global sort."""
-    return mart.repartition(1).sortWithinPartitions(key)
+    return monthly_mart(order_totals(fact, "order_ym")).drop("orders").orderBy("order_ym")
 
 
 def agg_state(fact: DataFrame, items_geo: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def reconciliation_check(state_mart: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def outlier_check(fact: DataFrame) -> DataFrame:
-    """One row: impossible transits and missing purchase times; null if nothing can be judged."""
+    """One row: impossible transits and missing purchase times; null over no values."""
     return fact.agg(
         F.sum((F.col("transit_day") <= 0).cast("int")).alias("bad_transit"),
         F.sum(F.col("order_purchase_ts").isNull().cast("int")).alias("null_ts"),
@@ -110,7 +110,7 @@ def attrition(fates: DataFrame) -> DataFrame:
 def reconcile_fact_with_study(
     market: Marketplace, period: Period = OBSERVATION_PERIOD
 ) -> DataFrame:
-    """Per month, the fact's orders, those in the study, and those the two judge differently.
+    """Per month, the fact's orders, those in the study, and those on which the two differ.
 
     Both sets of definitions are applied to the same rows, so each source is read only once.
     """

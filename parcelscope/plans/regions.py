@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,6 +128,11 @@ def hub_map(load: DataFrame, points: DataFrame) -> DataFrame:
     return load.join(points.withColumnRenamed("state", STATE), STATE, "left")
 
 
+def _slow_bars() -> Column:
+    """Aggregate: how many bars the slow items' distances take; null if none has a distance."""
+    return F.ceil(F.max(F.when(F.col("is_slow") == 1, F.col(DISTANCE))) / STATE_BAR_KM)
+
+
 def distance_histogram_by_state(located: DataFrame) -> DataFrame:
     """Every state's items on the bars of the slow items; longer distances are not shown."""
     distance = F.col(DISTANCE)
@@ -143,10 +146,10 @@ def distance_histogram_by_state(located: DataFrame) -> DataFrame:
         ).agg(
             F.count(distance).alias("n"),
             F.sum(distance).alias("km"),
-            F.max(F.when(F.col("is_slow") == 1, distance)).alias("slow_km"),
+            _slow_bars().alias("slow_bars"),
         )
     )
-    bars = math.ceil((cells.agg(F.max("slow_km")).first()[0] or 0) / STATE_BAR_KM)
+    bars = cells.agg(F.max("slow_bars")).first()[0] or 0
     means = (
         _with_state(cells)
         .groupBy(STATE)
@@ -170,7 +173,9 @@ def distance_histogram_by_state(located: DataFrame) -> DataFrame:
 def distance_density_by_state(located: DataFrame) -> DataFrame:
     """The smooth curve over each state's histogram, scaled to the area of its bars."""
     located = stage(located.select(STATE, "is_slow", DISTANCE))
-    shown = distance_histogram_by_state(located).groupBy(STATE).agg(F.sum("n").alias("shown"))
+    bars = F.lit(located.agg(_slow_bars()).first()[0]).cast("bigint")
+    is_shown = F.col(DISTANCE) <= bars * STATE_BAR_KM
+    shown = located.groupBy(STATE).agg(F.sum(is_shown.cast("int")).alias("shown")).dropna()
     curves = kernel_density(located, DISTANCE, [STATE], margin=0)
     scaled = zero_below(F.col("density") * F.col("shown") * STATE_BAR_KM, SCALED_DENSITY_FLOOR)
     return curves.join(shown, STATE).select(STATE, "i", "x", scaled.alias("scaled_density"))

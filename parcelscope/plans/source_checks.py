@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.times import month_of
 from parcelscope.operators.frames import fill_gaps, stack
-from parcelscope.operators.keys import key_profile, link_profile
+from parcelscope.operators.keys import key_profile, link_profiles, rows_per_key
 from parcelscope.operators.profile import distinct_counts
 from parcelscope.rules import OBSERVATION_PERIOD, Period
 from parcelscope.sources.marketplace import Marketplace
@@ -35,18 +35,18 @@ CANDIDATE_KEYS = (
     ("geolocation", ["geolocation_zip_code_prefix"]),
 )
 
-# Child table and column, then the parent table and column that they refer to.
-LINKS = (
-    ("market_orders", "customer_id", "customers", "customer_id"),
-    ("order_items", "order_id", "market_orders", "order_id"),
-    ("order_reviews", "order_id", "market_orders", "order_id"),
-    ("order_payments", "order_id", "market_orders", "order_id"),
-    ("order_items", "seller_id", "sellers", "seller_id"),
-    ("order_items", "product_id", "products", "product_id"),
-    ("products", "product_category_name", "category_translation", "product_category_name"),
-    ("customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
-    ("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
-)
+# Each parent table and its key, with the tables that refer to it and their referring columns.
+LINKS = {
+    ("customers", "customer_id"): {"market_orders": "customer_id"},
+    ("market_orders", "order_id"): dict.fromkeys(ORDER_CHILDREN, "order_id"),
+    ("sellers", "seller_id"): {"order_items": "seller_id"},
+    ("products", "product_id"): {"order_items": "product_id"},
+    ("category_translation", "product_category_name"): {"products": "product_category_name"},
+    ("geolocation", "geolocation_zip_code_prefix"): {
+        "customers": "customer_zip_code_prefix",
+        "sellers": "seller_zip_code_prefix",
+    },
+}
 
 
 def source_columns(market: Marketplace) -> DataFrame:
@@ -69,31 +69,26 @@ def source_keys(market: Marketplace) -> DataFrame:
 
 def orphans(market: Marketplace) -> DataFrame:
     """For each of `LINKS`, the child rows whose parent does not exist."""
-    return stack(
-        link_profile(market.table(child), child_key, market.table(parent), parent_key).select(
-            F.lit(child).alias("child_table"), F.lit(parent).alias("parent_table"), "*"
-        )
-        for child, child_key, parent, parent_key in LINKS
-    )
+
+    def links_to(parent: str, key: str) -> DataFrame:
+        columns = LINKS[parent, key]
+        children = {child: market.table(child).select(name) for child, name in columns.items()}
+        profiles = link_profiles(market.table(parent).select(key), children)
+        child, *counts = profiles.columns
+        return profiles.select(child, F.lit(parent).alias("parent_table"), *counts)
+
+    return stack(links_to(parent, key) for parent, key in LINKS)
 
 
 def order_cardinality(market: Marketplace) -> DataFrame:
-    """How many orders have 0, 1, 2, ... rows in each child table.
-
-    All four tables are counted in one aggregation by order, in place of three joins.
-    """
-    tables = ["market_orders", *ORDER_CHILDREN]
-    tagged = stack(
-        market.table(name).select("order_id", F.lit(tag).alias("tag"))
-        for tag, name in enumerate(tables)
-    )
+    """How many orders have 0, 1, 2, ... rows in each child table."""
+    tables = ("market_orders", *ORDER_CHILDREN)
     return (
-        tagged.groupBy("order_id")
-        .agg(*[F.count_if(F.col("tag") == tag).alias(name) for tag, name in enumerate(tables)])
+        rows_per_key({name: market.table(name).select("order_id") for name in tables})
         .where(F.col("market_orders") > 0)
-        .unpivot(["order_id"], ORDER_CHILDREN, "child_table", "rows_per_order")
+        .unpivot(["key"], ORDER_CHILDREN, "child_table", "rows_per_order")
         .groupBy("child_table", "rows_per_order")
-        .agg(F.count("*").alias("orders"), F.min("order_id").alias("example_order_id"))
+        .agg(F.count("*").alias("orders"), F.min("key").alias("example_order_id"))
     )
 
 

@@ -5,7 +5,8 @@ WITH shapes AS (
     FROM cohort_items GROUP BY cohort HAVING lo < hi
 ),
 grid AS (
-    SELECT *, lo + i * (hi - lo) / 199 AS x FROM (SELECT *, unnest(range(200))::INT AS i FROM shapes)
+    SELECT *, lo + i * (hi - lo) / 199 AS x
+    FROM (SELECT *, unnest(range(200))::INT AS i FROM shapes)
 ),
 curves AS (
     SELECT cohort, i, x,

@@ -10,10 +10,12 @@ shapes AS (
     FROM samples WHERE edge IS NOT NULL GROUP BY customer_state HAVING lo < hi
 ),
 grid AS (
-    SELECT *, lo + i * (hi - lo) / 199 AS x FROM (SELECT *, unnest(range(200))::INT AS i FROM shapes)
+    SELECT *, lo + i * (hi - lo) / 199 AS x
+    FROM (SELECT *, unnest(range(200))::INT AS i FROM shapes)
 ),
 curves AS (
-    SELECT customer_state, i, x, avg(area * exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS y
+    SELECT customer_state, i, x,
+           avg(area * exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS y
     FROM grid JOIN samples USING (customer_state) GROUP BY ALL
 )
 SELECT customer_state, i, x, CASE WHEN y < 1e-9 THEN 0 ELSE y END AS scaled_density FROM curves

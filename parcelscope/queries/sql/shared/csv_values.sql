@@ -2,7 +2,8 @@
 -- uses: csv_cells, source_columns
 WITH typed AS (
     SELECT record_id, source_name, column_name, is_whole, given,
-           CASE WHEN column_name LIKE '%zip_code_prefix' AND length(text) < 5 THEN lpad(text, 5, '0')
+           CASE WHEN column_name LIKE '%zip_code_prefix' AND length(text) < 5
+                    THEN lpad(text, 5, '0')
                 WHEN data_type = 'VARCHAR' THEN text
                 WHEN data_type = 'TIMESTAMP' THEN as_time::VARCHAR
                 WHEN data_type = 'BIGINT' THEN as_integer::VARCHAR

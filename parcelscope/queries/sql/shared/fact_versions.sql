@@ -10,7 +10,8 @@ WITH versions AS (
 placed AS (
     SELECT *,
            date_sub('second', order_approved_at, order_delivered_carrier_date) AS packing_s,
-           date_sub('second', order_delivered_carrier_date, order_delivered_customer_date) AS road_s,
+           date_sub('second', order_delivered_carrier_date, order_delivered_customer_date)
+               AS road_s,
            date_sub('second', order_approved_at, order_delivered_customer_date) AS total_s,
            (order_delivered_customer_date::DATE - order_estimated_delivery_date::DATE)::INT AS past
     FROM versions

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -69,13 +70,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may leave the setting out and get a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if named and (current is None or urlparse(named).path.strip("./") not in current):
+            context.setCheckpointDir(named)
+        elif current is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="parcelscope-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelscope-"))
         return context.getCheckpointDir()
 
 

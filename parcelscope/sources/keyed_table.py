@@ -78,7 +78,7 @@ class KeyedTable:
     def apply(self, version: int, rows: DataFrame, clearing: DataFrame | None = None) -> None:
         """Insert or replace `rows`, unless that version is stored already.
 
-        `clearing` lists all affected keys once each; those without a new row are removed.
+        The keys in `clearing`, each listed once, are removed unless they have a new row.
         """
         versions = self._versions()
         if self._is_done(version, versions):
@@ -86,7 +86,7 @@ class KeyedTable:
         rows = rows.select(*self.columns)
         changes = rows.withColumn("_present", F.lit(True))
         if clearing is not None:
-            changes = clearing.select(*self.keys).join(changes, list(self.keys), "left")
+            changes = clearing.select(*self.keys).join(changes, list(self.keys), "full")
         if not versions:
             self._write(version, "snapshot", rows)
         elif len(versions) > self.changes_per_snapshot:

@@ -6,8 +6,9 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelscope.operators.staging import broadcast_if_small, stage
+from parcelscope.operators.staging import fits_broadcast, stage
 from parcelscope.session import enable_skew_handling
 from parcelscope.sources.folder import TableFolder
 from parcelscope.sources.schemas import ORDER_CHILDREN
@@ -47,22 +48,26 @@ class Marketplace:
         return Marketplace(lambda name: tables[name] if name in tables else self.table(name))
 
     def narrowed_to(self, orders: DataFrame) -> Marketplace:
-        """A marketplace of the given orders and only the rows that belong to them.
+        """The marketplace with only the given orders, which should be staged or stored.
 
-        A small batch of orders filters the large tables as they are scanned, so that
-        incremental jobs shuffle nothing but the batch.
+        A small batch of orders also filters their items, reviews, payments and customers as they
+        are scanned, so that an incremental job shuffles little but the batch. For a large batch
+        that filter would itself need a shuffle, and is left to the joins that follow.
         """
-        keys = broadcast_if_small(orders.select("order_id", "customer_id"))
-        wanted = dict.fromkeys(ORDER_CHILDREN, keys.select("order_id"))
-        wanted["customers"] = keys.select("customer_id").distinct()
+        narrowed = self.replacing(market_orders=orders)
+        if not fits_broadcast(orders.select("order_id", "customer_id")):
+            return narrowed
+        links = {**dict.fromkeys(ORDER_CHILDREN, "order_id"), "customers": "customer_id"}
 
         def open_table(name: str) -> DataFrame:
-            table, ids = self.table(name), wanted.get(name)
-            return table if ids is None else table.join(ids, ids.columns, "left_semi")
+            table, key = narrowed.table(name), links.get(name)
+            return table.join(F.broadcast(orders.select(key)), key, "left_semi") if key else table
 
-        return Marketplace(open_table).replacing(market_orders=orders)
+        return Marketplace(open_table)
 
-    def narrowed_to_ids(self, rows: DataFrame) -> Marketplace:
-        """`narrowed_to` the stored orders whose ids occur in `rows`."""
-        ids = broadcast_if_small(rows.select("order_id"))
-        return self.narrowed_to(stage(self.orders.join(ids, "order_id", "left_semi")))
+    def covering(self, rows: DataFrame) -> Marketplace:
+        """The marketplace narrowed to the order ids in staged `rows`, or whole if they are many."""
+        ids = rows.select("order_id")
+        if not fits_broadcast(ids):
+            return self
+        return self.narrowed_to(stage(self.orders.join(F.broadcast(ids), "order_id", "left_semi")))

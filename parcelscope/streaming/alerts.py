@@ -15,7 +15,12 @@ from parcelscope.sources.marketplace import Marketplace
 from parcelscope.sources.schemas import APPROVAL, ARRIVAL, CARRIER, ESTIMATE, TEXT, TIME
 from parcelscope.streaming.feed import CATCH_UP, CHANGE_ORDER, EARLIEST_CHANGE, Pace, consume
 
-FLAG_COLUMNS = {"order_id": TEXT, "customer_unique_id": TEXT, "promised_days": "int", **CHANGE_ORDER}
+FLAG_COLUMNS = {
+    "order_id": TEXT,
+    "customer_unique_id": TEXT,
+    **CHANGE_ORDER,
+    "promised_days": "int",
+}
 TRACKING_COLUMNS = {
     "order_id": TEXT,
     "stage": TEXT,
@@ -29,12 +34,12 @@ def flag_high_risk_orders(
     spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Flag each order once, at its first change that promises more than 30 days."""
-    market = Marketplace.read(spark, source)
     flags = KeyedTable(spark, f"{target}/flags", FLAG_COLUMNS, ["order_id"])
 
     def apply_batch(updates: DataFrame, version: int) -> None:
         new = stage(flags.improvements(version, risky_promises(updates), EARLIEST_CHANGE))
-        flags.apply(version, new.join(market.narrowed_to(new).customers, "customer_id", "left"))
+        customers = Marketplace.read(spark, source).narrowed_to(new).customers
+        flags.apply(version, new.join(customers, "customer_id", "left"))
 
     consume(TableFolder(spark, source), "order_updates", target, apply_batch, pace)
     return flags.read().select(

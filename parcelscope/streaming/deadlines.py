@@ -53,14 +53,12 @@ class DeadlineRule:
 class DeadlineMonitor:
     """Keeps the orders' latest states, the stream's clock and the current alerts under `target`."""
 
-    def __init__(
-        self, market: Marketplace, zips: DataFrame, rule: DeadlineRule, target: str
-    ) -> None:
+    def __init__(self, source: str, target: str, zips: DataFrame, rule: DeadlineRule) -> None:
         spark, key = zips.sparkSession, ["order_id"]
         state_columns = {**STATE_COLUMNS, "deadline": TIME, **rule.details}
         measures = dict.fromkeys(rule.measures, "double")
         alert_columns = {"order_id": TEXT, **rule.details, **measures, "is_open": "boolean"}
-        self._market, self._zips, self._rule = market, zips, rule
+        self._source, self._zips, self._rule = source, zips, rule
         self._states = KeyedTable(spark, f"{target}/states", state_columns, key)
         self._clock = KeyedTable(spark, f"{target}/clock", {"changed_at": TIME}, [])
         self.alerts = KeyedTable(spark, f"{target}/alerts", alert_columns, key)
@@ -80,13 +78,13 @@ class DeadlineMonitor:
             .where(F.col("is_open") | F.col("changed"))
             .withColumns(dict(self._rule.measures))
         )
-        corrected = self.alerts.read(before=version, matching=changed)
-        affected = due.select("order_id").union(corrected.select("order_id")).distinct()
-        self.alerts.apply(version, due, clearing=affected)
+        outdated = self.alerts.read(before=version, matching=changed)
+        self.alerts.apply(version, due, clearing=outdated)
 
     def _with_deadline(self, latest: DataFrame) -> DataFrame:
         under_way = F.col(CARRIER).isNotNull() & (F.col("order_status") != CANCELED)
-        market = self._market.narrowed_to(latest.where(under_way).select(*ORDER_COLUMNS))
+        orders = latest.where(under_way).select(*ORDER_COLUMNS)
+        market = Marketplace.read(latest.sparkSession, self._source).narrowed_to(orders)
         watched = self._rule.watch(shipments(market, self._zips))
         verdicts = watched.select("order_id", "deadline", *self._rule.details)
         return latest.select(*STATE_COLUMNS).join(verdicts, "order_id", "left")
@@ -114,8 +112,8 @@ def raise_mid_distance_alerts(
     rule = DeadlineRule(
         watch, {"distance_km": "double"}, {"elapsed_days": days_between(PURCHASE, "until")}
     )
-    market = Marketplace.read(spark, source)
-    monitor = DeadlineMonitor(market, zip_lookup(market.geolocation), rule, target)
+    zips = zip_lookup(Marketplace.read(spark, source).geolocation)
+    monitor = DeadlineMonitor(source, target, zips, rule)
     consume(TableFolder(spark, source), "order_updates", target, monitor.apply_batch, pace)
     return monitor.alerts.read()
 
@@ -156,6 +154,6 @@ def detect_delay_anomalies(
             "lead_days": days_between("flagged_at", transit_norms.turns_slow_at()),
         },
     )
-    monitor = DeadlineMonitor(market, zips, rule, target)
+    monitor = DeadlineMonitor(source, target, zips, rule)
     consume(sources, "order_updates", target, monitor.apply_batch, pace)
     return monitor.alerts.read()

@@ -80,7 +80,7 @@ def maintain_review_score_mart(
     def apply_batch(reviews: DataFrame, version: int) -> None:
         scores = reviews.select("order_id", "review_score")
         raised = stage(counted.improvements(version, scores, HIGHEST_SCORE))
-        market = Marketplace.read(spark, source).narrowed_to_ids(raised)
+        market = Marketplace.read(spark, source).covering(raised)
         orders = order_outcomes(market, period).select("order_id", *ORDER_MEASURES)
         moves = stage(orders.join(raised, "order_id"))
         counted.apply(version, moves)

@@ -109,7 +109,7 @@ def empty_shop():
 
 
 def odd_shop(seed=7, orders=400):
-    """A marketplace full of ties, boundary values, nulls, repeats and broken references."""
+    """A marketplace full of ties, boundary values, nulls, repeats and broken links."""
     pick = random.Random(seed)
     shop = Shop()
     addresses = _add_odd_places(shop, pick)
@@ -153,7 +153,7 @@ def _odd_order_row(pick, order_id, customer):
     edges += ["2017-10-15 00:30:00", "2016-09-30"]
     anytime = datetime(2017, 1, 1) + timedelta(hours=6 * pick.randrange(2150))
     purchase = at(pick.choice(edges)) if pick.random() < 0.15 else anytime
-    # 108 seconds is exactly half of a day's fourth decimal, and 4 seconds rounds to nothing.
+    # 108 seconds is exactly half of a day's fourth decimal, and 4 seconds is shown as 0.
     transits = [0, 4, -108, 108, 10 * DAY, 30 * DAY - 1, 30 * DAY, 100 * DAY, 100 * DAY + 1]
     transits += [pick.randrange(45 * DAY) for _ in range(14)]
     approval = purchase + timedelta(seconds=pick.choice([0, 0, 0, 3599, -3601, DAY]))

@@ -32,7 +32,7 @@ def test_marts_time_delivery_from_approval_and_the_study_from_purchase(shop, ask
     assert ask("reconcile_fact_with_order_wide", "slow_differs late_differs") == [(1, 0)]
 
 
-def test_prolonged_is_judged_before_rounding(shop, ask):
+def test_prolonged_is_decided_before_rounding(shop, ask):
     shop.order("a", arrival="2017-03-31 23:59:59")
     assert ask("fact_order", "delivery_days is_prolonged") == [(30.0, 0)]
 

@@ -15,7 +15,7 @@ from tests.support import sql_result
 def test_state_quantiles_are_within_half_a_percent_in_rank(spark, folder):
     items = sql_result(folder, "located_items").df().rename(columns={"distance_km": "distance"})
     values = items.melt("customer_state", ["transit", "distance"]).dropna()
-    exact = {key: sorted(rows.value) for key, rows in values.groupby(["customer_state", "variable"])}
+    exact = values.groupby(["customer_state", "variable"]).value.apply(sorted).to_dict()
     sketched = regions.approx_state_quantiles(spark, folder).collect()
     assert {(row.customer_state, row.measure) for row in sketched} == set(exact)
     for row in sketched:

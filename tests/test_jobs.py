@@ -18,9 +18,10 @@ def target(spark, tmp_path):
 
 
 def test_rebuild_after_a_stopped_run_leaves_nothing_stale(spark, odd_folder, target, monkeypatch):
+    longer_period = Period(date(2016, 1, 1), date(2019, 1, 1))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(marts.rfm, "dim_customer_rfm", lambda *_: 1 / 0)
-        marts.build_marts(spark, odd_folder, target.root, Period(date(2016, 1, 1), date(2019, 1, 1)))
+        marts.build_marts(spark, odd_folder, target.root, longer_period)
     marts.build_marts(spark, odd_folder, target.root)
 
     for name in marts.MART_TABLES:

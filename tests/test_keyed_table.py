@@ -6,7 +6,7 @@ import pytest
 
 from parcelscope.operators.frames import literal_frame
 from parcelscope.operators.keys import Precedence
-from parcelscope.sources.keyed_table import KeyedTable
+from parcelscope.sources.keyed_table import MARKER_OPTION, KeyedTable
 
 
 @pytest.fixture
@@ -26,14 +26,14 @@ def test_follows_a_dictionary_through_changes_and_snapshots(table, rows, tmp_pat
         touched = [(key, pick.choice([None, version])) for key in pick.sample(range(8), 4)]
         expected |= dict(touched[1:])
         expected.pop(touched[0][0], None)
-        table.apply(version, rows(*touched[1:]), clearing=rows(*touched))
+        table.apply(version, rows(*touched[1:]), clearing=rows(*touched[:2]))
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert len(list(tmp_path.glob("*-snapshot"))) == 3
 
 
 def test_an_unfinished_version_does_not_count_and_is_redone(table, rows, tmp_path):
     table.replace(0, rows((1, 1)))
-    unmarked = rows((9, 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = rows((9, 9)).write.option(MARKER_OPTION, "false")
     unmarked.parquet(str(tmp_path / "0000000001-changes"))
     assert table.read().collect() == [(1, 1)]
     table.apply(1, rows((2, 2)))

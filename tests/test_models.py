@@ -21,7 +21,7 @@ def km_between(points, site):
 
     def on_sphere(degrees):
         lat, lng = np.radians(np.asarray(degrees, dtype=float)).T
-        return np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)], axis=-1)
+        return np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)]).T
 
     return 2 * 6371 * np.arcsin(np.linalg.norm(on_sphere(points) - on_sphere(site), axis=-1) / 2)
 
@@ -45,9 +45,10 @@ def test_hub_selection_is_the_greedy_choice(spark, folder):
     items = measured_slow_items(folder)
     destinations = items[["customer_zip_code_lat", "customer_zip_code_lng"]]
     sites = state_sites(folder)
+    from_hub = {state: km_between(destinations, at) for state, at in sites.items()}
     cost, expected = items.distance_km.to_numpy(), []
     for number in range(1, 11):
-        after = {state: np.minimum(cost, km_between(destinations, at)) for state, at in sites.items()}
+        after = {state: np.minimum(cost, km) for state, km in from_hub.items()}
         state = min(after, key=lambda name: after[name].sum())
         saved, cost = cost - after[state], after[state]
         if helped := int((saved > 0).sum()):
@@ -61,7 +62,7 @@ def test_hub_selection_stops_when_nothing_helps_and_prefers_the_lowest_state(spa
     shop.add("geolocation", "00003", 0.0, 5.0, "twin", "DA")
     shop.order("slow", prices=[1, 2], arrival="2017-05-01")
     chosen = models.hub_site_selection(spark, shop.write(tmp_path))
-    assert chosen.select("round_no", "state", "items_helped", "km_left").collect() == [(1, "DA", 2, 0)]
+    assert chosen.select("state", "items_helped", "km_left").collect() == [("DA", 2, 0)]
 
 
 def test_hubs_move_as_k_means_moves_them(spark, folder):

@@ -12,7 +12,7 @@ from parcelscope.operators.correlation import pearson, spearman
 from parcelscope.operators.density import binned_kernel_density, kernel_density
 from parcelscope.operators.distribution import Distribution
 from parcelscope.operators.histogram import histogram, right_closed_counts
-from parcelscope.operators.keys import link_profile, uniquely_keyed_rows
+from parcelscope.operators.keys import link_profiles, uniquely_keyed_rows
 from parcelscope.operators.ranking import with_tile
 from parcelscope.operators.staging import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from tests.support import plan_of, settings
@@ -62,8 +62,16 @@ def test_summary_equals_numpy(spark, groups):
         assert [row[name] for name in shares] == pytest.approx(quantiles, rel=1e-12)
 
 
+def test_quantiles_hold_across_the_slices_of_one_partition(spark):
+    frame = spark.range(150_001).withColumn("g", F.lit("a"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        summary = Distribution(frame, "id", ["g"]).summary({"p50": 0.5, "p90": 0.9})
+        assert summary.select("n", "p50", "p90").collect() == [(150_001, 75_000, 135_000)]
+
+
 def test_box_stats_separate_whiskers_from_outliers(spark):
-    boxes = Distribution(frame_of(spark, {"a": [1.0, 2.0, 3.0, 4.0, 100.0]}), "x", ["g"]).box_stats()
+    frame = frame_of(spark, {"a": [1.0, 2.0, 3.0, 4.0, 100.0]})
+    boxes = Distribution(frame, "x", ["g"]).box_stats()
     columns = ["q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"]
     assert boxes.select(columns).collect() == [(2, 3, 4, 1, 4, 1)]
 
@@ -133,10 +141,10 @@ def test_only_identical_rows_may_share_a_key(spark):
 def test_repeated_parents_multiply_nothing(spark):
     child = spark.createDataFrame([("a",), ("a",), ("x",), ("x",), ("A",), (None,)], "ref string")
     parent = spark.createDataFrame([("a",), ("a",), (None,)], "id string")
-    assert link_profile(child, "ref", parent, "id").first() == (6, 1, 3, 2)
+    assert link_profiles(parent, {"child": child}).collect() == [("child", 6, 1, 3, 2)]
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHash"), (10**4, "SortMerge")])
 def test_a_lookup_is_broadcast_only_if_its_text_fits(spark, limit, join):
     lookup = spark.range(10).withColumn("text", F.repeat(F.col("id").cast("string"), 5000))
     limits = {BROADCAST_LIMIT_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -137,7 +137,7 @@ def test_higher_review_moves_an_order_and_leaves_no_empty_score(spark, tmp_path)
     assert mart_after(4) == [(4, 1, 10)]
 
 
-def test_anomaly_is_judged_by_its_own_route_and_season(spark, tmp_path):
+def test_anomaly_is_measured_by_its_own_route_and_season(spark, tmp_path):
     shop = Shop()
     winter = {"purchase": "2017-12-01", "approval": None, "carrier": "2017-12-02"}
     for number in range(30):
