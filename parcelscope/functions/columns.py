@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def lacks(*names: str) -> Column:
+    """Whether any of the named columns is null."""
+    return reduce(or_, [F.col(name).isNull() for name in names])
+
+
 def nan_as_null(column: ColumnOrName) -> Column:
     """Turn NaN into null: aggregates skip nulls, whereas one NaN spoils the whole result."""
     return F.when(~F.isnan(column), as_column(column))

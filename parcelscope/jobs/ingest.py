@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelscope.functions.columns import lacks
 from parcelscope.functions.numbers import money_sum
 from parcelscope.jobs.marts import store_marts
 from parcelscope.operators.frames import stack
@@ -19,8 +20,8 @@ from parcelscope.operators.staging import stage
 from parcelscope.plans.source_checks import source_columns
 from parcelscope.rules import OBSERVATION_PERIOD, Period
 from parcelscope.session import map_concurrently
-from parcelscope.sources.conversion import converted, rejection_reason
-from parcelscope.sources.csv_fields import BROKEN, read_exports
+from parcelscope.sources.conversion import screen
+from parcelscope.sources.csv_fields import read_exports
 from parcelscope.sources.folder import TableFolder
 from parcelscope.sources.marketplace import Marketplace
 from parcelscope.sources.schemas import SOURCES
@@ -81,42 +82,15 @@ def _load_single_source(
 def store_sources(fields: Mapping[str, DataFrame], folder: TableFolder) -> None:
     """Write each source's sound records as a typed table, and all others to the quarantine."""
 
-    def store(source: str) -> DataFrame:
-        accepted, rejected = screen(fields[source], source)
-        folder.write(source, accepted.select(*SOURCES[source]))
+    def store(name: str) -> DataFrame:
+        accepted, rejected = screen(fields[name], name)
+        folder.write(name, accepted.select(*SOURCES[name]))
         return rejected
 
     rejected = map_concurrently(folder.spark, store, fields)
     folder.write(REJECTED_RECORDS, stack(rejected.values()))
 
 
-def screen(fields: DataFrame, source: str, lenient: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Parse a source once and part its typed rows from its rejected records.
-
-    If `lenient`, only a wrong field count rejects a record, and unreadable values become null.
-    """
-    reason = F.col("reason")
-    as_written = F.coalesce(BROKEN, F.to_json("fields"))
-    checked = stage(
-        converted(fields.withColumn("fields", F.struct(*SOURCES[source])), source)
-        .withColumn("reason", rejection_reason(lenient))
-        .withColumns(
-            {
-                "record": F.when(reason.isNotNull(), as_written),
-                "file": F.when(reason.isNotNull(), F.col("file")),
-                "unreadable_values": F.size("unreadable"),
-            }
-        )
-        .drop("fields", "unreadable", BROKEN)
-    )
-    accepted = checked.where(reason.isNull())
-    rejected = checked.where(reason.isNotNull()).withColumn("source_name", F.lit(source))
-    return (
-        accepted.select("record_id", *SOURCES[source], "unreadable_values"),
-        rejected.select("source_name", "record_id", "file", "reason", "record"),
-    )
-
-
 def load_report(folder: TableFolder) -> DataFrame:
     """Per stored source and column: records loaded and rejected, filled and distinct values."""
     columns = source_columns(Marketplace(folder.read))
@@ -136,13 +110,12 @@ def with_sound_keys(market: Marketplace, folder: TableFolder) -> Marketplace:
 
     def set_aside(name: str, sound: DataFrame) -> DataFrame:
         keys = MART_KEYS[name]
-        is_null = F.array_contains(F.array(*[F.col(key).isNull() for key in keys]), True)
         return (
             market.table(name)
             .join(sound, keys, "left_anti")
             .select(
                 F.lit(name).alias("source_name"),
-                F.when(is_null, "null key").otherwise("repeated key").alias("reason"),
+                F.when(lacks(*keys), "null key").otherwise("repeated key").alias("reason"),
                 F.to_json(F.struct(*SOURCES[name])).alias("record"),
             )
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 INTERCEPT = "intercept"
 NEWTON_STEPS = 25
-NEWTON_TOLERANCE = 1e-9
+TOLERANCE = 1e-9
 
 
 def fit_logistic(
@@ -25,13 +25,14 @@ def fit_logistic(
     where the labels are almost separable; the slower line search then takes over.
     """
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    model = None
-    if not ridge:
+    if ridge:
+        model = LogisticRegression(labelCol=label, regParam=ridge).fit(examples)
+    else:
         model = GeneralizedLinearRegression(
-            labelCol=label, family="binomial", maxIter=NEWTON_STEPS, tol=NEWTON_TOLERANCE
+            labelCol=label, family="binomial", maxIter=NEWTON_STEPS, tol=TOLERANCE
         ).fit(examples)
-    if model is None or model.summary.numIterations == NEWTON_STEPS:
-        model = LogisticRegression(labelCol=label, regParam=ridge, tol=1e-10).fit(examples)
+        if model.summary.numIterations == NEWTON_STEPS:
+            model = LogisticRegression(labelCol=label, tol=TOLERANCE).fit(examples)
     slopes = model.coefficients.toArray().tolist()
     return {INTERCEPT: model.intercept, **dict(zip(features, slopes, strict=True))}
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.functions.columns import lacks
 from parcelscope.functions.numbers import MONEY_TOTAL, money_sum, rounded_percentage
 from parcelscope.operators.frames import side_by_side
 from parcelscope.plans import items as study
@@ -67,9 +68,6 @@ def items_with_fate(market: Marketplace, period: Period = OBSERVATION_PERIOD) ->
     def marked(table: DataFrame, marker: str) -> DataFrame:
         return table.withColumn(marker, F.lit(True))
 
-    def lacks(*names: str) -> Column:
-        return F.array_contains(F.array(*[F.col(name).isNull() for name in names]), True)
-
     orders = market.orders.join(marked(market.customers, "has_customer"), "customer_id", "left")
     reason = (
         F.when(lacks("has_order"), "no_order")

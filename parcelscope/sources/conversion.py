@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.operators.staging import stage
 from parcelscope.sources.csv_fields import BROKEN
 from parcelscope.sources.schemas import MONEY, ORDER_TIMES, SOURCES, TEXT, TIME
 
@@ -35,7 +36,34 @@ def parse(text: Column, dtype: str) -> Column:
     return F.when(trimmed.rlike(rf"\A{PATTERNS[dtype]}\z"), trimmed.try_cast(dtype))
 
 
-def converted(fields: DataFrame, source: str) -> DataFrame:
+def screen(fields: DataFrame, source: str, lenient: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parse a source once and separate its typed rows from its rejected records.
+
+    If `lenient`, only a wrong field count rejects a record, and unreadable values become null.
+    """
+    reason = F.col("reason")
+    as_written = F.coalesce(BROKEN, F.to_json("fields"))
+    checked = stage(
+        _converted(fields.withColumn("fields", F.struct(*SOURCES[source])), source)
+        .withColumn("reason", _rejection_reason(lenient))
+        .withColumns(
+            {
+                "record": F.when(reason.isNotNull(), as_written),
+                "file": F.when(reason.isNotNull(), F.col("file")),
+                "unreadable_values": F.size("unreadable"),
+            }
+        )
+        .drop("fields", "unreadable", BROKEN)
+    )
+    accepted = checked.where(reason.isNull())
+    rejected = checked.where(reason.isNotNull()).withColumn("source_name", F.lit(source))
+    return (
+        accepted.select("record_id", *SOURCES[source], "unreadable_values"),
+        rejected.select("source_name", "record_id", "file", "reason", "record"),
+    )
+
+
+def _converted(fields: DataFrame, source: str) -> DataFrame:
     """Give the source's columns their types.
 
     A value that does not convert becomes null and its column is listed in `unreadable`, so that
@@ -58,8 +86,8 @@ def _padded_zip(name: str) -> Column:
     return F.when(F.length(name) < ZIP_LENGTH, F.lpad(name, ZIP_LENGTH, "0")).otherwise(F.col(name))
 
 
-def rejection_reason(lenient: bool = False) -> Column:
-    """Over `converted` rows: why the record is set aside, or null if it is loaded."""
+def _rejection_reason(lenient: bool) -> Column:
+    """Over converted rows: why the record is set aside, or null if it is loaded."""
     reason = F.when(F.col(BROKEN).isNotNull(), WRONG_FIELD_COUNT)
     if lenient:
         return reason

@@ -1,4 +1,4 @@
-"""Looking into folders on any file system that Spark can reach. Nothing here changes a file."""
+"""Looking into folders on any file system that Spark can reach. Nothing here removes a file."""
 
 from __future__ import annotations
 
@@ -20,6 +20,12 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless it is there already."""
+    filesystem, path = _resolve(spark, folder)
+    filesystem.mkdirs(path)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

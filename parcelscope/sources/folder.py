@@ -8,10 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.session import map_concurrently
+from parcelscope.sources import filesystem
 from parcelscope.sources.schemas import TABLES, ddl
 
 PREVIEW_ROWS = 100
 
+# The subfolder that lists the tables which were written here, and so may be replaced.
+CLAIMS = "_written"
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -36,7 +40,12 @@ class TableFolder:
         return reader.parquet(self.path(name))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table, or what a stopped run left of it, and return it as stored."""
+        """Store a table and return it as stored.
+
+        It replaces an earlier write of that name, finished or not, but never anything else that
+        lies at the path, such as a source table.
+        """
+        self._claim(name)
         # Rebalancing avoids a file per task and partition, and spreads a large partition value
         # over as many tasks as it needs.
         balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -51,3 +60,11 @@ class TableFolder:
     def preview(self, name: str, order: Sequence[str], rows: int = PREVIEW_ROWS) -> DataFrame:
         """The first rows of a table in the given order, the same on every call."""
         return self.read(name).orderBy(*order).limit(rows)
+
+    def _claim(self, name: str) -> None:
+        claim = f"{self.root}/{CLAIMS}/{name}"
+        if filesystem.exists(self.spark, claim):
+            return
+        if filesystem.exists(self.spark, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} was not written by parcelscope")
+        filesystem.make_folder(self.spark, claim)

@@ -9,6 +9,7 @@ written instead, after which the older folders are needed only by reads that are
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from parcelscope.operators.staging import broadcast_if_small, stage
 from parcelscope.sources import filesystem
 from parcelscope.sources.schemas import ddl
 
-FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)")
+FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)-\w+")
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 NEWEST_VERSION = Precedence(("_version",), greatest_wins=True)
 
@@ -126,8 +127,9 @@ class KeyedTable:
         return version == newest
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option(MARKER_OPTION, "true")
-        writer.parquet(f"{self.root}/{version:010d}-{kind}")
+        # Each attempt gets its own folder, out of reach of tasks left over from a stopped one.
+        folder = f"{self.root}/{version:010d}-{kind}-{uuid.uuid4().hex}"
+        rows.write.option(MARKER_OPTION, "true").parquet(folder)
 
     def _versions(self, before: int | None = None) -> list[_Version]:
         """The newest complete snapshot and the complete changes after it, oldest first."""

@@ -35,6 +35,13 @@ def test_rebuild_after_a_stopped_run_leaves_nothing_stale(spark, odd_folder, tar
     assert "PartitionFilters: [isnotnull(order_ym" in plan_of(one_month)
 
 
+def test_a_table_from_elsewhere_is_never_replaced(spark, target):
+    Shop().write(target.root)
+    with pytest.raises(FileExistsError):
+        target.write("sellers", spark.range(1))
+    assert target.read("sellers").first().seller_id == "depot"
+
+
 def test_satisfaction_report_stores_its_tables(spark, odd_folder, target):
     reports.satisfaction_report(spark, odd_folder, target.root)
     statements = {

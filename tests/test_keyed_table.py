@@ -34,7 +34,7 @@ def test_follows_a_dictionary_through_changes_and_snapshots(table, rows, tmp_pat
 def test_an_unfinished_version_does_not_count_and_is_redone(table, rows, tmp_path):
     table.replace(0, rows((1, 1)))
     unmarked = rows((9, 9)).write.option(MARKER_OPTION, "false")
-    unmarked.parquet(str(tmp_path / "0000000001-changes"))
+    unmarked.parquet(str(tmp_path / "0000000001-changes-stopped"))
     assert table.read().collect() == [(1, 1)]
     table.apply(1, rows((2, 2)))
     assert sorted(table.read().collect()) == [(1, 1), (2, 2)]

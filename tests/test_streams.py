@@ -105,7 +105,7 @@ def test_refresh_moves_and_removes_orders_and_rewrites_no_others(spark, tmp_path
 
     moved = months_after(shop.update("moved", "2017-04-01", purchase="2017-02-01"))
     assert moved == {"moved": "2017-02", "untouched": "2017-03"}
-    assert spark.read.parquet(str(tmp_path / "target/fact_order/0000000001-changes")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "target/fact_order/*-changes-*")).count() == 1
     only_untouched = {"untouched": "2017-03"}
     assert months_after(shop.update("moved", "2017-04-03", purchase="2016-12-31")) == only_untouched
     assert months_after(shop.update("moved", "2017-04-02")) == only_untouched
