@@ -77,7 +77,7 @@ def store_marts(market: Marketplace, folder: TableFolder, period: Period) -> dic
 def check_before_build(
     spark: SparkSession, source: str, target: str, period: Period = OBSERVATION_PERIOD
 ) -> DataFrame:
-    """Run `check_marts` on what a build would produce, without storing the marts."""
+    """Run the six checks on what a build would produce, without storing the marts."""
     market = Marketplace.read(spark, source)
     fact = stage(order_outcomes(market, period).select(*CHECKED_COLUMNS))
     state_mart = marts.agg_state(fact, routed_items(market))

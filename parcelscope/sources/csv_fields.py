@@ -12,31 +12,26 @@ import csv
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from parcelscope.operators.frames import literal_frame, stack
 from parcelscope.session import map_concurrently
 from parcelscope.sources import filesystem
+from parcelscope.sources.csv_files import read_records
 from parcelscope.sources.folder import TableFolder
 from parcelscope.sources.schemas import SOURCES, TEXT, ddl
 
 BROKEN = "broken_record"
-BYTE_ORDER_MARK = "\ufeff"
 
-# Quotes are escaped by doubling. Pruning is off since it would also skip counting the fields.
+# A quote is escaped by doubling it, and no other character is special.
 CSV_OPTIONS = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": BROKEN,
-    "columnPruning": "false",
 }
 
-# A larger file is worth spreading over several tasks.
-LARGE_FILE_BYTES = 128 * 1024 * 1024
-
 
 def read_exports(
     spark: SparkSession, folder: str, sources: Sequence[str] = tuple(SOURCES)
@@ -54,105 +49,52 @@ def fields_from_records(
     """Split a table of raw records (`csv_records`) into the fields of each source."""
     wanted = records.where(F.col("source_name").isin(*sources))
     layouts = wanted.select("source_name", "header_line").distinct().collect()
-    parts = {source: [] for source in sources}
-    for source, header_line in sorted(layouts):
-        parts[source].append(_split_records(records, source, header_line))
-    return {source: _combined(records.sparkSession, source, parts[source]) for source in sources}
+    landed = records.withColumn("file", F.lit(None).cast(TEXT))
+
+    def split_source(source: str) -> DataFrame:
+        own = landed.where(F.col("source_name") == source)
+        headers = sorted(header for name, header in layouts if name == source)
+        parts = [_split(own.where(F.col("header_line") == h), h, source) for h in headers]
+        return _combined(records.sparkSession, source, parts)
+
+    return {source: split_source(source) for source in sources}
 
 
 def fields_from_files(
-    spark: SparkSession,
-    folder: str,
-    sources: Sequence[str] = tuple(SOURCES),
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    spark: SparkSession, folder: str, sources: Sequence[str] = tuple(SOURCES)
 ) -> dict[str, DataFrame]:
     """Read the headed CSV files in a folder into the fields of each source.
 
     A source's exports are `SOURCE.csv` and any `SOURCE.SUFFIX.csv`. Each is one file, or a folder
     of files that share a header. A `record_id` column, if there is one, is carried along.
-
-    With Windows line ends, a last field that itself ends in a carriage return loses it: Spark's
-    parser does not tell whether that character stood inside the quotes.
     """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"there is no CSV folder at {folder}")
     names = filesystem.entry_names(spark, folder)
 
     def read_source(source: str) -> DataFrame:
-        exports = [name for name in names if re.fullmatch(rf"{source}(\..+)?\.csv", name)]
-        parts = [_read_export(spark, f"{folder}/{n}", source, large_file_bytes) for n in exports]
+        own = [name for name in names if re.fullmatch(rf"{source}(\..+)?\.csv", name)]
+        exports = [read_records(spark, f"{folder}/{name}") for name in own]
+        parts = [_split(rows, header, source) for header, rows in exports if header is not None]
         return _combined(spark, source, parts)
 
     return map_concurrently(spark, read_source, sources)
 
 
-def _split_records(records: DataFrame, source: str, header_line: str) -> DataFrame:
-    header = _column_names(header_line)
+def _split(records: DataFrame, header_line: str, source: str) -> DataFrame:
+    header = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))
     slots = [f"field_{position}" for position in range(len(header))]
-    line = F.col("record_line")
-    parsed = (
-        records.where((F.col("source_name") == source) & (F.col("header_line") == header_line))
-        .withColumn("parsed", F.from_csv(line, _text_schema(slots).simpleString(), CSV_OPTIONS))
-        .withColumn("file", F.lit(None).cast(TEXT))
-        # The parser takes an empty line for no record at all, but here it is one.
-        .withColumn(BROKEN, F.when(line == "", line).otherwise(F.col("parsed")[BROKEN]))
-    )
-    fields = {name: F.col("parsed")[slot] for name, slot in zip(header, slots, strict=True)}
-    return _named(parsed, source, {**fields, "record_id": F.col("record_id")})
-
-
-def _read_export(spark: SparkSession, path: str, source: str, large_file_bytes: int) -> DataFrame:
-    # Only line feeds end a record. Left to guess, the parser would rewrite the line ends inside
-    # the quoted text of a file with Windows line ends.
-    lines = spark.read.text(path, lineSep="\n")
-    first_line = lines.where(F.col("_metadata.file_block_start") == 0).first()
-    if first_line is None:
-        return _combined(spark, source, [])
-    header = _column_names(first_line.value)
-    slots = [f"field_{position}" for position in range(len(header))]
-    # Spark checks every file's header against these names, a trailing carriage return included.
-    has_bare_return = re.search(r'[^"]\r$', first_line.value)
-    as_written = [*header[:-1], header[-1] + "\r"] if has_bare_return else header
-    rows = spark.read.options(**CSV_OPTIONS).csv(
-        path,
-        schema=_text_schema(as_written),
-        header=True,
-        enforceSchema=False,
-        lineSep="\n",
-        multiLine=not _worth_splitting(spark, path, lines, large_file_bytes),
-    )
-    parsed = rows.select("*", "_metadata.file_path").toDF(*slots, BROKEN, "file")
-    if first_line.value.endswith("\r"):
-        last_field = F.nullif(F.regexp_replace(slots[-1], r"\r\z", ""), F.lit(""))
-        parsed = parsed.where(~F.col(BROKEN).eqNullSafe("")).withColumn(slots[-1], last_field)
-    return _named(parsed, source, dict(zip(header, map(F.col, slots), strict=True)))
-
-
-def _worth_splitting(spark: SparkSession, path: str, lines: DataFrame, large: int) -> bool:
-    """Whether the export has a large file and no record that spans lines.
-
-    Only then can tasks start in the middle of a file; otherwise each streams a file of its own.
-    """
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > large).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
-
-
-def _column_names(header_line: str) -> list[str]:
-    return next(csv.reader([header_line.removeprefix(BYTE_ORDER_MARK)]))
-
-
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*names, BROKEN)])
-
-
-def _named(parsed: DataFrame, source: str, fields: dict[str, Column]) -> DataFrame:
+    line, parsed = F.col("record_line"), F.col("parsed")
+    fields = {name: parsed[slot] for name, slot in zip(header, slots, strict=True)}
+    if "record_id" in records.columns:
+        fields["record_id"] = F.col("record_id")
     absent = F.lit(None).cast(TEXT)
-    return parsed.select(
+    schema = ddl(dict.fromkeys([*slots, BROKEN], TEXT))
+    return records.withColumn("parsed", F.from_csv(line, schema, CSV_OPTIONS)).select(
         fields.get("record_id", absent).try_cast("bigint").alias("record_id"),
         "file",
-        BROKEN,
+        # The parser takes an empty line for no record at all, but here it is one.
+        F.when(line == "", line).otherwise(parsed[BROKEN]).alias(BROKEN),
         *[fields.get(name, absent).alias(name) for name in SOURCES[source]],
     )
 

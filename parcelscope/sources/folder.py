@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from parcelscope.session import map_concurrently
 from parcelscope.sources import filesystem
 from parcelscope.sources.schemas import TABLES, ddl
 
+log = logging.getLogger(__name__)
+
 PREVIEW_ROWS = 100
 
 # The subfolder that lists the tables which were written here, and so may be replaced.
@@ -51,6 +54,7 @@ class TableFolder:
         balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self.path(name))
+        log.info("stored %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def build_all(self, plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:

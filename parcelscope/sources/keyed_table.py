@@ -8,6 +8,7 @@ written instead, after which the older folders are needed only by reads that are
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -23,6 +24,8 @@ from parcelscope.operators.staging import broadcast_if_small, stage
 from parcelscope.sources import filesystem
 from parcelscope.sources.schemas import ddl
 
+log = logging.getLogger(__name__)
+
 FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)-\w+")
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 NEWEST_VERSION = Precedence(("_version",), greatest_wins=True)
@@ -44,6 +47,14 @@ class KeyedTable:
     keys: Sequence[str]
     changes_per_snapshot: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, keys: Sequence[str]) -> KeyedTable:
+        """A table that some job has stored, with the columns that it has."""
+        versions = cls(spark, root, {}, keys)._versions()
+        if not versions:
+            raise FileNotFoundError(f"there is no complete table at {root}")
+        return cls(spark, root, dict(spark.read.parquet(versions[0].path).dtypes), keys)
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from `before` a version; all, or the keys in `matching`."""
 
@@ -130,6 +141,7 @@ class KeyedTable:
         # Each attempt gets its own folder, out of reach of tasks left over from a stopped one.
         folder = f"{self.root}/{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.option(MARKER_OPTION, "true").parquet(folder)
+        log.info("stored %s", folder)
 
     def _versions(self, before: int | None = None) -> list[_Version]:
         """The newest complete snapshot and the complete changes after it, oldest first."""

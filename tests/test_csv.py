@@ -1,5 +1,6 @@
 """Loading CSV exports. All records here are made up, and the broken ones broken on purpose."""
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -16,8 +17,8 @@ from tests import support
 from tests.shop import at, csv_line, odd_shop
 
 REVIEW_HEADER = "review_score,note,review_id,review_comment_message"
-HARD_COMMENTS = ['a, "b"\r\nc\\', "\n", '"', " 📦 é ", "#", "\\\"\\", "x,\n" * 10_000]
-ENDING_IN_A_RETURN = ["\r", "end\r"]
+HARD_COMMENTS = ['a, "b"\r\nc\\', "\n", '"', " 📦 é ", "#", '\\"\\', "\r", "end\r"]
+HARD_COMMENTS += ["x,\n" * 10_000, '"a' * 10_000, f"quoting\n{REVIEW_HEADER}\n\nthe header"]
 
 
 def write_export(path, lines, line_end="\n"):
@@ -36,42 +37,40 @@ def comments_of(fields):
     return [row.review_comment_message for row in rows]
 
 
-@pytest.mark.parametrize(
-    ("line_end", "comments"),
-    [
-        ("\n", HARD_COMMENTS + ENDING_IN_A_RETURN),
-        ("\r\n", HARD_COMMENTS),
-        pytest.param(
-            "\r\n",
-            ENDING_IN_A_RETURN,
-            marks=pytest.mark.xfail(reason="taken for part of the line end", strict=True),
-        ),
-    ],
-)
-def test_free_text_survives_a_file(spark, tmp_path, line_end, comments):
-    lines = ["\N{BYTE ORDER MARK}" + REVIEW_HEADER, *review_lines(comments), ""]
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_free_text_survives_a_file(spark, tmp_path, line_end):
+    lines = ["\N{BYTE ORDER MARK}" + REVIEW_HEADER, *review_lines(HARD_COMMENTS), ""]
     folder = write_export(tmp_path / "order_reviews.csv", lines, line_end)
-    assert comments_of(fields_from_files(spark, folder, ["order_reviews"])) == comments
+    assert comments_of(fields_from_files(spark, folder, ["order_reviews"])) == HARD_COMMENTS
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text('a,"\\\r\n \t\0é📦', min_size=1), min_size=40))
 def test_free_text_survives_a_landed_record(spark, comments):
-    comments = comments + HARD_COMMENTS + ENDING_IN_A_RETURN
+    comments = comments + HARD_COMMENTS
     records = [(0, "order_reviews", REVIEW_HEADER, line) for line in review_lines(comments)]
     landed = spark.createDataFrame(records, ddl(TABLES["csv_records"]))
     assert comments_of(fields_from_records(landed, ["order_reviews"])) == comments
 
 
-@pytest.mark.parametrize(("comment", "is_split"), [('one "line"', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_its_records_span_lines(spark, tmp_path, comment, is_split):
-    comments = [comment] * 500
-    folder = write_export(tmp_path / "order_reviews.csv", [REVIEW_HEADER, *review_lines(comments)])
-    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        fields = fields_from_files(spark, folder, ["order_reviews"], large_file_bytes=2000)
-        tasks = fields["order_reviews"].select("*", F.spark_partition_id().alias("task")).collect()
-        assert (len({row.task for row in tasks}) > 1) == is_split
-        assert comments_of(fields) == comments
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_cut_into_blocks_anywhere_gives_the_same_records(spark, tmp_path, line_end):
+    pick = random.Random(len(line_end))
+    lengths = [pick.choice([1, 2, 3, 5, 8, 13, 300]) for _ in range(150)]
+    comments = ["".join(pick.choices('a,""\n\n\r', k=length)) for length in lengths]
+    lines = review_lines(comments)
+    # A quote inside an unquoted field must not be taken to open one.
+    comments[70], lines[70] = '5" screen', '5,,70,5" screen'
+    folder = write_export(tmp_path / "order_reviews.csv", [REVIEW_HEADER, *lines], line_end)
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
+        assert comments_of(fields_from_files(spark, folder, ["order_reviews"])) == comments
+
+
+def test_empty_exports_have_no_records(spark, tmp_path):
+    write_export(tmp_path / "sellers.csv", [])
+    folder = write_export(tmp_path / "products.csv", ["product_id"])
+    fields = fields_from_files(spark, folder, ["sellers", "products", "customers"])
+    assert [frame.count() for frame in fields.values()] == [0, 0, 0]
 
 
 def test_each_export_is_read_by_its_own_header(spark, tmp_path):
@@ -85,8 +84,8 @@ def test_each_export_is_read_by_its_own_header(spark, tmp_path):
 def test_parts_of_one_export_must_share_their_header(spark, tmp_path):
     write_export(tmp_path / "sellers.csv" / "part-0", ["seller_id,seller_state", "a,WE"])
     write_export(tmp_path / "sellers.csv" / "part-1", ["seller_state,seller_id", "EA,b"])
-    with pytest.raises(Exception, match="header does not conform"):
-        fields_from_files(spark, str(tmp_path), ["sellers"])["sellers"].collect()
+    with pytest.raises(ValueError, match="lacks the header"):
+        fields_from_files(spark, str(tmp_path), ["sellers"])
 
 
 @pytest.mark.parametrize(

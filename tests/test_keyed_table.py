@@ -28,7 +28,8 @@ def test_follows_a_dictionary_through_changes_and_snapshots(table, rows, tmp_pat
         expected.pop(touched[0][0], None)
         table.apply(version, rows(*touched[1:]), clearing=rows(*touched[:2]))
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*-snapshot"))) == 3
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == 3
+    assert dict(KeyedTable.open(table.spark, table.root, ["k"]).read().collect()) == expected
 
 
 def test_an_unfinished_version_does_not_count_and_is_redone(table, rows, tmp_path):
