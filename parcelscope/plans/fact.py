@@ -15,6 +15,7 @@ from parcelscope.functions.times import (
     rounded_days_between,
     whole_hours_between,
 )
+from parcelscope.operators.salting import join_to_parents
 from parcelscope.plans.geography import (
     CUSTOMER_POINT,
     SELLER_POINT,
@@ -99,10 +100,17 @@ def sold_items(market: Marketplace) -> DataFrame:
     return market.items.join(market.sellers, "seller_id")
 
 
+def with_order(
+    items: DataFrame, orders: DataFrame, market: Marketplace, how: str = "inner"
+) -> DataFrame:
+    """Join item rows to order rows, spreading an order of very many items over many tasks."""
+    return join_to_parents(items, orders, market.items, "order_id", "order_item_id", how)
+
+
 def routed_items(market: Marketplace) -> DataFrame:
     """The items of any date whose seller, order and customer are all known."""
     destinations = market.orders.join(market.customers, "customer_id")
-    return sold_items(market).join(destinations, "order_id")
+    return with_order(sold_items(market), destinations, market)
 
 
 def order_items_geo(market: Marketplace, zips: DataFrame) -> DataFrame:

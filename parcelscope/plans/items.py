@@ -9,7 +9,7 @@ from parcelscope.functions.bins import bin_by_edges
 from parcelscope.functions.columns import flag
 from parcelscope.functions.numbers import MONEY_TOTAL, money_sum
 from parcelscope.functions.times import days_between
-from parcelscope.plans.fact import item_value
+from parcelscope.plans.fact import item_value, with_order
 from parcelscope.plans.geography import with_distance, zip_lookup
 from parcelscope.rules import DELIVERED, DELIVERY_BIN_EDGES, OBSERVATION_PERIOD, SLOW_DAYS, Period
 from parcelscope.sources.marketplace import Marketplace
@@ -138,8 +138,7 @@ def _catalogued(items: DataFrame, market: Marketplace) -> DataFrame:
 def _reviewed_orders(market: Marketplace) -> DataFrame:
     """Orders with their mean review and their customer, ready to be joined to items.
 
-    Reviews are joined first. Joined last they would share a stage with the items, and Spark
-    could then not split an order with very many items over several tasks.
+    Reviews are joined here, where an order is one row, and not to its possibly many items.
     """
     reviewed = market.orders.join(review_mean(market.reviews), "order_id", "left")
     return reviewed.join(market.customers, "customer_id")
@@ -153,7 +152,7 @@ def _as_item_wide(joined: DataFrame) -> DataFrame:
 def item_wide(market: Marketplace) -> DataFrame:
     """One row per item whose order, customer, seller and translated category are all known."""
     items = _catalogued(market.items, market)
-    return _as_item_wide(items.join(_reviewed_orders(market), "order_id"))
+    return _as_item_wide(with_order(items, _reviewed_orders(market), market))
 
 
 def clean_items(market: Marketplace, period: Period = OBSERVATION_PERIOD) -> DataFrame:
@@ -166,7 +165,7 @@ def slow_items(market: Marketplace, period: Period = OBSERVATION_PERIOD) -> Data
 
     Few orders are slow, so here the orders are joined first and thin out the other joins.
     """
-    items = market.items.join(_reviewed_orders(market), "order_id")
+    items = with_order(market.items, _reviewed_orders(market), market)
     wide = _as_item_wide(_catalogued(items, market))
     return clean_delivered(wide, period).where(F.col("is_slow") == 1)
 

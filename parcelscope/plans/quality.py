@@ -9,7 +9,13 @@ from parcelscope.functions.columns import lacks
 from parcelscope.functions.numbers import MONEY_TOTAL, money_sum, rounded_percentage
 from parcelscope.operators.frames import side_by_side
 from parcelscope.plans import items as study
-from parcelscope.plans.fact import item_value, placed_orders, sold_items, with_order_flags
+from parcelscope.plans.fact import (
+    item_value,
+    placed_orders,
+    sold_items,
+    with_order,
+    with_order_flags,
+)
 from parcelscope.rules import DELIVERED, OBSERVATION_PERIOD, Period
 from parcelscope.sources.marketplace import Marketplace
 from parcelscope.sources.schemas import APPROVAL, ARRIVAL, CARRIER, PURCHASE
@@ -82,17 +88,13 @@ def items_with_fate(market: Marketplace, period: Period = OBSERVATION_PERIOD) ->
         .when(~study.has_ordered_milestones(), "reversed_time")
         .otherwise(KEPT)
     )
-    return (
+    items = (
         market.items.join(marked(market.products, "has_product"), "product_id", "left")
         .join(market.translations, "product_category_name", "left")
         .join(marked(market.sellers, "has_seller"), "seller_id", "left")
-        .join(marked(orders, "has_order"), "order_id", "left")
-        .select(
-            "order_id",
-            "order_item_id",
-            item_value().cast(MONEY_TOTAL).alias("item_value"),
-            reason.alias("reason"),
-        )
+    )
+    return with_order(items, marked(orders, "has_order"), market, "left").select(
+        *study.ITEM_KEY, item_value().cast(MONEY_TOTAL).alias("item_value"), reason.alias("reason")
     )
 
 

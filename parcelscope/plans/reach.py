@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions.times import month_of
 from parcelscope.operators.staging import stage
 from parcelscope.plans.dashboard import ALL_LABEL
-from parcelscope.plans.fact import placed_orders, sold_items
+from parcelscope.plans.fact import placed_orders, sold_items, with_order
 from parcelscope.rules import OBSERVATION_PERIOD, Period
 from parcelscope.sources.marketplace import Marketplace
 
@@ -31,8 +31,7 @@ def monthly_sketches(market: Marketplace, period: Period = OBSERVATION_PERIOD) -
         F.hll_sketch_agg("customer_unique_id", SKETCH_PRECISION).alias("people_sketch"),
     )
     sellers = (
-        sold_items(market)
-        .join(orders, "order_id")
+        with_order(sold_items(market), orders, market)
         .groupBy(*CELL)
         .agg(F.hll_sketch_agg("seller_id", SKETCH_PRECISION).alias("seller_sketch"))
     )

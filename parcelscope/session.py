@@ -19,8 +19,8 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 10
 
-# Adaptive execution splits the partition of a hot join key (one seller, one product, one huge
-# order) over many tasks.
+# Adaptive execution splits the partition of a hot join key (one seller, product or customer)
+# over many tasks.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -37,8 +37,6 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Above 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Shuffles are mostly hexadecimal ids, which the default codec cannot compress.
-    "spark.io.compression.codec": "zstd",
     # Lets Spark drop its own checkpoint files once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows plan building.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.functions.columns import flag, record
 from parcelscope.operators.staging import stage
 from parcelscope.sources.csv_fields import BROKEN
 from parcelscope.sources.schemas import MONEY, ORDER_TIMES, SOURCES, TEXT, TIME
@@ -27,8 +28,6 @@ PATTERNS = {
     TIME: TIME_PATTERN,
 }
 
-WRONG_FIELD_COUNT = "wrong field count"
-
 
 def parse(text: Column, dtype: str) -> Column:
     """Read a number or a time; null if the text is missing, misspelled or out of range."""
@@ -41,44 +40,44 @@ def screen(fields: DataFrame, source: str, lenient: bool = False) -> tuple[DataF
 
     If `lenient`, only a wrong field count rejects a record, and unreadable values become null.
     """
-    reason = F.col("reason")
-    as_written = F.coalesce(BROKEN, F.to_json("fields"))
+    reason = F.when(F.col(BROKEN).isNotNull(), "wrong field count")
+    if not lenient:
+        unreadable = F.concat(F.lit("unreadable "), "unreadable_columns")
+        reason = reason.when(F.col("unreadable_values") > 0, unreadable)
+    rejection = record(
+        source_name=F.lit(source),
+        record_id="record_id",
+        file="file",
+        reason=reason,
+        record=F.coalesce(BROKEN, F.to_json("as_written")),
+    )
     checked = stage(
-        _converted(fields.withColumn("fields", F.struct(*SOURCES[source])), source)
-        .withColumn("reason", _rejection_reason(lenient))
-        .withColumns(
-            {
-                "record": F.when(reason.isNotNull(), as_written),
-                "file": F.when(reason.isNotNull(), F.col("file")),
-                "unreadable_values": F.size("unreadable"),
-            }
+        _converted(fields, source).select(
+            "record_id",
+            *SOURCES[source],
+            "unreadable_values",
+            F.when(reason.isNotNull(), rejection).alias("rejection"),
         )
-        .drop("fields", "unreadable", BROKEN)
-    )
-    accepted = checked.where(reason.isNull())
-    rejected = checked.where(reason.isNotNull()).withColumn("source_name", F.lit(source))
-    return (
-        accepted.select("record_id", *SOURCES[source], "unreadable_values"),
-        rejected.select("source_name", "record_id", "file", "reason", "record"),
     )
+    is_sound = F.col("rejection").isNull()
+    return checked.where(is_sound).drop("rejection"), checked.where(~is_sound).select("rejection.*")
 
 
 def _converted(fields: DataFrame, source: str) -> DataFrame:
-    """Give the source's columns their types.
-
-    A value that does not convert becomes null and its column is listed in `unreadable`, so that
-    the caller can choose between rejecting and keeping the record.
-    """
+    """Give the source's columns their types, and name and count the values that won't convert."""
     typed = {name: dtype for name, dtype in SOURCES[source].items() if dtype != TEXT}
     values = {name: parse(F.col(name), dtype) for name, dtype in typed.items()}
-    given = {f"{name}_given": ~F.trim(name).isin(*MISSING_MARKS) for name in typed}
     zips = {name: _padded_zip(name) for name in SOURCES[source] if name.endswith(ZIP_SUFFIX)}
-    failures = [F.when(F.col(f"{name}_given") & F.col(name).isNull(), name) for name in typed]
-    return (
-        fields.withColumns({**given, **values, **zips})
-        .withColumn("unreadable", F.array_compact(F.array(*failures).cast("array<string>")))
-        .drop(*given)
-    )
+    failed = {
+        name: F.col(name).isNull() & ~F.trim(f"as_written.{name}").isin(*MISSING_MARKS)
+        for name in typed
+    }
+    findings = {
+        "unreadable_columns": F.concat_ws(", ", *[F.when(failed[name], name) for name in typed]),
+        "unreadable_values": sum(map(flag, failed.values()), F.lit(0)),
+    }
+    as_written = F.struct(*SOURCES[source])
+    return fields.withColumns({"as_written": as_written, **values, **zips}).withColumns(findings)
 
 
 def _padded_zip(name: str) -> Column:
@@ -86,15 +85,6 @@ def _padded_zip(name: str) -> Column:
     return F.when(F.length(name) < ZIP_LENGTH, F.lpad(name, ZIP_LENGTH, "0")).otherwise(F.col(name))
 
 
-def _rejection_reason(lenient: bool) -> Column:
-    """Over converted rows: why the record is set aside, or null if it is loaded."""
-    reason = F.when(F.col(BROKEN).isNotNull(), WRONG_FIELD_COUNT)
-    if lenient:
-        return reason
-    columns = F.array_join("unreadable", ", ")
-    return reason.when(F.size("unreadable") > 0, F.concat(F.lit("unreadable "), columns))
-
-
 def times_as_read(order_fields: DataFrame) -> DataFrame:
     """Per whole order record and milestone: the `text` as exported and the `parsed` time."""
     whole = order_fields.where(F.col(BROKEN).isNull())

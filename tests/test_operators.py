@@ -14,6 +14,7 @@ from parcelscope.operators.distribution import Distribution
 from parcelscope.operators.histogram import histogram, right_closed_counts
 from parcelscope.operators.keys import link_profiles, uniquely_keyed_rows
 from parcelscope.operators.ranking import with_tile
+from parcelscope.operators.salting import join_to_parents
 from parcelscope.operators.staging import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from tests.support import plan_of, settings
 
@@ -132,6 +133,19 @@ def test_the_two_bin_conventions_differ_on_the_edges(spark):
     assert left_closed == [("a", 0, 100, 1), ("a", 100, 200, 3), *far]
 
 
+@pytest.mark.parametrize(("how", "unmatched"), [("inner", {}), ("left", {None: 1})])
+def test_a_hot_parent_s_children_are_spread_and_none_is_lost(spark, how, unmatched):
+    hot = spark.range(-5000, 95_000).select(F.lit("hot").alias("key"), "id")
+    others = [("small", 1), ("small", None), ("sparse", 1), ("sparse", 10**15), ("orphan", 9000)]
+    children = hot.union(spark.createDataFrame(others, "key string, id bigint"))
+    parents = spark.createDataFrame([("hot", 1), ("small", 2), ("sparse", 3)], "key string, v int")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_to_parents(children, parents, children, "key", "id", how)
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        assert dict(joined.groupBy("v").count().collect()) == {1: 100_000, 2: 2, 3: 2, **unmatched}
+        assert per_task.agg(F.max("count")).first()[0] < 30_000
+
+
 def test_only_identical_rows_may_share_a_key(spark):
     rows = [("a", 1), ("a", 1), ("b", 1), ("b", None), ("c", None), ("c", None), (None, 1)]
     kept = uniquely_keyed_rows(spark.createDataFrame(rows, "k string, v int"), ["k"])

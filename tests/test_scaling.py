@@ -82,7 +82,9 @@ def test_hot_join_keys_are_split_when_nothing_can_be_broadcast(
         frame = catalog()[query](spark, skewed_folder)
         assert_matches_sql(frame, skewed_folder, query)
     assert "Broadcast" not in plan_of(frame)
-    assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(frame))) >= hot_keys
+    split = re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(frame))
+    salted = re.findall(r"Join\S* \[(\w+)#\d+, _salt#", plan_of(frame))
+    assert {*split, *salted} >= hot_keys
 
 
 @pytest.mark.parametrize("query", ["fact_order", "order_wide", "agg_monthly", "late_share"])
