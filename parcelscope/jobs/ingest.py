@@ -15,8 +15,7 @@ from parcelscope.functions.columns import lacks
 from parcelscope.functions.numbers import money_sum
 from parcelscope.jobs.marts import store_marts
 from parcelscope.operators.frames import stack
-from parcelscope.operators.keys import uniquely_keyed_rows
-from parcelscope.operators.staging import stage
+from parcelscope.operators.keys import enforce_key
 from parcelscope.plans.source_checks import source_columns
 from parcelscope.rules import OBSERVATION_PERIOD, Period
 from parcelscope.session import map_concurrently
@@ -107,26 +106,19 @@ def load_report(folder: TableFolder) -> DataFrame:
 
 def with_sound_keys(market: Marketplace, folder: TableFolder) -> Marketplace:
     """Count identical rows once, and quarantine those whose key is null or still repeated."""
-
-    def set_aside(name: str, sound: DataFrame) -> DataFrame:
-        keys = MART_KEYS[name]
-        return (
-            market.table(name)
-            .join(sound, keys, "left_anti")
-            .select(
-                F.lit(name).alias("source_name"),
-                F.when(lacks(*keys), "null key").otherwise("repeated key").alias("reason"),
-                F.to_json(F.struct(*SOURCES[name])).alias("record"),
-            )
+    parted = map_concurrently(
+        folder.spark, lambda name: enforce_key(market.table(name), MART_KEYS[name]), MART_KEYS
+    )
+    set_aside = stack(
+        unsound.select(
+            F.lit(name).alias("source_name"),
+            F.when(lacks(*MART_KEYS[name]), "null key").otherwise("repeated key").alias("reason"),
+            F.to_json(F.struct("*")).alias("record"),
         )
-
-    kept = map_concurrently(
-        folder.spark,
-        lambda name: stage(uniquely_keyed_rows(market.table(name), MART_KEYS[name])),
-        MART_KEYS,
+        for name, (_, unsound) in parted.items()
     )
-    folder.write(BAD_KEY_ROWS, stack(set_aside(name, sound) for name, sound in kept.items()))
-    return market.replacing(**kept)
+    folder.write(BAD_KEY_ROWS, set_aside)
+    return market.replacing(**{name: sound for name, (sound, _) in parted.items()})
 
 
 def fact_by_month(fact: DataFrame) -> DataFrame:

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from parcelscope.operators.frames import side_by_side, stack
 from parcelscope.operators.staging import broadcast_if_small, stage
 from parcelscope.plans import marts, quality, rfm
-from parcelscope.plans.fact import fact_from_staging, order_items_geo, order_outcomes, routed_items
+from parcelscope.plans.fact import (
+    active_sellers,
+    fact_from_staging,
+    order_items_geo,
+    order_outcomes,
+)
 from parcelscope.plans.geography import geo_zip
 from parcelscope.rules import OBSERVATION_PERIOD, Period
 from parcelscope.sources.folder import PREVIEW_ROWS, TableFolder
@@ -31,7 +36,7 @@ MART_TABLES = {
     "dim_seller": (["seller_id"], "lng"),
 }
 
-# The columns of the fact that the checks and the buyers' histories read.
+# The columns of the fact that the checks read.
 CHECKED_COLUMNS = (
     "order_id",
     "customer_unique_id",
@@ -39,9 +44,7 @@ CHECKED_COLUMNS = (
     "order_status",
     "order_purchase_ts",
     "transit_day",
-    "delivery_days",
     "order_value",
-    "review_score",
 )
 
 
@@ -80,8 +83,8 @@ def check_before_build(
     """Run the six checks on what a build would produce, without storing the marts."""
     market = Marketplace.read(spark, source)
     fact = stage(order_outcomes(market, period).select(*CHECKED_COLUMNS))
-    state_mart = marts.agg_state(fact, routed_items(market))
-    buyers = rfm.buyer_history(fact, period.last_day)
+    state_mart = marts.agg_state(fact, active_sellers(market))
+    buyers = rfm.purchase_counts(fact)
     return check_marts(market, fact, state_mart, buyers, TableFolder(spark, target))
 
 

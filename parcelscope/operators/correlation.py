@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.operators.distribution import Distribution
@@ -20,12 +20,20 @@ def pearson(frame: DataFrame, x: str, y: str) -> DataFrame:
 
 def spearman(frame: DataFrame, x: str, y: str) -> DataFrame:
     """Like `pearson`, on the ranks of both sides; equal values share the mean of their ranks."""
-    pairs = stage(frame.select(F.col(x).cast("double"), F.col(y).cast("double")).dropna())
-    both_sides = pairs.unpivot([], [x, y], "side", "value")
-    ranks = Distribution(both_sides, "value", ["side"]).average_ranks()
-    for side in (x, y):
-        side_ranks = ranks.where(F.col("side") == side).select(
-            F.col("value").alias(side), F.col("rank").alias(f"{side}_rank")
-        )
-        pairs = pairs.join(side_ranks, side)
-    return pearson(pairs, f"{x}_rank", f"{y}_rank")
+    values = frame.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    # Counting equal pairs first keeps a very frequent one from skewing the joins to the ranks.
+    pairs = stage(values.groupBy("x", "y").count()).dropna()
+    both_sides = pairs.unpivot(["count"], ["x", "y"], "side", "value")
+    ranks = Distribution(both_sides, "value", ["side"], weight="count").centred_ranks()
+    for side in ("x", "y"):
+        side_ranks = ranks.where(F.col("side") == side).select("value", "rank")
+        pairs = pairs.join(side_ranks.toDF(side, f"{side}_rank"), side)
+
+    def moment(first: str, second: str) -> Column:
+        return F.sum(F.col("count") * F.col(first) * F.col(second))
+
+    spread = F.sqrt(moment("x_rank", "x_rank") * moment("y_rank", "y_rank"))
+    return pairs.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("n"),
+        F.try_divide(moment("x_rank", "y_rank"), spread).alias("correlation"),
+    )

@@ -94,9 +94,9 @@ class Distribution:
             )
         )
 
-    def average_ranks(self) -> DataFrame:
-        """Per group and distinct `value`, the mean `rank` (from 1) of the rows that have it."""
-        rank = F.col("before") + (F.col("weight") + 1) / 2
+    def centred_ranks(self) -> DataFrame:
+        """Per group and distinct `value`: its rows' mean `rank`, less that of the whole group."""
+        rank = F.col("before") + (F.col("weight") - F.col("n")) / 2
         return self._positioned().select(*self._by, "value", rank.alias("rank"))
 
     def _positioned(self) -> DataFrame:

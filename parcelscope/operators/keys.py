@@ -1,4 +1,4 @@
-"""Testing and enforcing keys. All of it is aggregation, so a hot key shrinks before the shuffle."""
+"""Tests and rules for keys. They aggregate first, so a hot key shrinks before the shuffle."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.functions.columns import record
+from parcelscope.functions.columns import lacks, record
 from parcelscope.operators.frames import stack
+from parcelscope.operators.staging import broadcast_if_small, stage
 
 
 @dataclass(frozen=True)
@@ -36,17 +37,17 @@ def winning_rows(frame: DataFrame, keys: Sequence[str], precedence: Precedence)
     return winners.select(*keys, "winner.*").select(*frame.columns)
 
 
-def uniquely_keyed_rows(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each complete key whose rows are all identical; other keys are left out."""
+def enforce_key(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """One row for each complete key whose rows are all identical, and all rows of other keys."""
     rest = F.struct(*[name for name in frame.columns if name not in keys])
-    return (
-        frame.dropna(subset=list(keys))
+    per_key = stage(
+        frame.where(~lacks(*keys))
         .groupBy(*keys)
-        .agg(F.min(rest).alias("least"), F.max(rest).alias("greatest"))
-        .where(F.col("least") == F.col("greatest"))
-        .select(*keys, "least.*")
-        .select(*frame.columns)
+        .agg(F.when(F.min(rest) == F.max(rest), F.min(rest)).alias("only_row"))
     )
+    sound = per_key.where(~lacks("only_row")).select(*keys, "only_row.*").select(*frame.columns)
+    disputed = broadcast_if_small(per_key.where(lacks("only_row")).select(*keys))
+    return sound, stack([frame.where(lacks(*keys)), frame.join(disputed, list(keys), "left_semi")])
 
 
 def key_profile(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

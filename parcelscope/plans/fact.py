@@ -107,15 +107,26 @@ def with_order(
     return join_to_parents(items, orders, market.items, "order_id", "order_item_id", how)
 
 
-def routed_items(market: Marketplace) -> DataFrame:
-    """The items of any date whose seller, order and customer are all known."""
-    destinations = market.orders.join(market.customers, "customer_id")
-    return with_order(sold_items(market), destinations, market)
+def active_customers(market: Marketplace, period: Period = OBSERVATION_PERIOD) -> DataFrame:
+    """The customers that appear in the fact, with their number of `orders`."""
+    orders = orders_in_period(market.orders, period)
+    counts = orders.groupBy("customer_id").agg(F.count("*").alias("orders"))
+    return market.customers.join(counts, "customer_id")
+
+
+def active_sellers(market: Marketplace) -> DataFrame:
+    """The sellers that appear in `order_items_geo`."""
+    ids = _with_destination(market.items, market).select("seller_id").distinct()
+    return market.sellers.join(ids, "seller_id")
+
+
+def _with_destination(items: DataFrame, market: Marketplace) -> DataFrame:
+    return with_order(items, market.orders.join(market.customers, "customer_id"), market)
 
 
 def order_items_geo(market: Marketplace, zips: DataFrame) -> DataFrame:
-    """The staging table of routed items with their seller's state and their distance."""
-    return with_distance(routed_items(market), zips).select(
+    """The items of any date whose seller, order and customer are known, with their distance."""
+    return with_distance(_with_destination(sold_items(market), market), zips).select(
         "order_id",
         "order_item_id",
         "seller_id",

@@ -128,28 +128,28 @@ def agg_monthly(fact: DataFrame) -> DataFrame:
     return monthly_mart(order_totals(fact, "order_ym")).drop("orders").orderBy("order_ym")
 
 
-def agg_state(fact: DataFrame, items_geo: DataFrame) -> DataFrame:
+def agg_state(buyers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per state, the distinct people who ordered to it and the distinct sellers who sold from it.
 
-    People come from the fact and so from its period; a seller's sale may be of any date.
+    Pass the fact and `order_items_geo`, or else `active_customers` and `active_sellers`. Either
+    way people count within the period, while a seller's sale may be of any date.
     """
-    parties = _parties(fact, items_geo).distinct()
+    parties = _parties(buyers, sellers).distinct()
     return parties.groupBy("state").agg(
         F.count(F.when(~F.col("is_seller"), F.col("party"))).alias("customer_cnt"),
         F.count(F.when(F.col("is_seller"), F.col("party"))).alias("seller_cnt"),
     )
 
 
-def state_universe(fact: DataFrame, items_geo: DataFrame) -> DataFrame:
-    """Every state that was ordered to or sold from."""
-    return _parties(fact, items_geo).select("state").distinct()
+def state_universe(buyers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Every state that was ordered to or sold from; the inputs are those of `agg_state`."""
+    return _parties(buyers, sellers).select("state").distinct()
 
 
-def _parties(fact: DataFrame, items_geo: DataFrame) -> DataFrame:
-    names = ("state", "party", "is_seller")
-    buyers = fact.select("customer_state", "customer_unique_id", F.lit(False)).toDF(*names)
-    sellers = items_geo.select("seller_state", "seller_id", F.lit(True)).toDF(*names)
-    return buyers.unionByName(sellers).where(F.col("state").isNotNull())
+def _parties(buyers: DataFrame, sellers: DataFrame) -> DataFrame:
+    buying = buyers.select("customer_state", "customer_unique_id", F.lit(False))
+    selling = sellers.select("seller_state", "seller_id", F.lit(True))
+    return buying.union(selling).toDF("state", "party", "is_seller").dropna(subset=["state"])
 
 
 def dim_seller(sellers: DataFrame, zips: DataFrame) -> DataFrame:

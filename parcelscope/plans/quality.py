@@ -46,11 +46,11 @@ def orphan_order_check(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return unmatched.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("orphan_orders"))
 
 
-def reconciliation_check(state_mart: DataFrame, fact: DataFrame) -> DataFrame:
+def reconciliation_check(state_mart: DataFrame, buyers: DataFrame) -> DataFrame:
     """One row: people summed over states against distinct people. Movers explain a surplus."""
     return side_by_side(
         state_mart.agg(F.sum("customer_cnt").alias("state_sum")),
-        fact.agg(F.count_distinct("customer_unique_id").alias("fact_cust")),
+        buyers.agg(F.count_distinct("customer_unique_id").alias("fact_cust")),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import flag, record
@@ -27,19 +27,24 @@ def is_purchase() -> Column:
     return (F.col("order_status") == DELIVERED) & F.col("order_value").isNotNull()
 
 
+def _purchases_by_person(fact: DataFrame) -> GroupedData:
+    return fact.where(is_purchase() & F.col(PERSON).isNotNull()).groupBy(PERSON)
+
+
+def purchase_counts(fact: DataFrame) -> DataFrame:
+    """The `frequency` of each person with a purchase."""
+    return _purchases_by_person(fact).agg(F.count("*").alias("frequency"))
+
+
 def buyer_history(fact: DataFrame, as_of: date = OBSERVATION_PERIOD.last_day) -> DataFrame:
     """One row per person with a purchase. `monetary` is the first order's value, not the total."""
     first_order = F.struct("order_purchase_ts", "order_id")
-    return (
-        fact.where(is_purchase() & F.col(PERSON).isNotNull())
-        .groupBy(PERSON)
-        .agg(
-            calendar_days_between(F.max("order_purchase_ts"), midnight(as_of)).alias("recency"),
-            F.count("*").alias("frequency"),
-            F.min_by("order_value", first_order).alias("monetary"),
-            F.avg("review_score").alias("avg_review"),
-            F.avg(F.when(F.col("transit_day") > 0, F.col("delivery_days"))).alias("avg_delivery"),
-        )
+    return _purchases_by_person(fact).agg(
+        calendar_days_between(F.max("order_purchase_ts"), midnight(as_of)).alias("recency"),
+        F.count("*").alias("frequency"),
+        F.min_by("order_value", first_order).alias("monetary"),
+        F.avg("review_score").alias("avg_review"),
+        F.avg(F.when(F.col("transit_day") > 0, F.col("delivery_days"))).alias("avg_delivery"),
     )
 
 
@@ -116,13 +121,13 @@ def repeat_rate_by_basis(fact: DataFrame) -> DataFrame:
     )
 
 
-def multi_state_customers(fact: DataFrame) -> DataFrame:
-    """The people whom the state mart counts more than once, and how often too many."""
+def multi_state_customers(customers: DataFrame) -> DataFrame:
+    """From `fact.active_customers`: the people whom the state mart counts more than once."""
     return (
-        fact.dropna(subset=[PERSON, "customer_state"])
+        customers.dropna(subset=[PERSON, "customer_state"])
         .groupBy(PERSON)
         # The set holds state codes, so it stays small however many orders a person has.
-        .agg(F.count("*").alias("orders"), F.collect_set("customer_state").alias("states"))
+        .agg(F.sum("orders").alias("orders"), F.collect_set("customer_state").alias("states"))
         .withColumn("state_cnt", F.size("states").cast("bigint"))
         .where(F.col("state_cnt") > 1)
         .select(

@@ -81,7 +81,7 @@ def review_mean(spark: SparkSession, folder: str) -> DataFrame:
 def state_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Every state that was ordered to or sold from."""
     market = Marketplace.read(spark, folder)
-    return marts.state_universe(fact.placed_orders(market), fact.routed_items(market))
+    return marts.state_universe(fact.active_customers(market), fact.active_sellers(market))
 
 
 def _buyer_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.jobs import reports
 from parcelscope.plans import rfm
-from parcelscope.plans.fact import order_outcomes
+from parcelscope.plans.fact import active_customers, order_outcomes
 from parcelscope.session import new_work_folder
 from parcelscope.sources.marketplace import Marketplace
 
@@ -33,7 +33,7 @@ def repeat_rate_by_basis(spark: SparkSession, folder: str) -> DataFrame:
 
 def multi_state_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The people who ordered to several states, and whom the state mart so counts repeatedly."""
-    return rfm.multi_state_customers(order_outcomes(Marketplace.read(spark, folder)))
+    return rfm.multi_state_customers(active_customers(Marketplace.read(spark, folder)))
 
 
 def approx_state_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def agg_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def agg_state(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct buyers and active sellers per state."""
     market = Marketplace.read(spark, folder)
-    return marts.agg_state(fact.placed_orders(market), fact.routed_items(market))
+    return marts.agg_state(fact.active_customers(market), fact.active_sellers(market))
 
 
 def dim_seller(spark: SparkSession, folder: str) -> DataFrame:

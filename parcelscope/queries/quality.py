@@ -55,8 +55,9 @@ def check_multi_item_orders(spark: SparkSession, folder: str) -> DataFrame:
 def check_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The state mart's people, summed, against the fact's distinct people."""
     market = Marketplace.read(spark, folder)
-    orders = fact.placed_orders(market)
-    return quality.reconciliation_check(marts.agg_state(orders, fact.routed_items(market)), orders)
+    buyers = fact.active_customers(market)
+    state_mart = marts.agg_state(buyers, fact.active_sellers(market))
+    return quality.reconciliation_check(state_mart, buyers)
 
 
 def check_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +67,7 @@ def check_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The percentage of buyers with more than one delivered order."""
-    buyers = rfm.buyer_history(fact.order_outcomes(Marketplace.read(spark, folder)))
+    buyers = rfm.purchase_counts(fact.order_outcomes(Marketplace.read(spark, folder)))
     return quality.repeat_rate_check(buyers)
 
 

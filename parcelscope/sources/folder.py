@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelscope.session import map_concurrently
 from parcelscope.sources import filesystem
@@ -42,6 +43,14 @@ class TableFolder:
             reader = reader.schema(ddl(TABLES[name]))
         return reader.parquet(self.path(name))
 
+    def read_if_needed(self, name: str) -> DataFrame:
+        """Read a source table. If it is missing, only a plan that uses its rows will fail."""
+        if filesystem.exists(self.spark, self.path(name)):
+            return self.read(name)
+        failure = F.raise_error(f"the source table {self.path(name)} does not exist")
+        rows = failure.cast(f"array<struct<{ddl(TABLES[name])}>>")
+        return self.spark.range(1).select(F.inline(rows))
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return it as stored.
 

@@ -19,7 +19,7 @@ def _source(name: str, meaning: str) -> property:
 
 
 class Marketplace:
-    """Source tables by name. Each is opened on first use, so a job needs only those it reads.
+    """Source tables by name, each opened on first use.
 
     `open_table` may read from anywhere: `Marketplace(spark.table)` uses the session's catalog.
     """
@@ -41,7 +41,7 @@ class Marketplace:
     def read(cls, spark: SparkSession, folder: str) -> Marketplace:
         """Open the Parquet tables in a folder, and let the session split hot join keys."""
         enable_skew_handling(spark)
-        return cls(TableFolder(spark, folder).read)
+        return cls(TableFolder(spark, folder).read_if_needed)
 
     def replacing(self, **tables: DataFrame) -> Marketplace:
         """The same marketplace with other rows in the named tables."""

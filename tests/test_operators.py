@@ -12,7 +12,7 @@ from parcelscope.operators.correlation import pearson, spearman
 from parcelscope.operators.density import binned_kernel_density, kernel_density
 from parcelscope.operators.distribution import Distribution
 from parcelscope.operators.histogram import histogram, right_closed_counts
-from parcelscope.operators.keys import link_profiles, uniquely_keyed_rows
+from parcelscope.operators.keys import enforce_key, link_profiles
 from parcelscope.operators.ranking import with_tile
 from parcelscope.operators.salting import join_to_parents
 from parcelscope.operators.staging import BROADCAST_LIMIT_SETTING, broadcast_if_small
@@ -148,8 +148,9 @@ def test_a_hot_parent_s_children_are_spread_and_none_is_lost(spark, how, unmatch
 
 def test_only_identical_rows_may_share_a_key(spark):
     rows = [("a", 1), ("a", 1), ("b", 1), ("b", None), ("c", None), ("c", None), (None, 1)]
-    kept = uniquely_keyed_rows(spark.createDataFrame(rows, "k string, v int"), ["k"])
+    kept, set_aside = enforce_key(spark.createDataFrame(rows, "k string, v int"), ["k"])
     assert sorted(kept.collect()) == [("a", 1), ("c", None)]
+    assert set(set_aside.collect()) == {("b", 1), ("b", None), (None, 1)}
 
 
 def test_repeated_parents_multiply_nothing(spark):

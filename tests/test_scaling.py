@@ -5,6 +5,7 @@ from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from parcelscope.operators.staging import BROADCAST_LIMIT_SETTING
 from parcelscope.queries import catalog
@@ -40,6 +41,15 @@ def test_only_the_tables_needed_are_scanned_and_each_once(spark, odd_folder, que
     assert sorted(table for table, _ in scans_of(spark, odd_folder, query)) == tables.split()
 
 
+def test_a_missing_table_stops_only_the_queries_that_use_it(spark, tmp_path):
+    shop = Shop()
+    shop.order("a")
+    source = shop.write(tmp_path, leave_out="order_reviews")
+    assert catalog()["duration_means"](spark, source).first().item_cnt == 1
+    with pytest.raises(SparkRuntimeException, match="order_reviews.parquet does not exist"):
+        catalog()["item_wide"](spark, source).collect()
+
+
 def test_filters_and_column_choices_reach_the_scans(spark, odd_folder):
     scans = dict(scans_of(spark, odd_folder, "stage_means_by_review"))
     pushed = scans["market_orders"].partition("PushedFilters")[2]
