@@ -8,6 +8,8 @@ spreads over many tasks and a very frequent value takes a single row.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,80 +56,93 @@ class Distribution:
             .withColumn(SLICE, F.shiftright(F.monotonically_increasing_id(), SLICE_BITS))
         )
 
-    def summary(self, quantiles: Mapping[str, float]) -> DataFrame:
-        """Per group: n, mean, sample std, min_value, the named quantiles and max_value.
+    def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
+        """Per group: `n`, `mean` and the named quantiles.
 
         The quantile at p interpolates linearly at sorted position p * (n - 1), counted from 0.
+        Only the slices that hold such a position are looked into.
         """
-        scatter = F.sum(F.col("weight") * F.pow(F.col("value") - F.col("mean"), 2))
-        varies = F.min("value") < F.max("value")
-        variance = F.try_divide(F.when(varies, scatter).otherwise(0.0), F.sum("weight") - 1)
+        positions = {name: (F.col("n") - 1) * share for name, share in shares.items()}
+        start, end = F.col("offset"), F.col("offset") + F.col("rows")
+        is_wanted = reduce(or_, [at.between(start - 1, end) for at in positions.values()])
         return (
-            self._positioned()
-            .groupBy(*self._by)
+            self._positioned(self._slices().where(is_wanted))
+            .groupBy(*self._by, "n")
             .agg(
-                F.sum("weight").alias("n"),
                 F.max("mean").alias("mean"),
-                F.sqrt(variance).alias("std"),
-                F.min("value").alias("min_value"),
-                *[_quantile(share).alias(name) for name, share in quantiles.items()],
-                F.max("value").alias("max_value"),
+                *[_value_at(position).alias(name) for name, position in positions.items()],
             )
         )
 
+    def summary(self, shares: Mapping[str, float]) -> DataFrame:
+        """Per group: n, mean, sample std, min_value, the named quantiles and max_value."""
+        scatter = F.sum(F.col("weight") * F.pow(F.col("value") - F.col("mean"), 2))
+        varies = F.min("value") < F.max("value")
+        variance = F.try_divide(F.when(varies, scatter).otherwise(0.0), F.col("n") - 1)
+        return self._quantiles_and(
+            shares,
+            F.sqrt(variance).alias("std"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        ).select(*self._by, "n", "mean", "std", "min_value", *shares, "max_value")
+
     def box_stats(self, *extra: Column) -> DataFrame:
         """Per group: n, mean, quartiles, whiskers and the number of values beyond the whiskers.
 
         `extra` are further aggregates over the columns `value` and `weight`.
         """
-        boxes = broadcast_if_small(self.summary(QUARTILES).drop("std", "min_value", "max_value"))
         reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
         inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
-        return (
-            self._counts.join(boxes, self._by)
-            .groupBy(*boxes.columns)
-            .agg(
-                F.min(F.when(inside, F.col("value"))).alias("whisker_lo"),
-                F.max(F.when(inside, F.col("value"))).alias("whisker_hi"),
-                F.sum(F.when(inside, 0).otherwise(F.col("weight"))).alias("n_outliers"),
-                *extra,
-            )
+        return self._quantiles_and(
+            QUARTILES,
+            F.min(F.when(inside, F.col("value"))).alias("whisker_lo"),
+            F.max(F.when(inside, F.col("value"))).alias("whisker_hi"),
+            F.sum(F.when(inside, 0).otherwise(F.col("weight"))).alias("n_outliers"),
+            *extra,
         )
 
     def centred_ranks(self) -> DataFrame:
         """Per group and distinct `value`: its rows' mean `rank`, less that of the whole group."""
         rank = F.col("before") + (F.col("weight") - F.col("n")) / 2
-        return self._positioned().select(*self._by, "value", rank.alias("rank"))
+        return self._positioned(self._slices()).select(*self._by, "value", rank.alias("rank"))
 
-    def _positioned(self) -> DataFrame:
-        """The counts, with the group's `n` and `mean` and its rows `before` each value."""
-        slice_key = [*self._by, SLICE]
+    def _quantiles_and(self, shares: Mapping[str, float], *aggregates: Column) -> DataFrame:
+        """`quantiles`, and aggregates from a second pass that may refer to them."""
+        known = broadcast_if_small(self.quantiles(shares))
+        return self._counts.join(known, self._by).groupBy(*known.columns).agg(*aggregates)
+
+    def _slices(self) -> DataFrame:
+        """Per group and slice: its `rows`, their `offset`, and the group's `n` and `mean`."""
         group = Window.partitionBy(*self._by)
-        slices = (
-            self._counts.groupBy(*slice_key)
+        return (
+            self._counts.groupBy(*self._by, SLICE)
             .agg(
                 F.sum("weight").alias("rows"),
                 F.sum(F.col("weight") * F.col("value")).alias("total"),
             )
-            .select(
-                *slice_key,
-                (F.sum("rows").over(group.orderBy(SLICE)) - F.col("rows")).alias("offset"),
-                F.sum("rows").over(group).alias("n"),
-                (F.sum("total").over(group) / F.sum("rows").over(group)).alias("mean"),
+            .withColumns(
+                {
+                    "offset": F.sum("rows").over(group.orderBy(SLICE)) - F.col("rows"),
+                    "n": F.sum("rows").over(group),
+                    "mean": F.sum("total").over(group) / F.sum("rows").over(group),
+                }
             )
         )
+
+    def _positioned(self, slices: DataFrame) -> DataFrame:
+        """The counts in the given slices, with the group's rows `before` each value."""
+        slice_key = [*self._by, SLICE]
         so_far = (
             Window.partitionBy(*slice_key)
             .orderBy("value")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         before = F.col("offset") + F.sum("weight").over(so_far) - F.col("weight")
-        return self._counts.join(slices, slice_key).withColumn("before", before)
+        return self._counts.join(broadcast_if_small(slices), slice_key).withColumn("before", before)
 
 
-def _quantile(share: float) -> Column:
-    """Aggregate over positioned counts: the interpolated quantile at `share`."""
-    position = (F.col("n") - 1) * share
+def _value_at(position: Column) -> Column:
+    """Aggregate over positioned counts: the value at a sorted position, interpolated."""
     below = F.max(F.when(F.col("before") <= F.floor(position), F.col("value")))
     above = F.max(F.when(F.col("before") <= F.ceil(position), F.col("value")))
     return below + (above - below) * F.max(position - F.floor(position))

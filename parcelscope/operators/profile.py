@@ -11,16 +11,17 @@ from parcelscope.functions.columns import record
 from parcelscope.operators.distribution import Distribution
 from parcelscope.operators.frames import with_all_groups
 
+QUARTILE_COLUMNS = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
 
 def describe(frame: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """Per named measure: count, mean, sample deviation, extremes and exact quartiles."""
-    values = frame.select(
-        *[measure.cast("double").alias(name) for name, measure in measures.items()]
-    ).unpivot([], list(measures), "column_name", "value")
-    summary = Distribution(values, "value", ["column_name"]).summary(
-        {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    )
-    return with_all_groups(summary, "column_name", measures, counts=["n"])
+    # A number stands for each name until the end, as it is much cheaper to group and sort by.
+    doubles = F.array(*[measure.cast("double") for measure in measures.values()])
+    values = frame.select(F.posexplode(doubles).alias("number", "value"))
+    summary = Distribution(values, "value", ["number"]).summary(QUARTILE_COLUMNS)
+    named = summary.withColumn("column_name", F.lit(list(measures))[F.col("number")])
+    return with_all_groups(named.drop("number"), "column_name", measures, counts=["n"])
 
 
 def filled_counts(frame: DataFrame, by: str, groups: Sequence[object]) -> DataFrame:

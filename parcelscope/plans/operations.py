@@ -66,7 +66,7 @@ def fast_delivery_segments(clean: DataFrame, fast_days: float = FAST_DAYS) -> Da
 def seller_delay_scorecard(clean: DataFrame) -> DataFrame:
     """Per seller: preparation against transit time, slow and late orders, and reviews."""
     sales = stage(_once_per_order(clean, "seller_id").drop("order_id", "deliver"))
-    medians = Distribution(sales, "transit", ["seller_id"]).summary({"median_transit": 0.5})
+    medians = Distribution(sales, "transit", ["seller_id"]).quantiles({"median_transit": 0.5})
     sellers = sales.groupBy("seller_id").agg(
         F.sum("item_cnt").alias("item_cnt"),
         F.count("*").alias("orders"),

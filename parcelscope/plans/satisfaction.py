@@ -142,7 +142,7 @@ def headlines(wide: DataFrame, clean: DataFrame, orders: DataFrame) -> DataFrame
         F.try_divide(mean_days("transit"), mean_days("deliver")).alias("transit_share"),
     )
     slow_orders = orders.where(slow).withColumn("cohort", F.lit("slow"))
-    median = Distribution(slow_orders, review, ["cohort"]).summary({"median": 0.5})
+    median = Distribution(slow_orders, review, ["cohort"]).quantiles({"median": 0.5})
     row = side_by_side(
         wide.agg(F.count("*").alias("wide_items")),
         clean.agg(F.count("*").alias("clean_items")),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators.correlation import pearson, spearman
 from parcelscope.operators.density import binned_kernel_density, kernel_density
-from parcelscope.operators.distribution import Distribution
+from parcelscope.operators.distribution import SLICE_BITS, Distribution
 from parcelscope.operators.histogram import histogram, right_closed_counts
 from parcelscope.operators.keys import enforce_key, link_profiles
 from parcelscope.operators.ranking import with_tile
@@ -63,11 +63,12 @@ def test_summary_equals_numpy(spark, groups):
         assert [row[name] for name in shares] == pytest.approx(quantiles, rel=1e-12)
 
 
-def test_quantiles_hold_across_the_slices_of_one_partition(spark):
-    frame = spark.range(150_001).withColumn("g", F.lit("a"))
+@pytest.mark.parametrize("size", [150_001, 2 * 2**SLICE_BITS], ids=["within", "between"])
+def test_quantiles_hold_across_the_slices_of_one_partition(spark, size):
+    frame = spark.range(size).withColumn("g", F.lit("a"))
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
-        summary = Distribution(frame, "id", ["g"]).summary({"p50": 0.5, "p90": 0.9})
-        assert summary.select("n", "p50", "p90").collect() == [(150_001, 75_000, 135_000)]
+        found = Distribution(frame, "id", ["g"]).quantiles({"p50": 0.5, "p90": 0.9}).first()
+    assert (found.n, found.p50, found.p90) == (size, (size - 1) * 0.5, (size - 1) * 0.9)
 
 
 def test_box_stats_separate_whiskers_from_outliers(spark):
