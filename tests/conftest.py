@@ -8,12 +8,6 @@ import pytest
 from parcelscope import build_session
 from tests.shop import empty_shop, odd_shop
 
-# On tiny tables the optimising compiler and large memory pages cost more than they save.
-TINY_DATA_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.buffer.pageSize": "1m",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            **TINY_DATA_SETTINGS,
+            # Many queries run at once, and every sort or aggregation takes a whole page.
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
