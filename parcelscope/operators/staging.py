@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelscope.session import shared_folder
 
@@ -21,16 +22,26 @@ def stage(frame: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a staged or stored table of flat columns against the broadcast limit."""
-    row_bytes = F.lit(FIELD_BYTES * len(frame.columns))
-    for name, dtype in frame.dtypes:
-        if dtype in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    """Measure a staged or stored table against the broadcast limit."""
+    row_bytes = sum(_bytes_of(frame[field.name], field.dataType) for field in frame.schema)
     size = frame.agg(F.sum(row_bytes)).first()[0] or 0
     limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return size <= int(limit)
 
 
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    nothing = F.lit(0).cast("long")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, nothing, lambda size, x: size + _bytes_of(x, kind.elementType))
+    elif isinstance(kind, T.StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    else:
+        return F.lit(FIELD_BYTES)
+    return F.coalesce(content, nothing) + FIELD_BYTES
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Stage a lookup table, and mark it for broadcast if it fits.
 

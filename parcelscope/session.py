@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -13,6 +12,8 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from parcelscope.sources.filesystem import default_work_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -68,7 +69,8 @@ def enable_skew_handling(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`, which all executors reach.
 
-    Only a session on a single machine may leave the setting out and get a temporary folder.
+    Without that setting it lies in the work area of the session's default file system. A cluster
+    whose default file system is each machine's own disk has no such place and gets an error.
     """
     context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
@@ -76,9 +78,10 @@ def shared_folder(spark: SparkSession) -> str:
         if named and (current is None or urlparse(named).path.strip("./") not in current):
             context.setCheckpointDir(named)
         elif current is None:
-            if not context.master.startswith("local"):
+            fallback = f"{default_work_folder(spark)}/parcelscope"
+            if urlparse(fallback).scheme == "file" and context.master.split("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelscope-"))
+            context.setCheckpointDir(fallback)
         return context.getCheckpointDir()
 
 

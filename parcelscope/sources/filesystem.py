@@ -26,6 +26,27 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
+def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file, which must not be there yet."""
+    filesystem, path = _resolve(spark, location)
+    stream = filesystem.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its file system and its full path, which means the same on every machine."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def default_work_folder(spark: SparkSession) -> str:
+    """Hadoop's work area on the session's default file system."""
+    return qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
