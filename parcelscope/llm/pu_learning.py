@@ -45,7 +45,8 @@ def fit_classifier(
     Unlabelled examples are a mixture with a share `prior` of positives, so the risk on negatives
     is their risk as negatives minus `prior` times that of the positives. An estimate below zero
     means overfitting, and the step then undoes it instead of descending. Features can only count
-    towards the positive class, and `sparsity` is the price of a unit of weight.
+    towards the positive class, and `sparsity` is the price of a unit of weight. The loss is the
+    sigmoid, which is bounded, so a prior that is a little off cannot drive the weights apart.
     """
     size = features + 1
     weights, momentum, energy = np.zeros((3, size))
@@ -53,16 +54,14 @@ def fit_classifier(
     if not (positives.count and unlabelled.count):
         return weights
     for step in range(1, steps + 1):
-        on_positives, on_unlabelled = positives.margins(weights), unlabelled.margins(weights)
-        negative_risk = (
-            np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positives).mean()
-        )
-        gradient = unlabelled.mean_gradient(sigmoid(on_unlabelled), size)
-        gradient -= prior * positives.mean_gradient(sigmoid(on_positives), size)
-        if negative_risk < 0:
+        risk, gradient = _as_negatives(unlabelled, weights)
+        risk_of_positives, gradient_of_positives = _as_negatives(positives, weights)
+        gradient -= prior * gradient_of_positives
+        if risk < prior * risk_of_positives:
             gradient = -gradient
         else:
-            gradient -= prior * positives.mean_gradient(sigmoid(-on_positives), size)
+            # This loss is symmetric: as a positive, an example costs 1 minus its cost as a negative.
+            gradient -= prior * gradient_of_positives
         gradient[:-1] += sparsity
 
         # Adam, with a rate that falls to zero.
@@ -72,3 +71,9 @@ def fit_classifier(
         weights -= learning_rate * (1 - (step - 1) / steps) * direction
         weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
+
+
+def _as_negatives(examples: Examples, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean loss of examples if they are negatives, and its gradient."""
+    losses = sigmoid(examples.margins(weights))
+    return losses.mean(), examples.mean_gradient(losses * (1 - losses), len(weights))

@@ -28,9 +28,9 @@ from parcelscope.operators.staging import stage
 # A term is a whole word or its first four or seven bytes.
 TERM_BYTES = (None, 4, 7)
 # A term is considered if the log-likelihood ratio of its excess among positives reaches this.
-MIN_EVIDENCE = 6.0
-# The price of a unit of weight, in nats of loss on one positive example.
-WEIGHT_PRICE = 0.3
+MIN_EVIDENCE = 4.0
+# The price of a unit of weight, as a share of the loss from missing one positive example.
+WEIGHT_PRICE = 0.1
 
 _SIEVE_SHIFT = np.uint64(44)
 
