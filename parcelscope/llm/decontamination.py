@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm.groups import row_key, without_rows
 from parcelscope.llm.tasks import Columns, list_column, map_texts
-from parcelscope.llm.winnowing import Winnowing, guaranteed_span
+from parcelscope.llm.winnowing import Winnowing
 from parcelscope.llm.words import LETTERS_AND_DIGITS, Words
 from parcelscope.operators.staging import broadcast_if_small, stage
 
@@ -153,7 +153,7 @@ def _with_merged_spans(hits: DataFrame) -> DataFrame:
 
 def _winnow_items(texts: list[bytes], window: int) -> Columns:
     words = Words.of(texts, LETTERS_AND_DIGITS)
-    spans = guaranteed_span(words.counts, window)
+    spans = np.clip(words.counts, 1, window)
     return _marks(words, set(spans.tolist()), lambda span, at, _: spans[words.text_of(at)] == span)
 
 

@@ -51,9 +51,3 @@ class Winnowing:
         around = positions[:, None] + np.arange(-self.reach, self.span)
         inside = (around >= words.bounds[texts, None]) & (around < words.bounds[texts + 1, None])
         return np.where(inside, hashes[np.where(inside, around, 0)], np.uint64(0))
-
-
-def guaranteed_span(item_words: np.ndarray, window: int) -> np.ndarray:
-    """The span by which to winnow items: `window`, or for shorter ones a power of two that fits."""
-    shorter = 1 << np.log2(np.maximum(item_words, 1)).astype(np.int64)
-    return np.where(item_words >= window, window, shorter)
