@@ -3,34 +3,31 @@
 Either way a source comes out with its own columns as text, matched by header name, and with
 
 * `record_id` and `file`, which tell where the record came from as far as that is known, and
-* `broken_record`, the record's text if its field count differs from the header's.
+* `broken_record`, the record's text if it does not split into as many fields as the header.
+
+A record may have any length and any number of fields.
 """
 
 from __future__ import annotations
 
-import csv
+import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.operators.frames import literal_frame, stack
-from parcelscope.session import map_concurrently
+from parcelscope.operators.staging import broadcast_if_small
+from parcelscope.session import map_concurrently, new_work_folder
 from parcelscope.sources import filesystem
-from parcelscope.sources.csv_files import read_records
+from parcelscope.sources.csv_files import FIELD, QUOTED_SO_FAR, ends_inside_quotes, read_records
 from parcelscope.sources.folder import TableFolder
 from parcelscope.sources.schemas import SOURCES, TEXT, ddl
 
-BROKEN = "broken_record"
+log = logging.getLogger(__name__)
 
-# A quote is escaped by doubling it, and no other character is special.
-CSV_OPTIONS = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": BROKEN,
-}
+BROKEN = "broken_record"
 
 
 def read_exports(
@@ -46,16 +43,23 @@ def read_exports(
 def fields_from_records(
     records: DataFrame, sources: Sequence[str] = tuple(SOURCES)
 ) -> dict[str, DataFrame]:
-    """Split a table of raw records (`csv_records`) into the fields of each source."""
-    wanted = records.where(F.col("source_name").isin(*sources))
-    layouts = wanted.select("source_name", "header_line").distinct().collect()
-    landed = records.withColumn("file", F.lit(None).cast(TEXT))
+    """Split a table of raw records (`csv_records`) into the fields of each source.
+
+    Several sources are first stored apart in one pass, so that none is searched for among the rest.
+    """
+    spark, wanted = records.sparkSession, records.where(F.col("source_name").isin(*sources))
+    if len(sources) > 1:
+        by_source = new_work_folder(spark, "records")
+        wanted.write.partitionBy("source_name").parquet(by_source)
+        wanted = spark.read.schema(wanted.schema).parquet(by_source)
+    headers = wanted.select("source_name", "header_line").distinct()
+    headers = broadcast_if_small(headers.withColumn("header", _names(F.col("header_line"))))
+    _warn_of_absent_columns(headers)
 
     def split_source(source: str) -> DataFrame:
-        own = landed.where(F.col("source_name") == source)
-        headers = sorted(header for name, header in layouts if name == source)
-        parts = [_split(own.where(F.col("header_line") == h), h, source) for h in headers]
-        return _combined(records.sparkSession, source, parts)
+        own = wanted.where(F.col("source_name") == source)
+        headed = own.join(headers, ["source_name", "header_line"])
+        return _split(headed.withColumn("file", F.lit(None).cast(TEXT)), source)
 
     return {source: split_source(source) for source in sources}
 
@@ -73,34 +77,58 @@ def fields_from_files(
     names = filesystem.entry_names(spark, folder)
 
     def read_source(source: str) -> DataFrame:
-        own = [name for name in names if re.fullmatch(rf"{source}(\..+)?\.csv", name)]
-        exports = [read_records(spark, f"{folder}/{name}") for name in own]
-        parts = [_split(rows, header, source) for header, rows in exports if header is not None]
-        return _combined(spark, source, parts)
+        columns = {"record_id": "bigint", **dict.fromkeys(["file", BROKEN, *SOURCES[source]], TEXT)}
+        parts = [literal_frame(spark, [], ddl(columns))]
+        for name in filter(re.compile(rf"{source}(\..+)?\.csv").fullmatch, names):
+            header_line, records = read_records(spark, f"{folder}/{name}")
+            if header_line is not None:
+                layout = {"source_name": F.lit(source), "header": _names(F.lit(header_line))}
+                _warn_of_absent_columns(spark.range(1).withColumns(layout))
+                parts.append(_split(records.withColumns(layout), source))
+        return stack(parts)
 
     return map_concurrently(spark, read_source, sources)
 
 
-def _split(records: DataFrame, header_line: str, source: str) -> DataFrame:
-    header = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))
-    slots = [f"field_{position}" for position in range(len(header))]
-    line, parsed = F.col("record_line"), F.col("parsed")
-    fields = {name: parsed[slot] for name, slot in zip(header, slots, strict=True)}
-    if "record_id" in records.columns:
-        fields["record_id"] = F.col("record_id")
-    absent = F.lit(None).cast(TEXT)
-    schema = ddl(dict.fromkeys([*slots, BROKEN], TEXT))
-    return records.withColumn("parsed", F.from_csv(line, schema, CSV_OPTIONS)).select(
-        fields.get("record_id", absent).try_cast("bigint").alias("record_id"),
+def _split(records: DataFrame, source: str) -> DataFrame:
+    line = F.col("record_line")
+
+    def field(name: str) -> Column:
+        return F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name)
+
+    is_broken = (line == "") | ends_inside_quotes(line) | (F.size("fields") != F.size("header"))
+    picked = records.withColumn("fields", _as_written(line)).select(
+        "record_id" if "record_id" in records.columns else field("record_id"),
         "file",
-        # The parser takes an empty line for no record at all, but here it is one.
-        F.when(line == "", line).otherwise(parsed[BROKEN]).alias(BROKEN),
-        *[fields.get(name, absent).alias(name) for name in SOURCES[source]],
+        F.when(is_broken, line).alias(BROKEN),
+        *map(field, SOURCES[source]),
     )
+    values = {name: _unquoted(F.col(name)) for name in SOURCES[source]}
+    if "record_id" not in records.columns:
+        values["record_id"] = _unquoted(F.col("record_id")).try_cast("bigint")
+    return picked.withColumns(values)
 
 
-def _combined(spark: SparkSession, source: str, parts: Sequence[DataFrame]) -> DataFrame:
-    if parts:
-        return stack(parts)
-    columns = {"record_id": "bigint", **dict.fromkeys(["file", BROKEN, *SOURCES[source]], TEXT)}
-    return literal_frame(spark, [], ddl(columns))
+def _as_written(line: Column) -> Column:
+    """A record's fields, still in their quotes."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    """A field's value, null if empty. A quote inside is doubled, and nothing else is special."""
+    is_quoted = field.startswith('"') & field.rlike(rf'\A{QUOTED_SO_FAR}"\z')
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+
+
+def _names(header_line: Column) -> Column:
+    return F.transform(_as_written(F.ltrim(header_line, F.lit("\N{BYTE ORDER MARK}"))), _unquoted)
+
+
+def _warn_of_absent_columns(headers: DataFrame) -> None:
+    source = F.col("source_name")
+    expected = F.coalesce(*[F.when(source == name, F.lit([*x])) for name, x in SOURCES.items()])
+    absent = headers.select(source, F.explode(F.array_except(expected, "header"))).distinct()
+    for name, column in sorted(absent.collect()):
+        log.warning("an export of %s has no column %s, which is loaded as null", name, column)

@@ -3,6 +3,9 @@
 Spark's `multiLine` option gives each file to a single task, because a task that starts in the
 middle cannot know whether it is inside quotes. Here every block of a file is worked out for both
 cases. A pass over one summary row per block then tells which case holds.
+
+A quote carries a record over a line end only if it is closed later, at the end of a field.
+Otherwise its line is a broken record by itself, and the lines after it are split afresh.
 """
 
 from __future__ import annotations
@@ -17,46 +20,60 @@ from parcelscope.operators.staging import broadcast_if_small, stage
 
 BLOCK = ["file", "block"]
 
-# Whole fields, then one whose quotes are still open. A quote within an unquoted field is text.
 QUOTED_SO_FAR = r'"(?:[^"]++|"")*+'
-ENDS_INSIDE_QUOTES = rf'\A(?:(?:{QUOTED_SO_FAR}"|(?!"))[^,]*+,)*+{QUOTED_SO_FAR}\z'
+# A quote within an unquoted field is text.
+FIELD = rf'(?:{QUOTED_SO_FAR}"|(?!"))[^,]*+'
+ENDS_INSIDE_QUOTES = rf"\A(?:{FIELD},)*+{QUOTED_SO_FAR}\z"
+CLOSES_WITHIN_FIELD = rf'\A{QUOTED_SO_FAR}"(?!,|\r?\z)'
 
 
 def read_records(spark: SparkSession, path: str) -> tuple[str | None, DataFrame]:
     """The header of a file, or of a folder of files, and each `record_line` with its `file`.
 
-    Line ends are taken off and blank lines are skipped. An empty export has no header.
+    Line ends are taken off. All that follows a file's first line is a record, also a blank line or
+    one that repeats the header. An empty export has no header.
     """
-    text = F.col("text")
+    text, in_first_block = F.col("text"), F.col("block") == 0
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("text"),
     )
-    first_line = lines.where(F.col("block") == 0).first()
+    first_line = lines.where(in_first_block).first()
     header = first_line.text.removesuffix("\r") if first_line else None
-    files = lines.groupBy("file").agg(
-        F.bool_or(_without_line_end(text) == header).alias("has_header"),
-        F.bool_or(_ends_inside_quotes(text)).alias("spans_lines"),
+    is_header = _without_line_end(text) == header
+    files = stage(
+        lines.groupBy("file").agg(
+            F.min_by(is_header, F.when(in_first_block, F.col("serial"))).alias("has_header"),
+            F.count_if(is_header).alias("headers"),
+            F.bool_or(ends_inside_quotes(text)).alias("spans_lines"),
+        )
     )
     stray_file, spans_lines = files.agg(
         F.min(F.when(~F.col("has_header"), F.col("file"))), F.bool_or("spans_lines")
     ).first()
     if stray_file:
         raise ValueError(f"{stray_file} lacks the header of its folder: {header}")
-    records = _whole_records(lines) if spans_lines else lines
-    records = records.select("file", _without_line_end(text).alias("record_line"))
-    return header, records.where(~F.col("record_line").isin("", header))
+    if spans_lines:
+        records = _whole_records(lines)
+    else:
+        # Putting back all but one of the equal lines spares a sort of the file.
+        repeats = F.array_repeat(F.lit(header).cast("string"), F.col("headers").cast("int") - 1)
+        repeated = files.select("file", F.explode(repeats).alias("text"))
+        records = stack([lines.where(~is_header), repeated])
+    return header, records.select("file", _without_line_end(text).alias("record_line"))
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a text that starts a record ends in a field whose quotes are still open."""
+    return text.contains('"') & text.rlike(ENDS_INSIDE_QUOTES)
 
 
 def _without_line_end(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _ends_inside_quotes(text: Column) -> Column:
-    return text.contains('"') & text.rlike(ENDS_INSIDE_QUOTES)
-
-
 def _whole_records(lines: DataFrame) -> DataFrame:
     """Join the lines of each record: within blocks first, then the pieces left at their ends."""
     is_whole = ~F.col("starts_inside") & ~F.col("ends_inside")
@@ -67,39 +84,71 @@ def _whole_records(lines: DataFrame) -> DataFrame:
 
 
 def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Add each line's `position` in its file and whether it starts and ends inside quotes."""
+    """The lines after the header: their `position`, and whether they start and end in quotes."""
     in_block = Window.partitionBy(*BLOCK).orderBy("serial")
     in_file = Window.partitionBy("file").orderBy("block")
+    continued = F.concat(F.lit('"'), "text")
+    # What a line does to quotes that are open before it: closes them, shows them up as stray, or
+    # leaves that to later lines.
+    closes = F.when(continued.rlike(CLOSES_WITHIN_FIELD), False).when(~F.col("from_inside"), True)
     steps = lines.withColumns(
         {
-            "serial": F.monotonically_increasing_id(),
-            "from_outside": _ends_inside_quotes(F.col("text")),
-            "from_inside": _ends_inside_quotes(F.concat(F.lit('"'), "text")),
+            "from_outside": ends_inside_quotes(F.col("text")),
+            "from_inside": ends_inside_quotes(continued),
         }
-    )
-    outcomes = F.struct("from_outside", "from_inside")
+    ).withColumn("closes", closes)
+    # Quotes that stay open to the end of their block are first assumed to close in a later one.
+    steps = _without_stray_quotes(steps, BLOCK, "serial", undecided=True)
+    outcomes = F.struct("from_outside", "from_inside", "closes_later")
     scanned = stage(
         _accumulated(steps, in_block).withColumns(
             {"after": outcomes, "before": F.lag(outcomes).over(in_block)}
         )
     )
     block_steps = scanned.groupBy(*BLOCK).agg(
-        *[F.max_by(name, "serial").alias(name) for name in ("from_outside", "from_inside")]
+        *[F.max_by(name, "serial").alias(name) for name in ("from_outside", "from_inside")],
+        F.min_by("closes", F.when(F.col("closes").isNotNull(), F.col("serial"))).alias("closes"),
     )
+    block_steps = _without_stray_quotes(block_steps, ["file"], "block", undecided=False)
     blocks = _accumulated(block_steps, in_file).select(
-        *BLOCK, F.lag("from_outside", default=False).over(in_file).alias("block_inside")
+        *BLOCK,
+        F.lag("from_outside", default=False).over(in_file).alias("block_inside"),
+        F.coalesce("closes_later", F.lit(False)).alias("later_block_closes"),
     )
 
     def actual(cases: str) -> Column:
         case = F.col(cases)
-        return F.when(F.col("block_inside"), case["from_inside"]).otherwise(case["from_outside"])
+        inside = F.when(F.col("block_inside"), case["from_inside"]).otherwise(case["from_outside"])
+        return inside & F.coalesce(case["closes_later"], "later_block_closes")
 
-    return scanned.join(broadcast_if_small(blocks), BLOCK).select(
-        *BLOCK,
-        "text",
-        F.struct("block", "serial").alias("position"),
-        F.coalesce(actual("before"), "block_inside").alias("starts_inside"),
-        actual("after").alias("ends_inside"),
+    opens_block = F.col("before").isNull()
+    starts_inside = F.when(opens_block, F.col("block_inside")).otherwise(actual("before"))
+    return (
+        scanned.where(~(opens_block & (F.col("block") == 0)))
+        .join(broadcast_if_small(blocks), BLOCK)
+        .select(
+            *BLOCK,
+            "text",
+            F.struct("block", "serial").alias("position"),
+            starts_inside.alias("starts_inside"),
+            actual("after").alias("ends_inside"),
+        )
+    )
+
+
+def _without_stray_quotes(
+    steps: DataFrame, within: Sequence[str], order: str, undecided: bool
+) -> DataFrame:
+    """Let a step end inside quotes only if the next step that decides on them closes them."""
+    later = (
+        Window.partitionBy(*within)
+        .orderBy(F.desc(order))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    may_stay_open = F.coalesce("closes_later", F.lit(undecided))
+    steps = steps.withColumn("closes_later", F.last("closes", ignorenulls=True).over(later))
+    return steps.withColumns(
+        {name: F.col(name) & may_stay_open for name in ("from_outside", "from_inside")}
     )
 
 

@@ -9,12 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from parcelscope.jobs import ingest
+from parcelscope.queries import catalog
+from parcelscope.session import map_concurrently
 from parcelscope.sources.conversion import parse
 from parcelscope.sources.csv_fields import fields_from_files, fields_from_records
 from parcelscope.sources.folder import TableFolder
-from parcelscope.sources.schemas import MONEY, TABLES, TIME, ddl
+from parcelscope.sources.schemas import MONEY, SOURCES, TABLES, TIME, ddl
 from tests import support
-from tests.shop import at, csv_line, odd_shop
+from tests.shop import Shop, at, csv_line, odd_shop
 
 REVIEW_HEADER = "review_score,note,review_id,review_comment_message"
 HARD_COMMENTS = ['a, "b"\r\nc\\', "\n", '"', " 📦 é ", "#", '\\"\\', "\r", "end\r"]
@@ -39,7 +41,7 @@ def comments_of(fields):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_free_text_survives_a_file(spark, tmp_path, line_end):
-    lines = ["\N{BYTE ORDER MARK}" + REVIEW_HEADER, *review_lines(HARD_COMMENTS), ""]
+    lines = ["\N{BYTE ORDER MARK}" + REVIEW_HEADER, *review_lines(HARD_COMMENTS)]
     folder = write_export(tmp_path / "order_reviews.csv", lines, line_end)
     assert comments_of(fields_from_files(spark, folder, ["order_reviews"])) == HARD_COMMENTS
 
@@ -124,7 +126,7 @@ def test_rejected_records_are_kept_with_reason_and_origin(spark, tmp_path):
 def test_files_give_the_same_tables_and_marts_as_landed_records(spark, odd_folder, tmp_path):
     exports = {}
     for _, source, header, line in odd_shop().rows["csv_records"]:
-        exports.setdefault((source, header), []).append(line or '""')
+        exports.setdefault((source, header), []).append(line)
     for number, ((source, header), lines) in enumerate(exports.items()):
         folder = write_export(tmp_path / "exports" / f"{source}.{number}.csv", [header, *lines])
 
@@ -139,3 +141,57 @@ def test_files_give_the_same_tables_and_marts_as_landed_records(spark, odd_folde
 def test_a_missing_folder_is_an_error_and_not_an_empty_export(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest.load_csv_sources(spark, str(tmp_path / "absent"), str(tmp_path))
+
+
+def test_a_record_of_any_width_is_set_aside(spark, tmp_path):
+    shop = Shop()
+    for number, (name, columns) in enumerate(SOURCES.items()):
+        shop.add("csv_records", number, name, ",".join(columns), "x" + "," * 100_000)
+        shop.add("csv_records", -1 - number, name, ",".join(columns), '"x",' * 100_000)
+    source = shop.write(tmp_path)
+    names = ["load_orders_csv", "load_reviews_csv", "csv_to_marts", "parse_timestamps"]
+    results = map_concurrently(
+        spark, lambda name: catalog()[name](spark, source).collect(), ["load_csv_sources", *names]
+    )
+    assert {(row.loaded, row.rejected) for row in results.pop("load_csv_sources")} == {(0, 2)}
+    assert results == dict.fromkeys(names, [])
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "499"])
+@pytest.mark.parametrize("later_comment", ["plain", 'a, "quoted"\none'])
+def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path, block_bytes, later_comment):
+    comments = ["plain"] * 500 + [later_comment] + ["plain"] * 499
+    lines, stray = review_lines(comments), '5,,stray,"never closed'
+    lines.insert(10, stray)
+    source = write_export(tmp_path / "exports" / "order_reviews.csv", [REVIEW_HEADER, *lines])
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        rows = fields_from_files(spark, source, ["order_reviews"])["order_reviews"].collect()
+    assert [row.broken_record for row in rows if row.broken_record] == [stray]
+    whole = [(int(x.review_id), x.review_comment_message) for x in rows if not x.broken_record]
+    assert sorted(whole) == list(enumerate(comments))
+
+
+@pytest.mark.parametrize("comment", ["one line", "two\nlines"])
+def test_blank_and_header_like_records_count_in_files_as_when_landed(spark, tmp_path, comment):
+    lines = [REVIEW_HEADER, *review_lines([comment] * 3), "", REVIEW_HEADER]
+    shop = Shop()
+    for number, line in enumerate(lines):
+        shop.add("csv_records", number, "order_reviews", REVIEW_HEADER, line)
+    as_file = write_export(tmp_path / "file" / "order_reviews.csv", [REVIEW_HEADER, *lines])
+    for source in (as_file, shop.write(tmp_path / "landed")):
+        assert ingest.load_reviews(spark, source, f"{source}/out").count() == 3
+        assert TableFolder(spark, f"{source}/out").read("rejected_records").count() == 3
+
+
+def test_a_column_that_the_header_lacks_is_named_in_a_warning(spark, caplog):
+    record = (0, "order_reviews", "review_id,Review_Score", "a,5")
+    fields_from_records(spark.createDataFrame([record], ddl(TABLES["csv_records"])))
+    assert "order_reviews has no column review_score" in caplog.text
+    assert "review_id" not in caplog.text
+
+
+def test_a_full_load_does_not_scan_the_landed_table_per_source(spark, odd_folder):
+    fields = fields_from_records(TableFolder(spark, odd_folder).read("csv_records"))
+    for name, frame in fields.items():
+        assert not [file for file in frame.inputFiles() if "csv_records" in file]
+        assert name in support.plan_of(frame).partition("PartitionFilters")[2].partition("]")[0]
