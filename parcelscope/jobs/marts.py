@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 from parcelscope.operators.frames import side_by_side, stack
 from parcelscope.operators.staging import broadcast_if_small, stage
 from parcelscope.plans import marts, quality, rfm
-from parcelscope.plans.fact import (
-    active_sellers,
-    fact_from_staging,
-    order_items_geo,
-    order_outcomes,
-)
+from parcelscope.plans.fact import fact_from_staging, order_items_geo, order_outcomes
 from parcelscope.plans.geography import geo_zip
 from parcelscope.rules import OBSERVATION_PERIOD, Period
 from parcelscope.sources.folder import PREVIEW_ROWS, TableFolder
@@ -73,7 +68,8 @@ def store_marts(market: Marketplace, folder: TableFolder, period: Period) -> dic
             "dim_seller": lambda: marts.dim_seller(market.sellers, zips),
         }
     )
-    check_marts(market, fact, built["agg_state"], built["dim_customer_rfm"], folder)
+    reconciliation = quality.reconciliation_check(built["agg_state"], fact)
+    check_marts(market, fact, reconciliation, built["dim_customer_rfm"], folder)
     return {"geo_zip": stored_zips, "order_items_geo": items_geo, "fact_order": fact, **built}
 
 
@@ -83,15 +79,15 @@ def check_before_build(
     """Run the six checks on what a build would produce, without storing the marts."""
     market = Marketplace.read(spark, source)
     fact = stage(order_outcomes(market, period).select(*CHECKED_COLUMNS))
-    state_mart = marts.agg_state(fact, active_sellers(market))
+    reconciliation = quality.reconciliation_before_build(fact, market)
     buyers = rfm.purchase_counts(fact)
-    return check_marts(market, fact, state_mart, buyers, TableFolder(spark, target))
+    return check_marts(market, fact, reconciliation, buyers, TableFolder(spark, target))
 
 
 def check_marts(
     market: Marketplace,
     fact: DataFrame,
-    state_mart: DataFrame,
+    reconciliation: DataFrame,
     buyers: DataFrame,
     folder: TableFolder,
 ) -> DataFrame:
@@ -104,7 +100,7 @@ def check_marts(
         quality.primary_key_check(fact),
         multi_item.agg(F.count("*").alias("multi_item_orders")),
         quality.orphan_order_check(market.orders, market.customers),
-        quality.reconciliation_check(state_mart, fact),
+        reconciliation,
         quality.outlier_check(fact),
         quality.repeat_rate_check(buyers),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import nan_as_null
 from parcelscope.functions.geo import great_circle_km
-from parcelscope.operators.staging import broadcast_if_small
+from parcelscope.operators.staging import broadcast_if_small, fits_broadcast, stage
 
 ROLES = ("customer", "seller")
 AREA_LEVELS = ("state", "city")
@@ -73,11 +73,14 @@ def with_area_points(
     frame: DataFrame, geolocation: DataFrame, roles: Sequence[str] = ROLES
 ) -> DataFrame:
     """Add `ROLE_LEVEL_lat` and `ROLE_LEVEL_lng` for the state and the city of each role."""
-    centroids = broadcast_if_small(area_centroids(geolocation))
+    # Each level is measured alone, so the few states stay broadcast however many cities there are.
+    centroids = stage(area_centroids(geolocation))
+    places = {level: centroids.where(F.col("level") == level) for level in AREA_LEVELS}
+    places = {level: F.broadcast(x) if fits_broadcast(x) else x for level, x in places.items()}
     for role in roles:
         for level in AREA_LEVELS:
-            places = centroids.where(F.col("level") == level)
-            frame = _with_point(frame, places, "place", f"{role}_{level}", f"{role}_{level}")
+            area = f"{role}_{level}"
+            frame = _with_point(frame, places[level], "place", area, area)
     return frame
 
 

@@ -138,10 +138,11 @@ def _catalogued(items: DataFrame, market: Marketplace) -> DataFrame:
 def _reviewed_orders(market: Marketplace) -> DataFrame:
     """Orders with their mean review and their customer, ready to be joined to items.
 
-    Reviews are joined here, where an order is one row, and not to its possibly many items.
+    Reviews are joined here, where an order is one row, and not to its possibly many items. They
+    come last, so that the join to the items finds the orders partitioned as it needs them.
     """
-    reviewed = market.orders.join(review_mean(market.reviews), "order_id", "left")
-    return reviewed.join(market.customers, "customer_id")
+    placed = market.orders.join(market.customers, "customer_id")
+    return placed.join(review_mean(market.reviews), "order_id", "left")
 
 
 def _as_item_wide(joined: DataFrame) -> DataFrame:

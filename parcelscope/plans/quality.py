@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import lacks
 from parcelscope.functions.numbers import MONEY_TOTAL, money_sum, rounded_percentage
-from parcelscope.operators.frames import side_by_side
+from parcelscope.operators.frames import literal_frame, side_by_side
 from parcelscope.plans import items as study
 from parcelscope.plans.fact import (
+    active_sellers,
     item_value,
     placed_orders,
     sold_items,
@@ -54,6 +55,23 @@ def reconciliation_check(state_mart: DataFrame, buyers: DataFrame) -> DataFrame:
     )
 
 
+def reconciliation_before_build(buyers: DataFrame, market: Marketplace) -> DataFrame:
+    """What `reconciliation_check` would find, without building the state mart.
+
+    Sellers matter only if no buyer has a state: they then tell a sum of 0 from an empty mart.
+    """
+    pairs = buyers.select("customer_unique_id", "customer_state").distinct()
+    people = pairs.groupBy("customer_unique_id").agg(F.count("customer_state").alias("states"))
+    counted = F.when(F.col("customer_unique_id").isNotNull(), F.col("states")).otherwise(0)
+    state_sum, fact_cust = people.agg(
+        F.sum(F.when(F.col("states") > 0, counted)), F.count("customer_unique_id")
+    ).first()
+    if state_sum is None and not active_sellers(market).dropna(subset="seller_state").isEmpty():
+        state_sum = 0
+    figures = {"state_sum": state_sum, "fact_cust": fact_cust}
+    return literal_frame(buyers.sparkSession, [figures], "state_sum bigint, fact_cust bigint")
+
+
 def outlier_check(fact: DataFrame) -> DataFrame:
     """One row: impossible transits and missing purchase times; null over no values."""
     return fact.agg(
