@@ -91,15 +91,7 @@ class Distribution:
 
         `extra` are further aggregates over the columns `value` and `weight`.
         """
-        reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
-        inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
-        return self._quantiles_and(
-            QUARTILES,
-            F.min(F.when(inside, F.col("value"))).alias("whisker_lo"),
-            F.max(F.when(inside, F.col("value"))).alias("whisker_hi"),
-            F.sum(F.when(inside, 0).otherwise(F.col("weight"))).alias("n_outliers"),
-            *extra,
-        )
+        return self._quantiles_and(QUARTILES, *_whiskers(), *extra)
 
     def centred_ranks(self) -> DataFrame:
         """Per group and distinct `value`: its rows' mean `rank`, less that of the whole group."""
@@ -141,6 +133,39 @@ class Distribution:
         return self._counts.join(broadcast_if_small(slices), slice_key).withColumn("before", before)
 
 
+def score_box_stats(frame: DataFrame, score: ColumnOrName, by: Sequence[str]) -> DataFrame:
+    """`Distribution.box_stats` in one query, for a measure with few distinct values.
+
+    Each group also has its number of `rows`, counting those without a score.
+    """
+    value, weight = F.col("value"), F.col("weight")
+    quartiles = F.percentile(value, list(QUARTILES.values()), weight).over(Window.partitionBy(*by))
+    return (
+        frame.groupBy(*by, as_column(score).cast("double").alias("value"))
+        .agg(F.count("*").alias("rows"), F.count(score).alias("weight"))
+        .withColumn("quartiles", quartiles)
+        .withColumns({name: F.col("quartiles")[at] for at, name in enumerate(QUARTILES)})
+        .groupBy(*by, *QUARTILES)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum(weight).alias("n"),
+            F.try_divide(F.sum(weight * value), F.sum(weight)).alias("mean"),
+            *_whiskers(),
+        )
+    )
+
+
+def _whiskers() -> list[Column]:
+    """Aggregates over weighted values that have their group's quartiles."""
+    reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
+    inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
+    return [
+        F.min(F.when(inside, F.col("value"))).alias("whisker_lo"),
+        F.max(F.when(inside, F.col("value"))).alias("whisker_hi"),
+        F.sum(F.when(inside, 0).otherwise(F.col("weight"))).alias("n_outliers"),
+    ]
+
+
 def _value_at(position: Column) -> Column:
     """Aggregate over positioned counts: the value at a sorted position, interpolated."""
     below = F.max(F.when(F.col("before") <= F.floor(position), F.col("value")))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelscope.functions.columns import ColumnOrName
+from parcelscope.functions.columns import ColumnOrName, flag, record
 from parcelscope.operators.staging import stage
 
 SLICE = "_slice"
@@ -40,6 +40,19 @@ def with_tile(frame: DataFrame, name: str, order: Sequence[ColumnOrName], tiles:
     return sliced.join(F.broadcast(slices), SLICE).select(*frame.columns, tile.alias(name))
 
 
+def tile_of(frame: DataFrame, keys: Sequence[ColumnOrName], tiles: int) -> Column:
+    """The same tile for the rows of a staged frame, by ascending `keys`, as a plain expression.
+
+    Only the keys are sorted, and the first of each tile is collected.
+    """
+    names = [f"key_{number}" for number in range(len(keys))]
+    narrow = frame.select(*keys).toDF(*names)
+    firsts = with_tile(narrow, "tile", names, tiles).groupBy("tile").agg(F.min(F.struct(*names)))
+    cuts = [F.struct(*map(F.lit, first)).cast(narrow.schema) for _, first in firsts.collect()]
+    own = record(**dict(zip(names, keys, strict=True)))
+    return sum((flag(own >= cut) for cut in cuts), F.lit(0))
+
+
 def _tile_at(position: Column, total: Column, tiles: int) -> Column:
     """The tile, from 1, of a position counted from 0; the first tiles take the spare rows."""
     size = F.call_function("div", total, F.lit(tiles))

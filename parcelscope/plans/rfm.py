@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from parcelscope.functions.columns import flag, record
 from parcelscope.functions.numbers import rounded_percentage
 from parcelscope.functions.times import calendar_days_between, midnight
-from parcelscope.operators.ranking import with_tile
+from parcelscope.operators.ranking import tile_of
 from parcelscope.operators.staging import stage
 from parcelscope.rules import DELIVERED, OBSERVATION_PERIOD
+from parcelscope.session import map_concurrently
 
 PERSON = "customer_unique_id"
 DECILES = 10
@@ -50,8 +51,12 @@ def buyer_history(fact: DataFrame, as_of: date = OBSERVATION_PERIOD.last_day) ->
 
 def with_decile_scores(buyers: DataFrame) -> DataFrame:
     """Add `r_score` and `m_score`: ten groups of equal size, of which the tenth is the best."""
-    by_recency = with_tile(buyers, "r_score", [F.desc("recency"), PERSON], DECILES)
-    return with_tile(by_recency, "m_score", ["monetary", PERSON], DECILES)
+    buyers = stage(buyers)
+    worst_first = {"r_score": [-F.col("recency"), PERSON], "m_score": ["monetary", PERSON]}
+    scores = map_concurrently(
+        buyers.sparkSession, lambda name: tile_of(buyers, worst_first[name], DECILES), worst_first
+    )
+    return buyers.withColumns(scores)
 
 
 def _frequency_score() -> Column:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from parcelscope.functions.numbers import rounded_percentage
 from parcelscope.functions.times import epoch_seconds, mean_days
 from parcelscope.operators.density import binned_kernel_density, kernel_density, zero_below
-from parcelscope.operators.distribution import BOX_COLUMNS, Distribution
+from parcelscope.operators.distribution import BOX_COLUMNS, Distribution, score_box_stats
 from parcelscope.operators.frames import literal_frame, side_by_side
 from parcelscope.operators.profile import describe, filled_counts
-from parcelscope.operators.staging import stage
 from parcelscope.plans.geography import with_area_points
 from parcelscope.plans.items import COHORTS, DURATIONS, slow_flag, with_cohort
 from parcelscope.rules import DELIVERY_BIN_EDGES, DELIVERY_BIN_LABELS
@@ -95,13 +94,11 @@ def delivery_bins(spark: SparkSession) -> DataFrame:
 
 def review_by_delivery_bin(orders: DataFrame) -> DataFrame:
     """Mean and box statistics of the reviews in every delivery-time bin, empty ones too."""
-    cells = stage(orders.groupBy(F.col("deliver_bin").alias("bin"), "review_score").count())
-    sizes = cells.groupBy("bin").agg(F.sum("count").alias("orders"))
-    boxes = Distribution(cells, "review_score", ["bin"], weight="count").box_stats()
+    boxes = score_box_stats(orders, "review_score", ["deliver_bin"])
+    names = {"deliver_bin": "bin", "rows": "orders", "mean": "avg_review"}
     return (
         delivery_bins(orders.sparkSession)
-        .join(sizes, "bin", "left")
-        .join(boxes.withColumnRenamed("mean", "avg_review"), "bin", "left")
+        .join(boxes.withColumnsRenamed(names), "bin", "left")
         .fillna(0, ["orders", "n", "n_outliers"])
         .select("bin", "lo", "hi", "label", "orders", "n", "avg_review", *BOX_COLUMNS)
     )
