@@ -2,37 +2,42 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
-NEWTON_STEPS = 25
-TOLERANCE = 1e-9
+TOLERANCE = 1e-13
+
+# A mean loss this close to zero means that the features separate the labels.
+SEPARATION_LOSS = 1e-6
+
+
+class NotConvergedError(RuntimeError):
+    """A fit was still improving when it ran out of steps."""
 
 
 def fit_logistic(
-    rows: DataFrame, label: str, features: Sequence[str], ridge: float = 0.0
+    rows: DataFrame, label: str, features: Sequence[str], ridge: float = 0.0, max_steps: int = 500
 ) -> dict[str, float]:
     """The intercept and the log-odds per unit of each feature. Both labels must occur.
 
-    `ridge` penalises the standardised coefficients. Without it they are results in their own
-    right, and Newton's method finds them to full precision in a few passes. It can overshoot
-    where the labels are almost separable; the slower line search then takes over.
+    `ridge` penalises the standardised coefficients. A fit that needs more than `max_steps` is an
+    error. Separable labels have no finite best fit, which a warning says.
     """
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    if ridge:
-        model = LogisticRegression(labelCol=label, regParam=ridge).fit(examples)
-    else:
-        model = GeneralizedLinearRegression(
-            labelCol=label, family="binomial", maxIter=NEWTON_STEPS, tol=TOLERANCE
-        ).fit(examples)
-        if model.summary.numIterations == NEWTON_STEPS:
-            model = LogisticRegression(labelCol=label, tol=TOLERANCE).fit(examples)
+    solver = LogisticRegression(labelCol=label, regParam=ridge, maxIter=max_steps, tol=TOLERANCE)
+    model = solver.fit(examples)
+    if model.summary.totalIterations >= max_steps:
+        raise NotConvergedError(f"the model of {label} did not converge in {max_steps} steps")
+    if model.summary.objectiveHistory[-1] < SEPARATION_LOSS:
+        log.warning("the features separate %s, so only the coefficients' signs have meaning", label)
     slopes = model.coefficients.toArray().tolist()
     return {INTERCEPT: model.intercept, **dict(zip(features, slopes, strict=True))}
 
