@@ -1,8 +1,12 @@
-"""What transit time is normal on a route in a season, and from when on it is not."""
+"""What transit time is normal on a route in a season, and from when on it is not.
+
+Every month has norms of its own, from the deliveries that were complete before it began. So a
+shipment is never judged by itself or by anything that happened later.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import record
@@ -11,77 +15,100 @@ from parcelscope.operators.distribution import QUARTILES, WHISKER_REACH
 from parcelscope.rules import DELIVERED, SLOW_DAYS, distance_tier
 from parcelscope.sources.schemas import ARRIVAL, CARRIER, PURCHASE
 
-# A group needs this many past deliveries for its quartiles to be trusted.
-MIN_DELIVERIES = 30
+# A delivery counts towards the norms of this many following months.
+MEMORY_MONTHS = 24
+
+# A group's norm is blended with its parent's, which weighs as much as this many deliveries.
+PARENT_WEIGHT = 10.0
 
 # The limit lies at least this far past the third quartile, even on a clockwork route.
 MIN_SLACK_DAYS = 1.0
 
-# A lagging shipment is flagged this many days before it turns slow, while there is time to act.
+# A shipment is flagged this many days before it turns slow at the latest, while one can still act.
 WARNING_DAYS = 3
 
-# Bounds the rank error of a sketched quartile at one in this many deliveries.
-QUARTILE_ACCURACY = 1000
+# Transit times are counted in steps of this part of a day, so a group's counts stay few.
+STEPS_PER_DAY = 4
 
+GROUP_COLUMNS = {"group": "string", "norm_level": "string", "month": "int"}
+NORM_DAYS = ("usual_days", "limit_days")
 NORM_COLUMNS = {
     "norm_level": "string",
     "norm_orders": "bigint",
-    "usual_days": "double",
-    "lagging_days": "double",
-    "limit_days": "double",
+    **dict.fromkeys(NORM_DAYS, "double"),
 }
 
 
-def season() -> Column:
-    """The quarter of the year in which the parcel was handed to the carrier."""
+def month_number(time: str) -> Column:
+    """The months from the start of the calendar to a time."""
+    day = F.col(time).cast("date")
+    return F.year(day) * 12 + F.month(day)
+
+
+def _season() -> Column:
     return F.quarter(F.col(CARRIER).cast("date"))
 
 
 def _groups() -> dict[str, Column]:
-    """A shipment's group at each level, from the most specific; null where it has none."""
+    """A shipment's group at each level, from the most general; null where it has none."""
     route = F.concat("seller_state", F.lit(">"), "customer_state")
     return {
-        "route_season": F.concat(route, F.lit(" Q"), season().cast("string")),
-        "route": route,
-        "distance_tier": distance_tier("distance_km"),
         "overall": F.lit("all"),
+        "distance_tier": distance_tier("distance_km"),
+        "route": route,
+        "route_season": F.concat(route, F.lit(" Q"), _season().cast("string")),
     }
 
 
-def learn_norms(shipments: DataFrame, min_deliveries: int = MIN_DELIVERIES) -> DataFrame:
-    """Per level and group: the usual transit, from when it is lagging, and the limit of normal.
+def learn_norms(shipments: DataFrame) -> DataFrame:
+    """Per level, group and month: the usual transit and the limit of normal.
 
-    These are the median, the third quartile and the upper box-plot fence. Quartiles are hardly
-    moved by the very incidents that are to be found, which a mean and a deviation would be.
+    These are the median and the upper box-plot fence. Quartiles are hardly moved by the very
+    incidents that are to be found, which a mean and a deviation would be.
     """
     groups = [record(norm_level=F.lit(level), group=group) for level, group in _groups().items()]
-    quartiles = F.percentile_approx("days", list(QUARTILES.values()), QUARTILE_ACCURACY)
+    days = F.ceil(days_between(CARRIER, ARRIVAL) * STEPS_PER_DAY) / STEPS_PER_DAY
+    arrived = F.col("arrived")
+    quartiles = F.percentile("days", list(QUARTILES.values()), F.col("count"))
     slack = F.greatest(WHISKER_REACH * (quartiles[2] - quartiles[0]), F.lit(MIN_SLACK_DAYS))
     return (
         shipments.where((F.col("order_status") == DELIVERED) & (F.col(CARRIER) < F.col(ARRIVAL)))
-        .select(days_between(CARRIER, ARRIVAL).alias("days"), F.inline(F.array(*groups)))
+        .select(days.alias("days"), month_number(ARRIVAL).alias("arrived"), F.inline(F.array(groups)))
         .dropna(subset=["group"])
-        .groupBy("norm_level", "group")
+        .groupBy("norm_level", "group", "arrived", "days")
+        .count()
+        .withColumn("month", F.explode(F.sequence(arrived + 1, arrived + MEMORY_MONTHS)))
+        .groupBy(*GROUP_COLUMNS)
         .agg(
-            F.count("*").alias("norm_orders"),
+            F.sum("count").alias("norm_orders"),
             quartiles[1].alias("usual_days"),
-            quartiles[2].alias("lagging_days"),
             (quartiles[2] + slack).alias("limit_days"),
         )
-        .where((F.col("norm_orders") >= min_deliveries) | (F.col("norm_level") == "overall"))
     )
 
 
-def with_norm(shipments: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add `NORM_COLUMNS` from the most specific level that has a norm for the shipment."""
-    joined = shipments
+def with_norm(
+    shipments: DataFrame, norms: DataFrame, parent_weight: float = PARENT_WEIGHT
+) -> DataFrame:
+    """Add the handover's `season` (quarter) and `NORM_COLUMNS`, which are null without history.
+
+    Each level pulls the norm from above towards its own, the more the more deliveries it has.
+    `norm_level` and `norm_orders` describe the most specific level that had any.
+    """
+    unknown = {name: F.lit(None).cast(dtype) for name, dtype in NORM_COLUMNS.items()}
+    judged = shipments.withColumns({"season": _season(), "month": month_number(CARRIER), **unknown})
+    own = F.col("own")
+    pull = own["norm_orders"] / (own["norm_orders"] + parent_weight)
+    blend = {name: F.coalesce(own[name], name) for name in NORM_COLUMNS} | {
+        name: F.coalesce(F.col(name) + pull * (own[name] - F.col(name)), own[name], name)
+        for name in NORM_DAYS
+    }
     for level, group in _groups().items():
-        at_level = norms.where(F.col("norm_level") == level).select(
-            F.col("group").alias(f"{level}_group"), F.struct(*NORM_COLUMNS).alias(f"{level}_norm")
-        )
-        joined = joined.join(at_level, group == F.col(f"{level}_group"), "left")
-    best = F.coalesce(*[f"{level}_norm" for level in _groups()])
-    return joined.withColumn("norm", best).select(*shipments.columns, "norm.*")
+        at_level = norms.where(F.col("norm_level") == level)
+        at_level = at_level.select("group", "month", F.struct(*NORM_COLUMNS).alias("own"))
+        joined = judged.withColumn("group", group).join(at_level, ["group", "month"], "left")
+        judged = joined.withColumns(blend).drop("group", "own")
+    return judged.drop("month")
 
 
 def turns_slow_at() -> Column:
@@ -89,13 +116,13 @@ def turns_slow_at() -> Column:
     return plus_days(PURCHASE, F.lit(SLOW_DAYS))
 
 
-def strays_at() -> Column:
-    """Over `with_norm` rows: from when on a shipment that has not arrived counts as astray.
+def with_alert_time(judged: DataFrame) -> DataFrame:
+    """Add to `with_norm` rows when they are `flagged_at` unless they have arrived, and the `reason`.
 
-    That is when it passes its limit. On a remote route the limit falls after the order has turned
-    slow, so lagging behind the route shortly before that day counts as well.
+    That is when a shipment passes its limit. On a remote route, after a late handover or without
+    a norm, that would be too late, and it is flagged as running out of time instead.
     """
-    last_warning = plus_days(turns_slow_at(), F.lit(-WARNING_DAYS))
-    running_out = F.greatest(plus_days(CARRIER, F.col("lagging_days")), last_warning)
     past_limit = plus_days(CARRIER, F.col("limit_days"))
-    return F.when(past_limit.isNotNull(), F.least(past_limit, running_out))
+    last_warning = F.greatest(F.col(CARRIER), plus_days(turns_slow_at(), F.lit(-WARNING_DAYS)))
+    reason = F.when(past_limit <= last_warning, "beyond_norm").otherwise("running_out")
+    return judged.withColumns({"flagged_at": F.least(past_limit, last_warning), "reason": reason})

@@ -109,7 +109,7 @@ def review_score_mart(totals: DataFrame) -> DataFrame:
 
 def monthly_mart(totals: DataFrame) -> DataFrame:
     """Finish totals per `order_ym` into the monthly mart, with each month's order count."""
-    return totals.select(
+    return totals.where(F.col("orders") > 0).select(
         "order_ym",
         "orders",
         rounded_ratio("score_sum", "scored_orders", 2).alias("avg_review"),

@@ -36,6 +36,16 @@ def write_new_file(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    filesystem, path = _resolve(spark, location)
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location with its file system and its full path, which means the same on every machine."""
     filesystem, path = _resolve(spark, location)

@@ -1,110 +1,103 @@
 """A Parquet table with one row per key that is changed batch by batch.
 
-Each batch is an ordinary Spark write into a new numbered folder, which counts only once its
-success marker is there. A stop therefore leaves the table as it was, and a replayed batch finds
-its version done. A batch stores just the rows that it changes. Every so often the whole table is
-written instead, after which the older folders are needed only by reads that are still running.
+Rows are hashed into buckets by their first key, and a batch reads and writes only the buckets
+that it touches. Each batch is an ordinary Spark write into a new numbered folder, which counts
+only once it is marked complete. A stop therefore leaves the table as it was, and a replayed batch
+finds its version done. A bucket that has gathered many changes is rewritten on its own.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.operators.frames import literal_frame, stack
+from parcelscope.operators.frames import literal_frame
 from parcelscope.operators.keys import Precedence, winning_rows
-from parcelscope.operators.staging import broadcast_if_small, stage
+from parcelscope.operators.staging import broadcast_if_small
 from parcelscope.sources import filesystem
 from parcelscope.sources.schemas import ddl
 
 log = logging.getLogger(__name__)
 
-FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)-\w+")
-MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+BUCKETS_SETTING = "spark.parcelscope.tableBuckets"
+DEFAULT_BUCKETS = 16
+
+FOLDER_NAME = re.compile(r"(\d{10})-\w+")
+LISTING, COMPLETE = "_buckets.json", "_complete"
+CHANGE_COLUMNS = {"_present": "boolean", "_version": "bigint"}
 NEWEST_VERSION = Precedence(("_version",), greatest_wins=True)
 
 
 class _Version(NamedTuple):
+    """`chains` has each bucket's folders below the root: its whole rows, then its changes."""
+
     number: int
-    is_snapshot: bool
-    path: str
+    columns: dict[str, str]
+    buckets: int
+    chains: dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table under `root`, with the given column types. It takes one writer at a time."""
+    """The table under `root`, with the given column types. It takes one writer at a time.
+
+    A new table gets `buckets` buckets, by default as many as `BUCKETS_SETTING` says.
+    """
 
     spark: SparkSession
     root: str
     columns: Mapping[str, str]
     keys: Sequence[str]
-    changes_per_snapshot: int = 16
+    buckets: int | None = None
+    changes_per_rewrite: int = 16
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, keys: Sequence[str]) -> KeyedTable:
         """A table that some job has stored, with the columns that it has."""
-        versions = cls(spark, root, {}, keys)._versions()
-        if not versions:
+        table = cls(spark, root, {}, keys)
+        if not table.is_started():
             raise FileNotFoundError(f"there is no complete table at {root}")
-        return cls(spark, root, dict(spark.read.parquet(versions[0].path).dtypes), keys)
+        return cls(spark, root, table._newest().columns, keys)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those from `before` a version; all, or the keys in `matching`."""
-
-        def scan(version: _Version, columns: Mapping[str, str]) -> DataFrame:
-            rows = self.spark.read.schema(ddl(columns)).parquet(version.path)
-            return rows if matching is None else rows.join(matching, list(self.keys), "left_semi")
+        """The current rows, or those from `before` a version; all, or the keys in `matching`.
 
-        versions = self._versions(before)
-        if not versions:
-            return literal_frame(self.spark, [], ddl(self.columns))
-        snapshot, *later = versions
-        rows = scan(snapshot, self.columns)
-        if later:
-            change_columns = {**self.columns, "_present": "boolean"}
-            changes = stack(
-                scan(version, change_columns).withColumn("_version", F.lit(version.number))
-                for version in later
-            )
-            if len(later) > 1:
-                changes = winning_rows(changes, self.keys, NEWEST_VERSION)
-            rows = self._overlay(rows, changes)
-        return rows.select(*self.columns)
+        `matching` should be staged, since its buckets are looked up first.
+        """
+        stored = self._newest(before)
+        touched = stored.chains.keys()
+        if matching is not None and touched:
+            buckets = matching.select(self._bucket(stored.buckets)).distinct().collect()
+            touched &= {f"_bucket={number}" for (number,) in buckets}
+        return self._rows((stored.chains[bucket] for bucket in sorted(touched)), matching)
 
     def is_started(self) -> bool:
         """Whether any version has been stored."""
-        return bool(self._versions())
+        return self._newest().number >= 0
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Store `rows` as the whole table, unless that version is stored already."""
-        if not self._is_done(version, self._versions()):
-            self._write(version, "snapshot", rows.select(*self.columns))
+        if stored := self._predecessor(version):
+            self._write(version, stored._replace(chains={}), self._present(rows))
 
     def apply(self, version: int, rows: DataFrame, clearing: DataFrame | None = None) -> None:
         """Insert or replace `rows`, unless that version is stored already.
 
         The keys in `clearing`, each listed once, are removed unless they have a new row.
         """
-        versions = self._versions()
-        if self._is_done(version, versions):
-            return
-        rows = rows.select(*self.columns)
-        changes = rows.withColumn("_present", F.lit(True))
-        if clearing is not None:
-            changes = clearing.select(*self.keys).join(changes, list(self.keys), "full")
-        if not versions:
-            self._write(version, "snapshot", rows)
-        elif len(versions) > self.changes_per_snapshot:
-            self._write(version, "snapshot", self._overlay(self.read(), stage(changes)))
-        else:
-            self._write(version, "changes", changes)
+        if stored := self._predecessor(version):
+            changes = self._present(rows)
+            if clearing is not None and stored.chains:
+                changes = clearing.select(*self.keys).join(changes, list(self.keys), "full")
+            self._write(version, stored, changes)
 
     def improvements(self, version: int, batch: DataFrame, precedence: Precedence) -> DataFrame:
         """The batch's best row per key, where it beats what was stored before `version`.
@@ -112,7 +105,7 @@ class KeyedTable:
         The stored row, or null, comes along as `previous`. A replay gets the same answer.
         """
         candidates = winning_rows(batch, self.keys, precedence)
-        if not self._versions(version):
+        if not self._newest(version).chains:
             nothing = F.lit(None).cast(f"struct<{ddl(self.columns)}>")
             return candidates.withColumn("previous", nothing)
         stored = self.read(version, broadcast_if_small(candidates.select(*self.keys))).select(
@@ -124,35 +117,68 @@ class KeyedTable:
             .drop("_rank")
         )
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, list(self.keys), "left_anti")
-        return untouched.unionByName(changes.where("_present").select(*self.columns))
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(0), *self.keys[:1]), F.lit(buckets))
 
-    def _is_done(self, version: int, versions: Sequence[_Version]) -> bool:
-        newest = versions[-1].number if versions else -1
-        if version < newest:
-            raise ValueError(
-                f"{self.root} is at version {newest} and cannot take version {version}; "
-                "was the progress of its feed lost?"
-            )
-        return version == newest
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns).withColumn("_present", F.lit(True))
+
+    def _rows(self, chains: Iterable[list[str]], matching: DataFrame | None = None) -> DataFrame:
+        def scan(folders: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(ddl({**self.columns, **CHANGE_COLUMNS}))
+            rows = reader.parquet(*[f"{self.root}/{folder}" for folder in folders])
+            return rows if matching is None else rows.join(matching, list(self.keys), "left_semi")
+
+        if not (chains := list(chains)):
+            return literal_frame(self.spark, [], ddl(self.columns))
+        rows = scan([chain[0] for chain in chains])
+        if later := [folder for chain in chains for folder in chain[1:]]:
+            changes = winning_rows(scan(later), self.keys, NEWEST_VERSION)
+            rows = rows.join(changes, list(self.keys), "left_anti").unionByName(changes)
+        return rows.where("_present").select(*self.columns)
 
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
+    def _write(self, version: int, stored: _Version, changes: DataFrame) -> None:
         # Each attempt gets its own folder, out of reach of tasks left over from a stopped one.
-        folder = f"{self.root}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.option(MARKER_OPTION, "true").parquet(folder)
+        attempt, chains = f"{version:010d}-{uuid.uuid4().hex}", dict(stored.chains)
+
+        def store(rows: DataFrame, part: str) -> dict[str, str]:
+            added = {"_version": F.lit(version).cast("long"), "_bucket": self._bucket(stored.buckets)}
+            folder = f"{self.root}/{attempt}/{part}"
+            balanced = rows.withColumns(added).hint("rebalance", "_bucket")
+            ordered = balanced.sortWithinPartitions("_bucket", *self.keys)
+            ordered.write.partitionBy("_bucket").parquet(folder)
+            names = filesystem.entry_names(self.spark, folder)
+            return {x: f"{attempt}/{part}/{x}" for x in names if x.startswith("_bucket=")}
+
+        for bucket, folder in store(changes, "changes").items():
+            chains[bucket] = [*chains.get(bucket, []), folder]
+        if long := [x for x, chain in chains.items() if len(chain) > 1 + self.changes_per_rewrite]:
+            whole = self._present(self._rows(map(chains.pop, long)))
+            chains |= {bucket: [folder] for bucket, folder in store(whole, "rewritten").items()}
+        listing = _Version(version, dict(self.columns), stored.buckets, chains)._asdict()
+        folder = f"{self.root}/{attempt}"
+        filesystem.write_new_file(self.spark, f"{folder}/{LISTING}", json.dumps(listing).encode())
+        filesystem.make_folder(self.spark, f"{folder}/{COMPLETE}")
         log.info("stored %s", folder)
 
-    def _versions(self, before: int | None = None) -> list[_Version]:
-        """The newest complete snapshot and the complete changes after it, oldest first."""
-        found: list[_Version] = []
+    def _predecessor(self, version: int) -> _Version | None:
+        """What a new version builds on; None if that version is stored already."""
+        newest = self._newest()
+        if version < newest.number:
+            raise ValueError(
+                f"{self.root} is at version {newest.number} and cannot take version {version}; "
+                "was the progress of its feed lost?"
+            )
+        return newest if version > newest.number else None
+
+    def _newest(self, before: int | None = None) -> _Version:
+        """The newest complete version, or an empty one with the number -1."""
         for name in reversed(filesystem.entry_names(self.spark, self.root)):
-            match = FOLDER_NAME.fullmatch(name)
+            match, folder = FOLDER_NAME.fullmatch(name), f"{self.root}/{name}"
             if not match or (before is not None and int(match[1]) >= before):
                 continue
-            version = _Version(int(match[1]), match[2] == "snapshot", f"{self.root}/{name}")
-            if filesystem.exists(self.spark, f"{version.path}/_SUCCESS"):
-                found.append(version)
-                if version.is_snapshot:
-                    break
-        return found[::-1]
+            if filesystem.exists(self.spark, f"{folder}/{COMPLETE}"):
+                listing = filesystem.read_file(self.spark, f"{folder}/{LISTING}")
+                return _Version(**json.loads(listing))
+        buckets = self.buckets or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return _Version(-1, dict(self.columns), buckets, {})

@@ -13,6 +13,9 @@ from parcelscope.session import enable_skew_handling
 from parcelscope.sources.folder import TableFolder
 from parcelscope.sources.schemas import ORDER_CHILDREN
 
+# Up to this many keys are handed to the file scan as a list.
+PUSHED_KEYS = 1000
+
 
 def _source(name: str, meaning: str) -> property:
     return property(lambda market: market.table(name), doc=meaning)
@@ -38,9 +41,13 @@ class Marketplace:
         self.table = cache(open_table)
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Marketplace:
-        """Open the Parquet tables in a folder, and let the session split hot join keys."""
-        enable_skew_handling(spark)
+    def read(cls, spark: SparkSession, folder: str, split_hot_keys: bool = True) -> Marketplace:
+        """Open the Parquet tables in a folder.
+
+        With `split_hot_keys`, the session gets those of `session.SKEW_SETTINGS` that it lacks.
+        """
+        if split_hot_keys:
+            enable_skew_handling(spark)
         return cls(TableFolder(spark, folder).read_if_needed)
 
     def replacing(self, **tables: DataFrame) -> Marketplace:
@@ -61,7 +68,7 @@ class Marketplace:
 
         def open_table(name: str) -> DataFrame:
             table, key = narrowed.table(name), links.get(name)
-            return table.join(F.broadcast(orders.select(key)), key, "left_semi") if key else table
+            return _with_keys_of(table, orders, key) if key else table
 
         return Marketplace(open_table)
 
@@ -70,4 +77,15 @@ class Marketplace:
         ids = rows.select("order_id")
         if not fits_broadcast(ids):
             return self
-        return self.narrowed_to(stage(self.orders.join(F.broadcast(ids), "order_id", "left_semi")))
+        return self.narrowed_to(stage(_with_keys_of(self.orders, ids, "order_id")))
+
+
+def _with_keys_of(table: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in a frame that was measured to fit a broadcast.
+
+    With a list, Parquet can skip row groups if the table is sorted or Bloom-filtered by the key.
+    """
+    keys = [value for (value,) in small.select(key).take(PUSHED_KEYS + 1)]
+    if len(keys) <= PUSHED_KEYS:
+        return table.where(F.col(key).isin(keys))
+    return table.join(F.broadcast(small.select(key)), key, "left_semi")

@@ -9,11 +9,16 @@ from parcelscope.functions.times import calendar_days_between
 from parcelscope.operators.staging import stage
 from parcelscope.plans.operations import risky_promises
 from parcelscope.rules import CANCELED
-from parcelscope.sources.folder import TableFolder
 from parcelscope.sources.keyed_table import KeyedTable
 from parcelscope.sources.marketplace import Marketplace
 from parcelscope.sources.schemas import APPROVAL, ARRIVAL, CARRIER, ESTIMATE, TEXT, TIME
-from parcelscope.streaming.feed import CATCH_UP, CHANGE_ORDER, EARLIEST_CHANGE, Pace, consume
+from parcelscope.streaming.feed import (
+    CATCH_UP,
+    CHANGE_ORDER,
+    EARLIEST_CHANGE,
+    Pace,
+    consume_updates,
+)
 
 FLAG_COLUMNS = {
     "order_id": TEXT,
@@ -41,7 +46,7 @@ def flag_high_risk_orders(
         customers = Marketplace.read(spark, source).narrowed_to(new).customers
         flags.apply(version, new.join(customers, "customer_id", "left"))
 
-    consume(TableFolder(spark, source), "order_updates", target, apply_batch, pace)
+    consume_updates(spark, source, target, apply_batch, pace)
     return flags.read().select(
         "order_id", "customer_unique_id", F.col("changed_at").alias("flagged_at"), "promised_days"
     )
@@ -56,7 +61,7 @@ def raise_tracking_alerts(
     def apply_batch(updates: DataFrame, version: int) -> None:
         alerts.apply(version, alerts.improvements(version, stages_shown(updates), EARLIEST_CHANGE))
 
-    consume(TableFolder(spark, source), "order_updates", target, apply_batch, pace)
+    consume_updates(spark, source, target, apply_batch, pace)
     return alerts.read().drop("changed_at")
 
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.operators.keys import Precedence
+from parcelscope.operators.keys import Precedence, winning_rows
 from parcelscope.sources.folder import TableFolder
-from parcelscope.sources.schemas import TABLES, TIME, ddl
+from parcelscope.sources.marketplace import Marketplace
+from parcelscope.sources.schemas import ORDER_COLUMNS, TABLES, TIME, ddl
+
+BatchAction = Callable[[DataFrame, int], None]
 
 # The columns that put the changes of one order in sequence, whenever they were received.
 CHANGE_ORDER = {"changed_at": TIME, "update_id": "bigint"}
@@ -35,26 +38,40 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def consume(
-    sources: TableFolder,
-    table: str,
-    target: str,
-    apply_batch: Callable[[DataFrame, int], None],
-    pace: Pace = CATCH_UP,
-) -> None:
-    """Pass each batch of new files to `apply_batch`, with the version that it is to write.
+def current_orders(market: Marketplace) -> DataFrame:
+    """Every order at its latest change, or as stored if it has none."""
+    changed = winning_rows(market.table("order_updates"), ["order_id"], LATEST_CHANGE)
+    unchanged = market.orders.join(changed, "order_id", "left_anti")
+    return unchanged.unionByName(changed.select(*ORDER_COLUMNS))
 
-    Progress is kept under `target`. A batch that did not finish comes again, with the same rows
-    and the same version.
-    """
+
+def read_feed(sources: TableFolder, table: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """The files that are added to a source table, as a stream. A file must not change later."""
     # The braces make the name a pattern, which lets a stream read a lone file as well as a folder.
-    stream = (
+    return (
         sources.spark.readStream.schema(ddl(TABLES[table]))
         .option("maxFilesPerTrigger", pace.files_per_batch)
         # By default a file dated a week before the newest one would be skipped.
         .option("maxFileAge", "36500d")
         .parquet(sources.path(f"{{{table}}}"))
     )
+
+
+def consume_updates(
+    spark: SparkSession, source: str, target: str, apply_batch: BatchAction, pace: Pace = CATCH_UP
+) -> None:
+    """`consume` the order change feed in the folder `source`."""
+    consume(read_feed(TableFolder(spark, source), "order_updates", pace), target, apply_batch, pace)
+
+
+def consume(
+    stream: DataFrame, target: str, apply_batch: BatchAction, pace: Pace = CATCH_UP
+) -> None:
+    """Pass each batch of a stream to `apply_batch`, with the version that it is to write.
+
+    Progress is kept under `target`. A batch that did not finish comes again, with the same rows
+    and the same version.
+    """
     writer = stream.writeStream.option("checkpointLocation", f"{target}/progress").foreachBatch(
         lambda batch, batch_id: apply_batch(batch, INITIAL_VERSION + 1 + batch_id)
     )

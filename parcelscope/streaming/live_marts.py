@@ -1,4 +1,8 @@
-"""The monthly and the review score mart, kept current from running totals."""
+"""The monthly and the review score mart, kept current from running totals.
+
+Orders, items and reviews are all read as streams, since any of them may come first. Each order's
+contribution to the totals is stored, and is replaced whenever a new row of that order arrives.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.operators.frames import stack
-from parcelscope.operators.keys import Precedence
 from parcelscope.operators.staging import stage
 from parcelscope.plans import marts
 from parcelscope.plans.fact import FACT_COLUMNS, order_outcomes
@@ -15,12 +18,12 @@ from parcelscope.rules import OBSERVATION_PERIOD, Period
 from parcelscope.sources.folder import TableFolder
 from parcelscope.sources.keyed_table import KeyedTable
 from parcelscope.sources.marketplace import Marketplace
-from parcelscope.streaming.feed import CATCH_UP, Pace, consume
+from parcelscope.streaming.feed import CATCH_UP, Pace, consume, read_feed
 
-HIGHEST_SCORE = Precedence(("review_score",), greatest_wins=True)
+FEEDS = ("market_orders", "order_items", "order_reviews")
 
-# What an order needs, besides its score, to be moved from one score's totals to another's.
-ORDER_MEASURES = ("is_canceled", "order_value", "transit_day", "delivery_days")
+# What an order's contribution to the totals is worked out from.
+ORDER_MEASURES = ("review_score", "is_canceled", "order_value", "transit_day", "delivery_days")
 
 
 class RunningMart:
@@ -29,19 +32,44 @@ class RunningMart:
     def __init__(
         self, spark: SparkSession, target: str, key: str, finish: Callable[[DataFrame], DataFrame]
     ) -> None:
+        def by_order(name: str, *columns: str) -> KeyedTable:
+            types = {column: FACT_COLUMNS[column] for column in ("order_id", *columns)}
+            return KeyedTable(spark, f"{target}/{name}", types, ["order_id"])
+
+        self._spark, self._target, self._key, self._finish = spark, target, key, finish
+        self._counted = by_order("counted_orders", key, *ORDER_MEASURES)
+        self._unmatched = by_order("unmatched_orders")
         total_columns = {key: FACT_COLUMNS[key], **marts.TOTAL_COLUMNS}
-        self._key, self._finish = key, finish
-        self._totals = KeyedTable(spark, f"{target}/totals", total_columns, [key])
+        self._totals = KeyedTable(spark, f"{target}/totals", total_columns, [key], buckets=1)
         mart_columns = dict(finish(self._totals.read()).dtypes)
-        self.table = KeyedTable(spark, f"{target}/mart", mart_columns, [key])
+        self._mart = KeyedTable(spark, f"{target}/mart", mart_columns, [key], buckets=1)
+
+    def follow(self, source: str, period: Period, pace: Pace) -> DataFrame:
+        """Work off the feeds in the folder `source`, and return the mart."""
+
+        def apply_batch(news: DataFrame, version: int) -> None:
+            self._recount(news, version, Marketplace.read(self._spark, source), period)
+
+        feeds = (read_feed(TableFolder(self._spark, source), name, pace) for name in FEEDS)
+        consume(stack(feed.select("order_id") for feed in feeds), self._target, apply_batch, pace)
+        return self._mart.read()
 
-    def update(self, version: int, added: DataFrame, removed: DataFrame | None = None) -> None:
-        """Count fact rows in, and others out."""
-        parts = [self._totals.read(before=version), marts.order_contributions(added, self._key)]
-        if removed is not None:
-            parts.append(marts.negated(marts.order_contributions(removed, self._key)))
-        self._totals.replace(version, stack(parts).groupBy(self._key).agg(*marts.summed_totals()))
-        self.table.replace(version, self._finish(self._totals.read()))
+    def _recount(self, news: DataFrame, version: int, market: Marketplace, period: Period) -> None:
+        # An id whose order or customer is not stored yet is tried again with every batch.
+        ids = stage(stack([news, self._unmatched.read(before=version)]).distinct())
+        market = market.covering(ids)
+        placed = market.orders.join(market.customers, "customer_id", "left_semi")
+        self._unmatched.replace(version, ids.join(placed, "order_id", "left_anti"))
+        self._counted.apply(version, order_outcomes(market, period), clearing=ids)
+
+        # Both sides come from the stored table, so they agree even if the sources have grown since.
+        added, removed = (
+            marts.order_contributions(self._counted.read(before, ids), self._key)
+            for before in (None, version)
+        )
+        parts = stack([self._totals.read(before=version), added, marts.negated(removed)])
+        self._totals.replace(version, parts.groupBy(self._key).agg(*marts.summed_totals()))
+        self._mart.replace(version, self._finish(self._totals.read()))
 
 
 def maintain_monthly_mart(
@@ -51,18 +79,8 @@ def maintain_monthly_mart(
     period: Period = OBSERVATION_PERIOD,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Add each new order to its purchase month, however late it comes.
-
-    An order is counted with the items and reviews that are stored when its batch runs.
-    """
-    mart = RunningMart(spark, target, "order_ym", marts.monthly_mart)
-
-    def apply_batch(orders: DataFrame, version: int) -> None:
-        market = Marketplace.read(spark, source).narrowed_to(orders)
-        mart.update(version, order_outcomes(market, period))
-
-    consume(TableFolder(spark, source), "market_orders", target, apply_batch, pace)
-    return mart.table.read()
+    """Count each order in its purchase month, however late it or its items and reviews come."""
+    return RunningMart(spark, target, "order_ym", marts.monthly_mart).follow(source, period, pace)
 
 
 def maintain_review_score_mart(
@@ -74,17 +92,4 @@ def maintain_review_score_mart(
 ) -> DataFrame:
     """Count each order under its highest score so far, moving it when a higher one comes."""
     mart = RunningMart(spark, target, "review_score", marts.review_score_mart)
-    columns = {name: FACT_COLUMNS[name] for name in ("order_id", "review_score", *ORDER_MEASURES)}
-    counted = KeyedTable(spark, f"{target}/counted_orders", columns, ["order_id"])
-
-    def apply_batch(reviews: DataFrame, version: int) -> None:
-        scores = reviews.select("order_id", "review_score")
-        raised = stage(counted.improvements(version, scores, HIGHEST_SCORE))
-        market = Marketplace.read(spark, source).covering(raised)
-        orders = order_outcomes(market, period).select("order_id", *ORDER_MEASURES)
-        moves = stage(orders.join(raised, "order_id"))
-        counted.apply(version, moves)
-        mart.update(version, moves, moves.dropna(subset=["previous"]).select("previous.*"))
-
-    consume(TableFolder(spark, source), "order_reviews", target, apply_batch, pace)
-    return mart.table.read()
+    return mart.follow(source, period, pace)

@@ -10,7 +10,6 @@ from parcelscope.operators.staging import stage
 from parcelscope.plans.fact import FACT_COLUMNS, fact_order
 from parcelscope.plans.geography import zip_lookup
 from parcelscope.rules import OBSERVATION_PERIOD, Period
-from parcelscope.sources.folder import TableFolder
 from parcelscope.sources.keyed_table import KeyedTable
 from parcelscope.sources.marketplace import Marketplace
 from parcelscope.sources.schemas import ORDER_COLUMNS, TEXT, ddl
@@ -20,7 +19,7 @@ from parcelscope.streaming.feed import (
     INITIAL_VERSION,
     LATEST_CHANGE,
     Pace,
-    consume,
+    consume_updates,
 )
 
 # A changed order remembers the row that it started from, so that a later correction back to it
@@ -42,7 +41,7 @@ def upsert_orders(
     def apply_batch(updates: DataFrame, version: int) -> None:
         orders.apply(version, _with_outcome(orders.improvements(version, updates, LATEST_CHANGE)))
 
-    consume(TableFolder(spark, source), "order_updates", target, apply_batch, pace)
+    consume_updates(spark, source, target, apply_batch, pace)
     return orders.read().select(*ORDER_COLUMNS, "update_id", "outcome")
 
 
@@ -76,17 +75,21 @@ def refresh_fact(
     applied_columns = {"order_id": TEXT, **CHANGE_ORDER}
     applied = KeyedTable(spark, f"{target}/applied_changes", applied_columns, ["order_id"])
     if not fact.is_started():
-        fact.replace(INITIAL_VERSION, fact_order(market, period, zips))
+        fact.replace(INITIAL_VERSION, _validated(fact_order(market, period, zips)))
 
     def apply_batch(updates: DataFrame, version: int) -> None:
         latest = stage(applied.improvements(version, updates, LATEST_CHANGE))
         changed = Marketplace.read(spark, source).narrowed_to(latest.select(*ORDER_COLUMNS))
-        fact.apply(version, fact_order(changed, period, zips), clearing=latest)
+        fact.apply(version, _validated(fact_order(changed, period, zips)), clearing=latest)
         applied.apply(version, latest)
 
-    consume(TableFolder(spark, source), "order_updates", target, apply_batch, pace)
-    refreshed = fact.read()
-    repeated = key_profile(refreshed, ["order_id"]).first().repeated_keys
-    if repeated:
-        raise ValueError(f"{repeated} orders have several rows in {fact.root}")
-    return refreshed
+    consume_updates(spark, source, target, apply_batch, pace)
+    return fact.read()
+
+
+def _validated(rows: DataFrame) -> DataFrame:
+    """Refuse to store several rows of one order. Rows that are stored need no second look."""
+    rows = stage(rows)
+    if repeated := key_profile(rows, ["order_id"]).first().repeated_keys:
+        raise ValueError(f"{repeated} orders would have several rows in the fact")
+    return rows

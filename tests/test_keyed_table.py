@@ -6,12 +6,13 @@ import pytest
 
 from parcelscope.operators.frames import literal_frame
 from parcelscope.operators.keys import Precedence
-from parcelscope.sources.keyed_table import MARKER_OPTION, KeyedTable
+from parcelscope.sources.keyed_table import KeyedTable
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), {"k": "int", "v": "int"}, ["k"], changes_per_snapshot=2)
+    columns = {"k": "int", "v": "int"}
+    return KeyedTable(spark, str(tmp_path), columns, ["k"], buckets=4, changes_per_rewrite=2)
 
 
 @pytest.fixture
@@ -19,7 +20,7 @@ def rows(spark):
     return lambda *pairs: literal_frame(spark, [{"k": k, "v": v} for k, v in pairs], "k int, v int")
 
 
-def test_follows_a_dictionary_through_changes_and_snapshots(table, rows, tmp_path):
+def test_follows_a_dictionary_through_changes_and_rewrites(table, rows, tmp_path):
     pick, expected = random.Random(4), {}
     assert table.read().collect() == []
     for version in range(7):
@@ -28,14 +29,13 @@ def test_follows_a_dictionary_through_changes_and_snapshots(table, rows, tmp_pat
         expected.pop(touched[0][0], None)
         table.apply(version, rows(*touched[1:]), clearing=rows(*touched[:2]))
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*-snapshot-*"))) == 3
+    assert list(tmp_path.glob("*/rewritten")) and len(table.read().inputFiles()) <= 4 * 3
     assert dict(KeyedTable.open(table.spark, table.root, ["k"]).read().collect()) == expected
 
 
 def test_an_unfinished_version_does_not_count_and_is_redone(table, rows, tmp_path):
     table.replace(0, rows((1, 1)))
-    unmarked = rows((9, 9)).write.option(MARKER_OPTION, "false")
-    unmarked.parquet(str(tmp_path / "0000000001-changes-stopped"))
+    rows((9, 9)).write.parquet(str(tmp_path / "0000000001-stopped/changes/_bucket=0"))
     assert table.read().collect() == [(1, 1)]
     table.apply(1, rows((2, 2)))
     assert sorted(table.read().collect()) == [(1, 1), (2, 2)]
@@ -55,3 +55,14 @@ def test_going_back_a_version_is_refused(table, rows):
     table.replace(5, rows((1, 1)))
     with pytest.raises(ValueError, match="is at version 5"):
         table.apply(1, rows((2, 2)))
+
+
+def test_one_key_reads_one_bucket_and_its_rewrite_leaves_the_others_alone(table, rows):
+    table.replace(0, rows(*[(key, 0) for key in range(40)]))
+    at_first = set(table.read().inputFiles())
+    (own,) = table.read(matching=rows((7, None))).inputFiles()
+    for version in (1, 2, 3):
+        table.apply(version, rows((7, version)))
+    (rewritten,) = table.read(matching=rows((7, None))).inputFiles()
+    assert len(at_first) == 4 and set(table.read().inputFiles()) == at_first - {own} | {rewritten}
+    assert dict(table.read().collect()) == dict.fromkeys(range(40), 0) | {7: 3}

@@ -44,8 +44,8 @@ def stop_after_each_write_of_batch_two(monkeypatch):
     """Make every table write of the second batch succeed and then bring its job down."""
     write, stops = KeyedTable._write, defaultdict(int)
 
-    def write_and_stop(table, version, kind, rows):
-        write(table, version, kind, rows)
+    def write_and_stop(table, version, stored, changes):
+        write(table, version, stored, changes)
         if version == 2:
             stops[table.root.rpartition("/")[0]] += 1
             raise RuntimeError("stopped on purpose")
@@ -105,7 +105,7 @@ def test_refresh_moves_and_removes_orders_and_rewrites_no_others(spark, tmp_path
 
     moved = months_after(shop.update("moved", "2017-04-01", purchase="2017-02-01"))
     assert moved == {"moved": "2017-02", "untouched": "2017-03"}
-    assert spark.read.parquet(str(tmp_path / "target/fact_order/*-changes-*")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "target/fact_order/0000000001-*/changes/_bucket=*")).count() == 1
     only_untouched = {"untouched": "2017-03"}
     assert months_after(shop.update("moved", "2017-04-03", purchase="2016-12-31")) == only_untouched
     assert months_after(shop.update("moved", "2017-04-02")) == only_untouched
@@ -137,18 +137,83 @@ def test_higher_review_moves_an_order_and_leaves_no_empty_score(spark, tmp_path)
     assert mart_after(4) == [(4, 1, 10)]
 
 
-def test_anomaly_is_measured_by_its_own_route_and_season(spark, tmp_path):
+@pytest.mark.parametrize(
+    "arrivals",
+    [
+        ("market_orders", "order_reviews", "order_items"),
+        ("order_items", "order_reviews", "market_orders"),
+    ],
+)
+def test_live_marts_end_up_right_whichever_table_comes_first(spark, odd_folder, tmp_path, arrivals):
+    shop = odd_shop()
+
+    def check(stream):
+        job, _, statement = stream
+        source = tmp_path / statement
+        for table, rows in shop.rows.items():
+            held_back = table in (*arrivals[1:], "customers")
+            write_rows(source / f"{table}.parquet/0.parquet", table, rows[:: 1 + held_back])
+        job(spark, str(source), str(source / "target"))
+        write_rows(source / "customers.parquet/1.parquet", "customers", shop.rows["customers"][1::2])
+        for table in arrivals[1:]:
+            write_rows(source / f"{table}.parquet/1.parquet", table, shop.rows[table][1::2])
+            mart = job(spark, str(source), str(source / "target"))
+        assert_matches_sql(mart, odd_folder, statement)
+
+    map_concurrently(spark, check, STREAMS[-2:])
+
+
+def shipped(handover, arrival):
+    """The times of an order that is handed over on the day of its purchase."""
+    return {"purchase": handover, "approval": handover, "carrier": handover, "arrival": arrival}
+
+
+def test_anomalies_are_measured_by_the_past_alone(spark, tmp_path, caplog):
+    shop = Shop()
+    feeder = Feeder(spark, tmp_path, shop, deadlines.detect_delay_anomalies, "order_updates")
+
+    def alerts_after(*updates):
+        columns = ["order_id", "norm_level", "usual_days", "limit_days", "reason", "lead_days"]
+        return sorted(feeder.send(*updates).select(columns).collect())
+
+    # Every order is known from the feed only. These forty take five days in March.
+    usual = [shop.update(f"usual-{number}", "2017-03-09") for number in range(40)]
+    for order_id in ["stray", "august", *(update[1] for update in usual)]:
+        shop.item(order_id, 10)
+    slow = shipped("2017-04-01", "2017-07-01")
+    alerts = alerts_after(
+        *usual,
+        shop.update("first of all", "2017-07-01", arrival="2017-07-01"),
+        shop.update("stray", "2017-07-01", **slow),
+        shop.update("unknown buyer", "2017-07-01", customer="nobody", **slow),
+    )
+    assert alerts == [
+        ("first of all", None, None, None, "running_out", 3),
+        ("stray", "route", 5, 6, "beyond_norm", 24),
+        ("unknown buyer", "overall", 5, 6, "beyond_norm", 24),
+    ]
+    assert "41 shipments have no earlier deliveries" in caplog.text
+
+    # Later deliveries of twenty days set the norm of August, but not that of a stray judged anew.
+    for number in range(400):
+        shop.order(f"later-{number}", **shipped("2017-06-01", "2017-06-21"))
+    august = shop.update("august", "2017-08-16", **shipped("2017-08-01", "2017-08-16"))
+    assert alerts_after(august, shop.update("stray", "2017-08-16", **slow)) == alerts
+
+
+def test_a_season_s_norm_is_blended_with_its_route_s_by_its_size(spark, tmp_path):
     shop = Shop()
-    winter = {"purchase": "2017-12-01", "approval": None, "carrier": "2017-12-02"}
-    for number in range(30):
+    for number in range(40):
         shop.order(f"spring-{number}")
-        shop.order(f"winter-{number}", **winter, arrival="2017-12-14")
-    shop.order("stray")
-    shop.order("usual")
+    for number in range(10):
+        shop.order(f"winter-{number}", **shipped("2017-11-01", "2017-11-16"))
+    for order_id in ("usual", "winter", "spring"):
+        shop.item(order_id, 10)
     feeder = Feeder(spark, tmp_path, shop, deadlines.detect_delay_anomalies, "order_updates")
     flagged = feeder.send(
-        shop.update("stray", "2017-03-14", arrival="2017-03-14"),
-        shop.update("usual", "2017-12-12", **winter, arrival="2017-12-12"),
+        shop.update("usual", "2017-12-11", **shipped("2017-12-01", "2017-12-11")),
+        shop.update("winter", "2017-12-13", **shipped("2017-12-01", "2017-12-13")),
+        shop.update("spring", "2018-03-11", **shipped("2018-03-01", "2018-03-11")),
     )
-    columns = ["order_id", "norm_level", "usual_days", "limit_days", "transit_days", "lead_days"]
-    assert flagged.select(columns).collect() == [("stray", "route_season", 5, 6, 10, 21)]
+    found = flagged.select("order_id", "norm_orders", "usual_days", "limit_days", "transit_days")
+    assert sorted(found.collect()) == [("spring", 40, 5, 6, 10), ("winter", 10, 10, 11, 12)]
