@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "distance-report": reports.distance_report,
     "attrition-report": reports.attrition_report,
     "map-layers": reports.map_layers,
+    "action-plan": reports.action_plan,
     "train-risk": risk.train_risk_model,
     "score-risk": risk.score_orders,
     "upsert-orders": upserts.upsert_orders,

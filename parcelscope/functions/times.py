@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import ColumnOrName, as_column
 
+HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 

@@ -11,13 +11,15 @@ from parcelscope.plans import (
     distance,
     items,
     maps,
+    operations,
     quality,
     reach,
     regions,
+    rfm,
     satisfaction,
 )
-from parcelscope.plans.fact import order_outcomes
-from parcelscope.plans.geography import state_points
+from parcelscope.plans.fact import located_outcomes, order_outcomes
+from parcelscope.plans.geography import state_points, with_distance, zip_lookup
 from parcelscope.rules import OBSERVATION_PERIOD, Period
 from parcelscope.sources.folder import TableFolder
 from parcelscope.sources.marketplace import Marketplace
@@ -115,3 +117,24 @@ def attrition_report(
     fates = stage(quality.items_with_fate(Marketplace.read(spark, source), period))
     TableFolder(spark, target).write("dropped_items", fates.where(F.col("reason") != quality.KEPT))
     return quality.attrition(fates)
+
+
+def action_plan(
+    spark: SparkSession, source: str, target: str, period: Period = OBSERVATION_PERIOD
+) -> DataFrame:
+    """Store the buyer audiences, each in a folder of its own, and the teams' work lists."""
+    market, folder = Marketplace.read(spark, source), TableFolder(spark, target)
+    zips, clean = zip_lookup(market.geolocation), items.clean_items(market, period)
+    orders = stage(located_outcomes(market, period, zips))
+    located = with_distance(clean, zips)
+    stored = folder.build_all(
+        {
+            "fast_delivery_segments": lambda: operations.fast_delivery_segments(clean),
+            "high_risk_orders": lambda: operations.high_risk_orders(market.orders, market.customers),
+            "route_estimates": lambda: operations.route_delivery_estimates(orders),
+            "mid_distance_exceptions": lambda: operations.mid_distance_exceptions(located),
+            "buyers": lambda: rfm.dim_customer_rfm(orders, period.last_day),
+        }
+    )
+    audiences = operations.action_audiences(orders, stored["route_estimates"], stored["buyers"])
+    return folder.write("audiences", audiences, partition_by=["action"])

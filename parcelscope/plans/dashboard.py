@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import record
 from parcelscope.functions.numbers import money_sum, percentage
+from parcelscope.functions.times import HOURS_PER_DAY, TICKS_PER_DAY
 from parcelscope.plans import marts
 from parcelscope.rules import BEST_SCORE, WORST_SCORE, distance_tier
 
@@ -85,6 +86,31 @@ def stage_gap(fact: DataFrame, low: int = WORST_SCORE, high: int = BEST_SCORE) -
     )
 
 
+def approval_time_by_review(fact: DataFrame, best: int = BEST_SCORE) -> DataFrame:
+    """Per score: the mean approval time, and its part of the delivery gap to the `best` score."""
+    hours = F.col("approving_time_h")
+    # Summed as whole numbers, so that equal means leave a gap of exactly zero.
+    total = hours * TICKS_PER_DAY + F.rint(F.col("delivery_days") * TICKS_PER_DAY) * HOURS_PER_DAY
+    scores = (
+        fact.where(marts.has_usable_timing())
+        .dropna(subset=["review_score", "approving_time_h"])
+        .groupBy("review_score")
+        .agg(
+            F.count("*").alias("orders"),
+            F.avg(hours).alias("avg_approval_h"),
+            (F.avg(total) / (TICKS_PER_DAY * HOURS_PER_DAY)).alias("avg_total_days"),
+        )
+    )
+
+    def gap(name: str) -> Column:
+        at_best = F.max(F.when(F.col("review_score") == best, F.col(name)))
+        return F.col(name) - at_best.over(Window.partitionBy())
+
+    gaps = {"gap_h": gap("avg_approval_h"), "total_gap_days": gap("avg_total_days")}
+    share = percentage(F.col("gap_h") / HOURS_PER_DAY, "total_gap_days")
+    return scores.withColumns(gaps).withColumn("gap_share_pct", share)
+
+
 def review_extremes_ratio(
     fact: DataFrame, low: int = WORST_SCORE, high: int = BEST_SCORE
 ) -> DataFrame:

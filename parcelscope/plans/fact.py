@@ -175,8 +175,12 @@ def fact_order(
 ) -> DataFrame:
     """The fact, straight from the sources. Pass `zips` to reuse a `zip_lookup`."""
     zips = zip_lookup(market.geolocation) if zips is None else zips
-    orders = with_shipment(placed_orders(market, period), market, zips)
-    return _with_outcome(orders, market).select(*FACT_COLUMNS)
+    return located_outcomes(market, period, zips).select(*FACT_COLUMNS)
+
+
+def located_outcomes(market: Marketplace, period: Period, zips: DataFrame) -> DataFrame:
+    """The fact with the order's and the customer's own columns."""
+    return _with_outcome(with_shipment(placed_orders(market, period), market, zips), market)
 
 
 def fact_from_staging(

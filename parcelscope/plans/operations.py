@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.numbers import money_sum
-from parcelscope.functions.times import calendar_days_between, mean_days
+from parcelscope.functions.times import calendar_days_between, days_between, epoch_seconds, mean_days
 from parcelscope.operators.distribution import Distribution
-from parcelscope.operators.staging import stage
+from parcelscope.operators.staging import broadcast_if_small, stage
 from parcelscope.plans.fact import promised_days
 from parcelscope.plans.items import CATEGORY, DURATIONS, late_flag
-from parcelscope.rules import DELIVERED, MID_BAND_KM, SLOW_DAYS
+from parcelscope.plans.rfm import PERSON
+from parcelscope.rules import DELIVERED, MID_BAND_KM, SLOW_DAYS, distance_tier
 from parcelscope.sources.schemas import ARRIVAL, CARRIER, PURCHASE
 
+ROUTE = ["seller_state", "customer_state"]
+
 # A delivery of at most this many days can be advertised as fast.
 FAST_DAYS = 10
 
@@ -123,24 +126,23 @@ def route_delivery_estimates(
     Orders are counted per route and whole day first, so the running total that finds the exact
     percentile sees one row per day however busy the route is.
     """
-    route = ["seller_state", "customer_state"]
     completed = (F.col("order_status") == DELIVERED) & (F.col(CARRIER) < F.col(ARRIVAL))
     per_day = (
         outcomes.where(completed)
-        .dropna(subset=route)
-        .groupBy(*route, calendar_days_between(PURCHASE, ARRIVAL).alias("days"))
+        .dropna(subset=ROUTE)
+        .groupBy(*ROUTE, calendar_days_between(PURCHASE, ARRIVAL).alias("days"))
         .agg(
             F.count("*").alias("orders"),
             F.sum("is_late").alias("late_orders"),
             F.sum(promised_days()).alias("promised"),
         )
     )
-    whole_route = Window.partitionBy(*route)
+    whole_route = Window.partitionBy(*ROUTE)
     arrived_by_then = F.sum("orders").over(whole_route.orderBy("days"))
     covers = arrived_by_then * 100 >= F.sum("orders").over(whole_route) * coverage_pct
     return (
         per_day.withColumn("covers", covers)
-        .groupBy(*route)
+        .groupBy(*ROUTE)
         .agg(
             F.sum("orders").alias("orders"),
             F.sum("late_orders").alias("late_orders"),
@@ -148,3 +150,36 @@ def route_delivery_estimates(
             F.min(F.when(F.col("covers"), F.col("days"))).alias("suggested_days"),
         )
     )
+
+
+def action_audiences(located: DataFrame, estimates: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Per person and action that their orders in `fact.located_outcomes` call for: what to know.
+
+    Fast delivery can be advertised to near buyers, and a slow mid-distance order needs looking
+    into. Remote buyers and those with a risky promise should be told what to expect. `estimates`
+    are the route estimates, and `buyers` is the buyer mart.
+    """
+    tier, is_slow = distance_tier("distance_km"), days_between(PURCHASE, ARRIVAL) >= SLOW_DAYS
+    actions = F.array(
+        F.when(tier == "near", "fast_delivery"),
+        F.when((tier == "mid") & is_slow, "investigate"),
+        F.when((tier == "long") | (promised_days() > SLOW_DAYS), "manage_expectations"),
+    )
+    last_order = F.min(F.struct(-epoch_seconds(PURCHASE), "order_id", *ROUTE))
+    audiences = (
+        located.withColumn("action", F.explode(F.array_compact(actions)))
+        .groupBy(PERSON, "action")
+        .agg(
+            F.count("*").alias("orders"),
+            money_sum("order_value").alias("total_value"),
+            F.min("review_score").alias("worst_review"),
+            last_order["order_id"].alias("last_order_id"),
+            *[last_order[name].alias(name) for name in ROUTE],
+        )
+    )
+    scores = ["r_score", "f_score", "m_score"]
+    return (
+        audiences.join(broadcast_if_small(estimates.select(*ROUTE, "suggested_days")), ROUTE, "left")
+        .join(buyers.select(PERSON, *scores), PERSON, "left")
+        .select(*audiences.drop("seller_state").columns, "suggested_days", *scores)
+    )

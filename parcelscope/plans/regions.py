@@ -171,9 +171,9 @@ def distance_histogram_by_state(located: DataFrame) -> DataFrame:
 
 
 def distance_density_by_state(located: DataFrame) -> DataFrame:
-    """The smooth curve over each state's histogram, scaled to the area of its bars."""
+    """The smooth curve over each state's histogram, scaled to its bars; no rows without bars."""
     located = stage(located.select(STATE, "is_slow", DISTANCE))
-    bars = F.lit(located.agg(_slow_bars()).first()[0]).cast("bigint")
+    bars = F.lit(located.agg(_slow_bars()).first()[0] or None).cast("bigint")
     is_shown = F.col(DISTANCE) <= bars * STATE_BAR_KM
     shown = located.groupBy(STATE).agg(F.sum(is_shown.cast("int")).alias("shown")).dropna()
     curves = kernel_density(located, DISTANCE, [STATE], margin=0)

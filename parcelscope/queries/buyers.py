@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.jobs import reports
-from parcelscope.plans import rfm
+from parcelscope.plans import retention, rfm
 from parcelscope.plans.fact import active_customers, order_outcomes
 from parcelscope.session import new_work_folder
 from parcelscope.sources.marketplace import Marketplace
@@ -39,3 +39,8 @@ def multi_state_customers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_state_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buyers and sellers per state and month, from stored sketches."""
     return reports.state_sketches(spark, folder, new_work_folder(spark, "sketches"))
+
+
+def repurchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buyers come back over time, by their first order's review, lateness and month."""
+    return retention.repurchase_cohorts(order_outcomes(Marketplace.read(spark, folder)))

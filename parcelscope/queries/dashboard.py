@@ -52,3 +52,8 @@ def payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The amounts paid in all and per order in each customer state."""
     market = Marketplace.read(spark, folder)
     return dashboard.payment_summary(order_outcomes(market), market.payments)
+
+
+def approval_time_by_review(spark: SparkSession, folder: str) -> DataFrame:
+    """How long payment approval takes per score, and how much of the delivery gap that is."""
+    return dashboard.approval_time_by_review(order_outcomes(Marketplace.read(spark, folder)))

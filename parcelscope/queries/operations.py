@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelscope.plans import items, operations
-from parcelscope.plans.fact import order_outcomes
+from parcelscope.jobs import reports
+from parcelscope.plans import backlog, items, operations
+from parcelscope.plans.fact import order_outcomes, placed_orders
+from parcelscope.session import new_work_folder
 from parcelscope.sources.marketplace import Marketplace
 
 
@@ -38,3 +40,13 @@ def category_summary(spark: SparkSession, folder: str) -> DataFrame:
 def fast_delivery_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Categories ranked by delivery speed in each state: where speed can be advertised."""
     return operations.fast_delivery_segments(items.clean_items(Marketplace.read(spark, folder)))
+
+
+def daily_stage_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The open and the overdue orders in each delivery stage, per day and customer state."""
+    return backlog.daily_stage_backlog(placed_orders(Marketplace.read(spark, folder)))
+
+
+def marketing_action_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored buyer audiences: whom to offer speed, whom to warn, and whose delay to trace."""
+    return reports.action_plan(spark, folder, new_work_folder(spark, "actions"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.jobs import marts as mart_jobs
 from parcelscope.jobs import reports
-from parcelscope.plans import fact, marts, quality, rfm, source_checks
+from parcelscope.plans import fact, quality, rfm, source_checks, zip_audit
 from parcelscope.session import new_work_folder
 from parcelscope.sources.marketplace import Marketplace
 
@@ -55,9 +55,7 @@ def check_multi_item_orders(spark: SparkSession, folder: str) -> DataFrame:
 def check_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The state mart's people, summed, against the fact's distinct people."""
     market = Marketplace.read(spark, folder)
-    buyers = fact.active_customers(market)
-    state_mart = marts.agg_state(buyers, fact.active_sellers(market))
-    return quality.reconciliation_check(state_mart, buyers)
+    return quality.reconciliation_before_build(fact.active_customers(market), market)
 
 
 def check_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +77,8 @@ def cleaning_attrition(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_fact_with_order_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, why the dashboards and the delivery study show different figures."""
     return quality.reconcile_fact_with_study(Marketplace.read(spark, folder))
+
+
+def check_geolocation(spark: SparkSession, folder: str) -> DataFrame:
+    """How far stray points pull each zip coordinate, and how far it lies from its state."""
+    return zip_audit.audit_zips(Marketplace.read(spark, folder))

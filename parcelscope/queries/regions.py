@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.jobs import reports
-from parcelscope.plans import geography, items, maps, regions
+from parcelscope.plans import geography, items, maps, regions, supply
 from parcelscope.session import new_work_folder
 from parcelscope.sources.marketplace import Marketplace
 
@@ -83,3 +83,13 @@ def hub_map(spark: SparkSession, folder: str) -> DataFrame:
     market = Marketplace.read(spark, folder)
     load = regions.slow_load(items.located_slow_items(market))
     return regions.hub_map(load, geography.state_points(market.geolocation))
+
+
+def state_supply_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's share of the items sold and bought, and how it shifts among slow items."""
+    return supply.state_supply_demand(items.clean_items(Marketplace.read(spark, folder)))
+
+
+def supply_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and category, how far items travelled against how near the nearest seller is."""
+    return supply.supply_gaps(items.located_items(Marketplace.read(spark, folder)))

@@ -7,7 +7,7 @@ WITH samples AS (
 shapes AS (
     SELECT customer_state, stddev_samp(v) * pow(count(v), -0.2) AS h, min(v) AS lo, max(v) AS hi,
            300 * count(*) FILTER (v <= edge) AS area
-    FROM samples WHERE edge IS NOT NULL GROUP BY customer_state HAVING lo < hi
+    FROM samples WHERE edge > 0 GROUP BY customer_state HAVING lo < hi
 ),
 grid AS (
     SELECT *, lo + i * (hi - lo) / 199 AS x

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from parcelscope.functions.columns import ColumnOrName, as_column
 from parcelscope.functions.times import midnight
 
-# The two order statuses that carry meaning for the analyses.
+# The order statuses that carry meaning for the analyses.
 DELIVERED = "delivered"
 CANCELED = "canceled"
+UNAVAILABLE = "unavailable"
 
 # The ends of the review scale.
 WORST_SCORE = 1

@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_folder():
     """A generated marketplace of a few thousand orders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the generated tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

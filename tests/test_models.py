@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelscope.jobs import risk
+from parcelscope.models.logistic import NotConvergedError, fit_logistic
 from parcelscope.models.mixture import fit_distance_mixture
+from parcelscope.operators.nearest import with_nearest_km
 from parcelscope.queries import models, streams
 from parcelscope.rules import Period
 from parcelscope.sources.folder import TableFolder
@@ -131,12 +133,34 @@ def test_one_star_odds_are_null_without_any_one_star(spark, tmp_path):
     assert odds.select("n", "coefficient").collect() == [(1, None)] * 4
 
 
-def test_one_star_odds_survive_separable_labels_and_a_constant_feature(spark, tmp_path):
+def test_one_star_odds_survive_separable_labels_and_a_constant_feature(spark, tmp_path, caplog):
     shop = Shop()
     for day in range(10, 18):
         shop.order(f"arrived-{day}", arrival=f"2017-03-{day}", scores=[1 if day > 14 else 5])
     odds = models.low_review_drivers(spark, shop.write(tmp_path))
     assert odds.where(F.col("term") == "transit_day").first().odds_ratio > 1
+    assert "the features separate one_star" in caplog.text
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark):
+    rows = spark.range(100).selectExpr("id", "id % 9 AS other", "int(id % 7 * id > 90) AS label")
+    with pytest.raises(NotConvergedError, match="in 2 steps"):
+        fit_logistic(rows, "label", ["id", "other"], max_steps=2)
+
+
+def test_nearest_site_is_exact_all_over_the_globe(spark):
+    random = np.random.default_rng(0)
+    anywhere = random.uniform([-90, -180], [90, 180], (400, 2))
+    sites = np.vstack([anywhere[:40], random.normal([5, 179], 0.2, (300, 2)), [[89.9, 10]]])
+    places = np.vstack([anywhere[30:], sites[40:60] + 0.01, [[5, -179.9], [89.9, -170]]])
+    frames = [
+        spark.createDataFrame([(1, *point) for point in points.tolist()], ["team", "lat", "lng"])
+        for points in (places, sites)
+    ]
+    found = with_nearest_km(*frames, ["team"]).collect()
+    expected = [km_between(sites, (row.lat, row.lng)).min() for row in found]
+    assert len(found) == len(places)
+    assert [row.nearest_km for row in found] == pytest.approx(expected, abs=1e-6)
 
 
 def test_risk_holds_up_on_later_orders_and_the_stored_model_agrees(spark, sample_folder, tmp_path):
@@ -147,7 +171,9 @@ def test_risk_holds_up_on_later_orders_and_the_stored_model_agrees(spark, sample
     baseline = area_under_roc(promise.dt.days, scored.is_prolonged)
     achieved = area_under_roc(scored.risk, scored.is_prolonged)
     assert achieved > baseline - 0.02
-    assert 0.5 < scored.risk.mean() / scored.is_prolonged.mean() < 2
+    training = orders[orders.order_delivered_customer_date.dt.year == 2017]
+    took = (training.order_delivered_customer_date - training.order_approved_at).dropna()
+    assert 0.5 < scored.risk.mean() / (took.dt.days >= 30).mean() < 2
 
     reported = TableFolder(spark, str(tmp_path)).read("risk_quality").first()
     assert (reported.risk_auc, reported.promised_days_auc) == pytest.approx((achieved, baseline))
@@ -174,3 +200,4 @@ def test_anomalies_catch_slow_shipments_early_and_spare_most_others(spark, sampl
     warned_in_time = orders.order_id.isin(alerts[alerts.lead_days > 0].order_id)
     assert warned_in_time[transit >= 30].mean() >= 0.75
     assert orders.order_id.isin(alerts.order_id)[transit < 20].mean() < 0.05
+    assert (alerts.lead_days > 0).all()

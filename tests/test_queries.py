@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from parcelscope.queries import catalog
 from parcelscope.queries.duckdb_sql import SQL_FILES
@@ -14,9 +15,32 @@ QUERIES = catalog()
 UNWANTED_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def check_plan(frame):
+    plan = plan_of(frame)
+    assert not [node for node in UNWANTED_NODES if node in plan]
+
+
+@pytest.fixture(scope="module")
+def intermediate_plans_checked(spark):
+    """Also check each frame that is staged or written, which a final plan no longer shows."""
+
+    def checking(method, frame_of):
+        def checked(owner, *args, **options):
+            check_plan(frame_of(owner))
+            return method(owner, *args, **options)
+
+        return checked
+
+    frames, writers = type(spark.range(0)), DataFrameWriter
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "checkpoint", checking(frames.checkpoint, lambda frame: frame))
+        patch.setattr(writers, "parquet", checking(writers.parquet, lambda writer: writer._df))
+        yield
+
+
 def check_query(spark, tables, name):
     frame = QUERIES[name](spark, tables)
-    assert not [node for node in UNWANTED_NODES if node in plan_of(frame)]
+    check_plan(frame)
     if name in SQL_FILES:
         assert_matches_sql(frame, tables, name)
     else:
@@ -24,7 +48,7 @@ def check_query(spark, tables, name):
 
 
 @pytest.fixture(scope="module", params=["sample_folder", "odd_folder", "empty_folder"])
-def outcomes(request, spark):
+def outcomes(request, spark, intermediate_plans_checked):
     """Start the selected queries side by side: one alone leaves most cores idle."""
     tables = request.getfixturevalue(request.param)
     cases = [item.callspec.params for item in request.session.items if item.function is test_query]

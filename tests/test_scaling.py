@@ -9,7 +9,8 @@ from pyspark.errors import SparkRuntimeException
 
 from parcelscope.operators.staging import BROADCAST_LIMIT_SETTING
 from parcelscope.queries import catalog
-from parcelscope.session import enable_skew_handling, new_work_folder, shared_folder
+from parcelscope.session import SKEW_SETTINGS, enable_skew_handling, new_work_folder, shared_folder
+from parcelscope.sources.marketplace import Marketplace
 from tests.shop import Shop, write_rows
 from tests.support import assert_matches_sql, plan_of, settings
 
@@ -121,7 +122,64 @@ def test_work_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in first
 
 
-def test_a_cluster_never_gets_a_machine_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+@pytest.mark.parametrize(
+    ("master", "work_area", "is_shared"),
+    [
+        ("yarn", "file:/work", False),
+        ("local-cluster[2,1,1024]", "file:/work", False),
+        ("yarn", "hdfs://store/work", True),
+        ("local[2]", "file:/work", True),
+    ],
+)
+def test_a_cluster_never_gets_a_machine_local_folder(monkeypatch, master, work_area, is_shared):
+    monkeypatch.setattr("parcelscope.session.default_work_folder", lambda _: work_area)
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    if is_shared:
+        assert shared_folder(session).startswith(work_area)
+    else:
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session)
+
+
+def test_a_caller_can_decline_the_skew_settings(spark, odd_folder):
+    plain = spark.newSession()
+    Marketplace.read(plain, odd_folder, split_hot_keys=False)
+    assert not [key for key in SKEW_SETTINGS if plain.conf.get(key, None)]
+
+
+def test_reconciliation_reads_items_only_if_no_buyer_has_a_state(spark, tmp_path):
+    shop, reconcile = Shop(), catalog()["check_reconciliation"]
+    shop.add("customers", "nowhere", "bo", None, None, None)
+    shop.order("a", customer="nowhere")
+    assert reconcile(spark, shop.write(tmp_path / "stateless")).collect() == [(0, 1)]
+    shop.order("b")
+    assert reconcile(spark, shop.write(tmp_path, leave_out="order_items")).collect() == [(1, 2)]
+
+
+def test_states_stay_broadcast_when_the_cities_are_too_many(spark, tmp_path):
+    shop = Shop()
+    shop.order("a")
+    for number in range(100):
+        shop.add("geolocation", "00001", 0.0, 0.0, f"town {number}", "WE")
+    with settings(spark, NO_BROADCASTS | {BROADCAST_LIMIT_SETTING: "2000"}):
+        plan = plan_of(catalog()["attach_area_centroids"](spark, shop.write(tmp_path)))
+    shuffled = set(re.findall(r"hashpartitioning\((\w+)#", plan))
+    assert "customer_city" in shuffled and not shuffled & {"customer_state", "seller_state"}
+
+
+def test_item_wide_shuffles_each_table_by_order_only_once(spark, odd_folder):
+    with settings(spark, NO_BROADCASTS):
+        plan = plan_of(catalog()["item_wide"](spark, odd_folder))
+    assert plan.count("hashpartitioning(order_id#") == len(["orders", "items", "reviews"])
+
+
+def test_review_boxes_take_few_jobs(spark, sample_folder):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "review boxes")
+    catalog()["review_by_delivery_bin"](spark, sample_folder).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("review boxes")) <= 15
