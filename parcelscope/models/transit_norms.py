@@ -6,7 +6,7 @@ shipment is never judged by itself or by anything that happened later.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import record
@@ -21,10 +21,10 @@ MEMORY_MONTHS = 24
 # A group's norm is blended with its parent's, which weighs as much as this many deliveries.
 PARENT_WEIGHT = 10.0
 
-# The limit lies at least this far past the third quartile, even on a clockwork route.
-MIN_SLACK_DAYS = 1.0
+# The limit lies this far past the fence, so that even a clockwork route has some slack.
+GRACE_DAYS = 1.0
 
-# A shipment is flagged this many days before it turns slow at the latest, while one can still act.
+# A lagging shipment is flagged this many days before it turns slow, while there is time to act.
 WARNING_DAYS = 3
 
 # Transit times are counted in steps of this part of a day, so a group's counts stay few.
@@ -70,7 +70,7 @@ def learn_norms(shipments: DataFrame) -> DataFrame:
     days = F.ceil(days_between(CARRIER, ARRIVAL) * STEPS_PER_DAY) / STEPS_PER_DAY
     arrived = F.col("arrived")
     quartiles = F.percentile("days", list(QUARTILES.values()), F.col("count"))
-    slack = F.greatest(WHISKER_REACH * (quartiles[2] - quartiles[0]), F.lit(MIN_SLACK_DAYS))
+    slack = WHISKER_REACH * (quartiles[2] - quartiles[0]) + GRACE_DAYS
     return (
         shipments.where((F.col("order_status") == DELIVERED) & (F.col(CARRIER) < F.col(ARRIVAL)))
         .select(days.alias("days"), month_number(ARRIVAL).alias("arrived"), F.inline(F.array(groups)))
@@ -119,10 +119,11 @@ def turns_slow_at() -> Column:
 def with_alert_time(judged: DataFrame) -> DataFrame:
     """Add to `with_norm` rows when they are `flagged_at` unless they have arrived, and the `reason`.
 
-    That is when a shipment passes its limit. On a remote route, after a late handover or without
-    a norm, that would be too late, and it is flagged as running out of time instead.
+    That is when a shipment passes its limit. On a remote route or after a late handover that would
+    be too late, so taking longer than usual shortly before turning slow counts as running out.
     """
     past_limit = plus_days(CARRIER, F.col("limit_days"))
-    last_warning = F.greatest(F.col(CARRIER), plus_days(turns_slow_at(), F.lit(-WARNING_DAYS)))
+    lagging = plus_days(CARRIER, F.coalesce("usual_days", F.lit(0)))
+    last_warning = F.greatest(lagging, plus_days(turns_slow_at(), F.lit(-WARNING_DAYS)))
     reason = F.when(past_limit <= last_warning, "beyond_norm").otherwise("running_out")
     return judged.withColumns({"flagged_at": F.least(past_limit, last_warning), "reason": reason})

@@ -161,8 +161,8 @@ def detect_delay_anomalies(
     """Alert on the shipments that are on the road for longer than their route's seasonal norm.
 
     A norm rests only on deliveries that were complete before the month of the handover. An alert
-    comes `lead_days` before the order's thirtieth day, so an order that is handed over later than
-    that is not watched. A shipment without any norm is still flagged when its time runs out.
+    comes `lead_days` before the order's thirtieth day or not at all, since it is a warning. A
+    shipment without any norm is still flagged when its time runs out.
     """
     zips = zip_lookup(Marketplace.read(spark, source).geolocation)
     norms = MonthlyNorms(source, target, zips)
