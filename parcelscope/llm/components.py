@@ -6,9 +6,10 @@ move edges towards smaller parents, until every component is a star around its s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.functions.columns import record
 from parcelscope.llm.groups import with_group_minimum
 from parcelscope.operators.staging import stage
 
@@ -37,13 +38,9 @@ def with_component(rows: DataFrame, components: DataFrame, node: str, name: str)
     return joined.withColumn(name, F.coalesce("_component", node)).drop("_component")
 
 
-def _edge(node: Column | str, parent: Column | str) -> Column:
-    return F.named_struct(F.lit("node"), node, F.lit("parent"), parent)
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
-    pairs = F.array(_edge("node", "parent"), _edge("parent", "node"))
-    return edges.select(F.inline(pairs)).toDF("node", "neighbour")
+    ways = record(node="node", neighbour="parent"), record(node="parent", neighbour="node")
+    return edges.select(F.inline(F.array(*ways)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

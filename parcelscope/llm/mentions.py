@@ -14,7 +14,10 @@ _KEY_PREFIX = r"AKIA|gh[opsu]_|sk-"
 
 # Identifiers that can be told by their own characters, in the order in which they are tried.
 IDENTIFIERS = {
-    "email": rf"[{SYMBOL}_][{SYMBOL}_.%+-]{{0,63}}+@(?:[{SYMBOL}-]{{1,63}}\.){{1,8}}\p{{L}}{{2,24}}",
+    "email": (
+        rf"[{SYMBOL}_][{SYMBOL}_.%+-]{{0,63}}+"
+        rf"@(?:[{SYMBOL}-]{{1,63}}\.){{1,8}}\p{{L}}{{2,24}}"
+    ),
     "ip_address": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "card": r"(?<!\d[.,])(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "national_id": r"\d{3}-\d{2}-\d{4}",

@@ -60,7 +60,7 @@ def fit_classifier(
         if risk < prior * risk_of_positives:
             gradient = -gradient
         else:
-            # This loss is symmetric: as a positive, an example costs 1 minus its cost as a negative.
+            # An example's losses as a positive and as a negative add up to 1.
             gradient -= prior * gradient_of_positives
         gradient[:-1] += sparsity
 

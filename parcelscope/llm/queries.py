@@ -77,7 +77,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out)
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
     confirmed = broadcast_if_small(labels.where(F.col("toxic") == 1).select("doc_id"))
-    model = train_toxicity(docs.join(confirmed, "doc_id", "left_semi"), docs.where(~held_out), prior)
+    positives = docs.join(confirmed, "doc_id", "left_semi")
+    model = train_toxicity(positives, docs.where(~held_out), prior)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")

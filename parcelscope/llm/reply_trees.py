@@ -7,9 +7,10 @@ paths. A tree of depth d takes about log2(d) joins each way, and they move no te
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelscope.functions.columns import record
 from parcelscope.operators.staging import stage
 
 MESSAGE = ["conv_id", "message_id"]
@@ -22,7 +23,8 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     Every row is a message, also a repeated one. Null turns come last, and ties go by role and text.
     """
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text")
+    number = F.row_number().over(in_order).alias("message_id")
+    numbered = turns.select("conv_id", number, "role", "text")
     previous = F.nullif(F.col("message_id") - 1, F.lit(0))
     return numbered.withColumns({"parent_id": previous, "score": F.lit(0.0)})
 
@@ -59,8 +61,8 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         .select(*BRANCH, "message_id", (F.col("length") - 1).alias("position"))
     )
     for jump in reversed(jumps):
-        here = _step(F.col("message_id"), F.col("position"))
-        above = _step(F.col("ancestor"), F.col("position") - F.col("length"))
+        here = F.struct("message_id", "position")
+        above = record(message_id="ancestor", position=F.col("position") - F.col("length"))
         paths = (
             paths.join(jump.where(F.col("ancestor").isNotNull()), MESSAGE, "left")
             .select(*BRANCH, F.inline(F.array(here, above)))
@@ -69,10 +71,6 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     return paths.join(unique, MESSAGE).select(*BRANCH, "position", "role", "text")
 
 
-def _step(message: Column, position: Column) -> Column:
-    return F.struct(message.alias("message_id"), position.alias("position"))
-
-
 def _climb(messages: DataFrame) -> list[DataFrame]:
     """Level k has each message's path of up to 2 ** k messages, and the `ancestor` above that."""
     ancestor, length = F.col("parent_id").alias("ancestor"), F.lit(1).cast("long").alias("length")

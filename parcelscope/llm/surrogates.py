@@ -7,6 +7,7 @@ import hmac
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelscope.functions.columns import record
 from parcelscope.llm.mentions import SYMBOL
 from parcelscope.llm.person_names import GIVEN_NAMES
 
@@ -46,7 +47,7 @@ def proposal(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         )
 
     # Passed through a one-element array, both are computed once and not once for every symbol.
-    return F.transform(F.array(F.struct(seed.alias("seed"), is_hex.alias("is_hex"))), invent)[0]
+    return F.transform(F.array(record(seed=seed, is_hex=is_hex)), invent)[0]
 
 
 def spelled_like(core: Column, kind: Column, surrogate: Column) -> Column:
@@ -56,11 +57,11 @@ def spelled_like(core: Column, kind: Column, surrogate: Column) -> Column:
         is_symbols = run.rlike(f"^[{SYMBOL}]")
         part = F.when(is_symbols, F.substring(surrogate, state.used + 1, F.length(run)))
         used = state.used + F.when(is_symbols, F.length(run)).otherwise(0)
-        return F.struct(F.concat(state.text, F.coalesce(part, run)).alias("text"), used.alias("used"))
+        return record(text=F.concat(state.text, F.coalesce(part, run)), used=used)
 
     poured = F.aggregate(
         F.regexp_extract_all(core, F.lit(f"[{SYMBOL}]+|[^{SYMBOL}]+"), 0),
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("used")),
+        record(text=F.lit(""), used=F.lit(0)),
         pour,
         lambda state: F.concat(state.text, F.substr(surrogate, state.used + 1)),
     )

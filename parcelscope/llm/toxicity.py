@@ -100,7 +100,8 @@ def _telling_terms(sample: DataFrame, prior: float, max_terms: int) -> np.ndarra
     observed = F.col("positives") / max(positives, 1)
     # The positives among the unlabelled alone give a term this share at least.
     expected = F.greatest((F.col("unlabelled") + 1) / (unlabelled + 2), prior * observed)
-    evidence = positives * (_divergence(observed, expected) + _divergence(1 - observed, 1 - expected))
+    divergence = _divergence(observed, expected) + _divergence(1 - observed, 1 - expected)
+    evidence = positives * divergence
     best = (
         map_texts(sample, _distinct_terms, "terms array<long>")
         .select("confirmed", F.explode("terms").alias("term"))

@@ -130,7 +130,7 @@ def _ranges(
 
 
 def _propose(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[Columns]:
-    """Each candidate's successor, and the `exit` at which its chain leaves the range, if it does."""
+    """Each candidate's successor, and the `exit` by which its chain leaves the range, if any."""
     for path, _, end, archive in _ranges(batches, range_bytes):
         if not (found := archive.candidates()):
             continue

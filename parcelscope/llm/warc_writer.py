@@ -22,7 +22,9 @@ from parcelscope.sources import filesystem
 MANIFEST = "manifest.parquet"
 MANIFEST_FIELDS = "path string, size long, records long"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # The digits of base 32 as `conv` writes them, and as RFC 4648 does.
 _COUNTING_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"

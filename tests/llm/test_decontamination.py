@@ -46,7 +46,8 @@ def test_hits_equal_those_of_a_full_search(spark, vocabulary, broadcast_limit):
         parts = []
         for passage in pick.sample(passages, 3):
             first = pick.choice([0, 0, pick.randrange(len(passage))])
-            parts += passage[first : first + pick.choice([12, 13, 14, 40])] + some(pick.randrange(3))
+            parts += passage[first : first + pick.choice([12, 13, 14, 40])]
+            parts += some(pick.randrange(3))
         texts.append(pick.choice([" ", ", ", "\n"]).join(parts).replace("w", pick.choice("wW")))
 
     docs = table(spark, enumerate(texts), DOCS, clashing=True)

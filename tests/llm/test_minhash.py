@@ -60,7 +60,8 @@ def test_a_pair_is_found_even_if_all_its_buckets_are_led_by_others(spark):
 
 
 def test_one_whole_row_stays_of_repeated_rows_and_none_without_an_id(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, "c"), (3, "d"), (4, "d"), (5, None), (None, "e")]
+    rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, "c"), (3, "d"), (4, "d")]
+    rows += [(5, None), (None, "e")]
     docs = table(spark, rows, DOCS, clashing=True)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

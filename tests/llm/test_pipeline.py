@@ -17,7 +17,8 @@ def run_on(spark, tmp_path):
         items = table(spark, [(1, prose(30, 99))], "item_id long, text string")
         items.write.parquet(f"{tmp_path}/benchmark.parquet")
         corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-        stored = [spark.read.parquet(f"{tmp_path}/out/{x}.parquet") for x, _ in corpus_pipeline.STAGES]
+        names = [name for name, _ in corpus_pipeline.STAGES]
+        stored = [spark.read.parquet(f"{tmp_path}/out/{name}.parquet") for name in names]
         assert all(each.dtypes == docs.dtypes for each in stored[:-1])
         return [sorted(each.collect()) for each in stored]
 

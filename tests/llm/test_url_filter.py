@@ -33,7 +33,8 @@ def unigrams(spark):
 
 def test_viterbi_finds_the_cheapest_of_all_splits():
     pick = random.Random(0)
-    costs = {"".join(pick.choices("abc", k=pick.randint(1, 4))): pick.uniform(2, 14) for _ in range(9)}
+    known = ["".join(pick.choices("abc", k=pick.randint(1, 4))) for _ in range(9)]
+    costs = {word: pick.uniform(2, 14) for word in known}
 
     def cost(split):
         unknown = [math.log(UNKNOWN_WORD_RARITY) + UNKNOWN_LETTER_COST * len(x) for x in split]
