@@ -127,10 +127,11 @@ def action_plan(
     zips, clean = zip_lookup(market.geolocation), items.clean_items(market, period)
     orders = stage(located_outcomes(market, period, zips))
     located = with_distance(clean, zips)
+    risky = operations.high_risk_orders(market.orders, market.customers)
     stored = folder.build_all(
         {
             "fast_delivery_segments": lambda: operations.fast_delivery_segments(clean),
-            "high_risk_orders": lambda: operations.high_risk_orders(market.orders, market.customers),
+            "high_risk_orders": lambda: risky,
             "route_estimates": lambda: operations.route_delivery_estimates(orders),
             "mid_distance_exceptions": lambda: operations.mid_distance_exceptions(located),
             "buyers": lambda: rfm.dim_customer_rfm(orders, period.last_day),

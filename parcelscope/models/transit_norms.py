@@ -73,7 +73,8 @@ def learn_norms(shipments: DataFrame) -> DataFrame:
     slack = WHISKER_REACH * (quartiles[2] - quartiles[0]) + GRACE_DAYS
     return (
         shipments.where((F.col("order_status") == DELIVERED) & (F.col(CARRIER) < F.col(ARRIVAL)))
-        .select(days.alias("days"), month_number(ARRIVAL).alias("arrived"), F.inline(F.array(groups)))
+        .withColumns({"days": days, "arrived": month_number(ARRIVAL)})
+        .select("days", "arrived", F.inline(F.array(*groups)))
         .dropna(subset=["group"])
         .groupBy("norm_level", "group", "arrived", "days")
         .count()
@@ -117,7 +118,7 @@ def turns_slow_at() -> Column:
 
 
 def with_alert_time(judged: DataFrame) -> DataFrame:
-    """Add to `with_norm` rows when they are `flagged_at` unless they have arrived, and the `reason`.
+    """Add when `with_norm` rows are `flagged_at` unless they have arrived, and the `reason`.
 
     That is when a shipment passes its limit. On a remote route or after a late handover that would
     be too late, so taking longer than usual shortly before turning slow counts as running out.

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.functions.numbers import money_sum
-from parcelscope.functions.times import calendar_days_between, days_between, epoch_seconds, mean_days
+from parcelscope.functions.times import (
+    calendar_days_between,
+    days_between,
+    epoch_seconds,
+    mean_days,
+)
 from parcelscope.operators.distribution import Distribution
 from parcelscope.operators.staging import broadcast_if_small, stage
 from parcelscope.plans.fact import promised_days
@@ -178,8 +183,9 @@ def action_audiences(located: DataFrame, estimates: DataFrame, buyers: DataFrame
         )
     )
     scores = ["r_score", "f_score", "m_score"]
+    suggestions = broadcast_if_small(estimates.select(*ROUTE, "suggested_days"))
     return (
-        audiences.join(broadcast_if_small(estimates.select(*ROUTE, "suggested_days")), ROUTE, "left")
+        audiences.join(suggestions, ROUTE, "left")
         .join(buyers.select(PERSON, *scores), PERSON, "left")
         .select(*audiences.drop("seller_state").columns, "suggested_days", *scores)
     )

@@ -23,7 +23,7 @@ def repurchase_cohorts(
     A buyer who has not come back counts only for as long as they were observed, so recent cohorts
     are not made to look disloyal. Every window sees one row per calendar day at most.
     """
-    days, horizon = F.col("days"), F.col("horizon_days")
+    days, horizon, step = F.col("days"), F.col("horizon_days"), F.lit(step_days)
     cohort = Window.partitionBy(*COHORT)
     labels = [F.coalesce(F.col(x).cast("string"), F.lit(NONE_LABEL)).alias(x) for x in FACTORS]
     staying = F.when(days <= horizon, 1 - F.col("returned") / F.col("observed")).otherwise(1.0)
@@ -35,7 +35,7 @@ def repurchase_cohorts(
         .withColumn("observed", F.sum("people").over(cohort.orderBy(days.desc())))
         .withColumn("longest", F.max(days).over(cohort))
         .where(F.col("longest") >= step_days)
-        .withColumn("horizon_days", F.explode(F.sequence(F.lit(step_days), "longest", F.lit(step_days))))
+        .withColumn("horizon_days", F.explode(F.sequence(step, "longest", step)))
         .groupBy(*COHORT, horizon)
         .agg(
             F.sum("people").alias("people"),

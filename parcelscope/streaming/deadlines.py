@@ -113,7 +113,7 @@ class MonthlyNorms:
         self._learnt = KeyedTable(self._spark, f"{target}/learnt_for", {"month": "int"}, [], 1)
 
     def covering(self, shipped: DataFrame, version: int) -> DataFrame:
-        """Norms that are up to date for the months in which the given shipments were handed over."""
+        """Norms that are up to date for the given shipments' months of handover."""
         needed = shipped.agg(F.max(transit_norms.month_number(CARRIER))).first()[0]
         learnt = self._learnt.read(before=version).first()
         if needed is not None and (learnt is None or learnt.month < needed):

@@ -105,7 +105,8 @@ def test_refresh_moves_and_removes_orders_and_rewrites_no_others(spark, tmp_path
 
     moved = months_after(shop.update("moved", "2017-04-01", purchase="2017-02-01"))
     assert moved == {"moved": "2017-02", "untouched": "2017-03"}
-    assert spark.read.parquet(str(tmp_path / "target/fact_order/0000000001-*/changes/_bucket=*")).count() == 1
+    first_batch = tmp_path / "target/fact_order/0000000001-*/changes/_bucket=*"
+    assert spark.read.parquet(str(first_batch)).count() == 1
     only_untouched = {"untouched": "2017-03"}
     assert months_after(shop.update("moved", "2017-04-03", purchase="2016-12-31")) == only_untouched
     assert months_after(shop.update("moved", "2017-04-02")) == only_untouched
@@ -154,7 +155,8 @@ def test_live_marts_end_up_right_whichever_table_comes_first(spark, odd_folder,
             held_back = table in (*arrivals[1:], "customers")
             write_rows(source / f"{table}.parquet/0.parquet", table, rows[:: 1 + held_back])
         job(spark, str(source), str(source / "target"))
-        write_rows(source / "customers.parquet/1.parquet", "customers", shop.rows["customers"][1::2])
+        late_customers = shop.rows["customers"][1::2]
+        write_rows(source / "customers.parquet/1.parquet", "customers", late_customers)
         for table in arrivals[1:]:
             write_rows(source / f"{table}.parquet/1.parquet", table, shop.rows[table][1::2])
             mart = job(spark, str(source), str(source / "target"))

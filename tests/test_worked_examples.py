@@ -146,7 +146,10 @@ EXPECTED = {
         for state, rank, filled, items in [("FA", 1, 2100, 1), ("EA", 2, 300, 3), ("WE", 3, 0, 1)]
         for lo in range(0, 2400, 300)
     ],
-    "distance_band_anomaly": [("mid", 3, 2, 61 / 3, 28.0, 84 / 61), ("long", 1, 1, 27.0, 27.0, 1.0)],
+    "distance_band_anomaly": [
+        ("mid", 3, 2, 61 / 3, 28.0, 84 / 61),
+        ("long", 1, 1, 27.0, 27.0, 1.0),
+    ],
     "mid_distance_exceptions": [("b", "EA", 2, 1, MID_KM, 28.0, 61 / 3, 84 / 61)],
     "fast_delivery_segments": [
         ("EA", "rugs", 2, 1, 19.5, 2.5, 1),
@@ -224,8 +227,8 @@ def test_each_audience_reads_alone_and_a_rerun_replaces_it(spark, source, tmp_pa
 
 def test_backlog_follows_orders_through_their_stages(spark, tmp_path):
     shop, unshipped = Shop(), {"carrier": None, "arrival": None, "estimate": "2018-06-29"}
-    days = [f"2018-06-{day}" for day in (26, 29, 27, 29, 27)]
-    shop.order("reversed", **dict(zip(["purchase", "approval", "carrier", "arrival", "estimate"], days)))
+    days = {"purchase": 26, "approval": 29, "carrier": 27, "arrival": 29, "estimate": 27}
+    shop.order("reversed", **{name: f"2018-06-{day}" for name, day in days.items()})
     shop.order("stuck", status="shipped", purchase="2018-06-27", approval="2018-06-30", **unshipped)
     shop.order("unpaid", status="created", purchase="2018-06-29 23:00", approval=None, **unshipped)
     shop.order("untraceable", **unshipped)
