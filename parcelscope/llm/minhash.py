@@ -8,7 +8,8 @@ two sweeps:
 1. Each member is compared with the bucket's smallest id alone. That joins a large group of near
    copies at linear cost.
 2. Where a bucket still holds several components, its members are compared across components in
-   tiles of bounded size. A tile emits only the links that join components.
+   tiles of bounded size. A tile emits only the links that join components. The members of a
+   crowded bucket are first dealt anew by their rarest shingles, which loses no pair.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm.components import connected_components, with_component
 from parcelscope.llm.groups import TILE, deal_into_tiles, tile_pairs
+from parcelscope.llm.prefix_filter import rare_shingle_buckets
 from parcelscope.llm.shingles import MINIMUM_BYTES, SKETCH_FIELDS, MinHash
 from parcelscope.llm.tasks import (
     Columns,
@@ -36,6 +38,9 @@ from parcelscope.llm.tasks import (
 )
 from parcelscope.operators.staging import broadcast_if_small, stage
 
+# A bucket is crowded if tiling would copy each of its rows more often than this.
+CROWDED_BLOCKS = 8
+
 
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), block_rows: int = 128
@@ -152,25 +157,14 @@ def _links_across_components(
 ) -> DataFrame:
     # A bucket's leader has met all its members already.
     members = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("leader")))
-    members = stage(members.select("bucket", "doc_id", "component"))
-    divided = stage(
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.max("count").alias("passive_rows"),
-            (F.sum("count") - F.max("count")).alias("active_rows"),
-        )
-        .where(F.col("active_rows") > 0)
-    )
-    rows = (
-        members.join(divided, "bucket")
-        .withColumn("active", F.col("component") != F.col("largest"))
-        .drop("largest")
-        .join(signatures, "doc_id")
-    )
-    keys, tiles = ["bucket", *TILE], deal_into_tiles(rows, ["doc_id"], block_rows)
+    rows = stage(_undecided(members.withColumn("anchors", F.lit(True))))
+    is_crowded = F.col("active_rows") > CROWDED_BLOCKS * block_rows
+    if not rows.where(is_crowded).isEmpty():
+        crowd = rows.where(is_crowded).select("doc_id", "component").distinct()
+        finer = rare_shingle_buckets(_texts_of(texts, crowd.select("doc_id")), minhash)
+        rows = rows.where(~is_crowded).union(_undecided(finer.join(crowd, "doc_id")))
+    keys = ["bucket", *TILE]
+    tiles = deal_into_tiles(rows.join(signatures, "doc_id"), ["doc_id"], block_rows)
     likely = stage(map_groups(tiles, keys, partial(_screen_tile, minhash=minhash), tiles.schema))
     return map_groups(
         likely.join(_texts_of(texts, likely.select("doc_id")), "doc_id"),
@@ -180,6 +174,38 @@ def _links_across_components(
     )
 
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """The rows of buckets that may still hold a new link, as `deal_into_tiles` takes them.
+
+    Such a link has an end that `anchors`, and an end outside the bucket's largest component. The
+    smaller of these two sets is made active.
+    """
+    members = stage(members.select("bucket", "doc_id", "component", "anchors"))
+    buckets = stage(
+        members.groupBy("bucket", "component")
+        .agg(F.count("*").alias("rows"), F.count_if("anchors").alias("anchoring"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("rows", "component"))["component"].alias("largest"),
+            F.sum("rows").alias("size"),
+            (F.sum("rows") - F.max("rows")).alias("outside"),
+            F.sum("anchoring").alias("anchoring"),
+        )
+        .withColumn("active_rows", F.least("outside", "anchoring"))
+        .where(F.col("active_rows") > 0)
+    )
+    is_outside = F.col("component") != F.col("largest")
+    active = F.when(F.col("anchoring") < F.col("outside"), F.col("anchors")).otherwise(is_outside)
+    return members.join(buckets, "bucket").select(
+        "bucket",
+        "doc_id",
+        "component",
+        active.alias("active"),
+        "active_rows",
+        (F.col("size") - F.col("active_rows")).alias("passive_rows"),
+    )
+
+
 def _likely_pairs(tile: pa.RecordBatch, minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
     left, right, due = tile_pairs(tile)
     components = values(tile, "component")

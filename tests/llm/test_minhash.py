@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from parcelscope.llm.minhash import drop_near_duplicates, near_duplicate_groups
+from parcelscope.llm.prefix_filter import rare_shingle_buckets
 from parcelscope.llm.shingles import MinHash
 from tests.llm.support import DOCS, prose, smallest_reachable, table, words
 
@@ -49,16 +50,29 @@ def test_groups_equal_those_of_all_pairs(spark, size):
     assert sorted(found.collect()) == brute_force(texts, size)
 
 
-def test_a_pair_is_found_even_if_all_its_buckets_are_led_by_others(spark):
+@pytest.mark.parametrize("block_rows", [1, 8], ids=["crowded", "tiled"])
+def test_a_pair_is_found_even_if_all_its_buckets_are_led_by_others(spark, block_rows):
     passage = prose(120, 0)
     texts = {number: f"{passage} {prose(20, 1 + number)}" for number in range(60)}
     texts |= {100: f"{passage} {prose(14, 100)}", 101: f"{passage} {prose(14, 101)}"}
-    found = near_duplicate_groups(table(spark, texts.items(), DOCS), MinHash(2), block_rows=4)
+    found = near_duplicate_groups(table(spark, texts.items(), DOCS), MinHash(2), block_rows)
     expected = brute_force(texts, 2)
     assert sorted(found.collect()) == expected
     assert [row[0] for row in expected if not row[3]] == [101]
 
 
+def test_rare_shingles_bring_together_every_near_pair_and_no_boilerplate(spark):
+    pick, pool = random.Random(0), words(24, 0)
+    sets = [set(pick.sample(pool, pick.randint(14, 22))) for _ in range(120)]
+    texts = [*map(" ".join, sets), *(f"{prose(85, 1)} {prose(15, x)}" for x in range(2, 60))]
+    entries = rare_shingle_buckets(table(spark, enumerate(texts), DOCS), MinHash(1)).collect()
+    met = {(a.doc_id, b.doc_id) for a in entries if a.anchors for b in entries if a[0] == b[0]}
+    numbered = combinations(enumerate(sets), 2)
+    near = [(i, j) for (i, a), (j, b) in numbered if 5 * len(a & b) >= 4 * len(a | b)]
+    assert near and all((i, j) in met or (j, i) in met for i, j in near)
+    assert max(map(max, met)) < len(sets)
+
+
 def test_one_whole_row_stays_of_repeated_rows_and_none_without_an_id(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, "c"), (3, "d"), (4, "d")]
     rows += [(5, None), (None, "e")]
