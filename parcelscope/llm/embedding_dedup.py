@@ -2,8 +2,7 @@
 
 Equal vectors collapse into one that carries their number. Each vector lives in its nearest cell
 of the grid and visits the next nearest ones, as far as the target recall requires. Of two vectors
-only the one with the lower home cell visits, so a pair meets once at most. A cell is compared in
-tiles of bounded size, which emit a count and one link per vector instead of their pairs.
+only the one with the lower home cell visits, so a pair meets once at most.
 """
 
 from __future__ import annotations
@@ -19,16 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.functions.columns import record
+from parcelscope.llm.cell_links import links_within_cells
 from parcelscope.llm.components import connected_components, with_component
-from parcelscope.llm.groups import TILE, deal_into_tiles, tile_pairs
-from parcelscope.llm.multi_index import MultiIndex, neighbours_at, scaled_rows, unit_rows
+from parcelscope.llm.multi_index import MultiIndex, neighbours_at, unit_rows
 from parcelscope.llm.sampling import hash_sample
-from parcelscope.llm.tasks import Columns, columns_of, map_batches, map_groups, values
+from parcelscope.llm.tasks import Columns, columns_of, map_batches, values
 from parcelscope.operators.staging import stage
 
 log = logging.getLogger(__name__)
 
-CELL = ["scope", "cell"]
 # The grid is made so fine that a cell holds about this many vectors of the largest label.
 CELL_ROWS = 64
 SAMPLE_ROWS_PER_WORD = 8
@@ -66,7 +65,7 @@ def embedding_groups(
     )
     vectors = originals.select("vec_id", "copies", "usable.*")
     index, reach = _fit_index(vectors, threshold, target_recall, sample_rows, recall_queries)
-    links = stage(_search(vectors, index, reach, threshold, block_rows))
+    links = stage(links_within_cells(_visits(vectors, index, reach), threshold, block_rows))
 
     counted = stage(
         with_component(
@@ -94,7 +93,7 @@ def _usable_by_id(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     sound = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     scope = F.concat(F.size(vector), F.lit(":"), F.col("label").cast("string"))
-    usable = F.when(sound & scope.isNotNull(), F.struct(scope.alias("scope"), vector.alias("vector")))
+    usable = F.when(sound & scope.isNotNull(), record(scope=scope, vector=vector))
     digest = F.concat_ws(":", F.xxhash64("usable"), F.xxhash64(F.lit(1), "usable"))
     return (
         embeddings.where(F.col("vec_id").isNotNull())
@@ -161,10 +160,8 @@ def _brute_force(
         yield {"step": steps, "pairs": pairs}
 
 
-def _search(
-    vectors: DataFrame, index: Broadcast[MultiIndex], reach: float, threshold: float, block: int
-) -> DataFrame:
-    """Per tile and linked vector: its number of `links` there, and a `root` that it reaches."""
+def _visits(vectors: DataFrame, index: Broadcast[MultiIndex], reach: float) -> DataFrame:
+    """Each vector once as `resident` of its home cell, and once for each cell that it visits."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         grid = index.value
@@ -175,40 +172,8 @@ def _search(
             yield {
                 **columns_of(batch.take(rows[due])),
                 "cell": cells[due],
-                "active": (cells == homes)[due],
+                "resident": (cells == homes)[due],
             }
 
     fields = "vec_id long, copies long, scope string, vector array<double>"
-    visits = stage(map_batches(vectors, visit, f"{fields}, cell long, active boolean"))
-    sizes = stage(
-        visits.groupBy(*CELL).agg(
-            F.count_if("active").alias("active_rows"),
-            F.count_if(~F.col("active")).alias("passive_rows"),
-        )
-    )
-    return map_groups(
-        deal_into_tiles(visits.join(sizes, CELL), ["vec_id"], block),
-        [*CELL, *TILE],
-        partial(_verify_tile, threshold=threshold),
-        "vec_id long, links long, root long",
-    )
-
-
-def _verify_tile(tile: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
-    left, right, due = tile_pairs(tile)
-    matrix, norms = scaled_rows(tile["vector"], len(tile["vector"][0]))
-    cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
-    firsts, seconds = np.nonzero(due & (cosines >= threshold))
-    if not len(firsts):
-        return
-    ends = np.concatenate([left[firsts], right[seconds]])
-    others = np.concatenate([right[seconds], left[firsts]])
-    links, roots = np.zeros(tile.num_rows, np.int64), np.arange(tile.num_rows)
-    np.add.at(links, ends, values(tile, "copies")[others])
-    while (roots[ends] != roots[others]).any():
-        np.minimum.at(roots, ends, roots[others])
-        roots = roots[roots]
-    ids, linked = values(tile, "vec_id"), links > 0
-    smallest = ids.copy()
-    np.minimum.at(smallest, roots, ids)
-    yield {"vec_id": ids[linked], "links": links[linked], "root": smallest[roots[linked]]}
+    return stage(map_batches(vectors, visit, f"{fields}, cell long, resident boolean"))

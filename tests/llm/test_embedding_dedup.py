@@ -1,6 +1,7 @@
 """Embedding groups against a comparison of all pairs."""
 
 import numpy as np
+import pytest
 
 from parcelscope.llm.embedding_dedup import embedding_groups
 from parcelscope.llm.multi_index import MultiIndex, neighbours_at
@@ -42,13 +43,14 @@ def test_recall_is_reached_for_pairs_at_the_threshold_and_none_below_is_linked(s
     assert found.n_links.sum() >= 0.98 * linked.sum() > 0
 
 
-def test_crowded_cells_and_copies_give_exact_counts_and_components(spark):
+@pytest.mark.parametrize("in_core", [0, 280])
+def test_crowded_cells_and_copies_give_exact_counts_and_components(spark, in_core):
     random = np.random.default_rng(2)
     centre = np.tile(units(random, 1), (300, 1))
     angles = np.arange(20) * 0.15
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 30)))
-    vectors = np.vstack([neighbours_at(centre, 0.9895), centre[:100], chain, units(random, 200)])
-    vectors = random.permutation(vectors)
+    crowd = neighbours_at(centre[:in_core], 0.997, 1), neighbours_at(centre[in_core:], 0.986)
+    vectors = random.permutation(np.vstack([*crowd, centre[:100], chain, units(random, 200)]))
     found, linked = grouped(
         spark, vectors, np.zeros(620, int), target_recall=1.0, recall_queries=620, block_rows=32
     )
