@@ -91,7 +91,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page's address. The classifier learns from those that a rule decides."""
+    """Allow or block each page's address, by the rules or else by a classifier of its words."""
     pages = read_table(spark, folder, "pages")
     texts = pages.select(visible_text("html").alias("text"))
     unigrams = count_unigrams(texts, listed=url_filter.UNWANTED_WORDS)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from parcelscope.llm.markup import host_of, path_of
 from parcelscope.llm.segmentation import Unigrams
 from parcelscope.llm.tasks import Columns, columns_of, map_batches
+from parcelscope.operators.staging import stage
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -86,17 +87,21 @@ def train_url_classifier(
     unwanted_words: Sequence[str] = UNWANTED_WORDS,
     vocabulary_size: int = 100_000,
 ) -> UrlClassifier:
-    """Count the tokens of all `labelled` (host, path, ruling) addresses that have a ruling.
+    """Count the tokens of all `labelled` (host, path, ruling) addresses.
 
-    The most frequent tokens are kept, with add-one smoothing. Without any examples, the
-    classifier blocks exactly the addresses that hold one of the `unwanted_words`.
+    An address without a ruling counts as blocked if it holds one of the `unwanted_words`, and as
+    allowed otherwise, so the words that go with those are learnt too. The most frequent tokens
+    are kept, with add-one smoothing. Without any addresses, only the unwanted words block.
     """
+    unwanted = [f"{part}:{word}" for part in ("host", "path") for word in unwanted_words]
+    by_words = F.when(F.exists("tokens", lambda x: x.isin(unwanted)), BLOCK).otherwise(ALLOW)
+    untrained = UrlClassifier(unigrams, 0.0, {})
+    tokenized = _scored(labelled.select("host", "path", "ruling"), untrained)
+    examples = stage(tokenized.select(F.coalesce("ruling", by_words).alias("ruling"), "tokens"))
     counts = [F.count_if(F.col("ruling") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
-    examples = labelled.where(F.col("ruling").isNotNull()).select("host", "path", "ruling")
     allowed, blocked = examples.agg(*counts).first()
     frequent = (
-        _scored(examples, UrlClassifier(unigrams, 0.0, {}))
-        .select("ruling", F.explode("tokens").alias("token"))
+        examples.select("ruling", F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(*counts)
         .orderBy((F.col(ALLOW) + F.col(BLOCK)).desc(), "token")
@@ -106,7 +111,7 @@ def train_url_classifier(
     # The empty token stands for all that were not seen, and never occurs in an address.
     tallies = {"": [1.0, 1.0]} | {token: [good + 1.0, bad + 1.0] for token, good, bad in frequent}
     all_good, all_bad = map(sum, zip(*tallies.values()))
-    for token in (f"{part}:{word}" for part in ("host", "path") for word in unwanted_words):
+    for token in unwanted:
         tallies.setdefault(token, [1.0, 1.0])[1] += UNWANTED_WORD_COUNT
     del tallies[""]
     weights = {

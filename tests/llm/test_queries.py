@@ -47,7 +47,7 @@ def test_gambling_hosts_are_blocked_unless_a_rule_decides(spark, sample_folder):
     unruled = queries.url_verdicts(spark, sample_folder).where("rule IS NULL").toPandas()
     gambling = unruled.host.str.contains("casino|bets")
     assert set(unruled.verdict[gambling]) == {"block"}
-    assert (unruled.verdict[~gambling] == "allow").mean() > 0.5
+    assert (unruled.verdict[~gambling] == "allow").mean() > 0.8
 
 
 def test_pages_and_documents_get_the_languages_that_they_state(spark, sample_folder, database):

@@ -64,8 +64,8 @@ def test_the_longest_fitting_rule_wins(spark):
 
 
 def test_weights_are_those_of_multinomial_naive_bayes(spark, unigrams):
-    rows = [("cheaploans", "/loans", "block"), ("cheapnews", "", "allow"), ("news", None, "allow")]
-    labelled = table(spark, [*rows, ("garden", "", None)], LABELLED)
+    rows = [("cheaploans", "/loans", "block"), ("cheapnews", "", "allow"), ("news", None, None)]
+    labelled = table(spark, rows, LABELLED)
     classifier = train_url_classifier(labelled, unigrams, unwanted_words=[])
     odds = {"host:cheap": 1, "host:loans": 2, "path:loans": 2, "host:news": 1 / 3}
     assert classifier.bias == pytest.approx(math.log(2 / 3))
@@ -87,3 +87,11 @@ def test_hidden_words_block_an_address_unless_a_rule_allows_it(spark, unigrams):
     assert [row.verdict for row in found] == list(expected.values())
     assert found[0].tokens == ["host:best", "host:online", "host:casino", "host:test"]
     assert judge_urls(pages.limit(0), [], classifier).collect() == []
+
+
+def test_words_that_go_with_unwanted_ones_are_learnt(spark, unigrams):
+    rows = [("cheapcasinoloans", "", None)] * 5 + [("gardennews", "", None)] * 20
+    classifier = train_url_classifier(table(spark, rows, LABELLED), unigrams)
+    pages = table(spark, enumerate(["x://cheaploans", "x://thegarden"]), PAGES)
+    verdicts = judge_urls(pages, [], classifier).select("page_id", "verdict")
+    assert dict(verdicts.collect()) == {0: "block", 1: "allow"}
