@@ -25,7 +25,7 @@ IDENTIFIERS = {
         r"(?:\+1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,10}"
     ),
-    "secret": rf"(?:{_KEY_PREFIX})(?=[A-Za-z_-]{{0,64}}+\d)[\w-]{{16,}}+",
+    "secret": rf"AKIA[A-Z\d]{{16}}|(?:{_KEY_PREFIX})(?=[A-Za-z_-]{{0,64}}+\d)[\w-]{{16,}}+",
 }
 # A long value with a digit that is assigned to one of these names is a secret too.
 _ASSIGNED_SECRET = (
