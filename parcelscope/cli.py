@@ -15,7 +15,7 @@ from parcelscope.queries import catalog
 from parcelscope.rules import OBSERVATION_PERIOD, Period
 from parcelscope.session import build_session
 from parcelscope.sources.folder import TableFolder
-from parcelscope.streaming import alerts, deadlines, live_marts, upserts
+from parcelscope.streaming import alerts, anomalies, deadlines, live_marts, upserts
 from parcelscope.streaming.feed import Pace
 
 # Each takes a session, a source folder and a target folder, and returns its main result.
@@ -42,7 +42,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "stream-high-risk": alerts.flag_high_risk_orders,
     "stream-tracking": alerts.raise_tracking_alerts,
     "stream-mid-distance": deadlines.raise_mid_distance_alerts,
-    "stream-anomalies": deadlines.detect_delay_anomalies,
+    "stream-anomalies": anomalies.detect_delay_anomalies,
 }
 
 

@@ -30,7 +30,7 @@ WARNING_DAYS = 3
 # Transit times are counted in steps of this part of a day, so a group's counts stay few.
 STEPS_PER_DAY = 4
 
-GROUP_COLUMNS = {"group": "string", "norm_level": "string", "month": "int"}
+COUNT_KEYS = {"group": "string", "norm_level": "string", "arrived": "int", "days": "double"}
 NORM_DAYS = ("usual_days", "limit_days")
 NORM_COLUMNS = {
     "norm_level": "string",
@@ -39,7 +39,7 @@ NORM_COLUMNS = {
 }
 
 
-def month_number(time: str) -> Column:
+def _month_number(time: str) -> Column:
     """The months from the start of the calendar to a time."""
     day = F.col(time).cast("date")
     return F.year(day) * 12 + F.month(day)
@@ -60,28 +60,34 @@ def _groups() -> dict[str, Column]:
     }
 
 
-def learn_norms(shipments: DataFrame) -> DataFrame:
+def transit_counts(shipments: DataFrame) -> DataFrame:
+    """The deliveries `n` per level, group, month `arrived` and `days` of transit. Counts add up."""
+    groups = [record(norm_level=F.lit(level), group=group) for level, group in _groups().items()]
+    days = F.ceil(days_between(CARRIER, ARRIVAL) * STEPS_PER_DAY) / STEPS_PER_DAY
+    return (
+        shipments.where((F.col("order_status") == DELIVERED) & (F.col(CARRIER) < F.col(ARRIVAL)))
+        .withColumns({"days": days, "arrived": _month_number(ARRIVAL)})
+        .select("days", "arrived", F.inline(F.array(*groups)))
+        .dropna(subset=["group"])
+        .groupBy(*COUNT_KEYS)
+        .agg(F.count("*").alias("n"))
+    )
+
+
+def monthly_norms(counts: DataFrame) -> DataFrame:
     """Per level, group and month: the usual transit and the limit of normal.
 
     These are the median and the upper box-plot fence. Quartiles are hardly moved by the very
     incidents that are to be found, which a mean and a deviation would be.
     """
-    groups = [record(norm_level=F.lit(level), group=group) for level, group in _groups().items()]
-    days = F.ceil(days_between(CARRIER, ARRIVAL) * STEPS_PER_DAY) / STEPS_PER_DAY
     arrived = F.col("arrived")
-    quartiles = F.percentile("days", list(QUARTILES.values()), F.col("count"))
+    quartiles = F.percentile("days", list(QUARTILES.values()), F.col("n"))
     slack = WHISKER_REACH * (quartiles[2] - quartiles[0]) + GRACE_DAYS
     return (
-        shipments.where((F.col("order_status") == DELIVERED) & (F.col(CARRIER) < F.col(ARRIVAL)))
-        .withColumns({"days": days, "arrived": month_number(ARRIVAL)})
-        .select("days", "arrived", F.inline(F.array(*groups)))
-        .dropna(subset=["group"])
-        .groupBy("norm_level", "group", "arrived", "days")
-        .count()
-        .withColumn("month", F.explode(F.sequence(arrived + 1, arrived + MEMORY_MONTHS)))
-        .groupBy(*GROUP_COLUMNS)
+        counts.withColumn("month", F.explode(F.sequence(arrived + 1, arrived + MEMORY_MONTHS)))
+        .groupBy("group", "norm_level", "month")
         .agg(
-            F.sum("count").alias("norm_orders"),
+            F.sum("n").alias("norm_orders"),
             quartiles[1].alias("usual_days"),
             (quartiles[2] + slack).alias("limit_days"),
         )
@@ -97,7 +103,8 @@ def with_norm(
     `norm_level` and `norm_orders` describe the most specific level that had any.
     """
     unknown = {name: F.lit(None).cast(dtype) for name, dtype in NORM_COLUMNS.items()}
-    judged = shipments.withColumns({"season": _season(), "month": month_number(CARRIER), **unknown})
+    handover = {"season": _season(), "month": _month_number(CARRIER)}
+    judged = shipments.withColumns(handover | unknown)
     own = F.col("own")
     pull = own["norm_orders"] / (own["norm_orders"] + parent_weight)
     blend = {name: F.coalesce(own[name], name) for name in NORM_COLUMNS} | {
@@ -112,6 +119,11 @@ def with_norm(
     return judged.drop("month")
 
 
+def without_norm(shipments: DataFrame, norms: DataFrame) -> DataFrame:
+    """The shipments handed over in a month for which no earlier delivery is known."""
+    return shipments.join(norms, _month_number(CARRIER) == F.col("month"), "left_anti")
+
+
 def turns_slow_at() -> Column:
     """When an order that has not arrived yet becomes a slow one."""
     return plus_days(PURCHASE, F.lit(SLOW_DAYS))

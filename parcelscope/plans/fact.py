@@ -170,6 +170,16 @@ def with_shipment(orders: DataFrame, market: Marketplace, zips: DataFrame) -> Da
     )
 
 
+def shipments(market: Marketplace, zips: DataFrame) -> DataFrame:
+    """The orders of any date with their route and distance, as far as these are known."""
+    return with_shipment(market.orders.join(market.customers, "customer_id", "left"), market, zips)
+
+
+def is_under_way() -> Column:
+    """Whether an order was handed to the carrier and is not cancelled. It may have arrived."""
+    return F.col(CARRIER).isNotNull() & (F.col("order_status") != CANCELED)
+
+
 def fact_order(
     market: Marketplace, period: Period = OBSERVATION_PERIOD, zips: DataFrame | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.session import new_work_folder
-from parcelscope.streaming import alerts, deadlines, live_marts, upserts
+from parcelscope.streaming import alerts, anomalies, deadlines, live_marts, upserts
 
 
 def orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,4 +45,4 @@ def stream_mid_distance_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     """The shipments that outlast their route's seasonal norm, and how early that showed."""
-    return deadlines.detect_delay_anomalies(spark, folder, new_work_folder(spark, "anomalies"))
+    return anomalies.detect_delay_anomalies(spark, folder, new_work_folder(spark, "anomalies"))

@@ -1,190 +1,63 @@
-"""Alerts for shipments that are not there by a deadline, even if nothing more is heard of them.
-
-Each order's latest change sets its deadline. The stream's own clock, the latest change of any
-order, decides when a shipment that is still on the road has missed it.
-"""
+"""Alerts for mid-distance orders that reach 30 days, even if nothing more is heard of them."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.functions.times import days_between
-from parcelscope.models import transit_norms
-from parcelscope.models.transit_norms import GROUP_COLUMNS, NORM_COLUMNS
-from parcelscope.operators.frames import literal_frame, stack
+from parcelscope.models.transit_norms import turns_slow_at
+from parcelscope.operators.frames import stack
 from parcelscope.operators.staging import stage
-from parcelscope.plans.fact import with_shipment
+from parcelscope.plans.fact import is_under_way, shipments
 from parcelscope.plans.geography import zip_lookup
-from parcelscope.rules import CANCELED, MID_BAND_KM
+from parcelscope.rules import MID_BAND_KM
 from parcelscope.sources.keyed_table import KeyedTable
 from parcelscope.sources.marketplace import Marketplace
-from parcelscope.sources.schemas import ARRIVAL, CARRIER, ORDER_COLUMNS, PURCHASE, TEXT, TIME
+from parcelscope.sources.schemas import ARRIVAL, ORDER_COLUMNS, PURCHASE, TEXT, TIME
 from parcelscope.streaming.feed import (
     CATCH_UP,
     CHANGE_ORDER,
     LATEST_CHANGE,
+    FeedClock,
     Pace,
     consume_updates,
-    current_orders,
 )
 
-log = logging.getLogger(__name__)
-
-WATCH_COLUMNS = {"order_id": TEXT, PURCHASE: TIME, CARRIER: TIME, ARRIVAL: TIME, "deadline": TIME}
-
-
-@dataclass(frozen=True)
-class DeadlineRule:
-    """Which shipments to watch, until when, and what their alerts say.
-
-    `watch` takes a batch's shipments with their route and distance, and its version. It returns
-    those to be watched, with a `deadline` and the columns in `details`. `measures` are worked out
-    when alerts are read; they may use `until`, which is the arrival or else the stream's clock.
-    """
-
-    watch: Callable[[DataFrame, int], DataFrame]
-    details: Mapping[str, str]
-    measures: Mapping[str, Column]
-
-
-class DeadlineMonitor:
-    """Keeps the alerts, the shipments still within their deadline, and the clock under `target`.
-
-    A batch reads its own orders' buckets and the shipments on the road, but not the history.
-    """
-
-    def __init__(self, source: str, target: str, zips: DataFrame, rule: DeadlineRule) -> None:
-        spark, key, watched = zips.sparkSession, ["order_id"], {**WATCH_COLUMNS, **rule.details}
-        self._source, self._zips, self._rule = source, zips, rule
-        applied = {"order_id": TEXT, **CHANGE_ORDER}
-        self._applied = KeyedTable(spark, f"{target}/applied_changes", applied, key)
-        self._clock = KeyedTable(spark, f"{target}/clock", {"changed_at": TIME}, [], buckets=1)
-        self._on_the_road = KeyedTable(spark, f"{target}/on_the_road", watched, key)
-        self._alerts = KeyedTable(spark, f"{target}/alerts", watched, key)
-
-    def apply_batch(self, updates: DataFrame, version: int) -> None:
-        """Take in a batch of changes, then raise, update and withdraw alerts."""
-        latest = stage(self._applied.improvements(version, updates, LATEST_CHANGE))
-        self._applied.apply(version, latest)
-        seen = stack([self._clock.read(before=version), updates.select("changed_at")])
-        self._clock.replace(version, seen.agg(F.max("changed_at").alias("changed_at")))
-
-        is_due = self._until() >= F.col("deadline")
-        silent = self._on_the_road.read(before=version).join(latest, "order_id", "left_anti")
-        judged = stack([self._watched(latest, version), silent.where(is_due)])
-        judged = stage(judged.withColumn("is_due", is_due))
-        self._alerts.apply(version, judged.where("is_due"), clearing=latest)
-        self._on_the_road.apply(
-            version,
-            judged.where(~F.col("is_due") & F.col(ARRIVAL).isNull()),
-            clearing=stack([latest, judged]).select("order_id").distinct(),
-        )
-
-    def alerts(self) -> DataFrame:
-        """The current alerts, with their measures as of the stream's clock."""
-        measures = [measure.alias(name) for name, measure in self._rule.measures.items()]
-        is_open = F.col(ARRIVAL).isNull().alias("is_open")
-        timed = self._alerts.read().withColumn("until", self._until())
-        return timed.select("order_id", *self._rule.details, *measures, is_open)
-
-    def _until(self) -> Column:
-        return F.coalesce(ARRIVAL, self._clock.read().scalar())
-
-    def _watched(self, latest: DataFrame, version: int) -> DataFrame:
-        under_way = F.col(CARRIER).isNotNull() & (F.col("order_status") != CANCELED)
-        orders = latest.where(under_way).select(*ORDER_COLUMNS)
-        market = Marketplace.read(latest.sparkSession, self._source).narrowed_to(orders)
-        watched = self._rule.watch(shipments(market, self._zips), version)
-        return watched.select(*WATCH_COLUMNS, *self._rule.details)
-
-
-class MonthlyNorms:
-    """Stored transit norms, learnt anew when shipments of a new month appear or there are none."""
-
-    def __init__(self, source: str, target: str, zips: DataFrame) -> None:
-        self._spark, self._source, self._zips = zips.sparkSession, source, zips
-        columns = {**GROUP_COLUMNS, **NORM_COLUMNS}
-        self._norms = KeyedTable(self._spark, f"{target}/norms", columns, [*GROUP_COLUMNS], 1)
-        self._learnt = KeyedTable(self._spark, f"{target}/learnt_for", {"month": "int"}, [], 1)
-
-    def covering(self, shipped: DataFrame, version: int) -> DataFrame:
-        """Norms that are up to date for the given shipments' months of handover."""
-        needed = shipped.agg(F.max(transit_norms.month_number(CARRIER))).first()[0]
-        learnt = self._learnt.read(before=version).first()
-        if needed is not None and (learnt is None or learnt.month < needed):
-            market = Marketplace.read(self._spark, self._source)
-            history = shipments(market.replacing(market_orders=current_orders(market)), self._zips)
-            self._norms.replace(version, transit_norms.learn_norms(history))
-            # A mistyped handover far in the future must not put off the next learning.
-            known = self._norms.read().agg(F.max("month") - transit_norms.MEMORY_MONTHS).first()[0]
-            if known is not None:
-                month = [{"month": min(needed, known + 1)}]
-                self._learnt.replace(version, literal_frame(self._spark, month, "month int"))
-        return self._norms.read()
-
-
-def shipments(market: Marketplace, zips: DataFrame) -> DataFrame:
-    """The orders of any date with their route and distance, as far as these are known."""
-    return with_shipment(market.orders.join(market.customers, "customer_id", "left"), market, zips)
+WATCH_COLUMNS = {"distance_km": "double", PURCHASE: TIME, ARRIVAL: TIME}
 
 
 def raise_mid_distance_alerts(
     spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Alert on the mid-distance orders that took, or have by now taken, 30 days from purchase."""
-
-    def watch(shipped: DataFrame, _: int) -> DataFrame:
-        mid_distance = shipped.where(F.col("distance_km").between(*MID_BAND_KM))
-        return mid_distance.withColumn("deadline", transit_norms.turns_slow_at())
-
-    rule = DeadlineRule(
-        watch, {"distance_km": "double"}, {"elapsed_days": days_between(PURCHASE, "until")}
-    )
-    zips = zip_lookup(Marketplace.read(spark, source).geolocation)
-    monitor = DeadlineMonitor(source, target, zips, rule)
-    consume_updates(spark, source, target, monitor.apply_batch, pace)
-    return monitor.alerts()
-
+    """Alert on the mid-distance orders that took, or have by now taken, 30 days from purchase.
 
-def detect_delay_anomalies(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    pace: Pace = CATCH_UP,
-    parent_weight: float = transit_norms.PARENT_WEIGHT,
-) -> DataFrame:
-    """Alert on the shipments that are on the road for longer than their route's seasonal norm.
-
-    A norm rests only on deliveries that were complete before the month of the handover. An alert
-    comes `lead_days` before the order's thirtieth day or not at all, since it is a warning. A
-    shipment without any norm is still flagged when its time runs out.
+    A batch reads its own orders' buckets and the shipments still within their 30 days, but not
+    the history. An open alert's elapsed days are not stored but taken from the feed's clock.
     """
-    zips = zip_lookup(Marketplace.read(spark, source).geolocation)
-    norms = MonthlyNorms(source, target, zips)
-
-    def watch(shipped: DataFrame, version: int) -> DataFrame:
-        shipped = stage(shipped)
-        known = norms.covering(shipped, version)
-        judged = stage(transit_norms.with_norm(shipped, known, parent_weight))
-        if unknown := judged.where(F.col("norm_level").isNull()).count():
-            log.warning("%d shipments have no earlier deliveries to be compared with", unknown)
-        flagged = transit_norms.with_alert_time(judged).withColumn("deadline", F.col("flagged_at"))
-        return flagged.where(F.col("deadline") < transit_norms.turns_slow_at())
 
-    route = {"seller_state": TEXT, "customer_state": TEXT, "season": "int", "distance_km": "double"}
-    rule = DeadlineRule(
-        watch,
-        details={**route, **NORM_COLUMNS, "reason": TEXT, "flagged_at": TIME},
-        measures={
-            "transit_days": days_between(CARRIER, "until"),
-            "lead_days": days_between("flagged_at", transit_norms.turns_slow_at()),
-        },
-    )
-    monitor = DeadlineMonitor(source, target, zips, rule)
-    consume_updates(spark, source, target, monitor.apply_batch, pace)
-    return monitor.alerts()
+    def by_order(name: str, columns: dict[str, str]) -> KeyedTable:
+        return KeyedTable(spark, f"{target}/{name}", {"order_id": TEXT, **columns}, ["order_id"])
+
+    applied, clock = by_order("applied_changes", CHANGE_ORDER), FeedClock(spark, target)
+    on_the_road, alerts = by_order("on_the_road", WATCH_COLUMNS), by_order("alerts", WATCH_COLUMNS)
+    zips, is_open = zip_lookup(Marketplace.read(spark, source).geolocation), F.isnull(ARRIVAL)
+
+    def apply_batch(updates: DataFrame, version: int) -> None:
+        latest = stage(applied.improvements(version, updates, LATEST_CHANGE))
+        applied.apply(version, latest)
+        clock.advance(updates, version)
+
+        orders = latest.where(is_under_way()).select(*ORDER_COLUMNS)
+        shipped = shipments(Marketplace.read(spark, source).narrowed_to(orders), zips)
+        changed = shipped.where(F.col("distance_km").between(*MID_BAND_KM)).select(*alerts.columns)
+        silent = on_the_road.read(before=version).join(latest, "order_id", "left_anti")
+        is_due = clock.arrival_or_now() >= turns_slow_at()
+        judged = stage(stack([changed, silent.where(is_due)]).withColumn("is_due", is_due))
+        alerts.apply(version, judged.where("is_due"), clearing=latest)
+        touched = stack([latest, judged]).select("order_id").distinct()
+        on_the_road.apply(version, judged.where(is_open & ~F.col("is_due")), clearing=touched)
+
+    consume_updates(spark, source, target, apply_batch, pace)
+    elapsed = days_between(PURCHASE, clock.arrival_or_now()).alias("elapsed_days")
+    return alerts.read().select("order_id", "distance_km", elapsed, is_open.alias("is_open"))

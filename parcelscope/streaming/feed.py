@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelscope.operators.keys import Precedence, winning_rows
+from parcelscope.operators.keys import Precedence
 from parcelscope.sources.folder import TableFolder
-from parcelscope.sources.marketplace import Marketplace
-from parcelscope.sources.schemas import ORDER_COLUMNS, TABLES, TIME, ddl
+from parcelscope.sources.keyed_table import KeyedTable
+from parcelscope.sources.schemas import ARRIVAL, TABLES, TIME, ddl
 
 BatchAction = Callable[[DataFrame, int], None]
 
@@ -38,11 +39,20 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def current_orders(market: Marketplace) -> DataFrame:
-    """Every order at its latest change, or as stored if it has none."""
-    changed = winning_rows(market.table("order_updates"), ["order_id"], LATEST_CHANGE)
-    unchanged = market.orders.join(changed, "order_id", "left_anti")
-    return unchanged.unionByName(changed.select(*ORDER_COLUMNS))
+class FeedClock:
+    """The change feed's own time, stored under `target`: the latest change of any order."""
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        self._table = KeyedTable(spark, f"{target}/clock", {"changed_at": TIME}, [], buckets=1)
+
+    def advance(self, updates: DataFrame, version: int) -> None:
+        """Move on to a batch's latest change, if that is later."""
+        seen = self._table.read(before=version).union(updates.select("changed_at"))
+        self._table.replace(version, seen.agg(F.max("changed_at").alias("changed_at")))
+
+    def arrival_or_now(self) -> Column:
+        """Until when an order has been on its way."""
+        return F.coalesce(ARRIVAL, self._table.read().scalar())
 
 
 def read_feed(sources: TableFolder, table: str, pace: Pace = CATCH_UP) -> DataFrame:

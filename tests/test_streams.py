@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from parcelscope.session import map_concurrently
 from parcelscope.sources.keyed_table import KeyedTable
-from parcelscope.streaming import alerts, deadlines, live_marts, upserts
+from parcelscope.streaming import alerts, anomalies, deadlines, live_marts, upserts
 from parcelscope.streaming.feed import Pace
 from tests.shop import Shop, odd_shop, write_rows
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -20,7 +20,7 @@ STREAMS = [
     (alerts.flag_high_risk_orders, "order_updates", "stream_high_risk_orders"),
     (alerts.raise_tracking_alerts, "order_updates", "stream_tracking_alerts"),
     (deadlines.raise_mid_distance_alerts, "order_updates", "stream_mid_distance_alerts"),
-    (deadlines.detect_delay_anomalies, "order_updates", None),
+    (anomalies.detect_delay_anomalies, "order_updates", None),
     (live_marts.maintain_monthly_mart, "market_orders", "stream_monthly_delivery"),
     (live_marts.maintain_review_score_mart, "order_reviews", "stream_review_score_mart"),
 ]
@@ -172,7 +172,7 @@ def shipped(handover, arrival):
 
 def test_anomalies_are_measured_by_the_past_alone(spark, tmp_path, caplog):
     shop = Shop()
-    feeder = Feeder(spark, tmp_path, shop, deadlines.detect_delay_anomalies, "order_updates")
+    feeder = Feeder(spark, tmp_path, shop, anomalies.detect_delay_anomalies, "order_updates")
 
     def alerts_after(*updates):
         columns = ["order_id", "norm_level", "usual_days", "limit_days", "reason", "lead_days"]
@@ -196,11 +196,17 @@ def test_anomalies_are_measured_by_the_past_alone(spark, tmp_path, caplog):
     ]
     assert "41 shipments have no earlier deliveries" in caplog.text
 
-    # Later deliveries of twenty days set the norm of August, but not that of a stray judged anew.
-    for number in range(400):
-        shop.order(f"later-{number}", **shipped("2017-06-01", "2017-06-21"))
+    # Later deliveries of twenty days set the norm of August, but change no earlier alert.
+    in_june = shipped("2017-06-01", "2017-06-21")
+    later = [shop.update(f"later-{number}", "2017-06-21", **in_june) for number in range(400)]
+    for update in later:
+        shop.item(update[1], 10)
     august = shop.update("august", "2017-08-16", **shipped("2017-08-01", "2017-08-16"))
-    assert alerts_after(august, shop.update("stray", "2017-08-16", **slow)) == alerts
+    assert [x for x in alerts_after(*later, august) if "later" not in x.order_id] == alerts
+
+    # A delivery of February that is reported only now gives March the norm that it lacked.
+    belated = shop.update("belated", "2017-02-09", **shipped("2017-02-01", "2017-02-09"))
+    assert alerts_after(belated)[0] == ("first of all", "distance_tier", 8, 9, "beyond_norm", 18)
 
 
 def test_a_season_s_norm_is_blended_with_its_route_s_by_its_size(spark, tmp_path):
@@ -211,7 +217,7 @@ def test_a_season_s_norm_is_blended_with_its_route_s_by_its_size(spark, tmp_path
         shop.order(f"winter-{number}", **shipped("2017-11-01", "2017-11-16"))
     for order_id in ("usual", "winter", "spring"):
         shop.item(order_id, 10)
-    feeder = Feeder(spark, tmp_path, shop, deadlines.detect_delay_anomalies, "order_updates")
+    feeder = Feeder(spark, tmp_path, shop, anomalies.detect_delay_anomalies, "order_updates")
     flagged = feeder.send(
         shop.update("usual", "2017-12-11", **shipped("2017-12-01", "2017-12-11")),
         shop.update("winter", "2017-12-13", **shipped("2017-12-01", "2017-12-13")),
