@@ -13,5 +13,5 @@
 | Fill training sequences | `packing` |
 
 An operator reads the columns that its docstring names and no others, so further columns may have
-any name. `queries` applies each operator to a folder of tables.
+any name. Ids are integers. `queries` applies each operator to a folder of tables.
 """
