@@ -10,6 +10,8 @@ from parcelscope.llm.person_names import GENDERED_ENDINGS, GIVEN_NAMES, TITLES
 SYMBOL = r"\p{L}\p{N}"
 _WORD_START, _WORD_END = rf"(?<![{SYMBOL}_])", rf"(?![{SYMBOL}_])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"[\da-fA-F]{1,4}+"
+_IBAN_COUNTRY = "AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE"
 _KEY_PREFIX = r"AKIA|gh[opsu]_|sk-"
 
 # Identifiers that can be told by their own characters, in the order in which they are tried.
@@ -19,6 +21,10 @@ IDENTIFIERS = {
         rf"@(?:[{SYMBOL}-]{{1,63}}\.){{1,8}}\p{{L}}{{2,24}}"
     ),
     "ip_address": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6_address": (
+        rf"{_HEXTET}:(?:{_HEXTET}(?::{_HEXTET}){{6}}|(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}})"
+    ),
+    "iban": rf"(?:{_IBAN_COUNTRY})\d\d ?[A-Z\d]{{4}}(?: ?\d{{4}}){{1,6}}(?: ?\d{{1,3}})?",
     "card": r"(?<!\d[.,])(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "phone": (

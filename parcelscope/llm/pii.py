@@ -1,8 +1,8 @@
 """Replacing personal data by surrogates that keep a text natural, with built-in functions only.
 
-E-mail and IP addresses, phone, card and national id numbers, secrets and names are replaced by
-others of the same kind, script and format, and names by ones of the same gender. Throughout the
-corpus, one entity has one surrogate however it is spelled, and two entities never share one.
+E-mail and IP addresses, phone, card, account and national id numbers, secrets and names are
+replaced by others of the same kind, script and format, and names by ones of the same gender.
+Throughout the corpus, an entity has one surrogate however it is spelled, and no two share one.
 """
 
 from __future__ import annotations

@@ -34,7 +34,7 @@ def proposal(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     seed = F.sha2(F.concat_ws("\n", F.lit(_derived(key, f"attempt {attempt}")), kind, entity), 256)
     extra = max(attempt - SAME_SIZE_ATTEMPTS + 1, 0)
     model = F.split(F.concat(entity, F.repeat(F.right(entity, F.lit(1)), extra)), "")
-    is_hex = (kind == "secret") & entity.rlike("^[0-9a-f]*$")
+    is_hex = kind.isin("secret", "ipv6_address") & entity.rlike("^[0-9a-f]*$")
 
     def invent(given: Column) -> Column:
         symbols = F.transform(model, lambda x, i: _symbol_like(x, i, given.seed, given.is_hex))
@@ -43,6 +43,7 @@ def proposal(kind: Column, entity: Column, key: str, attempt: int) -> Column:
             F.when(kind == "given_name", _other_given_name(entity, key))
             .when(kind == "ip_address", _address_like(entity, given.seed, same_size=not extra))
             .when(kind == "card", _card_like(entity, drawn))
+            .when(kind == "iban", _iban_like(entity, drawn))
             .otherwise(drawn)
         )
 
@@ -118,6 +119,17 @@ def _card_like(number: Column, drawn: Column) -> Column:
     return F.concat(body, check.cast("string"))
 
 
+def _iban_like(account: Column, drawn: Column) -> Column:
+    """Keep the country, and work out the check digits of the new account number."""
+
+    def fold(remainder: Column, symbol: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
+    country, number = F.left(account, F.lit(2)), F.substr(drawn, F.lit(5))
+    check = 98 - F.aggregate(F.split(F.concat(number, country, F.lit("00")), ""), F.lit(0), fold)
+    return F.concat(country, F.format_string("%02d", check), number)
+
+
 def _luhn_sum(number: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     digits = F.split(F.reverse(number), "").cast("array<int>")
