@@ -26,6 +26,9 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 # Text is worked on in portions of this size, so that the arrays derived from it stay in cache.
 PORTION_BYTES = 512 * 1024
 
+# Spark's default of 64 MB would be held outside the heap by the JVM and by Python, for each task.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 1024 * 1024
+
 _shipping_lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
@@ -40,24 +43,36 @@ def map_batches(
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     fields: str | StructType,
 ) -> DataFrame:
-    """Run `work` on each partition's batches. It yields columns by name, as `fields` lists them."""
-    ship_library(frame.sparkSession)
+    """Run `work` on each partition's batches. It yields columns by name, as `fields` lists them.
+
+    A session that has no `BATCH_SETTING` of its own is given one.
+    """
+    spark = frame.sparkSession
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     schema = (StructType.fromDDL(fields) if isinstance(fields, str) else fields).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
 
-def map_texts(frame: DataFrame, work: Callable[[list[bytes]], Columns], fields: str) -> DataFrame:
+def map_texts(
+    frame: DataFrame,
+    work: Callable[[list[bytes]], Columns],
+    fields: str,
+    portion_bytes: int = PORTION_BYTES,
+) -> DataFrame:
     """Replace the column `text` by the `fields` that `work` computes for each of some texts."""
     carried = frame.drop("text").schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for portion in text_portions(batches):
+        for portion in text_portions(batches, portion_bytes):
             kept = {name: portion[name] for name in carried.names}
             yield {**kept, **work(portion["text"].to_pylist())}
 
