@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm.differencing import fill_windows
-from parcelscope.llm.tasks import Columns, map_batches, map_groups, map_texts, values
+from parcelscope.llm.tasks import BATCH_BYTES, Columns, map_batches, map_groups, map_texts, values
 from parcelscope.llm.tokenization import ID_BYTES, id_bytes, load_encoder
 
 # A pool gets about this many documents or bytes of text, whichever is less.
@@ -54,6 +54,7 @@ def pack_documents(
             docs.select(F.col("doc_id").cast("long"), "text"),
             tokenize,
             "doc_tokens long, pieces array<binary>",
+            portion_bytes=BATCH_BYTES,
         )
         .select("doc_id", "doc_tokens", F.posexplode("pieces").alias("number", "ids"))
         .select(
@@ -100,7 +101,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
 
 def _tokenize(texts: list[bytes], path: str, end_id: int, capacity: int) -> Columns:
     encode, end, step = load_encoder(path), id_bytes([end_id]), capacity * ID_BYTES
-    encoded = [encode(text) + end for text in texts]
+    encoded = [ids + end for ids in encode(texts)]
     return {
         "doc_tokens": [len(ids) // ID_BYTES for ids in encoded],
         "pieces": [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded],

@@ -7,12 +7,16 @@ import os
 import string
 import struct
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 170_000
 
 # The text preparation of word-level BPE vocabularies. Under it no token spans white space, or the
 # step from a letter to punctuation, so words can be encoded one by one with the same result.
@@ -48,14 +52,14 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def load_encoder(path: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its `id_bytes`, kept for the life of the worker."""
+def load_encoder(path: str) -> Callable[[Sequence[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to their `id_bytes`, kept for the life of the worker."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _is_word_level(tokenizer):
         return WordEncoder(tokenizer).encode
-    return lambda text: _encode(tokenizer, text.decode(errors="replace"))
+    return lambda texts: [_encode(tokenizer, text.decode(errors="replace")) for text in texts]
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> bytes:
@@ -75,31 +79,40 @@ def _is_word_level(tokenizer: Tokenizer) -> bool:
     )
 
 
-class WordEncoder(dict):
-    """Encodes a text word by word and remembers the words, since nearly all of them recur."""
+class WordEncoder:
+    """Encodes texts word by word and remembers the words that recur."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
+        self._remembered: dict[bytes, bytes] = {}
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         normalize = tokenizer.normalizer.normalize_str
         pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
         self._prepared = {ord(x): pre_tokenize(normalize(x))[0][0] for x in PLAIN_LETTERS}
         self._is_plain = frozenset(PLAIN_LETTERS).issuperset
-
-    def encode(self, text: bytes) -> bytes:
-        """The `id_bytes` of a UTF-8 text."""
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
+        self._punctuation = lru_cache(maxsize=4096)(partial(_encode, tokenizer))
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The `id_bytes` of UTF-8 texts. Only their distinct words pass through Python."""
+        unvalidated = pa.array(texts, pa.large_binary()).view(pa.large_string())
+        split = pc.ascii_split_whitespace(unvalidated)
+        words = split.flatten().view(pa.large_binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = list(map(self._ids_of, distinct))
+        recurring = np.flatnonzero(np.bincount(words.indices.to_numpy()) > 1).tolist()
+        if len(self._remembered) + len(recurring) > REMEMBERED_WORDS:
+            self._remembered.clear()
+        self._remembered.update((distinct[word], encoded[word]) for word in recurring)
+        _, offsets, ids = pa.array(encoded, pa.large_binary()).take(words.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()]
+        return [ids[start:end].to_pybytes() for start, end in pairwise(bounds.tolist())]
+
+    def _ids_of(self, word: bytes) -> bytes:
+        if (ids := self._remembered.get(word)) is not None:
+            return ids
         text = word.decode(errors="replace")
         stem = text.rstrip(string.punctuation)
         if not (stem and self._is_plain(stem)):
-            ids = _encode(self._tokenizer, text)
-        elif stem != text:
-            ids = self[stem.encode()] + self[text[len(stem) :].encode()]
-        else:
-            ids = id_bytes([token.id for token in self._merge(stem.translate(self._prepared))])
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+            return _encode(self._tokenizer, text)
+        if stem != text:
+            return self._ids_of(stem.encode()) + self._punctuation(text[len(stem) :])
+        return id_bytes([token.id for token in self._merge(stem.translate(self._prepared))])

@@ -3,7 +3,6 @@
 import random
 from collections import defaultdict
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,9 +26,13 @@ def vocabulary():
 def test_encoder_gives_the_tokenizer_s_own_ids(name):
     pick, plain = random.Random(0), Tokenizer.from_file(tokenizer_file(name))
     encode = load_encoder(tokenizer_file(name))
-    for _ in range(2000):
-        text = "".join(pick.choice(pick.choice([TRICKY, PLAIN_LETTERS])) for _ in range(12))
-        assert encode(text.encode()) == id_bytes(plain.encode(text, add_special_tokens=False).ids)
+    texts = [
+        "".join(pick.choice(pick.choice([TRICKY, PLAIN_LETTERS])) for _ in range(number % 20))
+        for number in range(3000)
+    ]
+    expected = [id_bytes(plain.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert encode([text.encode() for text in texts]) == expected
+    assert encode([b""]) == [b""]
 
 
 def test_differencing_gives_the_textbook_partitions():
