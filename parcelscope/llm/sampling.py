@@ -1,12 +1,14 @@
-"""Drawing the bounded samples on which models are fitted."""
+"""Drawing the bounded samples and vocabularies on which models are fitted."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from parcelscope.operators.staging import stage
+
 _LOTS = 1 << 40
 
 
@@ -17,3 +19,15 @@ def hash_sample(frame: DataFrame, keys: Sequence[str], size: int, total: int) ->
     """
     lot = F.pmod(F.xxhash64(*keys), F.lit(_LOTS))
     return frame.where(lot < _LOTS * min(size, total) // max(total, 1)).dropDuplicates(list(keys))
+
+
+def most_frequent(counts: DataFrame, size: int) -> list[Row]:
+    """At most `size` rows with the highest `n`. Rows that tie are all in or all out.
+
+    The cut comes from the few distinct counts. A sort with a limit would collect `size` rows from
+    every partition.
+    """
+    counts = stage(counts)
+    reached = F.sum("count").over(Window.orderBy(F.desc("n")))
+    fitting = counts.groupBy("n").count().withColumn("fits", reached <= size).where("fits")
+    return counts.where(F.col("n") >= fitting.agg(F.min("n")).scalar()).collect()

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelscope.llm.sampling import most_frequent
 from parcelscope.llm.tasks import Columns, map_batches, text_portions, utf8
 from parcelscope.llm.words import LETTERS
 
@@ -55,15 +56,13 @@ def count_unigrams(
 ) -> Unigrams:
     """Count the words of every `text`, and keep the most frequent ones and those `listed`."""
     lowered = texts.select(F.lower("text").alias("text")).select(utf8("text").alias("text"))
-    frequent = (
+    counts = (
         map_batches(lowered, _count_words, "word string, n long")
         .where(F.length("word").between(1, LONGEST_WORD))
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(vocabulary_size)
-        .collect()
     )
+    frequent = most_frequent(counts, vocabulary_size)
     total = sum(n for _, n in frequent)
     shares = {word: n / total for word, n in frequent}
     shares |= {word: max(shares.get(word, 0), LISTED_WORD_SHARE) for word in listed}

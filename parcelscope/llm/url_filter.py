@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelscope.llm.markup import host_of, path_of
+from parcelscope.llm.sampling import most_frequent
 from parcelscope.llm.segmentation import Unigrams
 from parcelscope.llm.tasks import Columns, columns_of, map_batches
 from parcelscope.operators.staging import stage
@@ -100,16 +101,10 @@ def train_url_classifier(
     examples = stage(tokenized.select(F.coalesce("ruling", by_words).alias("ruling"), "tokens"))
     counts = [F.count_if(F.col("ruling") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
     allowed, blocked = examples.agg(*counts).first()
-    frequent = (
-        examples.select("ruling", F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .agg(*counts)
-        .orderBy((F.col(ALLOW) + F.col(BLOCK)).desc(), "token")
-        .limit(vocabulary_size)
-        .collect()
-    )
+    by_token = examples.select("ruling", F.explode("tokens").alias("token")).groupBy("token")
+    frequent = most_frequent(by_token.agg(*counts, F.count("*").alias("n")), vocabulary_size)
     # The empty token stands for all that were not seen, and never occurs in an address.
-    tallies = {"": [1.0, 1.0]} | {token: [good + 1.0, bad + 1.0] for token, good, bad in frequent}
+    tallies = {"": [1.0, 1.0]} | {x.token: [x[ALLOW] + 1.0, x[BLOCK] + 1.0] for x in frequent}
     all_good, all_bad = map(sum, zip(*tallies.values()))
     for token in unwanted:
         tallies.setdefault(token, [1.0, 1.0])[1] += UNWANTED_WORD_COUNT

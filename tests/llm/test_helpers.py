@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from parcelscope.llm.components import connected_components
 from parcelscope.llm.groups import TILE, deal_into_tiles, tile_pairs
-from parcelscope.llm.sampling import hash_sample
+from parcelscope.llm.sampling import hash_sample, most_frequent
 from parcelscope.llm.tasks import map_groups, values
 from parcelscope.llm.words import LETTERS_AND_DIGITS, NOT_WHITESPACE, Words
 from tests import support
@@ -73,3 +73,9 @@ def test_a_sample_has_about_its_size_under_any_partitioning(spark):
         for parts in (1, 7)
     ]
     assert drawn[0] == drawn[1] and 430 < len(drawn[0]) < 570
+
+
+def test_a_vocabulary_stops_before_a_tie_that_would_overfill_it(spark):
+    counts = table(spark, zip("abcde", [9, 5, 2, 2, 1]), "word string, n long")
+    kept = {size: sorted(row.word for row in most_frequent(counts, size)) for size in (0, 3, 4)}
+    assert kept == {0: [], 3: [*"ab"], 4: [*"abcd"]}
