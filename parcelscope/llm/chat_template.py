@@ -78,9 +78,15 @@ class ChatTemplate:
 
     def read_trained_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The unescaped text under each span of the loss mask."""
-        return F.transform(
-            loss_spans, lambda at: self.unescape(F.substring(formatted, at.start + 1, at.length))
-        )
+
+        def under(wide: Column, span: Column) -> Column:
+            # The character before comes along, lest a leading U+FEFF pass for a byte order mark.
+            part = F.substring(wide, 4 * span.start - 3, 4 * span.length + 4)
+            return self.unescape(F.substr(F.decode(part, "UTF-32"), F.lit(2)))
+
+        # At a fixed width, a span is found without counting all the characters before it.
+        once = F.array(F.encode(formatted, "UTF-32"))
+        return F.transform(once, lambda wide: F.transform(loss_spans, lambda x: under(wide, x)))[0]
 
     @property
     def _openings(self) -> list[str]:
@@ -102,7 +108,8 @@ def format_reply_trees(
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     opening, closing = F.col("enclosure")[0], F.col("enclosure")[1]
-    written = F.sum(F.length("turn")).over(Window.partitionBy(*BRANCH).orderBy("position"))
+    so_far = Window.partitionBy("conv_id", "branch_rank").orderBy("position")
+    written = F.sum(F.length("turn")).over(so_far)
     length = F.length("text").cast("long")
     start = len(template.begin) + written - F.length(closing) - length
     span = F.struct(start.alias("start"), length.alias("length"))

@@ -13,6 +13,7 @@ MESSAGES = "conv_id long, message_id long, parent_id long, role string, text str
 TURNS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[ROLE]", "[SAYS]", "[/ROLE]", "[", "<"]
 FRAGMENTS += ["&", "&#60;", "&#38;", "#91;", "INST]", "/s>", "\n", "\\", "$1", "📦", " hi "]
+FRAGMENTS += ["\N{BYTE ORDER MARK}"]
 
 
 def paths_of(frame):
