@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import record
 from parcelscope.llm.groups import with_group_minimum
-from parcelscope.operators.staging import stage
+from parcelscope.llm.steps import settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,13 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     that is the smallest of its component has no row. Links to null or to oneself are ignored.
     """
     first, second = links.columns
-    edges = stage(
+    edges = settle(
         links.where(F.col(first) != F.col(second))
         .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = settle(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("parent", "component")
 
 

@@ -26,6 +26,7 @@ from parcelscope.llm.components import connected_components, with_component
 from parcelscope.llm.groups import TILE, deal_into_tiles, tile_pairs
 from parcelscope.llm.prefix_filter import rare_shingle_buckets
 from parcelscope.llm.shingles import MINIMUM_BYTES, SKETCH_FIELDS, MinHash
+from parcelscope.llm.steps import settle
 from parcelscope.llm.tasks import (
     Columns,
     columns_of,
@@ -36,7 +37,7 @@ from parcelscope.llm.tasks import (
     utf8,
     values,
 )
-from parcelscope.operators.staging import broadcast_if_small, stage
+from parcelscope.operators.staging import broadcast_if_small
 
 # A bucket is crowded if tiling would copy each of its rows more often than this.
 CROWDED_BLOCKS = 8
@@ -57,8 +58,8 @@ def near_duplicate_groups(
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), utf8("text").alias("text")
     )
-    sketches = stage(map_texts(texts, minhash.sketch, SKETCH_FIELDS))
-    originals = stage(
+    sketches = settle(map_texts(texts, minhash.sketch, SKETCH_FIELDS))
+    originals = settle(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("set_digest")
         .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
@@ -113,16 +114,16 @@ def _shared_buckets(originals: DataFrame, minhash: MinHash) -> DataFrame:
         "doc_id",
     )
     # Staged, so that adaptive execution can split a crowded bucket in the join.
-    buckets = stage(
+    buckets = settle(
         banded.groupBy("bucket")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    return stage(banded.join(buckets, "bucket"))
+    return settle(banded.join(buckets, "bucket"))
 
 
 def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    return stage(texts.join(broadcast_if_small(ids.distinct()), "doc_id", "left_semi").distinct())
+    return settle(texts.join(broadcast_if_small(ids.distinct()), "doc_id", "left_semi").distinct())
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -147,7 +148,7 @@ def _links_to_leaders(
 
     fields = "doc_id long, leader long"
     pairs = members.where(F.col("doc_id") != F.col("leader")).select("doc_id", "leader").distinct()
-    likely = stage(map_batches(_with_both(pairs, signatures, "signature"), screen, fields))
+    likely = settle(map_batches(_with_both(pairs, signatures, "signature"), screen, fields))
     needed = _texts_of(texts, likely.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")))
     return map_batches(_with_both(likely, needed, "text"), confirm, fields)
 
@@ -157,7 +158,7 @@ def _links_across_components(
 ) -> DataFrame:
     # A bucket's leader has met all its members already.
     members = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("leader")))
-    rows = stage(_undecided(members.withColumn("anchors", F.lit(True))))
+    rows = settle(_undecided(members.withColumn("anchors", F.lit(True))))
     is_crowded = F.col("active_rows") > CROWDED_BLOCKS * block_rows
     if not rows.where(is_crowded).isEmpty():
         crowd = rows.where(is_crowded).select("doc_id", "component").distinct()
@@ -165,7 +166,7 @@ def _links_across_components(
         rows = rows.where(~is_crowded).union(_undecided(finer.join(crowd, "doc_id")))
     keys = ["bucket", *TILE]
     tiles = deal_into_tiles(rows.join(signatures, "doc_id"), ["doc_id"], block_rows)
-    likely = stage(map_groups(tiles, keys, partial(_screen_tile, minhash=minhash), tiles.schema))
+    likely = settle(map_groups(tiles, keys, partial(_screen_tile, minhash=minhash), tiles.schema))
     return map_groups(
         likely.join(_texts_of(texts, likely.select("doc_id")), "doc_id"),
         keys,
@@ -180,8 +181,8 @@ def _undecided(members: DataFrame) -> DataFrame:
     Such a link has an end that `anchors`, and an end outside the bucket's largest component. The
     smaller of these two sets is made active.
     """
-    members = stage(members.select("bucket", "doc_id", "component", "anchors"))
-    buckets = stage(
+    members = settle(members.select("bucket", "doc_id", "component", "anchors"))
+    buckets = settle(
         members.groupBy("bucket", "component")
         .agg(F.count("*").alias("rows"), F.count_if("anchors").alias("anchoring"))
         .groupBy("bucket")
