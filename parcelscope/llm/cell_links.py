@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from parcelscope.llm.groups import TILE, deal_into_tiles, tile_pairs
 from parcelscope.llm.multi_index import scaled_rows
 from parcelscope.llm.tasks import Columns, map_groups, values
-from parcelscope.operators.staging import broadcast_if_small, stage
+from parcelscope.operators.staging import broadcast_if_small
 
 CELL = ["scope", "cell"]
 ROUNDING = 1e-9
@@ -33,7 +33,7 @@ def links_within_cells(visits: DataFrame, threshold: float, block_rows: int) ->
     """
     marked = _with_core(visits, threshold, block_rows)
     resident, core, by_core = F.col("resident"), F.col("core"), F.col("by_core")
-    cells = stage(
+    cells = broadcast_if_small(
         marked.groupBy(*CELL).agg(
             (F.count_if(~core) < F.count_if(resident)).alias("by_core"),
             F.least(F.count_if(~core), F.count_if(resident)).alias("active_rows"),
