@@ -7,13 +7,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 INTERCEPT = "intercept"
-TOLERANCE = 1e-13
+NEWTON_STEPS = 25
+TOLERANCE = 1e-9
 
 # A mean loss this close to zero means that the features separate the labels.
 SEPARATION_LOSS = 1e-6
@@ -28,15 +30,27 @@ def fit_logistic(
 ) -> dict[str, float]:
     """The intercept and the log-odds per unit of each feature. Both labels must occur.
 
-    `ridge` penalises the standardised coefficients. A fit that needs more than `max_steps` is an
-    error. Separable labels have no finite best fit, which a warning says.
+    `ridge` penalises the standardised coefficients. Without it they are results in their own
+    right, and Newton's method finds them to full precision. Where it overshoots, a line search
+    takes over, and it is an error if that needs more than `max_steps`. Separable labels have no
+    finite best fit, which a warning says.
     """
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    solver = LogisticRegression(labelCol=label, regParam=ridge, maxIter=max_steps, tol=TOLERANCE)
-    model = solver.fit(examples)
-    if model.summary.totalIterations >= max_steps:
-        raise NotConvergedError(f"the model of {label} did not converge in {max_steps} steps")
-    if model.summary.objectiveHistory[-1] < SEPARATION_LOSS:
+    loss, steps = None, min(NEWTON_STEPS, max_steps)
+    if not ridge:
+        model = GeneralizedLinearRegression(
+            labelCol=label, family="binomial", maxIter=steps, tol=TOLERANCE
+        ).fit(examples)
+        if model.summary.numIterations < steps:
+            loss = model.summary.deviance / (2 * model.summary.numInstances)
+    if loss is None:
+        model = LogisticRegression(
+            labelCol=label, regParam=ridge, maxIter=max_steps, tol=TOLERANCE
+        ).fit(examples)
+        if model.summary.totalIterations >= max_steps:
+            raise NotConvergedError(f"the model of {label} did not converge in {max_steps} steps")
+        loss = model.summary.objectiveHistory[-1]
+    if loss < SEPARATION_LOSS:
         log.warning("the features separate %s, so only the coefficients' signs have meaning", label)
     slopes = model.coefficients.toArray().tolist()
     return {INTERCEPT: model.intercept, **dict(zip(features, slopes, strict=True))}
