@@ -27,10 +27,14 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return keyed.join(keys, "row_key", "left_anti").select("row.*")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Add the least `value` of each row's group, with every group salted over all partitions."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(shuffle_partitions(rows))))
     salted = salted.repartition(key, "_salt")
     minima = (
         salted.groupBy(key, "_salt")

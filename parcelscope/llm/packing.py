@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.llm.differencing import fill_windows
+from parcelscope.llm.groups import shuffle_partitions
 from parcelscope.llm.tasks import BATCH_BYTES, Columns, map_batches, map_groups, map_texts, values
 from parcelscope.llm.tokenization import ID_BYTES, id_bytes, load_encoder
+from parcelscope.operators.staging import broadcast_if_small
 
 # A pool gets about this many documents or bytes of text, whichever is less.
 POOL_DOCUMENTS = 512
@@ -46,19 +48,20 @@ def pack_documents(
     A null or empty text is `end_id` alone. Every row is packed, also a repeated one or one with a
     null id. Equal lengths are placed in the order of their ids. No rows give no pieces.
     """
-    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     pools = max(1, -(-rows // POOL_DOCUMENTS), -(-(size or 0) // POOL_BYTES))
     tokenize = partial(_tokenize, path=tokenizer_path, end_id=end_id, capacity=capacity)
     pieces = (
         map_texts(
-            docs.select(F.col("doc_id").cast("long"), "text"),
+            _with_identity(texts),
             tokenize,
             "doc_tokens long, pieces array<binary>",
             portion_bytes=BATCH_BYTES,
         )
-        .select("doc_id", "doc_tokens", F.posexplode("pieces").alias("number", "ids"))
+        .select("doc_id", "identity", "doc_tokens", F.posexplode("pieces").alias("number", "ids"))
         .select(
-            F.pmod(F.xxhash64("doc_id", "number", "doc_tokens"), F.lit(pools)).alias("pool"),
+            F.pmod(F.xxhash64("identity", "number"), F.lit(pools)).alias("pool"),
             "doc_id",
             (F.col("number").cast("long") * capacity).alias("start"),
             "doc_tokens",
@@ -99,6 +102,32 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
 
 
+def _with_identity(texts: DataFrame) -> DataFrame:
+    """Give each row an `identity` to be dealt by, so that rows of one id do not crowd a pool.
+
+    Equal rows are counted and then written out again with a number each. Unlike a row's position,
+    that number is the same when a lost task is run again.
+    """
+    counts = texts.groupBy(F.col("doc_id").alias("repeated_id")).count()
+    repeated = broadcast_if_small(counts.where(F.col("count") > 1).select("repeated_id"))
+    identified = texts.withColumn("identity", F.xxhash64("doc_id"))
+    if repeated.isEmpty():
+        return identified
+    is_repeated = F.col("doc_id").eqNullSafe(F.col("repeated_id"))
+    block_starts = F.sequence(F.lit(1), "count", F.lit(POOL_DOCUMENTS))
+    block = F.sequence("first", F.least(F.col("first") + POOL_DOCUMENTS - 1, "count"))
+    numbered = (
+        texts.join(repeated, is_repeated, "left_semi")
+        .groupBy("doc_id", "text")
+        .count()
+        .withColumn("first", F.explode(block_starts))
+        .repartition(shuffle_partitions(texts), F.xxhash64("doc_id", "text", "first"))
+        .withColumn("copy", F.explode(block))
+        .select("doc_id", "text", F.xxhash64("doc_id", "text", "copy").alias("identity"))
+    )
+    return identified.join(repeated, is_repeated, "left_anti").union(numbered)
+
+
 def _tokenize(texts: list[bytes], path: str, end_id: int, capacity: int) -> Columns:
     encode, end, step = load_encoder(path), id_bytes([end_id]), capacity * ID_BYTES
     encoded = [ids + end for ids in encode(texts)]

@@ -1,7 +1,7 @@
 """Tokenizing, differencing and packing."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from parcelscope.llm.differencing import balanced_windows, fill_windows
-from parcelscope.llm.packing import assemble_sequences, pack_documents
+from parcelscope.llm.packing import POOL_DOCUMENTS, assemble_sequences, pack_documents
 from parcelscope.llm.tokenization import PLAIN_LETTERS, id_bytes, load_encoder, tokenizer_file
 from tests.llm.support import DOCS, prose, table
 
@@ -92,5 +92,15 @@ def test_repeated_rows_are_packed_and_a_power_of_two_is_not_padded(
     assert (len(sequence.piece_offsets), len(sequence.input_ids)) == (2, padded_to)
 
 
+def test_rows_that_share_an_id_spread_over_all_pools(spark, vocabulary):
+    rows = [(0, "a a")] * 2049 + [(None, None)] * 1024 + [(None, "a")]
+    rows += [(number, "a") for number in range(1, 1000)]
+    pieces = pack_documents(table(spark, rows, DOCS), vocabulary, end_id=1).collect()
+    expected = Counter((number, len((text or "").split()) + 1) for number, text in rows)
+    assert Counter((piece.doc_id, piece.doc_tokens) for piece in pieces) == expected
+    pools = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert max(pools.values()) < 1.25 * POOL_DOCUMENTS
+
+
 def test_no_documents_give_no_pieces(spark, vocabulary):
     assert pack_documents(table(spark, [], DOCS), vocabulary, end_id=1).collect() == []
