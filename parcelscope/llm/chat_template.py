@@ -106,22 +106,44 @@ def format_reply_trees(
     start (from 0) and length in code points of each text of the trained role. A null role or text
     is written as empty, and no text is cut. `best_branches` tells what becomes of other odd rows.
     """
+    whole = best_branches(messages, per_tree).withColumn("part", F.lit(0))
+    return _formatted_parts(whole, template).drop("part")
+
+
+def format_in_parts(
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    per_tree: int = 1,
+    part_turns: int = 256,
+) -> DataFrame:
+    """`format_reply_trees` for paths of any length: a row for every `part_turns` turns.
+
+    Joined in the order of `part`, from 0, the texts are the whole conversation. Each part holds
+    whole turns and counts its `loss_spans` from its own start, so no task sees more than a part.
+    """
+    if part_turns < 1:
+        raise ValueError(f"a part holds at least one turn, not {part_turns}")
+    part = F.call_function("div", F.col("position"), F.lit(part_turns))
+    return _formatted_parts(best_branches(messages, per_tree).withColumn("part", part), template)
+
+
+def _formatted_parts(paths: DataFrame, template: ChatTemplate) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    begin = F.when(F.col("part") == 0, template.begin).otherwise("")
     opening, closing = F.col("enclosure")[0], F.col("enclosure")[1]
-    so_far = Window.partitionBy("conv_id", "branch_rank").orderBy("position")
+    so_far = Window.partitionBy("conv_id", "branch_rank", "part").orderBy("position")
     written = F.sum(F.length("turn")).over(so_far)
     length = F.length("text").cast("long")
-    start = len(template.begin) + written - F.length(closing) - length
+    start = F.length(begin) + written - F.length(closing) - length
     span = F.struct(start.alias("start"), length.alias("length"))
     turns = F.array_sort(F.collect_list(F.struct("position", "turn")))["turn"]
     return (
-        best_branches(messages, per_tree)
-        .withColumns({"enclosure": template.enclosure(role), "text": template.escape(text)})
+        paths.withColumns({"enclosure": template.enclosure(role), "text": template.escape(text)})
         .withColumn("turn", F.concat(opening, "text", closing))
         .withColumn("span", F.when(role == template.trained_role, span))
-        .groupBy(*BRANCH)
+        .groupBy(*BRANCH, "part")
         .agg(
-            F.concat(F.lit(template.begin), F.array_join(turns, "")).alias("formatted"),
+            F.concat(begin, F.array_join(turns, "")).alias("formatted"),
             F.array_sort(F.collect_list("span")).alias("loss_spans"),
         )
     )

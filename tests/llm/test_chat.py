@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from parcelscope.llm.chat_template import ChatTemplate, format_reply_trees
+from parcelscope.llm.chat_template import ChatTemplate, format_in_parts, format_reply_trees
 from parcelscope.llm.reply_trees import best_branches, chain_turns
 from tests.llm.support import table
 
@@ -80,6 +80,19 @@ def test_any_turns_read_back_exactly(spark):
         assert trained == [text for role, text in logs[conv_id] if role == "assistant"]
 
 
+def test_parts_add_up_to_the_conversation_and_mask_their_own_replies(spark):
+    rows = [(1, turn, ["user", "assistant"][turn % 2], f"📦{turn}") for turn in range(7)]
+    parts = format_in_parts(chain_turns(table(spark, rows, TURNS)), part_turns=3)
+    found = parts.orderBy("part").collect()
+    assert [part.formatted for part in found] == [
+        "<s>[INST]📦0[/INST][REPLY]📦1</s>[INST]📦2[/INST]",
+        "[REPLY]📦3</s>[INST]📦4[/INST][REPLY]📦5</s>",
+        "[INST]📦6[/INST]",
+    ]
+    trained = [[x.formatted[at : at + size] for at, size in x.loss_spans] for x in found]
+    assert trained == [["📦1"], ["📦3", "📦5"], []]
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_reply_trees(table(spark, [], MESSAGES)).collect() == []
 
