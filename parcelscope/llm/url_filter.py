@@ -21,7 +21,7 @@ from parcelscope.llm.markup import host_of, path_of
 from parcelscope.llm.sampling import most_frequent
 from parcelscope.llm.segmentation import Unigrams
 from parcelscope.llm.tasks import Columns, columns_of, map_batches
-from parcelscope.operators.staging import stage
+from parcelscope.operators.staging import broadcast_if_small, stage
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -60,11 +60,17 @@ class UrlClassifier:
     weights: Mapping[str, float]
 
 
-def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def apply_rules(pages: DataFrame, rules: Sequence[Rule] | DataFrame) -> DataFrame:
     """Give `pages` (page_id, url) their host and path, and the `rule` and `ruling` that fit.
 
     The rule with the longest host and path wins, then that with the longer host, then a block.
+    A list of rules becomes one expression. A blocklist of any size can be given as a table
+    (verdict, host, path), in which a null path is empty and a row without host or verdict is void.
     """
+    addresses = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
+    if isinstance(rules, DataFrame):
+        ruled = addresses.join(_winning_rules(addresses, rules), ["host", "path"], "left")
+        return ruled.select(*addresses.columns, "rule", "ruling")
     host, path = F.col("host"), F.col("path")
     ranked = sorted(
         rules, key=lambda x: (len(x.host + x.path), len(x.host), x.verdict), reverse=True
@@ -77,9 +83,34 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in ranked
     ]
     first = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-    return pages.select(
-        "page_id", host_of("url").alias("host"), path_of("url").alias("path")
-    ).withColumns({"rule": first[0], "ruling": first[1]})
+    return addresses.withColumns({"rule": first[0], "ruling": first[1]})
+
+
+def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The `rule` and `ruling` of each distinct host and path that a row of `rules` fits.
+
+    A path is cut at each length that its domain's rules have and then looked up by equality, so
+    the pages of a large site never meet all of that site's rules.
+    """
+    known = broadcast_if_small(
+        rules.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
+        .groupBy(F.col("host").alias("domain"), F.coalesce("path", F.lit("")).alias("start"))
+        .agg(F.max("verdict").alias("ruling"))
+    )
+    cuts = broadcast_if_small(known.select("domain", F.length("start").alias("cut")).distinct())
+    most_labels = known.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    domains = [F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1)]
+    precedence = F.struct(F.length("rule"), F.length("domain"), "ruling", "rule")
+    return broadcast_if_small(
+        addresses.withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
+        .join(cuts, "domain")
+        .withColumn("start", F.left("path", "cut"))
+        .join(known, ["domain", "start"])
+        .withColumn("rule", F.concat("domain", "start"))
+        .groupBy("host", "path")
+        .agg(F.max(precedence).alias("winner"))
+        .select("host", "path", "winner.rule", "winner.ruling")
+    )
 
 
 def train_url_classifier(
@@ -116,7 +147,9 @@ def train_url_classifier(
     return UrlClassifier(unigrams, math.log((blocked + 1) / (allowed + 1)), weights)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], classifier: UrlClassifier) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule] | DataFrame, classifier: UrlClassifier
+) -> DataFrame:
     """Per row of `pages` (page_id, url): host, path, rule, verdict, block_probability and tokens.
 
     The verdict is the rule's, or without one the classifier's, which allows at even odds. A url

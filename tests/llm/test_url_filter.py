@@ -15,14 +15,18 @@ from parcelscope.llm.segmentation import (
 )
 from parcelscope.llm.url_filter import (
     UNWANTED_WORDS,
+    Rule,
     apply_rules,
     judge_urls,
     train_url_classifier,
 )
+from parcelscope.operators.staging import BROADCAST_LIMIT_SETTING
 from tests.llm.support import table
+from tests.support import settings
 
 PAGES = "page_id long, url string"
 LABELLED = "host string, path string, ruling string"
+RULES = "verdict string, host string, path string"
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +99,23 @@ def test_words_that_go_with_unwanted_ones_are_learnt(spark, unigrams):
     pages = table(spark, enumerate(["x://cheaploans", "x://thegarden"]), PAGES)
     verdicts = judge_urls(pages, [], classifier).select("page_id", "verdict")
     assert dict(verdicts.collect()) == {0: "block", 1: "allow"}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_a_table_of_rules_decides_as_their_list_does(spark, broadcast_limit):
+    pick = random.Random(1)
+
+    def address(labels, letters):
+        host = ".".join(pick.choices(["a", "b", "ab"], k=pick.randint(1, labels)))
+        return host, "/" + "".join(pick.choices("xy", k=pick.randint(0, letters)))
+
+    rows = [(pick.choice(["allow", "block"]), *address(2, 3)) for _ in range(25)]
+    rows += [("allow", "a.a", "/"), ("block", "a.a", "/"), ("block", "b.b.b", "")]
+    odd = [("block", "b.b.b", None), ("block", None, "/"), (None, "a", "/"), ("maybe", "b", "/")]
+    urls = [*enumerate("x://" + "".join(address(4, 4)) for _ in range(400)), (-1, None)] * 2
+    pages = table(spark, urls, PAGES, clashing=True)
+    expected = sorted(apply_rules(pages, [Rule(*row) for row in rows]).collect())
+    assert {row.ruling for row in expected} == {"allow", "block", None}
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        assert sorted(apply_rules(pages, table(spark, rows + odd, RULES)).collect()) == expected
+        assert {row.rule for row in apply_rules(pages, table(spark, [], RULES)).collect()} == {None}
