@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelscope.llm.birth_dates import BIRTH_DATE, read_date
 from parcelscope.llm.person_names import GENDERED_ENDINGS, GIVEN_NAMES, TITLES
 
 SYMBOL = r"\p{L}\p{N}"
@@ -13,6 +14,10 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[\da-fA-F]{1,4}+"
 _IBAN_COUNTRY = "AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE"
 _KEY_PREFIX = r"AKIA|gh[opsu]_|sk-"
+# The words for a street that follow its name, and those that precede it.
+_STREET_AFTER = "Avenue|Boulevard|Drive|Lane|Road|Square|Street|Terrace"
+_STREET_BEFORE = "Avenida|Calle|Paseo|Rua"
+_STREET_NAME = r"(?:\p{Lu}\p{Ll}{1,30}+ ){1,3}"
 
 # Identifiers that can be told by their own characters, in the order in which they are tried.
 IDENTIFIERS = {
@@ -24,6 +29,7 @@ IDENTIFIERS = {
     "ipv6_address": (
         rf"{_HEXTET}:(?:{_HEXTET}(?::{_HEXTET}){{6}}|(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}})"
     ),
+    "mac_address": r"[\da-fA-F]{2}(?::[\da-fA-F]{2}){5}",
     "iban": rf"(?:{_IBAN_COUNTRY})\d\d ?[A-Z\d]{{4}}(?: ?\d{{4}}){{1,6}}(?: ?\d{{1,3}})?",
     "card": r"(?<!\d[.,])(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "national_id": r"\d{3}-\d{2}-\d{4}",
@@ -31,6 +37,10 @@ IDENTIFIERS = {
         r"(?:\+1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,10}"
     ),
+    "street_address": (
+        rf"[1-9]\d{{0,4}}+ {_STREET_NAME}(?:{_STREET_AFTER})"
+        rf"|(?:{_STREET_BEFORE}) {_STREET_NAME}[1-9]\d{{0,4}}+"
+    ),
     "secret": rf"AKIA[A-Z\d]{{16}}|(?:{_KEY_PREFIX})(?=[A-Za-z_-]{{0,64}}+\d)[\w-]{{16,}}+",
 }
 # A long value with a digit that is assigned to one of these names is a secret too.
@@ -57,7 +67,7 @@ def name_words(text: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """A pattern for all identifiers, and for a text's `name_words` wherever they recur in it."""
-    identifiers = "|".join([*IDENTIFIERS.values(), _ASSIGNED_SECRET])
+    identifiers = "|".join([*IDENTIFIERS.values(), _ASSIGNED_SECRET, BIRTH_DATE])
     choices = F.concat_ws("|", F.lit(identifiers), names)
     return F.concat(F.lit(f"{_WORD_START}(?:"), choices, F.lit(f"){_WORD_END}"))
 
@@ -66,24 +76,26 @@ def kind_of(mention: Column) -> Column:
     """What a match of `mention_pattern` is."""
     patterns = {**IDENTIFIERS, "given_name": _GIVEN, "surname": _NAME}
     kinds = [F.when(mention.rlike(f"^(?:{x})$"), kind) for kind, x in patterns.items()]
-    return F.coalesce(*kinds, F.lit("secret"))
+    return F.coalesce(*kinds, F.when(read_date(mention).isNull(), "secret"), F.lit("birth_date"))
 
 
 def kept_head(mention: Column, kind: Column) -> Column:
-    """The start that identifies nobody: a country code, or the prefix that marks a key's issuer."""
+    """The start that identifies nobody: a country code, a key's issuer or a word for street."""
     return (
         F.when(kind == "phone", F.regexp_extract(mention, r"^\+(?:\d{1,3}(?!\d)|[17]|\d\d)", 0))
         .when(kind == "secret", F.regexp_extract(mention, f"^(?:{_KEY_PREFIX})", 0))
+        .when(kind == "street_address", F.regexp_extract(mention, f"^(?:{_STREET_BEFORE}) ", 0))
         .otherwise("")
     )
 
 
 def kept_tail(mention: Column, kind: Column) -> Column:
-    """The end that identifies nobody: a top-level domain, or the gender ending of a surname."""
+    """The end that identifies nobody: a top-level domain, a gender ending or a word for street."""
     endings = f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$"
     return (
         F.when(kind == "email", F.regexp_extract(mention, r"\.[^.]+$", 0))
         .when(kind == "surname", F.regexp_extract(mention, endings, 0))
+        .when(kind == "street_address", F.regexp_extract(mention, f" (?:{_STREET_AFTER})$", 0))
         .otherwise("")
     )
 
@@ -91,4 +103,8 @@ def kept_tail(mention: Column, kind: Column) -> Column:
 def entity_of(core: Column, kind: Column) -> Column:
     """What all spellings of one entity share: the symbols between head and tail, in lower case."""
     symbols = F.regexp_replace(F.lower(core), f"[^{SYMBOL}]", "")
-    return F.when(kind == "ip_address", core).otherwise(symbols)
+    return (
+        F.when(kind == "ip_address", core)
+        .when(kind == "birth_date", read_date(core).cast("string"))
+        .otherwise(symbols)
+    )

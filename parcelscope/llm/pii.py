@@ -1,7 +1,8 @@
 """Replacing personal data by surrogates that keep a text natural, with built-in functions only.
 
-E-mail and IP addresses, phone, card, account and national id numbers, secrets and names are
-replaced by others of the same kind, script and format, and names by ones of the same gender.
+E-mail, network and street addresses, phone, card, account and national id numbers, secrets, birth
+dates and names are replaced by others of the same kind, script and format. A name keeps its gender
+and a birth date its year.
 Throughout the corpus, an entity has one surrogate however it is spelled, and no two share one.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm import mentions
 from parcelscope.llm.groups import row_key
-from parcelscope.llm.surrogates import proposal, spelled_like
+from parcelscope.llm.surrogates import PERMUTED_KINDS, proposal, spelled_like
 from parcelscope.operators.staging import broadcast_if_small, stage
 
 ENTITY = ["kind", "entity"]
@@ -61,10 +62,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Give each distinct (kind, entity) a `surrogate` that is neither taken nor a real entity.
 
     Where several propose the same one, the least entity gets it and the others propose again.
-    Given names only trade places, so they may be real ones.
+    Given names and birth dates only trade places, so they may be real ones.
     """
     real = stage(entities.select(*ENTITY).distinct())
-    reserved = real.where(F.col("kind") != "given_name").withColumn("surrogate", F.col("entity"))
+    invented = real.where(~F.col("kind").isin(*PERMUTED_KINDS))
+    reserved = invented.withColumn("surrogate", F.col("entity"))
     pending, settled = real, []
     for attempt in range(MAX_ATTEMPTS):
         proposed = proposal(F.col("kind"), F.col("entity"), key, attempt)

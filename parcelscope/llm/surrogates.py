@@ -8,12 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import record
+from parcelscope.llm.birth_dates import other_day, write_date_like
 from parcelscope.llm.mentions import SYMBOL
 from parcelscope.llm.person_names import GIVEN_NAMES
 
 # After this many collisions a format counts as crowded, and surrogates may outgrow it.
 SAME_SIZE_ATTEMPTS = 4
 
+# These kinds have so few values that a corpus may hold them all, so their entities trade places.
+PERMUTED_KINDS = ("given_name", "birth_date")
+
 # Consonants and vowels of each script, which alternate in a surrogate. Latin serves all others.
 LATIN = ("bdfgklmnprstvz", "aeiou")
 SCRIPTS = {
@@ -34,13 +38,15 @@ def proposal(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     seed = F.sha2(F.concat_ws("\n", F.lit(_derived(key, f"attempt {attempt}")), kind, entity), 256)
     extra = max(attempt - SAME_SIZE_ATTEMPTS + 1, 0)
     model = F.split(F.concat(entity, F.repeat(F.right(entity, F.lit(1)), extra)), "")
-    is_hex = kind.isin("secret", "ipv6_address") & entity.rlike("^[0-9a-f]*$")
+    is_hex = kind.isin("secret", "ipv6_address", "mac_address") & entity.rlike("^[0-9a-f]*$")
 
     def invent(given: Column) -> Column:
         symbols = F.transform(model, lambda x, i: _symbol_like(x, i, given.seed, given.is_hex))
         drawn = F.array_join(symbols, "")
         return (
             F.when(kind == "given_name", _other_given_name(entity, key))
+            .when(kind == "birth_date", _other_birth_date(entity, key))
+            .when(kind == "street_address", F.regexp_replace(drawn, r"(?<!\d)0", "1"))
             .when(kind == "ip_address", _address_like(entity, given.seed, same_size=not extra))
             .when(kind == "card", _card_like(entity, drawn))
             .when(kind == "iban", _iban_like(entity, drawn))
@@ -71,7 +77,11 @@ def spelled_like(core: Column, kind: Column, surrogate: Column) -> Column:
         F.split(core, ""),
         lambda new, old: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
-    return F.when(kind == "ip_address", surrogate).otherwise(F.array_join(cased, ""))
+    return (
+        F.when(kind == "ip_address", surrogate)
+        .when(kind == "birth_date", write_date_like(core, surrogate.try_cast("date")))
+        .otherwise(F.array_join(cased, ""))
+    )
 
 
 def _derived(key: str, purpose: str) -> str:
@@ -102,6 +112,10 @@ def _other_given_name(name: Column, key: str) -> Column:
     return F.map_from_arrays(F.lit(list(following)), F.lit(list(following.values())))[name]
 
 
+def _other_birth_date(day: Column, key: str) -> Column:
+    return other_day(day.try_cast("date"), _derived(key, "birth dates")).cast("string")
+
+
 def _address_like(address: Column, seed: Column, same_size: bool) -> Column:
     def octet(old: Column, position: Column) -> Column:
         if not same_size:
