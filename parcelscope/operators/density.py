@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import ColumnOrName
-from parcelscope.operators.distribution import observations
+from parcelscope.operators.distribution import observations, weighted_observations
 from parcelscope.operators.frames import fill_gaps
 from parcelscope.operators.staging import broadcast_if_small, stage
 
@@ -30,14 +30,26 @@ CELLS_PER_BANDWIDTH = 64
 
 
 def kernel_density(
-    frame: DataFrame, value: ColumnOrName, by: Sequence[str], *, margin: float
+    frame: DataFrame,
+    value: ColumnOrName,
+    by: Sequence[str],
+    *,
+    margin: float,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group and grid position `i`: `x`, the `density` there, and the group's size `n`.
 
     The grid reaches `margin` bandwidths beyond the extremes. Missing values are skipped, and a
-    group with fewer than two distinct values has no curve.
+    group with fewer than two distinct values has no curve. `weight` names a column that tells how
+    many observations each row stands for.
     """
-    points = _weighted_points(observations(frame, value, by), by, F.col("value"))
+    counts = stage(
+        weighted_observations(frame, value, by, weight)
+        .groupBy(*by, F.col("value").alias("centre"))
+        .agg(F.sum("weight").alias("weight"))
+    )
+    centre = F.col("centre")
+    points = counts.withColumns({"variance": F.lit(0.0), "low": centre, "high": centre})
     return _curves(points, _shapes(points, by), by, margin)
 
 

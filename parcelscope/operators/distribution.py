@@ -33,6 +33,14 @@ def observations(frame: DataFrame, value: ColumnOrName, keep: Sequence[str]) ->
     return frame.select(*keep, as_column(value).cast("double").alias("value")).dropna()
 
 
+def weighted_observations(
+    frame: DataFrame, value: ColumnOrName, keep: Sequence[str], weight: str | None
+) -> DataFrame:
+    """`observations` with the `weight` that each row stands for: the named column, or else 1."""
+    weighted = frame.withColumn("weight", F.col(weight) if weight else F.lit(1))
+    return observations(weighted, value, [*keep, "weight"])
+
+
 class Distribution:
     """The distribution of a measure within each group of `by`, read from the input once.
 
@@ -46,9 +54,8 @@ class Distribution:
         if not by:
             raise ValueError("name at least one group column; a constant column will do")
         self._by = list(by)
-        weighted = frame.withColumn("weight", F.col(weight) if weight else F.lit(1))
         self._counts = stage(
-            observations(weighted, value, [*by, "weight"])
+            weighted_observations(frame, value, by, weight)
             .groupBy(*by, "value")
             .agg(F.sum("weight").alias("weight"))
             .repartitionByRange(*by, "value")

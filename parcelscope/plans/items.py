@@ -156,6 +156,13 @@ def item_wide(market: Marketplace) -> DataFrame:
     return _as_item_wide(with_order(items, _reviewed_orders(market), market))
 
 
+def counted_orders(market: Marketplace) -> DataFrame:
+    """The order columns of `item_wide`, once per order, with its number of rows as `item_cnt`."""
+    items = _catalogued(market.items, market)
+    counts = items.groupBy("order_id").agg(F.count("*").alias("item_cnt"))
+    return with_durations(_reviewed_orders(market).join(counts, "order_id"))
+
+
 def clean_items(market: Marketplace, period: Period = OBSERVATION_PERIOD) -> DataFrame:
     """The rows of `item_wide` that belong in the study."""
     return clean_delivered(item_wide(market), period)

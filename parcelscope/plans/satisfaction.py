@@ -33,15 +33,20 @@ def duration_means(items: DataFrame) -> DataFrame:
     return items.agg(F.count("*").alias("item_cnt"), *means)
 
 
-def duration_density(items: DataFrame) -> DataFrame:
-    """The exact density curves of delay, delivery and transit time."""
-    return _curve(kernel_density(_durations(items), "days", ["series"], margin=CURVE_MARGIN))
+def duration_density(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """The exact density curves of the items' delay, delivery and transit time.
+
+    The rows are items, or orders whose column `weight` counts their items.
+    """
+    days = rows.unpivot([weight] if weight else [], CURVE_DURATIONS, "series", "days")
+    return _curve(kernel_density(days, "days", ["series"], margin=CURVE_MARGIN, weight=weight))
 
 
 def approximate_duration_density(items: DataFrame) -> DataFrame:
     """`duration_density` to chart precision, from durations pooled by the minute."""
+    days = items.unpivot([], CURVE_DURATIONS, "series", "days")
     curves = binned_kernel_density(
-        _durations(items), "days", ["series"], margin=CURVE_MARGIN, cell_width=ONE_MINUTE_IN_DAYS
+        days, "days", ["series"], margin=CURVE_MARGIN, cell_width=ONE_MINUTE_IN_DAYS
     )
     return _curve(curves)
 
@@ -53,10 +58,6 @@ def transit_density_by_lateness(orders: DataFrame) -> DataFrame:
     return _curve(kernel_density(labelled, "transit", ["series"], margin=CURVE_MARGIN))
 
 
-def _durations(items: DataFrame) -> DataFrame:
-    return items.unpivot([], CURVE_DURATIONS, "series", "days")
-
-
 def _curve(curves: DataFrame) -> DataFrame:
     density = zero_below(F.col("density"), DENSITY_FLOOR)
     return curves.select("series", "i", "x", density.alias("density"))

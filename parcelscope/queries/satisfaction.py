@@ -48,7 +48,8 @@ def duration_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def duration_density(spark: SparkSession, folder: str) -> DataFrame:
     """Density curves of delay, delivery and transit time before cleaning, with their long tail."""
-    return satisfaction.duration_density(item_wide(spark, folder))
+    orders = items.counted_orders(Marketplace.read(spark, folder))
+    return satisfaction.duration_density(orders, weight="item_cnt")
 
 
 def approx_duration_density(spark: SparkSession, folder: str) -> DataFrame:
