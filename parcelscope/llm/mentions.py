@@ -10,6 +10,8 @@ from parcelscope.llm.person_names import GENDERED_ENDINGS, GIVEN_NAMES, TITLES
 
 SYMBOL = r"\p{L}\p{N}"
 _WORD_START, _WORD_END = rf"(?<![{SYMBOL}_])", rf"(?![{SYMBOL}_])"
+# Most words are small letters before a space. No mention starts so, and one test rules them out.
+_NO_PLAIN_WORD = r"(?!\p{Ll}*+[.,]?\s)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[\da-fA-F]{1,4}+"
 _IBAN_COUNTRY = "AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE"
@@ -69,7 +71,7 @@ def mention_pattern(names: Column) -> Column:
     """A pattern for all identifiers, and for a text's `name_words` wherever they recur in it."""
     identifiers = "|".join([*IDENTIFIERS.values(), _ASSIGNED_SECRET, BIRTH_DATE])
     choices = F.concat_ws("|", F.lit(identifiers), names)
-    return F.concat(F.lit(f"{_WORD_START}(?:"), choices, F.lit(f"){_WORD_END}"))
+    return F.concat(F.lit(f"{_WORD_START}{_NO_PLAIN_WORD}(?:"), choices, F.lit(f"){_WORD_END}"))
 
 
 def kind_of(mention: Column) -> Column:
