@@ -40,10 +40,15 @@ def write_date_like(text: Column, day: Column) -> Column:
 
 
 def other_day(day: Column, seed: str) -> Column:
-    """The next day of the same year in a keyed order, so ages stay and no two dates meet."""
+    """The next day of the same year in a keyed order, so ages stay and no two dates meet.
+
+    Days that could be taken for a month trade places among themselves. A date that can only be
+    read day first therefore stays so, and is never spelled like another that is month first.
+    """
     first = F.trunc(day, "year")
     last = F.datediff(F.add_months(first, 12), first) - 1
     year = F.transform(F.sequence(F.lit(0), last), lambda days: F.date_add(first, days))
+    alike = F.filter(year, lambda each: (F.day(each) > len(MONTHS)) == (F.day(day) > len(MONTHS)))
 
     def placed(each: Column) -> Column:
         return record(place=F.sha2(F.concat(F.lit(seed), each.cast("string")), 256), day=each)
@@ -51,7 +56,7 @@ def other_day(day: Column, seed: str) -> Column:
     def following(ring: Column) -> Column:
         return F.get(ring, (F.array_position(ring, day) % F.size(ring)).cast("int"))
 
-    return F.transform(F.array(F.array_sort(F.transform(year, placed))["day"]), following)[0]
+    return F.transform(F.array(F.array_sort(F.transform(alike, placed))["day"]), following)[0]
 
 
 def _spelling(text: Column) -> Column:
