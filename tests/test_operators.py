@@ -113,6 +113,13 @@ def test_density_equals_the_sum_over_all_values(spark, groups):
         assert curve.density.tolist() == pytest.approx(density, rel=precision, abs=1e-40)
 
 
+def test_a_weighted_row_counts_in_a_density_as_that_many_rows(spark):
+    rows = spark.range(1, 6).selectExpr("'only' AS g", "id % 3 * 1.5 AS x", "id AS copies")
+    curve = kernel_density(rows, "x", ["g"], margin=3, weight="copies").toPandas().sort_values("i")
+    _, density = brute_force_density([n % 3 * 1.5 for n in range(1, 6) for _ in range(n)], margin=3)
+    assert set(curve.n) == {15} and curve.density.tolist() == pytest.approx(density, rel=1e-9)
+
+
 @pytest.mark.parametrize("cell_width", [0.01, 50.0], ids=["fine", "too coarse"])
 def test_binned_density_keeps_its_error_bound(spark, cell_width):
     values = np.random.default_rng(2).lognormal(2, 1, 5000).tolist()
