@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.llm.tasks import values
-from parcelscope.operators.staging import broadcast_if_small
+from parcelscope.operators.staging import broadcast_if_small, fits_broadcast, stage
 
 TILE = ["first_block", "second_block"]
 
@@ -44,6 +44,26 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
     return salted.join(minima, [key, "_salt"]).drop("_salt")
 
 
+def short_key(text: Column) -> Column:
+    """Stands for a text in the many rows made from it: itself if short, or else its digest."""
+    return F.when(F.length(text) < 64, text).otherwise(F.sha2(text, 256))
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join to a `table` of any size with one row per `key`, where keys may be hot.
+
+    If the table is too large to broadcast, `rows` are salted by their content, and each entry is
+    copied to the salts that ask for it. `rows` are then read twice.
+    """
+    table = stage(table)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key)
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
+    salted = rows.withColumn("_salt", salt)
+    copies = stage(salted.select(key, "_salt").distinct().join(table, key))
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def deal_into_tiles(rows: DataFrame, identity: Sequence[str], block_rows: int) -> DataFrame:
     """Copy a group's rows into small tiles in which each pair to be compared meets exactly once.
 

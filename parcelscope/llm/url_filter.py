@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelscope.llm.groups import look_up, short_key
 from parcelscope.llm.markup import host_of, path_of
-from parcelscope.llm.sampling import most_frequent
 from parcelscope.llm.segmentation import Unigrams
 from parcelscope.llm.tasks import Columns, columns_of, map_batches
 from parcelscope.operators.staging import broadcast_if_small, stage
@@ -53,11 +53,14 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """Log-odds of being blocked: before any token, and what each occurrence of a token adds."""
+    """Log-odds of being blocked: before any token, and what each occurrence of a token adds.
+
+    `weights` (token, weight) has a row for every token of the training addresses.
+    """
 
     unigrams: Unigrams
     bias: float
-    weights: Mapping[str, float]
+    weights: DataFrame
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule] | DataFrame) -> DataFrame:
@@ -117,33 +120,29 @@ def train_url_classifier(
     labelled: DataFrame,
     unigrams: Unigrams,
     unwanted_words: Sequence[str] = UNWANTED_WORDS,
-    vocabulary_size: int = 100_000,
 ) -> UrlClassifier:
     """Count the tokens of all `labelled` (host, path, ruling) addresses.
 
     An address without a ruling counts as blocked if it holds one of the `unwanted_words`, and as
-    allowed otherwise, so the words that go with those are learnt too. The most frequent tokens
-    are kept, with add-one smoothing. Without any addresses, only the unwanted words block.
+    allowed otherwise, so the words that go with those are learnt too. Every token is kept,
+    however rare, with add-one smoothing. Without any addresses, only the unwanted words block.
     """
     unwanted = [f"{part}:{word}" for part in ("host", "path") for word in unwanted_words]
     by_words = F.when(F.exists("tokens", lambda x: x.isin(unwanted)), BLOCK).otherwise(ALLOW)
-    untrained = UrlClassifier(unigrams, 0.0, {})
-    tokenized = _scored(labelled.select("host", "path", "ruling"), untrained)
+    tokenized = _with_tokens(labelled.select("host", "path", "ruling"), unigrams)
     examples = stage(tokenized.select(F.coalesce("ruling", by_words).alias("ruling"), "tokens"))
     counts = [F.count_if(F.col("ruling") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
     allowed, blocked = examples.agg(*counts).first()
     by_token = examples.select("ruling", F.explode("tokens").alias("token")).groupBy("token")
-    frequent = most_frequent(by_token.agg(*counts, F.count("*").alias("n")), vocabulary_size)
-    # The empty token stands for all that were not seen, and never occurs in an address.
-    tallies = {"": [1.0, 1.0]} | {x.token: [x[ALLOW] + 1.0, x[BLOCK] + 1.0] for x in frequent}
-    all_good, all_bad = map(sum, zip(*tallies.values()))
-    for token in unwanted:
-        tallies.setdefault(token, [1.0, 1.0])[1] += UNWANTED_WORD_COUNT
-    del tallies[""]
-    weights = {
-        token: math.log(bad / all_bad) - math.log(good / all_good)
-        for token, (good, bad) in tallies.items()
-    }
+    seen = stage(by_token.agg(*counts))
+    # One further token stands for all that were not seen.
+    totals = seen.agg(F.sum(F.col(ALLOW) + 1), F.sum(F.col(BLOCK) + 1)).first()
+    all_good, all_bad = ((total or 0) + 1 for total in totals)
+    listed = labelled.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(unwanted).cast("array<string>")), F.lit(0), F.lit(UNWANTED_WORD_COUNT)
+    )
+    weight = F.log((F.sum(BLOCK) + 1) / all_bad) - F.log((F.sum(ALLOW) + 1) / all_good)
+    weights = stage(seen.union(listed).groupBy("token").agg(weight.alias("weight")))
     return UrlClassifier(unigrams, math.log((blocked + 1) / (allowed + 1)), weights)
 
 
@@ -170,11 +169,25 @@ def judge_urls(
 
 def _scored(addresses: DataFrame, classifier: UrlClassifier) -> DataFrame:
     """Add the `tokens` of each host and path, and their `log_odds`."""
-    shared = addresses.sparkSession.sparkContext.broadcast(classifier)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        model = shared.value
-        segment = lru_cache(maxsize=1 << 16)(model.unigrams.segment)
+    tokenized = _with_tokens(addresses, classifier.unigrams)
+    spelled = stage(tokenized.withColumn("spelling", short_key(F.concat_ws(" ", "tokens"))))
+    tokens = spelled.select("spelling", "tokens").distinct()
+    occurrences = tokens.select("spelling", F.explode("tokens").alias("token"))
+    # Adding in sorted order gives the same sum under any partitioning.
+    total = F.aggregate(F.sort_array(F.collect_list("weight")), F.lit(0.0), lambda x, y: x + y)
+    weighed = look_up(occurrences, classifier.weights, "token")
+    evidence = weighed.groupBy("spelling").agg(total.alias("evidence"))
+    log_odds = (classifier.bias + F.coalesce("evidence", F.lit(0.0))).alias("log_odds")
+    scores = tokens.join(evidence, "spelling", "left").select("spelling", "tokens", log_odds)
+    return look_up(spelled.drop("tokens"), scores, "spelling")
+
+
+def _with_tokens(addresses: DataFrame, unigrams: Unigrams) -> DataFrame:
+    """Add the `tokens` of each host and path."""
+    shared = addresses.sparkSession.sparkContext.broadcast(unigrams)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        segment = lru_cache(maxsize=1 << 16)(shared.value.segment)
 
         def tokens_of(part: str, text: str) -> list[str]:
             runs = _LETTER_RUN.findall(_ESCAPE.sub(" ", (text or "").lower()))
@@ -183,8 +196,7 @@ def _scored(addresses: DataFrame, classifier: UrlClassifier) -> DataFrame:
         for batch in batches:
             parts = zip(batch["host"].to_pylist(), batch["path"].to_pylist())
             tokens = [tokens_of("host", host) + tokens_of("path", path) for host, path in parts]
-            odds = [model.bias + sum(model.weights.get(x, 0.0) for x in row) for row in tokens]
-            yield {**columns_of(batch), "tokens": tokens, "log_odds": odds}
+            yield {**columns_of(batch), "tokens": tokens}
 
-    added = StructType.fromDDL("tokens array<string>, log_odds double")
-    return map_batches(addresses, score, StructType([*addresses.schema, *added]))
+    added = StructType.fromDDL("tokens array<string>")
+    return map_batches(addresses, split, StructType([*addresses.schema, *added]))

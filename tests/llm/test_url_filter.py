@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, islice, pairwise, product
 
 import pytest
 
@@ -35,6 +35,11 @@ def unigrams(spark):
     return count_unigrams(table(spark, texts, "text string"), UNWANTED_WORDS)
 
 
+def distinct_words(count):
+    """Made-up words of six consonants each."""
+    return ["".join(x) for x in islice(product("jkmqvwz", repeat=6), count)]
+
+
 def test_viterbi_finds_the_cheapest_of_all_splits():
     pick = random.Random(0)
     known = ["".join(pick.choices("abc", k=pick.randint(1, 4))) for _ in range(9)]
@@ -73,7 +78,8 @@ def test_weights_are_those_of_multinomial_naive_bayes(spark, unigrams):
     classifier = train_url_classifier(labelled, unigrams, unwanted_words=[])
     odds = {"host:cheap": 1, "host:loans": 2, "path:loans": 2, "host:news": 1 / 3}
     assert classifier.bias == pytest.approx(math.log(2 / 3))
-    assert classifier.weights == pytest.approx({x: math.log(y) for x, y in odds.items()})
+    weights = dict(classifier.weights.collect())
+    assert weights == pytest.approx({x: math.log(y) for x, y in odds.items()})
 
 
 def test_hidden_words_block_an_address_unless_a_rule_allows_it(spark, unigrams):
@@ -101,6 +107,26 @@ def test_words_that_go_with_unwanted_ones_are_learnt(spark, unigrams):
     assert dict(verdicts.collect()) == {0: "block", 1: "allow"}
 
 
+@pytest.mark.parametrize("broadcast_limit", ["0", "100000000"])
+def test_a_small_host_keeps_its_evidence_among_many_commoner_tokens(
+    spark, unigrams, broadcast_limit
+):
+    common = distinct_words(101_000)
+    paths = ["/".join(common[at : at + 500]) for at in range(0, len(common), 500)]
+    rows = [("", path, ruling) for path in paths for ruling in ("allow", "allow", "block")]
+    rows += [("ruru", "", "block")] * 2
+    pages = table(spark, enumerate(["x://ruru", "x://ruru/1", "x://ruru.ruru", "x://dudu"]), PAGES)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        classifier = train_url_classifier(table(spark, rows, LABELLED), unigrams, unwanted_words=[])
+        found = sorted(judge_urls(pages, [], classifier).collect())
+    assert [row.verdict for row in found] == ["block", "block", "block", "allow"]
+    assert classifier.weights.count() == len(common) + 1
+    prior = (len(paths) + 3) / (2 * len(paths) + 1)
+    ratio = 3 * (3 * len(common) + 2) / (2 * len(common) + 4)
+    odds = [prior * ratio**times for times in (1, 1, 2, 0)]
+    assert [row.block_probability for row in found] == pytest.approx([x / (1 + x) for x in odds])
+
+
 @pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
 def test_a_table_of_rules_decides_as_their_list_does(spark, broadcast_limit):
     pick = random.Random(1)
