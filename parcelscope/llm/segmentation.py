@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.llm.sampling import most_frequent
+from parcelscope.llm.groups import look_up, short_key
 from parcelscope.llm.tasks import Columns, map_batches, text_portions, utf8
 from parcelscope.llm.words import LETTERS
+from parcelscope.operators.staging import broadcast_if_small, stage
 
 LONGEST_WORD = 24
 # The share of running text that a listed word is taken to have at least.
@@ -24,6 +26,7 @@ UNKNOWN_WORD_RARITY = 1e4
 UNKNOWN_LETTER_COST = math.log(26)
 
 _COUNTED_BYTES = 8 * 1024 * 1024
+_SUBSTRING_ROWS = 32_768
 
 
 @dataclass(frozen=True)
@@ -51,22 +54,62 @@ class Unigrams:
         return words[::-1]
 
 
-def count_unigrams(
-    texts: DataFrame, listed: Iterable[str] = (), vocabulary_size: int = 100_000
-) -> Unigrams:
-    """Count the words of every `text`, and keep the most frequent ones and those `listed`."""
+def count_unigrams(texts: DataFrame, listed: Iterable[str] = ()) -> DataFrame:
+    """The `cost` of each `word` that is `listed` or in any `text`, however rare it is."""
     lowered = texts.select(F.lower("text").alias("text")).select(utf8("text").alias("text"))
-    counts = (
+    counts = stage(
         map_batches(lowered, _count_words, "word string, n long")
         .where(F.length("word").between(1, LONGEST_WORD))
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
     )
-    frequent = most_frequent(counts, vocabulary_size)
-    total = sum(n for _, n in frequent)
-    shares = {word: n / total for word, n in frequent}
-    shares |= {word: max(shares.get(word, 0), LISTED_WORD_SHARE) for word in listed}
-    return Unigrams({word: -math.log(share) for word, share in shares.items()})
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    listed_words = F.lit(list(listed)).cast("array<string>")
+    is_listed = F.array_contains(listed_words, F.col("word"))
+    shares = counts.select("word", (F.col("n") / total).alias("share"))
+    least = texts.sparkSession.range(1, numPartitions=1).select(
+        F.explode(listed_words), F.lit(LISTED_WORD_SHARE)
+    )
+    raised = shares.where(is_listed).union(least).groupBy("word").agg(F.max("share"))
+    shares = shares.where(~is_listed).union(stage(raised.coalesce(1)))
+    return shares.select("word", (-F.log("share")).alias("cost"))
+
+
+def segment_names(names: DataFrame, unigrams: DataFrame) -> DataFrame:
+    """Split each distinct `name` into its `words`, under `unigrams` (word, cost) of any size.
+
+    A split depends only on the words that occur in the name, so each name is joined to just those.
+    """
+    keyed = stage(names.select("name").distinct().withColumn("key", short_key(F.col("name"))))
+    substrings = map_batches(keyed, _substrings, "key string, word string")
+    wanted = broadcast_if_small(substrings.select("word").distinct())
+    matches = (
+        look_up(substrings, unigrams.join(wanted, "word", "left_semi"), "word")
+        .groupBy("key")
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "cost"))).alias("costs"))
+    )
+    matched = keyed.join(matches, "key", "left").select("name", "costs")
+    return map_batches(matched, _split, "name string, words array<string>")
+
+
+def _substrings(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    pairs = (
+        (key, name[start:end])
+        for batch in batches
+        for key, name in zip(batch["key"].to_pylist(), batch["name"].to_pylist())
+        for end in range(1, len(name) + 1)
+        for start in range(max(end - LONGEST_WORD, 0), end)
+    )
+    while portion := dict.fromkeys(islice(pairs, _SUBSTRING_ROWS)):
+        keys, words = zip(*portion)
+        yield {"key": keys, "word": words}
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        rows = zip(batch["name"].to_pylist(), batch["costs"].to_pylist())
+        words = [Unigrams(dict(costs or ())).segment(name) for name, costs in rows]
+        yield {"name": batch["name"], "words": words}
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -10,7 +10,6 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from parcelscope.llm.groups import look_up, short_key
 from parcelscope.llm.markup import host_of, path_of
-from parcelscope.llm.segmentation import Unigrams
+from parcelscope.llm.segmentation import segment_names
 from parcelscope.llm.tasks import Columns, columns_of, map_batches
 from parcelscope.operators.staging import broadcast_if_small, stage
 
@@ -58,7 +57,7 @@ class UrlClassifier:
     `weights` (token, weight) has a row for every token of the training addresses.
     """
 
-    unigrams: Unigrams
+    unigrams: DataFrame
     bias: float
     weights: DataFrame
 
@@ -118,7 +117,7 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 def train_url_classifier(
     labelled: DataFrame,
-    unigrams: Unigrams,
+    unigrams: DataFrame,
     unwanted_words: Sequence[str] = UNWANTED_WORDS,
 ) -> UrlClassifier:
     """Count the tokens of all `labelled` (host, path, ruling) addresses.
@@ -129,7 +128,8 @@ def train_url_classifier(
     """
     unwanted = [f"{part}:{word}" for part in ("host", "path") for word in unwanted_words]
     by_words = F.when(F.exists("tokens", lambda x: x.isin(unwanted)), BLOCK).otherwise(ALLOW)
-    tokenized = _with_tokens(labelled.select("host", "path", "ruling"), unigrams)
+    spelled = _with_runs(labelled.select("host", "path", "ruling"))
+    tokenized = look_up(spelled.drop("runs"), _tokens(spelled, unigrams), "spelling")
     examples = stage(tokenized.select(F.coalesce("ruling", by_words).alias("ruling"), "tokens"))
     counts = [F.count_if(F.col("ruling") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
     allowed, blocked = examples.agg(*counts).first()
@@ -169,9 +169,8 @@ def judge_urls(
 
 def _scored(addresses: DataFrame, classifier: UrlClassifier) -> DataFrame:
     """Add the `tokens` of each host and path, and their `log_odds`."""
-    tokenized = _with_tokens(addresses, classifier.unigrams)
-    spelled = stage(tokenized.withColumn("spelling", short_key(F.concat_ws(" ", "tokens"))))
-    tokens = spelled.select("spelling", "tokens").distinct()
+    spelled = _with_runs(addresses)
+    tokens = stage(_tokens(spelled, classifier.unigrams))
     occurrences = tokens.select("spelling", F.explode("tokens").alias("token"))
     # Adding in sorted order gives the same sum under any partitioning.
     total = F.aggregate(F.sort_array(F.collect_list("weight")), F.lit(0.0), lambda x, y: x + y)
@@ -179,24 +178,36 @@ def _scored(addresses: DataFrame, classifier: UrlClassifier) -> DataFrame:
     evidence = weighed.groupBy("spelling").agg(total.alias("evidence"))
     log_odds = (classifier.bias + F.coalesce("evidence", F.lit(0.0))).alias("log_odds")
     scores = tokens.join(evidence, "spelling", "left").select("spelling", "tokens", log_odds)
-    return look_up(spelled.drop("tokens"), scores, "spelling")
+    return look_up(spelled.drop("runs"), scores, "spelling")
 
 
-def _with_tokens(addresses: DataFrame, unigrams: Unigrams) -> DataFrame:
-    """Add the `tokens` of each host and path."""
-    shared = addresses.sparkSession.sparkContext.broadcast(unigrams)
+def _with_runs(addresses: DataFrame) -> DataFrame:
+    """Add the letter `runs`, as in `host:mysite path:en`, and their key, the `spelling`."""
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        segment = lru_cache(maxsize=1 << 16)(shared.value.segment)
-
-        def tokens_of(part: str, text: str) -> list[str]:
-            runs = _LETTER_RUN.findall(_ESCAPE.sub(" ", (text or "").lower()))
-            return [f"{part}:{word}" for run in runs for word in segment(run)]
+    def runs_of(part: str, text: str | None) -> list[str]:
+        runs = _LETTER_RUN.findall(_ESCAPE.sub(" ", (text or "").lower()))
+        return [f"{part}:{run}" for run in runs]
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             parts = zip(batch["host"].to_pylist(), batch["path"].to_pylist())
-            tokens = [tokens_of("host", host) + tokens_of("path", path) for host, path in parts]
-            yield {**columns_of(batch), "tokens": tokens}
-
-    added = StructType.fromDDL("tokens array<string>")
-    return map_batches(addresses, split, StructType([*addresses.schema, *added]))
+            runs = [" ".join(runs_of("host", host) + runs_of("path", path)) for host, path in parts]
+            yield {**columns_of(batch), "runs": runs}
+
+    added = StructType.fromDDL("runs string")
+    found = map_batches(addresses, find, StructType([*addresses.schema, *added]))
+    return stage(found.withColumn("spelling", short_key(F.col("runs"))))
+
+
+def _tokens(spelled: DataFrame, unigrams: DataFrame) -> DataFrame:
+    """The `tokens` of each distinct `spelling`, in order. One without letters has an empty list."""
+    runs = stage(
+        spelled.select("spelling", "runs")
+        .distinct()
+        .select("spelling", F.posexplode(F.split("runs", " ")).alias("place", "run"))
+    ).withColumn("name", F.substring_index("run", ":", -1))
+    part = F.substring_index("run", ":", 1)
+    tokens = F.transform("words", lambda word: F.concat_ws(":", part, word)).alias("tokens")
+    in_order = F.sort_array(F.collect_list(F.struct("place", tokens)))
+    split = look_up(runs, segment_names(runs, unigrams), "name")
+    return split.groupBy("spelling").agg(F.flatten(in_order["tokens"]).alias("tokens"))

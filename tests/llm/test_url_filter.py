@@ -8,10 +8,12 @@ import pytest
 
 from parcelscope.llm.queries import URL_RULES
 from parcelscope.llm.segmentation import (
+    LISTED_WORD_SHARE,
     UNKNOWN_LETTER_COST,
     UNKNOWN_WORD_RARITY,
     Unigrams,
     count_unigrams,
+    segment_names,
 )
 from parcelscope.llm.url_filter import (
     UNWANTED_WORDS,
@@ -56,6 +58,27 @@ def test_viterbi_finds_the_cheapest_of_all_splits():
         assert "".join(found) == name and cost(found) == pytest.approx(min(map(cost, splits)))
 
 
+def test_the_rarest_words_of_a_large_vocabulary_split_a_host(spark):
+    texts = [(" ".join(distinct_words(101_000)),), ("garden lantern",)]
+    unigrams = count_unigrams(table(spark, texts, "text string"))
+    classifier = train_url_classifier(table(spark, [], LABELLED), unigrams)
+    (found,) = judge_urls(table(spark, [(1, "x://gardenlantern")], PAGES), [], classifier).collect()
+    assert found.tokens == ["host:garden", "host:lantern"]
+
+
+def test_joined_names_split_as_under_the_whole_vocabulary(spark):
+    pick = random.Random(2)
+    seen = ["".join(pick.choices("abé", k=pick.randint(1, 5))) for _ in range(60)] + ["c" * 24]
+    shares = {word: seen.count(word) / len(seen) for word in seen} | {"cc": LISTED_WORD_SHARE}
+    unigrams = count_unigrams(table(spark, [(" ".join(seen),)], "text string"), ["cc", seen[0]])
+    costs = dict(unigrams.collect())
+    assert costs == pytest.approx({word: -math.log(share) for word, share in shares.items()})
+    names = ["".join(pick.choices("abcé", k=size)) for size in range(90)] + ["c" * 26] * 2
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        found = segment_names(table(spark, zip(names), "name string"), unigrams).collect()
+    assert sorted(found) == [(name, Unigrams(costs).segment(name)) for name in sorted(set(names))]
+
+
 def test_the_longest_fitting_rule_wins(spark):
     expected = {
         "https://WWW.Example.org/es/1?a": ("www.example.org", "/es/1", "example.org/es/"),
