@@ -7,7 +7,8 @@ neither the partitioning nor a repeated task changes the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,9 +22,12 @@ from parcelscope.llm.tasks import BATCH_BYTES, Columns, map_batches, map_groups,
 from parcelscope.llm.tokenization import ID_BYTES, id_bytes, load_encoder
 from parcelscope.operators.staging import broadcast_if_small
 
-# A pool gets about this many documents or bytes of text, whichever is less.
+# A pool gets about this many documents or bytes of text, whichever is less, unless it needs more
+# to keep its padding within the limit.
 POOL_DOCUMENTS = 512
 POOL_BYTES = 4 * 1024 * 1024
+# Ordinary text has at least one token in this many bytes.
+TOKEN_BYTES = 6
 
 PIECE_FIELDS = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -45,20 +49,22 @@ def pack_documents(
     as little-endian 32-bit numbers. A document that fits a sequence stays whole, unless its pool
     would then need more than `max_padding` of padding. Executors read `tokenizer_path` themselves.
 
+    Each pool rounds up to whole sequences, so pools average `capacity / max_padding` tokens or
+    more. A smaller corpus, or a `max_padding` of zero, gives one pool. A pool must fit in a task.
+
     A null or empty text is `end_id` alone. Every row is packed, also a repeated one or one with a
     null id. Equal lengths are placed in the order of their ids. No rows give no pieces.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    pools = max(1, -(-rows // POOL_DOCUMENTS), -(-(size or 0) // POOL_BYTES))
-    tokenize = partial(_tokenize, path=tokenizer_path, end_id=end_id, capacity=capacity)
+    tokenized = partial(
+        map_texts,
+        work=partial(_tokenize, path=tokenizer_path, end_id=end_id, capacity=capacity),
+        fields="doc_tokens long, pieces array<binary>",
+        portion_bytes=BATCH_BYTES,
+    )
+    pools = _count_pools(texts, tokenized, capacity, max_padding)
     pieces = (
-        map_texts(
-            _with_identity(texts),
-            tokenize,
-            "doc_tokens long, pieces array<binary>",
-            portion_bytes=BATCH_BYTES,
-        )
+        tokenized(_with_identity(texts))
         .select("doc_id", "identity", "doc_tokens", F.posexplode("pieces").alias("number", "ids"))
         .select(
             F.pmod(F.xxhash64("identity", "number"), F.lit(pools)).alias("pool"),
@@ -102,6 +108,27 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
 
 
+def _count_pools(
+    texts: DataFrame, tokenized: Callable[[DataFrame], DataFrame], capacity: int, max_padding: float
+) -> int:
+    """As many small pools as can each leave a sequence's room unused within `max_padding`.
+
+    A part of the corpus usually has enough tokens to prove that. If not, all are counted, so the
+    answer does not depend on the part.
+    """
+    rows, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    pools = max(-(-rows // POOL_DOCUMENTS), -(-(size or 0) // POOL_BYTES))
+    if pools <= 1 or max_padding <= 0:
+        return 1
+    least = math.ceil(capacity / max_padding)
+    share = pools * least * TOKEN_BYTES / (size or 1)
+    for part in [texts.sample(share, seed=0), texts] if share < 1 else [texts]:
+        tokens = tokenized(part).agg(F.sum("doc_tokens")).first()[0] or 0
+        if tokens >= pools * least:
+            return pools
+    return max(1, tokens // least)
+
+
 def _with_identity(texts: DataFrame) -> DataFrame:
     """Give each row an `identity` to be dealt by, so that rows of one id do not crowd a pool.
 

@@ -94,7 +94,8 @@ def test_repeated_rows_are_packed_and_a_power_of_two_is_not_padded(
 
 def test_rows_that_share_an_id_spread_over_all_pools(spark, vocabulary):
     rows = [(0, "a a")] * 2049 + [(None, None)] * 1024 + [(None, "a")]
-    rows += [(number, "a") for number in range(1, 1000)]
+    # Long enough for the corpus to fill several pools.
+    rows += [(number, "a " * 500) for number in range(1, 1000)]
     pieces = pack_documents(table(spark, rows, DOCS), vocabulary, end_id=1).collect()
     expected = Counter((number, len((text or "").split()) + 1) for number, text in rows)
     assert Counter((piece.doc_id, piece.doc_tokens) for piece in pieces) == expected
@@ -102,5 +103,24 @@ def test_rows_that_share_an_id_spread_over_all_pools(spark, vocabulary):
     assert max(pools.values()) < 1.25 * POOL_DOCUMENTS
 
 
+def test_a_few_tokens_in_many_rows_take_the_fewest_sequences(spark, vocabulary):
+    rows = [(0, "a a")] * 2049 + [(None, None)] * 1024 + [(None, "a")]
+    rows += [(number, "a") for number in range(1, 1000)]
+    pieces = pack_documents(table(spark, rows, DOCS), vocabulary, end_id=1).collect()
+    expected = Counter((number, len((text or "").split()) + 1) for number, text in rows)
+    assert Counter((piece.doc_id, piece.doc_tokens) for piece in pieces) == expected
+    assert len({piece.sequence_id for piece in pieces}) == 5
+
+
+@pytest.mark.parametrize(("tokens", "blanks"), [(5, 0), (21, 0), (5, 700)])
+def test_short_documents_stay_within_the_padding_limit(spark, vocabulary, tokens, blanks):
+    rows = [(number, "a " * (tokens - 1) + " " * blanks) for number in range(25_600)]
+    pieces = pack_documents(table(spark, rows, DOCS), vocabulary, end_id=1).drop("ids").toPandas()
+    assert sorted(pieces.doc_id) == list(range(len(rows))) and set(pieces.length) == {tokens}
+    padding = 1 - tokens * len(rows) / (2048 * pieces.sequence_id.nunique())
+    assert 0 <= padding <= 0.04
+    assert len({number >> 32 for number in pieces.sequence_id}) > 1
+
+
 def test_no_documents_give_no_pieces(spark, vocabulary):
     assert pack_documents(table(spark, [], DOCS), vocabulary, end_id=1).collect() == []
