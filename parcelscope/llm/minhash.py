@@ -7,9 +7,11 @@ two sweeps:
 
 1. Each member is compared with the bucket's smallest id alone. That joins a large group of near
    copies at linear cost.
-2. Where a bucket still holds several components, its members are compared across components in
-   tiles of bounded size. A tile emits only the links that join components. The members of a
-   crowded bucket are first dealt anew by their rarest shingles, which loses no pair.
+2. A bucket that still holds several components names its suspects: the members whose signatures
+   are like one of another component, or all members if they do not fit in one tile. Each suspect
+   is dealt anew by its rarest shingles, once for all its bands, and stays only where it can still
+   reach the threshold. That loses no pair, and keeps a group's near misses from meeting the whole
+   group. The rest are compared in tiles of bounded size, which emit links that join components.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm.components import connected_components, with_component
 from parcelscope.llm.groups import TILE, deal_into_tiles, tile_pairs
-from parcelscope.llm.prefix_filter import rare_shingle_buckets
+from parcelscope.llm.prefix_filter import across_components, rare_shingle_buckets
 from parcelscope.llm.shingles import MINIMUM_BYTES, SKETCH_FIELDS, MinHash
 from parcelscope.llm.steps import settle
 from parcelscope.llm.tasks import (
@@ -39,9 +41,6 @@ from parcelscope.llm.tasks import (
 )
 from parcelscope.operators.staging import broadcast_if_small
 
-# A bucket is crowded if tiling would copy each of its rows more often than this.
-CROWDED_BLOCKS = 8
-
 
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), block_rows: int = 128
@@ -156,19 +155,24 @@ def _links_to_leaders(
 def _links_across_components(
     members: DataFrame, signatures: DataFrame, texts: DataFrame, minhash: MinHash, block_rows: int
 ) -> DataFrame:
+    keys, member = ["bucket", *TILE], ["doc_id", "component"]
+
+    def screened(rows: DataFrame) -> DataFrame:
+        tiles = deal_into_tiles(rows.join(signatures, "doc_id"), ["doc_id"], block_rows)
+        return map_groups(tiles, keys, partial(_screen_tile, minhash=minhash), tiles.schema)
+
     # A bucket's leader has met all its members already.
     members = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("leader")))
     rows = settle(_undecided(members.withColumn("anchors", F.lit(True))))
-    is_crowded = F.col("active_rows") > CROWDED_BLOCKS * block_rows
-    if not rows.where(is_crowded).isEmpty():
-        crowd = rows.where(is_crowded).select("doc_id", "component").distinct()
-        finer = rare_shingle_buckets(_texts_of(texts, crowd.select("doc_id")), minhash)
-        rows = rows.where(~is_crowded).union(_undecided(finer.join(crowd, "doc_id")))
-    keys = ["bucket", *TILE]
-    tiles = deal_into_tiles(rows.join(signatures, "doc_id"), ["doc_id"], block_rows)
-    likely = settle(map_groups(tiles, keys, partial(_screen_tile, minhash=minhash), tiles.schema))
+    is_crowded = F.greatest("active_rows", "passive_rows") > block_rows
+    crowd, alike = rows.where(is_crowded), screened(rows.where(~is_crowded))
+    suspects = settle(crowd.select(member).union(alike.select(member)).distinct())
+
+    needed = _texts_of(texts, suspects.select("doc_id"))
+    finer = across_components(rare_shingle_buckets(needed, minhash).join(suspects, "doc_id"))
+    likely = settle(screened(_undecided(finer)))
     return map_groups(
-        likely.join(_texts_of(texts, likely.select("doc_id")), "doc_id"),
+        likely.join(needed, "doc_id"),
         keys,
         partial(_confirm_tile, minhash=minhash),
         "component long, other long",

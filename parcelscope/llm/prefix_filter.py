@@ -3,21 +3,30 @@
 With shingles ranked from the rarest, two sets of similarity t or more have one in common among
 the first 1 - t of the larger set and the first (1 - t) / (1 + t) of the smaller. So bucketing by
 those shingles loses no pair, and what all the documents share brings none of them together.
+
+Two sets share nothing that ranks before their rarest common shingle. So a set of s shingles, of
+which r rank from that one on, is near no set larger than r (1 + t) / t - s: its `reach` there.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelscope.llm.shingles import MinHash
+from parcelscope.llm.steps import settle
 from parcelscope.llm.tasks import Columns, map_texts
-from parcelscope.operators.staging import stage
+
+# Keeps rounding from ruling out a pair that lies exactly at the threshold.
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 def rare_shingle_buckets(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Rows (bucket, doc_id, anchors) in which any two near copies meet, and one of them anchors."""
+    """Rows (bucket, doc_id, anchors, size, reach) in which any two near copies meet.
+
+    They do so in a bucket where one of them anchors, and each one's size is in the other's reach.
+    """
 
     def shingle(portion: list[bytes]) -> Columns:
         return {"shingles": [each.view(np.int64) for each in minhash.shingle_sets(portion)]}
@@ -28,16 +37,49 @@ def rare_shingle_buckets(texts: DataFrame, minhash: MinHash) -> DataFrame:
         .withColumn("size", F.size("shingles"))
         .select("doc_id", "version", "size", F.explode("shingles").alias("bucket"))
     )
-    shared = stage(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = settle(entries.groupBy("bucket").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "bucket")
+    sizes_per_overlap = (1 + 1 / minhash.threshold) * _ROUNDING_MARGIN
+    size, reach = F.col("size"), F.col("reach")
+    return (
+        entries.join(shared, "bucket")
+        .withColumn("reach", F.row_number().over(commonest_first) * sizes_per_overlap - size)
+        .where(reach >= size * minhash.threshold)
+        .select("bucket", "doc_id", (reach >= size).alias("anchors"), "size", "reach")
+    )
 
-    def among_rarest(share: float) -> Column:
-        return F.col("rarer") <= F.ceil(F.col("size") * share)
 
-    miss = 1 - minhash.threshold
+def across_components(entries: DataFrame) -> DataFrame:
+    """Thin out `rare_shingle_buckets` whose rows also name their document's `component`.
+
+    In the rows (bucket, doc_id, component, anchors), any two near copies of different components
+    still meet, and one of them anchors.
+    """
+    entries = settle(entries)
+    mixed = settle(
+        entries.groupBy("bucket")
+        .agg(
+            (F.min("component") != F.max("component")).alias("is_mixed"),
+            F.max_by("component", "reach").alias("central"),
+            # Each shingle of a passage gathers much the same documents, which need meet only once.
+            F.xxhash64(F.min("doc_id"), F.max("doc_id")).alias("merged"),
+        )
+        .where("is_mixed")
+    )
+    entries = settle(entries.join(mixed, "bucket"))
+    is_central = F.col("component") == F.col("central")
+    outside = settle(_within_reach(entries.where(~is_central), entries))
     return (
-        entries.join(shared, "bucket")
-        .withColumn("rarer", F.col("size") - F.row_number().over(commonest_first))
-        .where(among_rarest(miss))
-        .select("bucket", "doc_id", among_rarest(miss / (2 - miss)).alias("anchors"))
+        outside.union(_within_reach(entries.where(is_central), outside))
+        .groupBy(F.col("merged").alias("bucket"), "doc_id", "component")
+        .agg(F.bool_or("anchors").alias("anchors"))
+    )
+
+
+def _within_reach(entries: DataFrame, partners: DataFrame) -> DataFrame:
+    """The entries that reach one of their bucket's `partners`, and are reached by one."""
+    bounds = partners.groupBy("bucket").agg(
+        F.min("size").alias("smallest"), F.max("reach").alias("furthest")
     )
+    fits = (F.col("reach") >= F.col("smallest")) & (F.col("size") <= F.col("furthest"))
+    return entries.join(settle(bounds), "bucket").where(fits).select(entries.columns)

@@ -5,10 +5,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from parcelscope.llm.minhash import drop_near_duplicates, near_duplicate_groups
-from parcelscope.llm.prefix_filter import rare_shingle_buckets
+from parcelscope.llm.prefix_filter import across_components, rare_shingle_buckets
 from parcelscope.llm.shingles import MinHash
+from parcelscope.llm.tasks import map_groups
 from tests.llm.support import DOCS, prose, smallest_reachable, table, words
 
 
@@ -73,6 +75,52 @@ def test_rare_shingles_bring_together_every_near_pair_and_no_boilerplate(spark):
     assert max(map(max, met)) < len(sets)
 
 
+def test_near_misses_are_not_dealt_against_their_whole_group(spark, monkeypatch):
+    # Made up for the test: copies of one text with 1 to 12 words replaced. Nine are too many.
+    pick, base, vocabulary = random.Random(0), words(150, 1), words(2_000, 2)
+    texts = {0: " ".join(base)}
+    for number in range(1, 400):
+        places = pick.sample(range(len(base)), pick.randint(1, 12))
+        edited = (pick.choice(vocabulary) if at in places else x for at, x in enumerate(base))
+        texts[number] = " ".join(edited)
+    dealt = {"signatures": 0, "texts": 0}
+
+    def counting(tiles, *arguments):
+        dealt["texts" if "text" in tiles.columns else "signatures"] += tiles.count()
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr("parcelscope.llm.minhash.map_groups", counting)
+    found = near_duplicate_groups(table(spark, texts.items(), DOCS), MinHash(2), block_rows=16)
+    assert sorted(found.collect()) == brute_force(texts, 2)
+    assert dealt["texts"] <= len(texts)
+    assert 0 < dealt["signatures"] <= 10 * len(texts)
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 0.9])
+def test_thinned_buckets_keep_every_near_pair_of_different_components(spark, threshold):
+    pick = random.Random(0)
+    sets = [set(pick.sample(words(22, number % 40), pick.randint(14, 22))) for number in range(240)]
+    entries = rare_shingle_buckets(
+        table(spark, enumerate(map(" ".join, sets)), DOCS), MinHash(1, threshold)
+    )
+    rows = across_components(entries.withColumn("component", F.col("doc_id") % 3)).collect()
+    met = {(a.doc_id, b.doc_id) for a in rows if a.anchors for b in rows if a[0] == b[0]}
+    near = [
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if i % 3 != j % 3 and 10 * len(a & b) >= round(10 * threshold) * len(a | b)
+    ]
+    assert near and all((i, j) in met or (j, i) in met for i, j in near)
+
+
+def test_two_documents_meet_once_however_many_rare_shingles_they_share(spark):
+    texts = [f"{prose(3_000, 0)} {prose(20, seed)}" for seed in (1, 2)]
+    entries = rare_shingle_buckets(table(spark, enumerate(texts), DOCS), MinHash(2))
+    rows = across_components(entries.withColumn("component", F.col("doc_id"))).collect()
+    assert sorted(row.doc_id for row in rows) == [0, 1]
+    assert rows[0].bucket == rows[1].bucket
+
+
 def test_one_whole_row_stays_of_repeated_rows_and_none_without_an_id(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, "c"), (3, "d"), (4, "d")]
     rows += [(5, None), (None, "e")]
