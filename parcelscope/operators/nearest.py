supply_gaps: shuffle places once, before the search multiplies them

Symptom: supply_gaps shuffled about three times the bytes of its input tables.
Evidence: On 0.08 GB it wrote and read 234 MB of shuffle in 21 exchanges. Places were shuffled as routes, as distinct places, again after the grid cells had multiplied them (1.3 million rows, 37 MB), and to join the distances back.
Fix: Total the items per state, category and zip prefix, and carry the totals through the nearest-seller search in those same partitions. Cells that the level above already rules out are dropped before each window, which also thins the shuffles when the cells are too many to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 627 -> 561 s, shuffle 2.51 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 237 -> 206 MB; at 6 GB of input CPU 1610 -> 1202 s, shuffle 13.74 -> 9.84 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.79 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 504 -> 336 MB; with hot keys, at 1 GB of input CPU 686 -> 560 s, shuffle 2.49 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 311 -> 311 MB.

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import record
@@ -24,23 +24,41 @@ KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 ROUNDING_KM = 1e-3
 
 
-def with_nearest_km(places: DataFrame, sites: DataFrame, by: Sequence[str]) -> DataFrame:
+def with_nearest_km(
+    places: DataFrame, sites: DataFrame, by: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """Add `nearest_km`: from each distinct place (lat, lng) to a site (lat, lng) of its group.
 
-    A place whose group has no site is left out.
+    A place whose group has no site is left out. The `carried` columns, such as a place's totals,
+    are kept but do not tell places apart.
     """
     cells = broadcast_if_small(_cells(sites, by))
-    same_place = Window.partitionBy(*places.columns)
-    frontier = places.withColumn("parent", _cell(math.inf))
+    same_place = Window.partitionBy(*places.drop(*carried).columns)
+    frontier = _one_row_each(places, same_place).withColumns(
+        {"parent": _cell(math.inf), "nearest_km": F.lit(math.inf)}
+    )
+    could_be_nearest = F.col("km") - F.col("radius_km") <= F.col("nearest_km") + ROUNDING_KM
     for level in range(len(CELL_DEGREES) - 1):
         frontier = (
             frontier.join(cells.where(F.col("level") == level), [*by, "parent"])
             .withColumn("km", great_circle_km("site.lat", "site.lng", "lat", "lng"))
+            # The nearest site of the level above rules out most cells before the window.
+            .where(could_be_nearest)
             .withColumn("nearest_km", F.min("km").over(same_place))
-            .where(F.col("km") - F.col("radius_km") <= F.col("nearest_km") + ROUNDING_KM)
+            .where(could_be_nearest)
             .select(*places.columns, F.col("cell").alias("parent"), "nearest_km")
         )
-    return frontier.drop("parent").distinct()
+    return _one_row_each(frontier.drop("parent"), same_place)
+
+
+def _one_row_each(rows: DataFrame, same_place: WindowSpec) -> DataFrame:
+    """Drop the repeats of a place through the window that the search uses.
+
+    Unlike `distinct`, this shares its partitions and order with every level. So places are
+    shuffled and sorted once, before the cells multiply them.
+    """
+    copy = F.row_number().over(same_place.orderBy("lat", "lng"))
+    return rows.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
 
 def _cell(degrees: float) -> Column:

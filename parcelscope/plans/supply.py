@@ -44,34 +44,39 @@ def supply_gaps(located: DataFrame) -> DataFrame:
     is `structural` if even the nearest seller is in the long tier.
     """
     km, nearest = F.col("distance_km"), F.col("nearest_km")
-    routes = stage(
+    destination = ("customer_state", "category", "customer_zip_code_prefix")
+    journeys = stage(
         located.where(km.isNotNull())
-        .groupBy(
-            "customer_state", F.col(CATEGORY).alias("category"), *CUSTOMER_POINT, *SELLER_POINT, km
-        )
-        .count()
+        .withColumnRenamed(CATEGORY, "category")
+        .select(*destination, *CUSTOMER_POINT, *SELLER_POINT, km)
     )
-    bought = routes.dropna(subset=["customer_state"])
-    places, sites = (
-        rows.select("category", *point).toDF("category", "lat", "lng").distinct()
-        for rows, point in ((bought, CUSTOMER_POINT), (routes, SELLER_POINT))
+    sites = journeys.select("category", *SELLER_POINT).toDF("category", "lat", "lng").distinct()
+    # A zip prefix has one point. Grouped by prefix, the places are already partitioned for the
+    # search; Spark would shuffle them again if the floating-point coordinates were keys.
+    places = (
+        journeys.dropna(subset=["customer_state"])
+        .groupBy(*destination)
+        .agg(
+            F.first(CUSTOMER_POINT[0]).alias("lat"),
+            F.first(CUSTOMER_POINT[1]).alias("lng"),
+            F.count("*").alias("items"),
+            F.sum(km).alias("total_km"),
+            F.count_if(km >= LONG_BAND_FROM_KM).alias("long_items"),
+        )
     )
-    reach = with_nearest_km(places, sites, ["category"])
-    # Staged, so that adaptive execution can split a busy place in the join.
-    reach = stage(reach.toDF("category", *CUSTOMER_POINT, "nearest_km"))
 
     def total(measure: Column) -> Column:
-        return F.sum(F.col("count") * measure)
+        return F.sum(F.col("items") * measure)
 
     return (
-        bought.join(reach, ["category", *CUSTOMER_POINT])
+        with_nearest_km(places, sites, ["category"], carried=["items", "total_km", "long_items"])
         .groupBy("customer_state", "category")
         .agg(
-            F.sum("count").alias("item_cnt"),
-            (total(km) / F.sum("count")).alias("avg_distance"),
-            (total(nearest) / F.sum("count")).alias("avg_nearest"),
+            F.sum("items").alias("item_cnt"),
+            (F.sum("total_km") / F.sum("items")).alias("avg_distance"),
+            (total(nearest) / F.sum("items")).alias("avg_nearest"),
             total((nearest >= MID_BAND_KM[0]).cast("int")).alias("uncovered_items"),
-            total((km >= LONG_BAND_FROM_KM).cast("int")).alias("long_items"),
+            F.sum("long_items").alias("long_items"),
             total((nearest >= LONG_BAND_FROM_KM).cast("int")).alias("structural_items"),
         )
     )

@@ -1,6 +1,7 @@
 """Helpers for comparing results and for running under other settings."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -82,3 +83,10 @@ def settings(spark, values):
 def plan_of(frame):
     """The physical plan as text; once the frame was collected, the one that really ran."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_columns(frame):
+    """For each shuffle planned for a frame that has not run yet, the names of its columns."""
+    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

@@ -7,12 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from parcelscope.operators.nearest import with_nearest_km
 from parcelscope.operators.staging import BROADCAST_LIMIT_SETTING
 from parcelscope.queries import catalog
 from parcelscope.session import SKEW_SETTINGS, enable_skew_handling, new_work_folder, shared_folder
 from parcelscope.sources.marketplace import Marketplace
 from tests.shop import Shop, write_rows
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import assert_matches_sql, plan_of, settings, shuffled_columns
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "-1"}
 
@@ -177,6 +178,17 @@ def test_item_wide_shuffles_each_table_by_order_only_once(spark, odd_folder):
     assert plan.count("hashpartitioning(order_id#") == len(["orders", "items", "reviews"])
 
 
+def test_places_are_shuffled_once_and_before_they_meet_the_cells(spark):
+    points = spark.range(50).selectExpr("id % 2 AS team", "id / 3 AS lat", "id / 7 AS lng")
+    assert shuffled_columns(with_nearest_km(points, points, ["team"])) == [{"team", "lat", "lng"}]
+
+
+def test_supply_gaps_searches_in_the_partitions_of_its_place_totals(spark, odd_folder):
+    gaps = catalog()["supply_gaps"](spark, odd_folder)
+    assert "Window" in plan_of(gaps)
+    assert len(shuffled_columns(gaps)) == len(["by place", "by state and category"])
+
+
 def test_review_boxes_take_few_jobs(spark, sample_folder):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "review boxes")
