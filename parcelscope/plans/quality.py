cleaning_attrition: apply each rule before its columns are shuffled

Symptom: cleaning_attrition shuffled well over twice the bytes of its input tables.
Evidence: On 0.07 GB it wrote and read 171 MB of shuffle. Status, four timestamps, both category names and both amounts went through every join only to pick one reason and one sum at the end; the first item shuffle alone took 61 MB.
Fix: Reduce orders and items to the position of their first broken rule as soon as it is known, and name the lesser of the two after the last join. Items add up their value first and meet sellers before products, so the seller id is dropped early. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 365 -> 275 s, shuffle 1.64 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 229 -> 153 MB; at 6 GB of input CPU 1136 -> 718 s, shuffle 11.43 -> 8.98 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.23 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 369 -> 310 MB; with hot keys, at 1 GB of input CPU 388 -> 325 s, shuffle 1.63 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 277 -> 235 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelscope.functions.columns import lacks
@@ -24,6 +24,21 @@ from parcelscope.sources.schemas import APPROVAL, ARRIVAL, CARRIER, PURCHASE
 EXAMPLE_ORDERS = 10
 KEPT = "kept"
 
+# What can become of an item in the delivery study. The first that applies counts.
+REASONS = (
+    "no_order",
+    "no_product",
+    "no_category",
+    "no_translation",
+    "no_customer",
+    "no_seller",
+    "not_delivered",
+    "outside_window",
+    "missing_time",
+    "reversed_time",
+    KEPT,
+)
+
 
 def primary_key_check(fact: DataFrame, key: str = "order_id") -> DataFrame:
     """One row: rows against distinct keys, which should be equal."""
@@ -87,35 +102,54 @@ def repeat_rate_check(buyers: DataFrame) -> DataFrame:
 
 
 def items_with_fate(market: Marketplace, period: Period = OBSERVATION_PERIOD) -> DataFrame:
-    """Every item with the first `reason` for which the delivery study drops it, or 'kept'."""
+    """Every item with the first `reason` for which the delivery study drops it, or 'kept'.
+
+    Each rule is applied as soon as its columns are at hand, so that later joins shuffle one
+    number in place of the status, times and category names.
+    """
 
     def marked(table: DataFrame, marker: str) -> DataFrame:
         return table.withColumn(marker, F.lit(True))
 
-    orders = market.orders.join(marked(market.customers, "has_customer"), "customer_id", "left")
-    reason = (
-        F.when(lacks("has_order"), "no_order")
-        .when(lacks("has_product"), "no_product")
-        .when(lacks("product_category_name"), "no_category")
-        .when(lacks(study.CATEGORY), "no_translation")
-        .when(lacks("has_customer"), "no_customer")
-        .when(lacks("has_seller"), "no_seller")
-        .when(~F.col("order_status").eqNullSafe(DELIVERED), "not_delivered")
-        .when(lacks(PURCHASE) | ~period.contains(PURCHASE), "outside_window")
-        .when(lacks(APPROVAL, CARRIER, ARRIVAL), "missing_time")
-        .when(~study.has_ordered_milestones(), "reversed_time")
-        .otherwise(KEPT)
+    delivery_fate = _first_reason(
+        not_delivered=~F.col("order_status").eqNullSafe(DELIVERED),
+        outside_window=lacks(PURCHASE) | ~period.contains(PURCHASE),
+        missing_time=lacks(APPROVAL, CARRIER, ARRIVAL),
+        reversed_time=~study.has_ordered_milestones(),
+    )
+    orders = (
+        market.orders.withColumn("delivery_fate", delivery_fate)
+        .join(marked(market.customers, "has_customer"), "customer_id", "left")
+        .withColumn("order_fate", _first_reason("delivery_fate", no_customer=lacks("has_customer")))
     )
+    item_fate = _first_reason(
+        no_product=lacks("has_product"),
+        no_category=lacks("product_category_name"),
+        no_translation=lacks(study.CATEGORY),
+        no_seller=lacks("has_seller"),
+    )
+    # Sellers are fewer than products. While Spark can broadcast them, no shuffle carries their id.
     items = (
-        market.items.join(marked(market.products, "has_product"), "product_id", "left")
-        .join(market.translations, "product_category_name", "left")
+        market.items.withColumn("item_value", item_value())
         .join(marked(market.sellers, "has_seller"), "seller_id", "left")
+        .join(marked(market.products, "has_product"), "product_id", "left")
+        .join(market.translations, "product_category_name", "left")
+        .withColumn("item_fate", item_fate)
     )
-    return with_order(items, marked(orders, "has_order"), market, "left").select(
-        *study.ITEM_KEY, item_value().cast(MONEY_TOTAL).alias("item_value"), reason.alias("reason")
+    fate = _first_reason("item_fate", "order_fate", no_order=lacks("order_fate"))
+    return with_order(items, orders, market, "left").select(
+        *study.ITEM_KEY,
+        F.col("item_value").cast(MONEY_TOTAL),
+        F.lit(list(REASONS))[fate].alias("reason"),
     )
 
 
+def _first_reason(*found: str, **rules: Column) -> Column:
+    """The least position in `REASONS` among the `found` columns and the rules that apply."""
+    applying = [F.when(applies, REASONS.index(reason)) for reason, applies in rules.items()]
+    return F.least(*found, *applying, F.lit(REASONS.index(KEPT)))
+
+
 def attrition(fates: DataFrame) -> DataFrame:
     """From `items_with_fate`: items, orders and value per reason."""
     return fates.groupBy("reason").agg(

@@ -1,9 +1,13 @@
 """Item-level queries on sources whose keys are repeated, null or lead nowhere."""
 
+from collections import Counter
+
 import pytest
 
+from parcelscope.jobs.reports import attrition_report
 from parcelscope.operators.staging import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from parcelscope.queries import catalog
+from parcelscope.sources.folder import TableFolder
 from tests.shop import Shop
 from tests.support import assert_matches_sql, settings
 
@@ -32,3 +36,38 @@ def test_supply_gaps_counts_every_item_of_shared_and_tied_places(spark, tmp_path
         gaps = catalog()["supply_gaps"](spark, source)
         assert_matches_sql(gaps, source, "supply_gaps")
     assert {row.customer_state: row.item_cnt for row in gaps.collect()} == {"EA": 8, "WE": 4}
+
+
+def test_attrition_gives_each_row_its_first_reason(spark, tmp_path):
+    shop = Shop()
+    shop.add("products", "plain", None, None)
+    shop.add("products", "lamp", "lampa", None)
+    shop.add("category_translation", "lampa", None)
+    shop.order("twice")
+    shop.order("twice", prices=())
+    shop.order("blank", status=None, purchase=None)
+    shop.order("undated", purchase=None, arrival=None)
+    shop.order("untimed", approval=None, arrival="2017-03-03")
+    shop.order("reversed", arrival="2017-03-03")
+    shop.order("stranger", prices=(), customer=None, status="canceled")
+    for product in (None, "plain", "lamp", "rug"):
+        shop.item("stranger", 10, seller=None, product=product)
+    shop.item("blank", 10, freight=2, seller=None)
+    shop.rows["order_items"] += [(None,) * 7] * 2
+    target = TableFolder(spark, str(tmp_path / "report"))
+    summary = attrition_report(spark, shop.write(tmp_path), target.root)
+    dropped = target.read("dropped_items")
+    assert dropped.dtypes[2:] == [("item_value", "decimal(22,2)"), ("reason", "string")]
+    assert Counter(map(tuple, dropped.collect())) == {
+        (None, None, None, "no_order"): 2,
+        ("stranger", 1, 10, "no_product"): 1,
+        ("stranger", 2, 10, "no_category"): 1,
+        ("stranger", 3, 10, "no_translation"): 1,
+        ("stranger", 4, 10, "no_customer"): 1,
+        ("blank", 2, 12, "no_seller"): 1,
+        ("blank", 1, 10, "not_delivered"): 1,
+        ("undated", 1, 10, "outside_window"): 1,
+        ("untimed", 1, 10, "missing_time"): 1,
+        ("reversed", 1, 10, "reversed_time"): 1,
+    }
+    assert {("kept", 2, 1, 20), ("no_order", 2, 0, None)} <= set(map(tuple, summary.collect()))

@@ -9,9 +9,12 @@ from pyspark.errors import SparkRuntimeException
 
 from parcelscope.operators.nearest import with_nearest_km
 from parcelscope.operators.staging import BROADCAST_LIMIT_SETTING
+from parcelscope.plans.items import CATEGORY
+from parcelscope.plans.quality import items_with_fate
 from parcelscope.queries import catalog
 from parcelscope.session import SKEW_SETTINGS, enable_skew_handling, new_work_folder, shared_folder
 from parcelscope.sources.marketplace import Marketplace
+from parcelscope.sources.schemas import ORDER_TIMES
 from tests.shop import Shop, write_rows
 from tests.support import assert_matches_sql, plan_of, settings, shuffled_columns
 
@@ -189,6 +192,16 @@ def test_supply_gaps_searches_in_the_partitions_of_its_place_totals(spark, odd_f
     assert len(shuffled_columns(gaps)) == len(["by place", "by state and category"])
 
 
+def test_cleaning_rules_are_applied_before_their_columns_are_shuffled(spark, odd_folder):
+    market = Marketplace.read(spark, odd_folder)
+    market = market.replacing(category_translation=market.translations.hint("broadcast"))
+    with settings(spark, NO_BROADCASTS):
+        shuffles = shuffled_columns(items_with_fate(market))
+    carried = set().union(*[columns for columns in shuffles if "order_id" in columns])
+    judged = {"order_status", *ORDER_TIMES, "product_category_name", CATEGORY, "freight_value"}
+    assert "order_item_id" in carried and not carried & judged
+
+
 def test_review_boxes_take_few_jobs(spark, sample_folder):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "review boxes")
