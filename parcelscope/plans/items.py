@@ -23,6 +23,7 @@ from parcelscope.sources.schemas import (
 )
 
 CATEGORY = "product_category_name_english"
+CATEGORY_NAMES = ("product_category_name", CATEGORY)
 ITEM_KEY = ("order_id", "order_item_id")
 
 # Each duration of the study, in fractional days, with the times that it runs between.
@@ -151,9 +152,18 @@ def _as_item_wide(joined: DataFrame) -> DataFrame:
 
 
 def item_wide(market: Marketplace) -> DataFrame:
-    """One row per item whose order, customer, seller and translated category are all known."""
-    items = _catalogued(market.items, market)
-    return _as_item_wide(with_order(items, _reviewed_orders(market), market))
+    """One row per item whose order, customer, seller and translated category are all known.
+
+    Items are shuffled with the number of their category, and get its two names after the last
+    join. The list of categories goes to every task; it does not grow with the sales.
+    """
+    names = F.struct(*CATEGORY_NAMES)
+    categories = market.translations.agg(F.sort_array(F.collect_set(names))).scalar()
+    numbered = market.translations.withColumn("category_no", F.array_position(categories, names))
+    items = _catalogued(market.items, market.replacing(category_translation=numbered))
+    joined = with_order(items.drop(*CATEGORY_NAMES), _reviewed_orders(market), market)
+    category = F.element_at(categories, F.col("category_no").cast("int"))
+    return _as_item_wide(joined.withColumns({name: category[name] for name in CATEGORY_NAMES}))
 
 
 def counted_orders(market: Marketplace) -> DataFrame:

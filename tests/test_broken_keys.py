@@ -71,3 +71,26 @@ def test_attrition_gives_each_row_its_first_reason(spark, tmp_path):
         ("reversed", 1, 10, "reversed_time"): 1,
     }
     assert {("kept", 2, 1, 20), ("no_order", 2, 0, None)} <= set(map(tuple, summary.collect()))
+
+
+def test_item_wide_keeps_every_translation_of_a_category(spark, tmp_path):
+    shop = Shop()
+    for names in [("tapete", "rugs"), ("tapete", "mats"), ("vaso", None), ("", ""), (None, "lost")]:
+        shop.add("category_translation", *names)
+    shop.add("category_translation", "Tapête", "rugs")
+    shop.order("a", scores=[1, 4])
+    for number, category in enumerate(["vaso", "", "Tapête", "novo", None]):
+        shop.add("products", f"p{number}", category, None)
+        shop.item("a", 10, product=f"p{number}")
+    shop.item("a", 10, product=None)
+    source = shop.write(tmp_path)
+    wide = catalog()["item_wide"](spark, source)
+    assert_matches_sql(wide, source, "item_wide")
+    names = wide.select("product_category_name", "product_category_name_english").collect()
+    assert Counter(map(tuple, names)) == {
+        ("tapete", "rugs"): 2,
+        ("tapete", "mats"): 1,
+        ("Tapête", "rugs"): 1,
+        ("vaso", None): 1,
+        ("", ""): 1,
+    }

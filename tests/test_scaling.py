@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from parcelscope.operators.nearest import with_nearest_km
 from parcelscope.operators.staging import BROADCAST_LIMIT_SETTING
-from parcelscope.plans.items import CATEGORY
+from parcelscope.plans.items import CATEGORY, item_wide
 from parcelscope.plans.quality import items_with_fate
 from parcelscope.queries import catalog
 from parcelscope.session import SKEW_SETTINGS, enable_skew_handling, new_work_folder, shared_folder
@@ -181,6 +181,15 @@ def test_item_wide_shuffles_each_table_by_order_only_once(spark, odd_folder):
     assert plan.count("hashpartitioning(order_id#") == len(["orders", "items", "reviews"])
 
 
+def test_items_are_shuffled_without_their_category_names(spark, odd_folder):
+    market = Marketplace.read(spark, odd_folder)
+    market = market.replacing(category_translation=market.translations.hint("broadcast"))
+    with settings(spark, NO_BROADCASTS):
+        shuffles = shuffled_columns(item_wide(market))
+    carried = set().union(*[columns for columns in shuffles if "order_item_id" in columns])
+    assert "price" in carried and not carried & {"product_category_name", CATEGORY}
+
+
 def test_places_are_shuffled_once_and_before_they_meet_the_cells(spark):
     points = spark.range(50).selectExpr("id % 2 AS team", "id / 3 AS lat", "id / 7 AS lng")
     assert shuffled_columns(with_nearest_km(points, points, ["team"])) == [{"team", "lat", "lng"}]
